@@ -9,7 +9,7 @@ from playerworth.functions.events import IS_ATTRIBUTABLE, MATCH_ENDS, MATCH_STAR
 from playerworth.rules import DEFAULT_RULES, GameRules
 
 # No task sorts more than this much of one player's day, however busy a shared account is.
-SLICE_MINUTES = 15
+SLICE_SECONDS = 15 * 60
 
 INSTANT_KEYS = ("account_id", "mode", "real_date", "instant")
 
@@ -51,7 +51,7 @@ def follow_starts(instants: DataFrame) -> DataFrame:
     """
     marks = instants.selectExpr(
         *INSTANT_KEYS,
-        f"(hour(instant) * 60 + minute(instant)) DIV {SLICE_MINUTES} AS slice",
+        f"CAST(instant - CAST(real_date AS TIMESTAMP_NTZ) AS BIGINT) DIV {SLICE_SECONDS} AS slice",
         f"IF(phases & {_START} > 0, instant, NULL) AS started",
         f"IF(phases & {_END} > 0, instant, NULL) AS ended",
     )
