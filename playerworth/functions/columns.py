@@ -23,6 +23,11 @@ def array_of(expressions: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(expressions)})")
 
 
+def exact(number: float) -> str:
+    """SQL for exactly this double."""
+    return f"double('{float(number)!r}')"
+
+
 def or_zero(number: str) -> str:
     """SQL for a double with null and NaN read as 0."""
     return f"coalesce(nanvl({number}, 0D), 0D)"

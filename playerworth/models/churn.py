@@ -28,6 +28,12 @@ CHURN_FEATURES = (
 )
 
 
+def churn_examples(snapshots: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> DataFrame:
+    """Each flat snapshot's account, date and label, with its `features` as a vector."""
+    vector = array_to_vector(array_of(features).cast("array<double>"))
+    return snapshots.select("account_id", "date", "lost", vector.alias("features"))
+
+
 @dataclass(frozen=True)
 class ChurnClassifier:
     """A logistic regression, with its features as SQL over the columns of a flat snapshot."""
@@ -37,13 +43,13 @@ class ChurnClassifier:
 
     @classmethod
     def fit(
-        cls, snapshots: DataFrame, features: Sequence[str] = CHURN_FEATURES, penalty: float = 0.02
+        cls, examples: DataFrame, features: Sequence[str] = CHURN_FEATURES, penalty: float = 0.02
     ) -> ChurnClassifier:
-        """Learn from snapshots whose `lost` label is known."""
-        if snapshots.isEmpty():
+        """Learn from the `churn_examples` of these features, whose labels must be known."""
+        if examples.isEmpty():
             raise ValueError("there are no snapshots to learn from")
         regression = LogisticRegression(labelCol="lost", family="binomial", regParam=penalty, tol=1e-4)
-        return cls(regression.fit(_with_vectors(snapshots, features)), features)
+        return cls(regression.fit(examples), features)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnClassifier:
@@ -56,13 +62,8 @@ class ChurnClassifier:
         self.regression.save(f"{path}/regression")
         Files(spark, path).write_json(f"{path}/features.json", self.features)
 
-    def predict(self, snapshots: DataFrame) -> DataFrame:
-        """Each snapshot's account, date and label, with the `probability` that the player is lost."""
-        scored = self.regression.transform(_with_vectors(snapshots, self.features))
+    def predict(self, examples: DataFrame) -> DataFrame:
+        """The `probability` that the player is lost, for the `churn_examples` of this model's features."""
+        scored = self.regression.transform(examples)
         probability = vector_to_array(scored["probability"])[1]
         return scored.select("account_id", "date", "lost", probability.alias("probability"))
-
-
-def _with_vectors(snapshots: DataFrame, features: Sequence[str]) -> DataFrame:
-    vector = array_to_vector(array_of(features).cast("array<double>"))
-    return snapshots.select("account_id", "date", "lost", vector.alias("features"))

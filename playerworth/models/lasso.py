@@ -139,7 +139,7 @@ def _solve_splits(
 
     # The work per split is arithmetic, not bytes, so the splits are dealt out evenly over the cores.
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partials = fold_moments(rows, scope, folds, (*FEATURES, "label")).withColumn("split", F.expr("int(split)"))
+    partials = fold_moments(rows, scope, folds).withColumn("split", F.expr("int(split)"))
     return partials.repartitionById(cores, "split").groupBy("scope", "split").applyInArrow(solve_group, schema)
 
 

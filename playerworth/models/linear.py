@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from playerworth.functions.columns import exact
+from playerworth.functions.features import weighted_sum
 from playerworth.schemas import BOOLEAN, DOUBLE, FEATURES, INT, STRING, columns
 from playerworth.session import local_frame
 
@@ -21,14 +23,18 @@ class LinearModel:
     intercept: float
     coefficients: Mapping[str, float]
 
+    @property
+    def weights(self) -> list[float]:
+        """The coefficients in the order of the array `features`."""
+        return [self.coefficients.get(name, 0.0) for name in FEATURES]
+
     def prediction(self) -> Column:
-        """The unclipped prediction for rows that hold the features as numbers."""
-        terms = [f"{name} * double('{weight!r}')" for name, weight in self.coefficients.items()]
-        return F.expr(" + ".join([f"double('{self.intercept!r}')", *terms]))
+        """The unclipped prediction for rows with `features`."""
+        return weighted_sum(f"array({', '.join(map(exact, self.weights))})", exact(self.intercept))
 
     def terms(self) -> dict[str, float]:
         """The coefficient of every feature, kept or not, and then the intercept."""
-        return {**{name: self.coefficients.get(name, 0.0) for name in FEATURES}, INTERCEPT: self.intercept}
+        return {**dict(zip(FEATURES, self.weights)), INTERCEPT: self.intercept}
 
 
 @dataclass(frozen=True)
@@ -43,13 +49,10 @@ class ModelVersion:
 
 def predict_by(rows: DataFrame, scope: str, models: Mapping[int, LinearModel]) -> DataFrame:
     """Add the `prediction` of the model that each row's `scope` names; null if there is no such model."""
-    schema = columns(**{scope: rows.schema[scope].dataType}, terms=ArrayType(DOUBLE))
-    terms = local_frame(
-        rows.sparkSession, [(key, list(model.terms().values())) for key, model in models.items()], schema
-    )
-    products = [f"{name} * terms[{index}]" for index, name in enumerate(FEATURES)]
-    prediction = F.expr(" + ".join([f"terms[{len(FEATURES)}]", *products]))
-    return rows.join(F.broadcast(terms), scope, "left").withColumn("prediction", prediction).drop("terms")
+    schema = columns(**{scope: rows.schema[scope].dataType}, weights=ArrayType(DOUBLE), intercept=DOUBLE)
+    terms = [(key, model.weights, model.intercept) for key, model in models.items()]
+    joined = rows.join(F.broadcast(local_frame(rows.sparkSession, terms, schema)), scope, "left")
+    return joined.withColumn("prediction", weighted_sum("weights", "intercept")).drop("weights", "intercept")
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:

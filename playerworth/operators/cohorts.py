@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playerworth.dates import FIRST_WEEK_DAYS, REVENUE_DAYS, DateRange
 from playerworth.functions.calendar import life_day
-from playerworth.functions.columns import array_of, named
+from playerworth.functions.columns import named
 from playerworth.functions.events import IS_PAYMENT
 from playerworth.operators import daily
 from playerworth.operators.accounts import registrations
@@ -16,9 +16,7 @@ from playerworth.operators.first_week import ALL_PLAY, Family
 from playerworth.operators.merging import keep_last
 from playerworth.operators.scans import events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
-from playerworth.schemas import CATEGORY_FEATURES, HORIZONS, LABELS, NUMERIC_FEATURES
-
-PROFILE_COLUMNS = ("account_id", "register_date", "register_date_utc8", *CATEGORY_FEATURES)
+from playerworth.schemas import HORIZONS, LABELS, NUMERIC_FEATURES, PROFILE_COLUMNS
 
 _FIRST_WEEK_PAYMENT = f"FILTER (WHERE payments > 0 AND life_day <= {FIRST_WEEK_DAYS})"
 _PAYMENT_FEATURES = {
@@ -98,14 +96,6 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return keep_last(keyed, ["account_id"], ["update_id"])
 
 
-def pack_numeric_features(rows: DataFrame) -> DataFrame:
-    """Replace the 74 numeric feature columns by one array, `numeric_features`, in their place."""
-    first = rows.columns.index(NUMERIC_FEATURES[0])
-    following = [name for name in rows.columns[first:] if name not in NUMERIC_FEATURES]
-    packed = array_of(NUMERIC_FEATURES).alias("numeric_features")
-    return rows.select(*rows.columns[:first], packed, *following)
-
-
 def _play_days(events: DataFrame, registered: DateRange, family: Family, rules: GameRules) -> DataFrame:
     relevant = events_during(events, registered.widened(after=FIRST_WEEK_DAYS - 1), rules)
     days = daily.aggregate_days(relevant, family.metrics, rules)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerworth.functions.columns import named, or_missing
+from playerworth.functions.columns import exact, named, or_missing
+from playerworth.functions.features import assemble_features
 from playerworth.schemas import CATEGORY_FEATURES
 from playerworth.session import materialize
 
@@ -93,10 +94,14 @@ class CategoryEncoders:
         unseen = " + ".join(f"int({feature}_encoded IS NULL)" for feature in CATEGORY_FEATURES)
         return joined.selectExpr(*replaced, f"{unseen} AS unseen")
 
-    def encode_training(self, rows: DataFrame) -> DataFrame:
-        """Encode the rows that a model is fitted to."""
-        rounded = {feature: F.bround(feature, TRAINING_DIGITS) for feature in CATEGORY_FEATURES}
-        return self.encode(rows).withColumns(rounded).drop("unseen")
+    def matrix(self, rows: DataFrame) -> DataFrame:
+        """Encode rows that a model is applied to, and gather their `features`."""
+        return assemble_features(self.encode(rows).drop("unseen"))
+
+    def training_matrix(self, rows: DataFrame) -> DataFrame:
+        """Encode the rows that a model is fitted to, and gather their `features`."""
+        rounded = self.table.withColumn("encoded", F.expr(f"bround(encoded, {TRAINING_DIGITS})"))
+        return replace(self, table=rounded).matrix(rows)
 
     def _lookup(self, feature: str) -> DataFrame:
         values = self.table.where(f"feature = '{feature}'")
@@ -118,5 +123,5 @@ class CategoryEncoders:
 
 
 def _prior(scope: str, priors: Mapping[int, float]) -> Column:
-    cases = " ".join(f"WHEN {value} THEN double('{prior!r}')" for value, prior in priors.items())
+    cases = " ".join(f"WHEN {value} THEN {exact(prior)}" for value, prior in priors.items())
     return F.expr(f"CASE {scope} {cases} END" if priors else "double(NULL)")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playerworth.dates import REVENUE_DAYS
 from playerworth.functions.calendar import week_start, year_month
-from playerworth.functions.columns import array_of, named, or_missing, percent_error
+from playerworth.functions.columns import named, or_missing, percent_error
 from playerworth.models.linear import INTERCEPT, MODEL_VERSION, ModelVersion, predict_by
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.ranking import number_rows
@@ -18,9 +18,9 @@ from playerworth.session import local_frame, materialize
 
 
 def encode_for(cohorts: DataFrame, version: ModelVersion, encoders: CategoryEncoders) -> DataFrame:
-    """The dated accounts with every feature as a number, ready for one model version."""
+    """The dated accounts with their `features` as one model version encodes them."""
     dated = cohorts.where("register_date_utc8 IS NOT NULL")
-    return encoders.encode(filled(dated, f"{version.number}L AS {MODEL_VERSION}"))
+    return encoders.matrix(filled(dated, f"{version.number}L AS {MODEL_VERSION}"))
 
 
 def score_cohorts(
@@ -28,7 +28,7 @@ def score_cohorts(
 ) -> DataFrame:
     """Score each account with the latest of `versions` whose month is not after its registration.
 
-    Besides `pred` and `model_version`, the rows carry their `week_start`, encoded features, revenue so far
+    Besides `pred` and `model_version`, the rows carry their `week_start`, `features`, revenue so far
     as `label`, and the channel's name as `install_channel`. Accounts that no version serves are left out.
     """
     latest_first = sorted(versions, key=lambda version: version.pred_month, reverse=True)
@@ -42,7 +42,7 @@ def score_cohorts(
     )
     rows = filled(served, MODEL_VERSION, "week_start", f"{or_missing('channel')} AS install_channel")
     models = {version.number: version.model for version in versions}
-    return predict_by(encoders.encode(rows), MODEL_VERSION, models).withColumnRenamed("prediction", "pred")
+    return predict_by(encoders.matrix(rows), MODEL_VERSION, models).withColumnRenamed("prediction", "pred")
 
 
 def weekly_forecast(scored: DataFrame, refreshed: date) -> DataFrame:
@@ -89,9 +89,9 @@ def marketing_payback(scored: DataFrame, costs: DataFrame, first_week: date) ->
 
 def prediction_deciles(scored: DataFrame) -> DataFrame:
     """Predicted against actual revenue for each tenth of each model version's ranking, best first."""
-    ranked = number_rows(
-        scored.select(MODEL_VERSION, "account_id", "pred", "label"), [MODEL_VERSION], _best_first()
-    )
+    # Ranking reads its input twice, first to sample it, so the scores are computed ahead of it.
+    scores = materialize(scored.select(MODEL_VERSION, "account_id", "pred", "label"))
+    ranked = number_rows(scores, [MODEL_VERSION], _best_first())
     totals = {"accounts": "count(*)", "pred_ltv": "avg(pred)", "true_ltv": "avg(label)", "revenue": "sum(label)"}
     decile = F.expr("int(10 * (position - 1) DIV group_rows + 1) AS decile")
     share = F.try_divide("revenue", F.sum("revenue").over(Window.partitionBy(MODEL_VERSION)))
@@ -124,14 +124,17 @@ def forecast_contributions(scored: DataFrame, versions: Sequence[ModelVersion])
     weights = local_frame(
         scored.sparkSession, terms, columns(model_version=LONG, feature=STRING, slot=INT, weight=DOUBLE)
     )
-    sums = scored.groupBy("week_start", MODEL_VERSION).agg(
-        array_of(["double(count(*))", *(f"sum({name})" for name in FEATURES)]).alias("sums")
-    )
+    # The intercept is the weight of a feature that is always 1, whose sum is the number of accounts.
+    cells = "posexplode(concat(array(1D), features)) AS (slot, value)"
+    accounts = F.sum(F.expr("IF(slot = 0, total, 0)")).over(Window.partitionBy("week_start"))
     return (
-        sums.withColumn("accounts", F.sum(F.expr("sums[0]")).over(Window.partitionBy("week_start")))
-        .join(F.broadcast(weights), MODEL_VERSION)
+        scored.selectExpr("week_start", MODEL_VERSION, cells)
+        .groupBy("week_start", MODEL_VERSION, "slot")
+        .agg(F.expr("sum(value) AS total"))
+        .withColumn("accounts", accounts)
+        .join(F.broadcast(weights), [MODEL_VERSION, "slot"])
         .groupBy("week_start", "feature", "accounts")
-        .agg(F.expr("sum(sums[slot] * weight) AS contribution"))
+        .agg(F.expr("sum(total * weight) AS contribution"))
         .selectExpr("week_start", "feature", "contribution", "contribution / accounts AS per_account")
     )
 

@@ -6,55 +6,56 @@ from pyspark.sql import functions as F
 from playerworth.dates import BacktestCalendar, DateRange, served_month
 from playerworth.functions.calendar import week_start, within, year_month
 from playerworth.functions.columns import or_zero
-from playerworth.operators.cohorts import PROFILE_COLUMNS
 from playerworth.operators.encoding import CategoryEncoders
-from playerworth.schemas import HORIZONS, LABELS, NUMERIC_FEATURES
+from playerworth.schemas import HORIZONS, LABELS, NUMERIC_FEATURES, PROFILE_COLUMNS
 
 MODEL_MONTH = "model_month"
 
 
-def filled(cohorts: DataFrame, *extra: str, label: str = "revenue_180") -> DataFrame:
-    """The profile, features and `label` of cohort rows, with missing numbers as 0.
+def filled(cohorts: DataFrame, *extra: str) -> DataFrame:
+    """Cohort rows as their profile, `numeric_features` and `label`, with missing numbers as 0.
 
-    No revenue column is kept under its own name, so none can slip into a model as a feature.
+    `pay_amount_7days` also stays a column, for the reports, and `extra` adds SQL expressions. No revenue
+    column is part of the array, so none can slip into a model as a feature.
     """
-    numbers = [f"{or_zero(name)} AS {name}" for name in NUMERIC_FEATURES]
-    return cohorts.selectExpr(*extra, *PROFILE_COLUMNS, *numbers, f"{or_zero(label)} AS label")
-
-
-def window_rows(cohorts: DataFrame, registered: DateRange, model_month: int) -> DataFrame:
-    """The accounts that signed up on these calendar days, as rows for the model of `model_month`."""
-    return filled(cohorts.where(within("register_date_utc8", registered)), f"{model_month} AS {MODEL_MONTH}")
+    return cohorts.selectExpr(
+        *extra,
+        *PROFILE_COLUMNS,
+        f"transform(array({', '.join(NUMERIC_FEATURES)}), value -> {or_zero('value')}) AS numeric_features",
+        f"{or_zero('pay_amount_7days')} AS pay_amount_7days",
+        f"{or_zero('revenue_180')} AS label",
+    )
 
 
 def training_matrix(cohorts: DataFrame, window: DateRange) -> tuple[DataFrame, CategoryEncoders]:
-    """The window's accounts with every feature as a number, and the encoders that made them so."""
-    rows = window_rows(cohorts, window, served_month(window))
+    """The `features` and `label` of the sign-ups in a window, and the encoders that were fitted on them."""
+    rows = filled(_signed_up(cohorts, window), f"{served_month(window)} AS {MODEL_MONTH}")
     encoders = CategoryEncoders.fit(rows, MODEL_MONTH)
-    return encoders.encode_training(rows), encoders
+    return encoders.training_matrix(rows), encoders
 
 
 def horizon_rows(cohorts: DataFrame, window: DateRange) -> DataFrame:
-    """The window's accounts once per revenue `horizon`, each time with that horizon's revenue as label."""
-    pairs = ", ".join(f"{days}, {label}" for days, label in zip(HORIZONS, LABELS))
-    in_window = cohorts.where(within("register_date_utc8", window))
-    stacked = in_window.selectExpr("*", f"stack({len(HORIZONS)}, {pairs}) AS (horizon, revenue)")
-    return filled(stacked, "horizon", label="revenue")
+    """The window's sign-ups once per revenue `horizon`, each time with that horizon's revenue as label."""
+    pairs = ", ".join(f"{days}, {or_zero(label)}" for days, label in zip(HORIZONS, LABELS))
+    rows = filled(_signed_up(cohorts, window), f"map({pairs}) AS labels").drop("label")
+    return rows.selectExpr("*", "explode(labels) AS (horizon, label)").drop("labels")
 
 
 def backtest_training_rows(cohorts: DataFrame, calendar: BacktestCalendar) -> DataFrame:
     """Each account once for every model month whose training window holds its registration."""
     months = [F.when(within("register_date", days), month) for month, days in calendar.windows.items()]
-    relevant = cohorts.where(within("register_date", calendar.training_days))
-    assigned = relevant.withColumn(MODEL_MONTH, F.explode(F.array(*months)))
-    return filled(assigned.where(f"{MODEL_MONTH} IS NOT NULL"), MODEL_MONTH)
+    rows = filled(cohorts.where(within("register_date", calendar.training_days)))
+    return rows.withColumn(MODEL_MONTH, F.explode(F.array(*months))).where(f"{MODEL_MONTH} IS NOT NULL")
 
 
 def backtest_test_rows(cohorts: DataFrame, calendar: BacktestCalendar) -> DataFrame:
     """The accounts of the test weeks, with their `week_start` and the model month that serves it."""
-    weeks = (
-        cohorts.where(within("register_date", calendar.test_days))
+    return (
+        filled(cohorts.where(within("register_date", calendar.test_days)))
         .withColumn("week_start", week_start("register_date"))
         .withColumn(MODEL_MONTH, year_month("week_start"))
     )
-    return filled(weeks, "week_start", MODEL_MONTH)
+
+
+def _signed_up(cohorts: DataFrame, window: DateRange) -> DataFrame:
+    return cohorts.where(within("register_date_utc8", window))

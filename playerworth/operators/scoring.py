@@ -66,11 +66,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:
-    """The valid lines, with every field as a typed column."""
-    features = [f"numbers[{index}] AS {name}" for index, name in enumerate(FEATURES)]
-    return checked.where("status = 'ok'").selectExpr(
-        "file_id", "line_no", "account_id", "register_date_utc8", *features
-    )
+    """The valid lines, with their account, date and `features`."""
+    valid = checked.where("status = 'ok'")
+    return valid.selectExpr("file_id", "line_no", "account_id", "register_date_utc8", "numbers AS features")
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
@@ -80,15 +78,17 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def prediction_events(rows: DataFrame, model: LinearModel, zone: str = EVENT_ZONE) -> DataFrame:
-    """Replace the encoded features by `pred`, and add the event's time `ts_replace` and its `event_id`.
+    """Replace `features` by `pred`, and add the event's time `ts_replace` and its `event_id`.
 
     The id depends only on the account and its registration, so the tracker replaces an older prediction.
     """
     day = "register_date_utc8"
     instant = f"make_timestamp_ltz(year({day}), month({day}), day({day}), {EVENT_HOUR}, 0, 0, '{zone}')"
-    kept = [name for name in rows.columns if name not in FEATURES]
-    events = rows.select(*kept, F.expr(f"unix_millis({instant}) AS ts_replace"), model.prediction().alias("pred"))
-    return events.withColumn("event_id", F.expr("concat(account_id, '_', string(ts_replace))"))
+    return (
+        rows.withColumns({"ts_replace": F.expr(f"unix_millis({instant})"), "pred": model.prediction()})
+        .withColumn("event_id", F.expr("concat(account_id, '_', string(ts_replace))"))
+        .drop("features")
+    )
 
 
 def wrap_payloads(

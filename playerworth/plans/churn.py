@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.dates import DateRange
-from playerworth.models.churn import ChurnClassifier
+from playerworth.models.churn import ChurnClassifier, churn_examples
 from playerworth.operators.accounts import account_profiles
 from playerworth.operators.snapshots import SNAPSHOTS, behaviour_snapshots
 from playerworth.rules import DEFAULT_RULES, GameRules
+from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 from playerworth.sources.tables import read_events, read_users
 
@@ -48,6 +49,7 @@ def predict_churn(
     Scoring starts only once the last training label is known, so the two share no day of outcome.
     """
     spark = snapshots.sparkSession
-    ChurnClassifier.fit(snapshots.where(f"date <= DATE '{trained_through}'")).save(spark, model_path)
-    later = snapshots.where(f"date > date_add(DATE '{trained_through}', {rules.absence_days})")
+    examples = materialize(churn_examples(snapshots))
+    ChurnClassifier.fit(examples.where(f"date <= DATE '{trained_through}'")).save(spark, model_path)
+    later = examples.where(f"date > date_add(DATE '{trained_through}', {rules.absence_days})")
     return ChurnClassifier.load(spark, model_path).predict(later)

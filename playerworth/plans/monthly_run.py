@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from playerworth.dates import scoring_month
 from playerworth.functions.calendar import within
+from playerworth.functions.features import assemble_features, pack_numeric_features
 from playerworth.operators.scoring import prediction_events, wrap_payloads
 from playerworth.plans.cohorts import refresh_cohorts
 from playerworth.plans.scoring import export_scoring_files
 from playerworth.plans.training import train_revenue_model, training_summary
 from playerworth.rules import DEFAULT_RULES, GameRules
+from playerworth.session import materialize
 from playerworth.sources.files import publish_once
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.scoring_files import read_scoring_files, write_payloads
@@ -45,7 +47,8 @@ def refresh_train_and_score(
     files_path = f"{output}/{run_date}/scoring_files"
     newcomers = read_cohorts(spark, table_path).where(within("register_date_utc8", scoring_month(run_date)))
     export_scoring_files(newcomers, registry, version, files_path)
-    events = prediction_events(read_scoring_files(spark, files_path), version.model)
+    exported = assemble_features(pack_numeric_features(read_scoring_files(spark, files_path)))
+    events = materialize(prediction_events(exported, version.model))
 
     def write(path: str) -> None:
         write_payloads(wrap_payloads(events, [], "account_id", datetime.now(UTC)), path)

@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerworth.functions.features import spread_features
 from playerworth.models.linear import MODEL_VERSION, ModelVersion
 from playerworth.operators import scoring
 from playerworth.operators.forecasts import encode_for, score_cohorts
@@ -22,7 +23,7 @@ def validate_files(spark: SparkSession, data_path: str, output: str) -> DataFram
     Returns the verdict on every line.
     """
     checked = materialize(scoring.check_lines(read_delivered_lines(spark, data_path)))
-    scoring.accepted_lines(checked).write.parquet(f"{output}/accepted")
+    spread_features(scoring.accepted_lines(checked)).write.parquet(f"{output}/accepted")
     scoring.rejected_lines(checked).write.parquet(f"{output}/rejected")
     return checked.select("file_id", "line_no", "fields", "status", "bad_field")
 
@@ -39,7 +40,7 @@ def score_files(
     checked = materialize(scoring.check_lines(read_delivered_lines(spark, data_path)))
     publish_once(spark, f"{output}/quarantine", scoring.rejected_lines(checked).write.parquet)
 
-    events = scoring.prediction_events(scoring.accepted_lines(checked), version.model)
+    events = materialize(scoring.prediction_events(scoring.accepted_lines(checked), version.model))
     payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", now or datetime.now(UTC))
     publish_once(spark, f"{output}/payloads", lambda path: write_payloads(payloads, path))
     return events.withColumn(MODEL_VERSION, F.expr(f"{version.number}L")), payloads

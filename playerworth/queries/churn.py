@@ -6,7 +6,7 @@ from playerworth.operators import churn, daily, snapshots
 from playerworth.operators.accounts import account_profiles
 from playerworth.plans.churn import compute_snapshots, predict_churn, store_snapshots
 from playerworth.queries.settings import CHURN_TRAINED_THROUGH, LOGGED, SNAPSHOT_DATES, TRAILING_DATES
-from playerworth.session import materialize, scratch_folder
+from playerworth.session import scratch_folder
 from playerworth.sources.tables import DataFolder, read_events, read_users
 
 
@@ -37,7 +37,7 @@ def trailing_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each established player is about to be lost, learnt from earlier snapshots."""
     data = DataFolder(data_dir)
-    history = materialize(compute_snapshots(spark, data.events, data.users, SNAPSHOT_DATES))
+    history = compute_snapshots(spark, data.events, data.users, SNAPSHOT_DATES)
     return predict_churn(history, CHURN_TRAINED_THROUGH, scratch_folder(spark, "churn-model"))
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playerworth.functions.features import pack_numeric_features
 from playerworth.operators import cohorts, first_week, monitoring
 from playerworth.operators.impact import change_impact
 from playerworth.plans.cohorts import import_cohorts, merge_cohort_updates, refresh_cohorts
@@ -75,7 +76,7 @@ def cohort_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new cohort table from raw events, for all registrations that the log covers."""
     data, path = DataFolder(data_dir), scratch_folder(spark, "cohorts")
     refresh_cohorts(spark, data.events, data.users, path, RUN_DATE, REGISTERED)
-    return cohorts.pack_numeric_features(cohort_table(spark, path).read())
+    return pack_numeric_features(cohort_table(spark, path).read())
 
 
 def cohort_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +84,7 @@ def cohort_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(data_dir)
     table = import_cohorts(spark, data.cohorts, scratch_folder(spark, "cohorts"))
     refresh_cohorts(spark, data.events, data.users, table.path, RUN_DATE)
-    return cohorts.pack_numeric_features(table.read())
+    return pack_numeric_features(table.read())
 
 
 def cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,7 @@ def cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(data_dir), scratch_folder(spark, "cohorts")
     table = import_cohorts(spark, data.cohorts, f"{output}/table")
     merge_cohort_updates(spark, data.cohort_updates, table.path, f"{output}/quarantine")
-    return cohorts.pack_numeric_features(table.read())
+    return pack_numeric_features(table.read())
 
 
 def _events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -76,7 +76,7 @@ def horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
     encoders = CategoryEncoders.fit(rows, "horizon")
     terms = [
         (horizon, *term, encoders.priors[horizon])
-        for horizon, fit in lasso.fit_lassos(encoders.encode_training(rows), "horizon", DEFAULT_ALPHA).items()
+        for horizon, fit in lasso.fit_lassos(encoders.training_matrix(rows), "horizon", DEFAULT_ALPHA).items()
         for term in fit.model.terms().items()
     ]
     return local_frame(spark, terms, columns(horizon=INT, feature=STRING, coefficient=DOUBLE, label_mean=DOUBLE))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from playerworth.functions.calendar import within
 from playerworth.operators import folds, samples
-from playerworth.operators.cohorts import pack_numeric_features
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.samples import MODEL_MONTH
 from playerworth.operators.scaling import TEST_DIGITS, MinMaxScaler
@@ -18,7 +17,9 @@ from playerworth.sources.tables import DataFolder, read_cohorts
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four latest mature months as an all-numeric table with target-encoded categories."""
     matrix, _ = samples.training_matrix(_cohorts(spark, data_dir), TRAINING_WINDOW)
-    return pack_numeric_features(matrix).select("account_id", *CATEGORY_FEATURES, "numeric_features", "label")
+    categories = [f"features[{slot}] AS {name}" for slot, name in enumerate(CATEGORY_FEATURES)]
+    numbers = f"slice(features, {len(CATEGORY_FEATURES) + 1}, {len(NUMERIC_FEATURES)}) AS numeric_features"
+    return matrix.selectExpr("account_id", *categories, numbers, "label")
 
 
 def monthly_category_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,11 +42,10 @@ def min_max_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each backtest month's training and test rows, scaled to the range of its training rows."""
     cohorts = _cohorts(spark, data_dir)
     training = samples.backtest_training_rows(cohorts, BACKTEST)
-    scaler = MinMaxScaler.fit(training, MODEL_MONTH, NUMERIC_FEATURES)
+    scaler = MinMaxScaler.fit(training, MODEL_MONTH, "numeric_features")
 
     def in_role(role: str, scaled: DataFrame) -> DataFrame:
-        packed = pack_numeric_features(scaled)
-        return packed.select(MODEL_MONTH, "account_id", F.lit(role).alias("role"), "numeric_features")
+        return scaled.select(MODEL_MONTH, "account_id", F.lit(role).alias("role"), "numeric_features")
 
     tested = samples.backtest_test_rows(cohorts, BACKTEST)
     return in_role("train", scaler.scale(training)).union(in_role("test", scaler.scale(tested, TEST_DIGITS)))

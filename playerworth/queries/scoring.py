@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerworth.operators.cohorts import pack_numeric_features
+from playerworth.functions.features import pack_numeric_features
 from playerworth.plans import monthly_run, scoring
 from playerworth.plans.cohorts import import_cohorts
 from playerworth.queries.settings import RUN_DATE

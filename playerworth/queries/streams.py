@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerworth.operators.cohorts import pack_numeric_features
+from playerworth.functions.features import pack_numeric_features
 from playerworth.plans.cohorts import import_cohorts
 from playerworth.queries.settings import FIRST_LOGGED_WEEK, LOGGED
 from playerworth.schemas import COHORT_UPDATES

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerworth.functions.features import spread_features
 from playerworth.operators.ranking import number_rows
 from playerworth.schemas import SCORING_FILE, SCORING_LINES, SchemaError
 from playerworth.sources.reports import CSV_FORMAT, write_csv
@@ -12,8 +13,8 @@ HEADER = ",".join(SCORING_FILE.names)
 
 
 def write_scoring_files(rows: DataFrame, path: str) -> None:
-    """Write encoded accounts to a new folder as UTF-8 CSV files with the 79 fields of `HEADER`."""
-    write_csv(rows.selectExpr(*SCORING_FILE.names), path)
+    """Write accounts and their `features` to a new folder as UTF-8 CSV files with the 79 fields of `HEADER`."""
+    write_csv(spread_features(rows.select("account_id", "register_date_utc8", "features")), path)
 
 
 def read_scoring_files(spark: SparkSession, path: str) -> DataFrame:
