@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Stands for a null category wherever categories are grouped or looked up.
@@ -18,6 +18,12 @@ def named(expressions: Mapping[str, str]) -> list[Column]:
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
 
 
+def without_marks(rows: DataFrame) -> DataFrame:
+    """Drop the leading '#' from the column names that have one."""
+    marked = {name: name.removeprefix("#") for name in rows.columns if name.startswith("#")}
+    return rows.withColumnsRenamed(marked) if marked else rows
+
+
 def array_of(expressions: Iterable[str]) -> Column:
     """One array column from many column names or SQL expressions."""
     return F.expr(f"array({', '.join(expressions)})")

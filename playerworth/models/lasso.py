@@ -21,7 +21,8 @@ from pyspark.sql.types import ArrayType, DataType
 from playerworth.models.lasso_solver import errors, intercepts, lasso_weights
 from playerworth.models.linear import LinearModel, predict_by
 from playerworth.models.moments import Moments, fold_moments, merge_moments
-from playerworth.models.scores import Score, Validation
+from playerworth.models.scores import Score, Validation, scores_by
+from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.folds import FOLDS, REPEATS, evaluation_fold, repeated_folds
 from playerworth.schemas import DOUBLE, FEATURES, INT, LONG, columns
 
@@ -90,6 +91,20 @@ def out_of_fold(rows: DataFrame, alpha: float, folds: int = FOLDS) -> DataFrame:
     return predict_by(rows.withColumn("fold", evaluation_fold(folds)), "fold", models)
 
 
+def validate_with_fold_encoders(rows: DataFrame, alpha: float, folds: int = FOLDS) -> Validation:
+    """Cross-validate on rows whose categories are still text, fitting the encoders anew for every fold.
+
+    Encoders fitted on all rows have seen the held-out labels, which flatters the errors.
+    """
+    tested = rows.withColumn("held_out", evaluation_fold(folds))
+    other_folds = F.expr(f"explode(array_remove(sequence(0, {folds - 1}), held_out))")
+    training = tested.withColumn("held_out", other_folds)
+    encoders = CategoryEncoders.fit(training, "held_out")
+    fits = fit_lassos(encoders.training_matrix(training), "held_out", alpha)
+    predicted = predict_by(encoders.matrix(tested), "held_out", {fold: fit.model for fold, fit in fits.items()})
+    return Validation({fold: score for fold, score in scores_by(predicted, "held_out").items() if fold in fits})
+
+
 def lasso_path(rows: DataFrame, alphas: Sequence[float] = ALPHAS) -> DataFrame:
     """The training error and the sparsity of the fit on all rows, for every alpha."""
     types = {

@@ -26,10 +26,11 @@ def match_events(events: DataFrame) -> DataFrame:
 
 def match_instants(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:
     """One row per player, mode and instant at which a match started or ended."""
+    modes = " ".join(f"WHEN {is_named(f'{mode}_start', f'{mode}_end')} THEN '{mode}'" for mode in MODES)
     attributable = match_events(events).where(IS_ATTRIBUTABLE)
     marks = attributable.withColumn("real_date", game_day("event_time", rules)).selectExpr(
         "account_id",
-        "substring_index(event_name, '_', 2) AS mode",
+        f"CASE {modes} END AS mode",
         "real_date",
         "event_time AS instant",
         f"IF({is_named(*MATCH_STARTS)}, {_START}, {_END}) AS phases",

@@ -1,4 +1,4 @@
-"""Dashboards over the whole player base. Sketches keep their cost independent of any group's size."""
+"""Dashboards over the whole player base. Partial sums and sketches keep a huge group cheap."""
 
 from datetime import date
 
@@ -6,16 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerworth.dates import REVENUE_DAYS, DateRange
-from playerworth.functions.calendar import game_day, life_day, week_start, year_month
+from playerworth.functions.calendar import game_day, life_day, week_start, within, year_month
 from playerworth.functions.columns import named, or_missing
 from playerworth.functions.events import IS_ATTRIBUTABLE, IS_SESSION
 from playerworth.operators.accounts import registrations
 from playerworth.operators.daily import aggregate_days
+from playerworth.operators.samples import filled
 from playerworth.operators.scans import events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
+from playerworth.schemas import NUMERIC_FEATURES
 from playerworth.session import materialize
 
 ACTIVE_SPANS = (1, 7, 21)
+LATE_HOURS = (2, 24, 72)
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 registers give a standard error of 0.8%; the quantiles are off by at most 1 in 5,000 ranks.
@@ -103,6 +106,54 @@ def revenue_curve(
     )
 
 
+def event_lateness(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:
+    """Per game day of receipt: how many events came late, and how many earlier days they reopened."""
+    dated = events.where("event_time IS NOT NULL").withColumns(
+        {"received_date": game_day("received_time", rules), "real_date": game_day("event_time", rules)}
+    )
+    counts = {
+        "events": "count(*)",
+        "from_the_future": "count_if(event_time > received_time)",
+        **{
+            f"over_{hours}_hours": f"count_if(event_time < received_time - INTERVAL {hours} HOURS)"
+            for hours in LATE_HOURS
+        },
+    }
+    totals = {**{name: f"sum({name})" for name in counts}, "days_reopened": "count_if(real_date < received_date)"}
+    by_day = dated.groupBy("received_date", "real_date").agg(*named(counts))
+    return by_day.groupBy("received_date").agg(*named(totals))
+
+
+def feature_drift(cohorts: DataFrame, window: DateRange) -> DataFrame:
+    """Per sign-up month after a training window: how far each numeric feature's mean has moved.
+
+    `shift` is in standard deviations of the training rows, and null for a feature that was constant there.
+    """
+    month = F.when(~within("register_date_utc8", window), year_month("register_date_utc8"))
+    months = (
+        filled(cohorts.where(f"register_date_utc8 >= DATE '{window.start}'"))
+        .select(month.alias("register_month"), F.expr("posexplode(numeric_features) AS (slot, value)"))
+        .groupBy("register_month", "slot")
+        .agg(*named({"accounts": "count(*)", "mean": "avg(value)", "stddev": "stddev_pop(value)"}))
+    )
+    trained = {
+        f"train_{name}": F.max(F.expr(f"IF(register_month IS NULL, {name}, NULL)")).over(Window.partitionBy("slot"))
+        for name in ("mean", "stddev")
+    }
+    return (
+        months.withColumns(trained)
+        .where("register_month IS NOT NULL")
+        .selectExpr(
+            "register_month",
+            f"array({', '.join(map(repr, NUMERIC_FEATURES))})[slot] AS feature",
+            "accounts",
+            "mean",
+            "train_mean",
+            "try_divide(mean - train_mean, train_stddev) AS shift",
+        )
+    )
+
+
 def _sessions(events: DataFrame, rules: GameRules) -> DataFrame:
     sessions = events.where(f"{IS_ATTRIBUTABLE} AND {IS_SESSION}")
     return sessions.withColumn("real_date", game_day("event_time", rules))

@@ -27,9 +27,14 @@ def filled(cohorts: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def window_rows(cohorts: DataFrame, window: DateRange) -> DataFrame:
+    """The sign-ups of a training window, with the month that a model trained on them serves."""
+    return filled(_signed_up(cohorts, window), f"{served_month(window)} AS {MODEL_MONTH}")
+
+
 def training_matrix(cohorts: DataFrame, window: DateRange) -> tuple[DataFrame, CategoryEncoders]:
     """The `features` and `label` of the sign-ups in a window, and the encoders that were fitted on them."""
-    rows = filled(_signed_up(cohorts, window), f"{served_month(window)} AS {MODEL_MONTH}")
+    rows = window_rows(cohorts, window)
     encoders = CategoryEncoders.fit(rows, MODEL_MONTH)
     return encoders.training_matrix(rows), encoders
 

@@ -3,12 +3,13 @@
 import logging
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.dates import DateRange, refresh_range
 from playerworth.operators.cohorts import cohort_rows, latest_updates
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import COHORT_UPDATES
+from playerworth.session import materialize
 from playerworth.sources.files import publish_once
 from playerworth.sources.stored_table import StoredTable
 from playerworth.sources.tables import cohort_table, read_cohorts, read_events, read_table, read_users
@@ -37,7 +38,7 @@ def refresh_cohorts(
     """
     registered = registered or refresh_range(run_date)
     events, users = read_events(spark, events_path), read_users(spark, users_path)
-    written = cohort_table(spark, table_path).upsert(cohort_rows(events, users, registered, run_date, rules))
+    written = _upsert(cohort_rows(events, users, registered, run_date, rules), table_path)
     logger.info("wrote %d rows to %s for the registrations of %s", written, table_path, registered)
     return written
 
@@ -49,6 +50,14 @@ def merge_cohort_updates(spark: SparkSession, updates_path: str, table_path: str
     """
     updates = read_table(spark, updates_path, COHORT_UPDATES)
     publish_once(spark, quarantine_path, updates.where("account_id IS NULL").write.parquet)
-    written = cohort_table(spark, table_path).upsert(latest_updates(updates))
+    written = _upsert(latest_updates(updates).drop("update_id"), table_path)
     logger.info("merged %d accounts from %s into %s", written, updates_path, table_path)
     return written
+
+
+def _upsert(rows: DataFrame, table_path: str) -> int:
+    rows = materialize(rows)
+    written = rows.count()
+    if written:
+        cohort_table(rows.sparkSession, table_path).upsert(rows)
+    return written

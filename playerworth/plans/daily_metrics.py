@@ -61,6 +61,6 @@ def refresh_daily_metrics(
         candidates = daily.daily_metrics(events_on(known, day_numbers(touched), rules), rules)
         restated = candidates.join(touched, list(daily.DAY_KEYS), "left_semi")
     progress = {"run": run, "received_before": received_before.isoformat()}
-    written = table.upsert(restated.withColumn("last_run", F.lit(run)), progress=progress)
-    logger.info("run %d restated %d account-days in %s", run, written, table_path)
+    table.upsert(restated.withColumn("last_run", F.lit(run)), progress=progress)
+    logger.info("run %d brought %s up to the events received before %s", run, table_path, received_before)
     return table

@@ -1,20 +1,21 @@
 """Jobs that apply saved models: to delivered files, and to the stored cohort table."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playerworth.dates import REVENUE_DAYS
 from playerworth.functions.features import spread_features
 from playerworth.models.linear import MODEL_VERSION, ModelVersion
-from playerworth.operators import scoring
-from playerworth.operators.forecasts import encode_for, score_cohorts
+from playerworth.operators import forecasts, scoring
+from playerworth.schemas import MARKETING_COSTS
 from playerworth.session import materialize
 from playerworth.sources.files import publish_once
 from playerworth.sources.model_registry import ModelRegistry
-from playerworth.sources.reports import write_csv
+from playerworth.sources.reports import write_csv, write_report
 from playerworth.sources.scoring_files import read_delivered_lines, write_payloads, write_scoring_files
-from playerworth.sources.tables import read_cohorts
+from playerworth.sources.tables import read_cohorts, read_table
 
 
 def validate_files(spark: SparkSession, data_path: str, output: str) -> DataFrame:
@@ -50,7 +51,7 @@ def export_scoring_files(cohorts: DataFrame, registry: ModelRegistry, version: M
     """Write cohort rows as the scorer's CSV input, encoded for a model version, unless that is done already."""
 
     def write(staged: str) -> None:
-        write_scoring_files(encode_for(cohorts, version, registry.encoders([version])), staged)
+        write_scoring_files(forecasts.encode_for(cohorts, version, registry.encoders([version])), staged)
 
     publish_once(registry.spark, path, write)
 
@@ -61,7 +62,8 @@ def score_stored_cohorts(
     """Every stored account scored by the model of its registration month, and the models in service."""
     registry = ModelRegistry(spark, registry_path)
     versions = registry.monthly_versions()
-    return score_cohorts(read_cohorts(spark, cohorts_path), versions, registry.encoders(versions)), versions
+    scored = forecasts.score_cohorts(read_cohorts(spark, cohorts_path), versions, registry.encoders(versions))
+    return scored, versions
 
 
 def export_predictions(spark: SparkSession, cohorts_path: str, registry_path: str, path: str) -> DataFrame:
@@ -70,3 +72,32 @@ def export_predictions(spark: SparkSession, cohorts_path: str, registry_path: st
     predictions = materialize(scored.select("account_id", "register_date_utc8", MODEL_VERSION, "pred"))
     write_csv(predictions, path)
     return predictions
+
+
+def write_forecast_reports(
+    spark: SparkSession,
+    cohorts_path: str,
+    registry_path: str,
+    costs_path: str,
+    output: str,
+    first_week: date,
+    refreshed: date,
+) -> None:
+    """Write the marketing team's CSV reports on the weeks from `first_week` on to new folders below `output`.
+
+    `refreshed` is the day of the cohort table's last refresh, which decides whose revenue is complete.
+    """
+    scored, versions = score_stored_cohorts(spark, cohorts_path, registry_path)
+    scored = scored.where(f"week_start >= DATE '{first_week}'")
+    scores = materialize(scored.drop("features"))
+    mature = scores.where(f"date_add(register_date_utc8, {REVENUE_DAYS}) <= DATE '{refreshed}'")
+    costs = read_table(spark, costs_path, MARKETING_COSTS)
+    reports = {
+        "weekly": (forecasts.weekly_forecast(scores, refreshed), ["week_start"]),
+        "payback": (forecasts.marketing_payback(scores, costs, first_week), ["week_start", "channel"]),
+        "deciles": (forecasts.prediction_deciles(mature), [MODEL_VERSION, "decile"]),
+        "top_players": (forecasts.top_players(scores), ["week_start", "position"]),
+        "contributions": (forecasts.forecast_contributions(scored, versions), ["week_start", "feature"]),
+    }
+    for name, (report, order) in reports.items():
+        write_report(report, f"{output}/{name}", order)

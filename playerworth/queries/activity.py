@@ -72,5 +72,10 @@ def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.session_quantiles(_events(spark, data_dir))
 
 
+def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each day's events were received, and how many earlier days they reopened."""
+    return monitoring.event_lateness(_events(spark, data_dir))
+
+
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_events(spark, DataFolder(data_dir).events)

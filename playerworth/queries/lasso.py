@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playerworth.models import lasso
 from playerworth.models.lasso import DEFAULT_ALPHA
 from playerworth.models.linear import coefficient_table
+from playerworth.models.scores import Validation
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.folds import FOLDS
-from playerworth.operators.samples import horizon_rows, training_matrix
+from playerworth.operators.samples import horizon_rows, training_matrix, window_rows
 from playerworth.plans.training import SUMMARY, selected_features, train_revenue_model, training_summary
 from playerworth.queries.settings import RUN_DATE, TRAINING_WINDOW
 from playerworth.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, columns, doubles, types_of
@@ -59,15 +60,13 @@ def lasso_out_of_fold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_cv_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per held-out fold and on average: the error of the total, of single accounts and of the mean."""
-    validation = lasso.fit_lasso(_matrix(spark, data_dir), DEFAULT_ALPHA, FOLDS).validation
-    means = (validation.mape, validation.rmse, validation.mean_error)
-    rows = [
-        (fold, score.accounts, score.true_total, score.pred_total, score.total_ape, score.rmse, abs(score.bias))
-        + means
-        for fold, score in validation.folds.items()
-    ]
-    errors = ("true_total", "pred_total", "total_ape", "rmse", "mean_error", "cv_mape", "cv_rmse", "cv_ae")
-    return local_frame(spark, rows, columns(fold=INT, accounts=LONG, **doubles(errors)))
+    return _fold_errors(spark, lasso.fit_lasso(_matrix(spark, data_dir), DEFAULT_ALPHA, FOLDS).validation)
+
+
+def lasso_leak_free_cv_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of `lasso_cv_errors` when no held-out label has entered the category encodings."""
+    rows = window_rows(read_cohorts(spark, DataFolder(data_dir).cohorts), TRAINING_WINDOW)
+    return _fold_errors(spark, lasso.validate_with_fold_encoders(rows, DEFAULT_ALPHA))
 
 
 def horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +84,13 @@ def horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     matrix, _ = training_matrix(read_cohorts(spark, DataFolder(data_dir).cohorts), TRAINING_WINDOW)
     return matrix
+
+
+def _fold_errors(spark: SparkSession, validation: Validation) -> DataFrame:
+    means = (validation.mape, validation.rmse, validation.mean_error)
+    rows = [
+        (fold, of.accounts, of.true_total, of.pred_total, of.total_ape, of.rmse, abs(of.bias), *means)
+        for fold, of in sorted(validation.folds.items())
+    ]
+    errors = ("true_total", "pred_total", "total_ape", "rmse", "mean_error", "cv_mape", "cv_rmse", "cv_ae")
+    return local_frame(spark, rows, columns(fold=INT, accounts=LONG, **doubles(errors)))

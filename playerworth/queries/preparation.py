@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerworth.functions.calendar import within
-from playerworth.operators import folds, samples
+from playerworth.operators import folds, monitoring, samples
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.samples import MODEL_MONTH
 from playerworth.operators.scaling import TEST_DIGITS, MinMaxScaler
@@ -62,5 +62,10 @@ def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return folds.contiguous_folds(training.select(MODEL_MONTH, "account_id"), MODEL_MONTH)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature of each later month has moved away from the training window."""
+    return monitoring.feature_drift(_cohorts(spark, data_dir), TRAINING_WINDOW)
+
+
 def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_cohorts(spark, DataFolder(data_dir).cohorts)

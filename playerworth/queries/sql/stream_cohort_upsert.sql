@@ -2,12 +2,12 @@
 WITH winners AS (
     SELECT account_id, register_date, register_date_utc8, channel, first_player, country,
            [CASE WHEN NOT isnan(x) THEN x END FOR x IN {{numeric_features}}] AS numeric_features,
-           nullif(revenue_60, 'NaN'::DOUBLE) AS revenue_60,
-           nullif(revenue_90, 'NaN'::DOUBLE) AS revenue_90,
-           nullif(revenue_120, 'NaN'::DOUBLE) AS revenue_120,
-           nullif(revenue_180, 'NaN'::DOUBLE) AS revenue_180,
+           CASE WHEN NOT isnan(updates.revenue_60) THEN updates.revenue_60 END AS revenue_60,
+           CASE WHEN NOT isnan(updates.revenue_90) THEN updates.revenue_90 END AS revenue_90,
+           CASE WHEN NOT isnan(updates.revenue_120) THEN updates.revenue_120 END AS revenue_120,
+           CASE WHEN NOT isnan(updates.revenue_180) THEN updates.revenue_180 END AS revenue_180,
            update_id
-    FROM cohort_updates
+    FROM cohort_updates AS updates
     WHERE account_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY update_id DESC) = 1
 )

@@ -45,7 +45,7 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alerts on established players who stayed away for five days, once all events have arrived."""
     data = DataFolder(data_dir)
     alerts = ChurnAlerts(spark, data.users, _output(spark), last_day=LOGGED.end)
-    alerts.start(Feed(data.events)).query.awaitTermination()
+    alerts.start(Feed(data.events)).wait()
     alerts.declare_complete(LOGGED.end)
     return alerts.table.read()
 
@@ -63,7 +63,7 @@ def stream_cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = read_table(spark, data.cohort_updates, COHORT_UPDATES)
     for landing in deliveries(updates, F.expr("pmod(unix_date(batch_date), 3)")):
         stream = upserts.start_cohort_updates(spark, Feed(landing), output)
-        stream.query.awaitTermination()
+        stream.wait()
     return pack_numeric_features(stream.table.read())
 
 

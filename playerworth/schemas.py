@@ -44,6 +44,19 @@ def require_columns(found: T.StructType, declared: T.StructType, subject: str) -
         raise SchemaError(f"{subject}: {'; '.join(problems)}")
 
 
+def as_stored(found: T.StructType, declared: T.StructType, subject: str) -> T.StructType:
+    """The declared schema under the names that a file uses, after checking the file against it.
+
+    The event tracker exports its own columns with a leading '#', as in `#account_id`.
+    """
+    marked = set(found.names) - set(declared.names)
+    stored = T.StructType(
+        [T.StructField(f"#{each.name}", each.dataType) if f"#{each.name}" in marked else each for each in declared]
+    )
+    require_columns(found, stored, subject)
+    return stored
+
+
 LIFE_DAYS = range(1, 8)
 HORIZONS = (60, 90, 120, 180)
 LABELS = tuple(f"revenue_{days}" for days in HORIZONS)

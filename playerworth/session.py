@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
+from weakref import WeakSet
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -18,6 +19,8 @@ CONCURRENT_JOBS = 12
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_materialized: WeakSet[DataFrame] = WeakSet()
+
 
 def build_session(app_name: str = "playerworth", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs. The master, memory and shared folder are left to the cluster's settings."""
@@ -50,8 +53,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that later readers survive a lost executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    if rows not in _materialized:
+        shared_folder(rows.sparkSession)
+        rows = rows.checkpoint()
+        _materialized.add(rows)
+    return rows
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType) -> DataFrame:

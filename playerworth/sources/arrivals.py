@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from playerworth.schemas import require_columns
+from playerworth.functions.columns import without_marks
+from playerworth.schemas import as_stored
 from playerworth.sources.files import Files
 
 # A backlog is worked off in batches of about this size, so that a stop loses little work.
@@ -20,10 +21,11 @@ def arriving_rows(
     files = Files(spark, path)
     if files.names(path):
         landed = spark.read.option("recursiveFileLookup", "true").parquet(path)
-        require_columns(landed.schema, schema, path)
+        schema = as_stored(landed.schema, schema, path)
     if files.is_file(path):
         # The file source takes a folder or a pattern, so a single file is given as a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
+    # By default Spark skips files whose time stamp is a week older than the newest, as a copied backlog's is.
     options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return without_marks(spark.readStream.schema(schema).options(**options).parquet(path))

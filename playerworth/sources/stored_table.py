@@ -113,9 +113,9 @@ class StoredTable:
         self._catch_up()
         return self._scan(partitions)
 
-    def count_by_partition(self, rows: DataFrame) -> dict[str, int]:
-        """How many of `rows` belong in each partition. The calendar bounds the size of the answer."""
-        return dict(rows.groupBy(self._partition_column()).count().collect())
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which `rows` belong. The calendar bounds the size of the answer."""
+        return {name for (name,) in rows.select(self._partition_column()).distinct().collect()}
 
     def create(self, rows: DataFrame) -> StoredTable:
         """Fill a new table with `rows`, which hold each key once."""
@@ -134,31 +134,24 @@ class StoredTable:
             rows = rows.unionByName(self._scan(touched).where(~replaced))
         self._commit(rows, touched, progress)
 
-    def upsert(self, updates: DataFrame, merge: Merge | None = None, progress: Progress | None = None) -> int:
-        """Insert new keys and overwrite known ones, and return the number of updates.
+    def upsert(self, updates: DataFrame, merge: Merge | None = None, progress: Progress | None = None) -> None:
+        """Insert new keys and overwrite known ones. `updates` holds each key once.
 
-        `updates` holds each key once. To settle known keys in another way, pass `merge`: it gets the
-        stored rows of the touched partitions and the updates, and returns those partitions' new rows.
+        To settle known keys in another way, pass `merge`: it gets the stored rows of the touched
+        partitions and the updates, and returns those partitions' new rows.
         """
-        self._catch_up()
-        keys = list(self.layout.keys)
-        updates = materialize(self._conform(updates))
-        counts = self.count_by_partition(updates)
-        if not counts:
-            if progress:
-                self.note(progress)
-            return 0
-
-        touched = set(counts)
-        others = self._folders.keys() - touched
-        if self.layout.dates_can_change and others:
-            touched.update(self.count_by_partition(self._scan(others).join(updates, keys, "left_semi")))
-        if not touched.isdisjoint(self._folders):
+        updates = self._conform(updates)
+        if not self.partitions():
+            self._commit(updates, (), progress)
+            return
+
+        updates = materialize(updates)
+        if touched := self._touched_by(updates):
             stored = self._scan(touched)
-            merged = merge(stored, updates) if merge else overwrite_by_key(stored, updates, keys)
-            updates = self._conform(merged)
-        self._commit(updates, touched, progress)
-        return sum(counts.values())
+            merged = merge(stored, updates) if merge else overwrite_by_key(stored, updates, self.layout.keys)
+            self._commit(self._conform(merged), touched, progress)
+        elif progress:
+            self._record(self._folders, progress)
 
     def note(self, progress: Progress) -> None:
         """Record progress that changed no row."""
@@ -175,6 +168,14 @@ class StoredTable:
         }
         return sorted(f"{self.path}/{folder}" for folder in written - set(self._folders.values()))
 
+    def _touched_by(self, updates: DataFrame) -> set[str]:
+        touched = self.partitions_of(updates)
+        others = self._folders.keys() - touched
+        if self.layout.dates_can_change and touched and others:
+            moved = self._scan(others).join(updates, list(self.layout.keys), "left_semi")
+            touched |= self.partitions_of(moved)
+        return touched
+
     def _covering(self, days: Days) -> set[str]:
         return {self.layout.period.partition(day) for day in days}
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playerworth import schemas
+from playerworth.functions.columns import without_marks
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 
 COHORT_LAYOUT = Layout(
@@ -19,8 +20,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     Spark would fill a missing column with nulls and let the job produce empty metrics, so a missing or
     mistyped column raises `SchemaError` first.
     """
-    schemas.require_columns(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    stored = schemas.as_stored(spark.read.parquet(path).schema, schema, path)
+    return without_marks(spark.read.schema(stored).parquet(path))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

@@ -37,7 +37,7 @@ def start_daily_metrics(
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         days = daily.aggregate_days(events, LIVE_METRICS, rules, any_event=True)
-        upsert_batch(table, batch_id, days, lambda stored, new: daily.combine_days(stored.unionByName(new)))
+        upsert_batch(table, batch_id, days, daily.combine_days)
 
     events = feed.rows(spark, EVENTS).select(
         "account_id", "event_time", "event_name", "online_time", "diamond_consume_amount"
@@ -62,14 +62,24 @@ def start_match_durations(
     )
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
-        quarantine_batch(events.where(f"NOT ({timely})"), output, batch_id)
+        quarantine_batch(events.where(f"({timely}) IS NOT TRUE"), output, batch_id)
         arrived = materialize(matches.match_instants(events.where(timely), rules))
-        upsert_batch(instants, batch_id, arrived, lambda stored, new: matches.distinct_instants(stored.union(new)))
-        known = instants.read_partitions(instants.count_by_partition(arrived))
-        day = ["account_id", "mode", "real_date"]
-        touched = known.join(arrived.select(*day).distinct(), day, "left_semi")
+        upsert_batch(instants, batch_id, arrived, _add_instants)
+        touched = _whole_days(instants, arrived) if batch_id > 0 else arrived
         upsert_batch(table, batch_id, matches.match_durations(touched))
 
     events = matches.match_events(feed.rows(spark, EVENTS))
     needed = events.select("account_id", "event_time", "event_name", "received_time")
     return start_stream(needed, feed, output, table, apply_batch)
+
+
+def _add_instants(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    return matches.distinct_instants(stored.unionByName(arrived))
+
+
+def _whole_days(instants: StoredTable, arrived: DataFrame) -> DataFrame:
+    """All stored instants of each player, mode and day that something has arrived for."""
+    day = ["account_id", "mode", "real_date"]
+    stored = instants.read_partitions(instants.partitions_of(arrived))
+    # Without the repartition, pairing would keep the join's layout and with it a busy day in one task.
+    return stored.join(arrived.select(*day).distinct(), day, "left_semi").repartition(*matches.INSTANT_KEYS)

@@ -47,9 +47,13 @@ class TableStream:
     query: StreamingQuery
     table: StoredTable
 
+    def wait(self) -> None:
+        """Wait for the stream to end; raises if it failed."""
+        self.query.awaitTermination()
+
     def result(self) -> DataFrame:
         """Wait for the stream to end, and return the table's rows."""
-        self.query.awaitTermination()
+        self.wait()
         return self.table.read()
 
 

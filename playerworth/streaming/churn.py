@@ -64,10 +64,9 @@ class ChurnAlerts:
         if is_applied(self.table, batch_id):
             return
         established = f"datediff(real_date, create_date) + 1 >= {self._rules.established_days}"
-        added = materialize(
-            daily.session_days(events, self._rules).join(self._profiles, "account_id").where(established)
-        )
-        upsert_batch(self._sessions, batch_id, added, lambda stored, new: daily.combine_days(stored.union(new)))
+        days = daily.session_days(events, self._rules)
+        added = materialize(days.join(self._profiles, "account_id").where(established).select(*days.columns))
+        upsert_batch(self._sessions, batch_id, added, daily.combine_days)
 
         today = events.agg(F.max(game_day("received_time", self._rules))).first()[0]
         if today is not None:

@@ -99,7 +99,7 @@ def start_cohort_forecast(
         )
         upsert_batch(payers, batch_id, added, _add_up(_PAYERS_LAYOUT.keys))
         weeks = (
-            payers.read_partitions(payers.count_by_partition(added))
+            payers.read_partitions(payers.partitions_of(added))
             .groupBy("week_start")
             .agg(*named({"payers": "count(*)", "pay_amount_7days": "double(sum(paid))"}))
             .withColumn(MODEL_MONTH, year_month("week_start"))

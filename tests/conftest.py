@@ -6,6 +6,10 @@ from pathlib import Path
 import pytest
 
 from playerworth.session import build_session
+from playerworth.sources.files import Files
+from tests.odd_tables import write_odd_tables
+
+pytest.register_assert_rewrite("tests.comparing")
 
 
 @pytest.fixture(scope="session")
@@ -54,3 +58,31 @@ def spark_conf(spark):
     yield set_option
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+class Stopped(RuntimeError):
+    """Stands in for a job that is killed."""
+
+
+@pytest.fixture
+def stop_once(monkeypatch):
+    """Makes the next atomic step on a path that contains `where` fail, just before or just after it."""
+    move = Files.move
+
+    def arrange(where: str, after: bool = False) -> type[Exception]:
+        def failing_move(files: Files, source: str, target: str) -> None:
+            if where not in target or after:
+                move(files, source, target)
+            if where in target:
+                monkeypatch.setattr(Files, "move", move)
+                raise Stopped(target)
+
+        monkeypatch.setattr(Files, "move", failing_move)
+        return Stopped
+
+    return arrange
