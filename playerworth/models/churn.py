@@ -24,7 +24,7 @@ _AMOUNTS = (
 CHURN_FEATURES = (
     "initial_channel",
     *(f"log1p(greatest({amount}, 0))" for amount in _AMOUNTS),
-    *(f"sign({minutes})" for minutes in SERIES["online_time"]),
+    *(f"IF({minutes} > 0, 1, 0)" for minutes in SERIES["online_time"]),
 )
 
 

@@ -158,6 +158,8 @@ def test_the_monthly_run_survives_stops_and_equals_a_run_by_hand(spark, odd_dir,
         labels = rows[trained].groupby(name).revenue_180
         encoded.append(rows[name].map((labels.sum() + weight * prior) / (labels.size() + weight)).fillna(prior))
     features = np.column_stack([*encoded, np.nan_to_num(np.stack(rows.numeric_features))])
-    intercept, weights = descend(features[trained], rows.revenue_180[trained].to_numpy(), events.alpha.iloc[0])
+    training = features[trained]
+    training[:, : len(encoded)] = training[:, : len(encoded)].round(5)
+    intercept, weights = descend(training, rows.revenue_180[trained].to_numpy(), events.alpha.iloc[0])
     expected = dict(zip(rows.index[scored], intercept + features[scored] @ weights))
-    assert dict(events.pred) == pytest.approx(expected, abs=1e-3)
+    assert dict(events.pred) == pytest.approx(expected, rel=1e-7, abs=1e-4)
