@@ -99,8 +99,3 @@ class BacktestCalendar:
     def training_days(self) -> DateRange:
         """The registration days that at least one model is trained on."""
         return DateRange(training_window(self.mondays[0]).start, training_window(self.mondays[-1]).end)
-
-    @property
-    def all_days(self) -> DateRange:
-        """From the first training day to the last test day."""
-        return DateRange(self.training_days.start, self.test_days.end)

@@ -14,9 +14,10 @@ from pyspark.sql.types import StructType
 from playerworth.functions import events as ev
 from playerworth.functions.calendar import game_day
 from playerworth.functions.columns import named
-from playerworth.operators.matches import daily_match_seconds, match_instants
+from playerworth.operators.matches import daily_match_seconds, match_marks
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import DATE, DIAMOND_SINKS, DOUBLE, INT, LONG, STRING, columns
+from playerworth.session import materialize
 
 DAY_KEYS = ("account_id", "real_date")
 
@@ -83,7 +84,7 @@ def _session_catalog(rules: GameRules) -> dict[str, Metric]:
         "login_counts": Metric(logins, combine="max"),
         "level": Metric(logouts, "level", "max"),
         "level_training": Metric(logouts, "level_training", "max"),
-        "played": Metric(logins + logouts + ev.MATCH_STARTS + ev.MATCH_ENDS, combine="max"),
+        "session_events": Metric(logins + logouts),
     }
 
 
@@ -92,7 +93,7 @@ def _match_catalog() -> dict[str, Metric]:
     return {
         **{name: Metric((end,)) for name, end in zip(MATCH_COUNTS, ends)},
         **{name: Metric((end,), where=ev.IS_WIN) for name, end in zip(WIN_COUNTS, ends)},
-        "match_starts": Metric(ev.MATCH_STARTS),
+        "match_events": Metric(ev.MATCH_STARTS + ends),
         "battle": Metric(ends),
         "wins": Metric(ends, where=ev.IS_WIN),
         "power_total": Metric(ends, "power_diff"),
@@ -177,19 +178,20 @@ def win_counts(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame
 
 def match_metrics(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:
     """Time in matches, time between starts and matches finished, for the days with a start or an end."""
-    days = aggregate_days(events, ("match_starts", *MATCH_COUNTS), rules)
+    days = aggregate_days(events, ("match_events", *MATCH_COUNTS), rules)
     return _with_match_seconds(days, events, rules).selectExpr(*DAY_KEYS, *MATCH_METRICS)
 
 
 def daily_metrics(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:
     """The session, match and economy metrics side by side, for the days that have a row in any of them."""
-    plain = ("played", *SESSION_METRICS, *MATCH_COUNTS, *ECONOMY_METRICS)
-    days = aggregate_days(events, plain, rules).where(_has_any("played", *ECONOMY_METRICS))
+    plain = ("session_events", "match_events", *SESSION_METRICS, *MATCH_COUNTS, *ECONOMY_METRICS)
+    days = aggregate_days(events, plain, rules).where(_has_any("session_events", "match_events", *ECONOMY_METRICS))
     return _with_match_seconds(days, events, rules).selectExpr(*DAY_KEYS, *DAILY_METRICS)
 
 
 def _with_match_seconds(days: DataFrame, events: DataFrame, rules: GameRules) -> DataFrame:
-    return days.join(daily_match_seconds(match_instants(events, rules)), list(DAY_KEYS), "left")
+    days = materialize(days)
+    return days.join(daily_match_seconds(match_marks(events, rules), day_sizes=days), list(DAY_KEYS), "left")
 
 
 def _has_any(*metrics: str) -> str:

@@ -1,6 +1,11 @@
-"""Pairing each match start with the next end, or the next start, of the same player, mode and game day."""
+"""Pairing each match start with the next end, or the next start, of the same player, mode and game day.
 
-from pyspark.sql import DataFrame, Window
+This is a forward as-of join without the pairs: a day's starts and ends are sorted backwards, and a running
+minimum carries the nearest later one. The days of a shared or automated account can be too large for one
+task. Those are cut into slices, each of which is told what follows it and then paired on its own.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerworth.functions.calendar import game_day
@@ -8,15 +13,14 @@ from playerworth.functions.columns import named
 from playerworth.functions.events import IS_ATTRIBUTABLE, MATCH_ENDS, MATCH_STARTS, MODES, is_named
 from playerworth.rules import DEFAULT_RULES, GameRules
 
-# No task sorts more than this much of one player's day, however busy a shared account is.
-SLICE_SECONDS = 15 * 60
-
-INSTANT_KEYS = ("account_id", "mode", "real_date", "instant")
+# An account with more match events than this on one day is busy, and has its days cut into slices.
+MAX_DAY_EVENTS = 10_000
+SLICE_SECONDS = 5 * 60
+# With more busy accounts than this, all accounts are treated as busy instead of listing them.
+MAX_LISTED_ACCOUNTS = 1_000
 
-# Bits of the `phases` column: one instant can be both a start and an end.
-_START, _END = 1, 2
-_DAY = ("account_id", "mode", "real_date")
-_SLICE = (*_DAY, "slice")
+_DAY = ("account_id", "real_date", "mode")
+_LATER = (Window.unboundedPreceding, -1)
 
 
 def match_events(events: DataFrame) -> DataFrame:
@@ -24,76 +28,93 @@ def match_events(events: DataFrame) -> DataFrame:
     return events.where(is_named(*MATCH_STARTS, *MATCH_ENDS))
 
 
-def match_instants(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:
-    """One row per player, mode and instant at which a match started or ended."""
+def match_marks(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:
+    """Each match event as its player, game day, `mode`, `instant` and whether it `is_start`."""
     modes = " ".join(f"WHEN {is_named(f'{mode}_start', f'{mode}_end')} THEN '{mode}'" for mode in MODES)
     attributable = match_events(events).where(IS_ATTRIBUTABLE)
-    marks = attributable.withColumn("real_date", game_day("event_time", rules)).selectExpr(
+    return attributable.withColumn("real_date", game_day("event_time", rules)).selectExpr(
         "account_id",
-        f"CASE {modes} END AS mode",
         "real_date",
+        f"CASE {modes} END AS mode",
         "event_time AS instant",
-        f"IF({is_named(*MATCH_STARTS)}, {_START}, {_END}) AS phases",
+        f"{is_named(*MATCH_STARTS)} AS is_start",
     )
-    return distinct_instants(marks)
 
 
-def distinct_instants(marks: DataFrame) -> DataFrame:
-    """Fold the rows of each instant into one; copies collapse before they are shuffled."""
-    return marks.groupBy(*INSTANT_KEYS).agg(F.expr("bit_or(phases) AS phases"))
+def follow_starts(marks: DataFrame, day_sizes: DataFrame | None = None) -> DataFrame:
+    """Each distinct start with its day's next end and next start, and the whole seconds until each.
 
-
-def follow_starts(instants: DataFrame) -> DataFrame:
-    """Give every start its day's next end and next start, and the whole seconds until each; null if none.
-
-    This is a forward as-of join without the pairs. Each day is cut into slices. A first window, over one
-    row per slice, finds what follows each slice; that answer joins the slice as an extra row, and a
-    second window finishes every slice on its own.
+    A caller that has already counted the `match_events` of each account-day passes them as `day_sizes`.
     """
-    marks = instants.selectExpr(
-        *INSTANT_KEYS,
-        f"CAST(instant - CAST(real_date AS TIMESTAMP_NTZ) AS BIGINT) DIV {SLICE_SECONDS} AS slice",
-        f"IF(phases & {_START} > 0, instant, NULL) AS started",
-        f"IF(phases & {_END} > 0, instant, NULL) AS ended",
-    )
-    later = (Window.unboundedPreceding, -1)
-    later_slices = Window.partitionBy(*_DAY).orderBy(F.desc("slice")).rowsBetween(*later)
-    later_marks = Window.partitionBy(*_SLICE).orderBy(F.desc_nulls_first("instant")).rowsBetween(*later)
-
-    slices = marks.groupBy(*_SLICE).agg(*named({"started": "min(started)", "ended": "min(ended)"}))
-    beyond = slices.withColumns({mark: F.min(mark).over(later_slices) for mark in ("started", "ended")})
-    followed = marks.unionByName(beyond, allowMissingColumns=True).withColumns(
-        {"end_time": F.min("ended").over(later_marks), "next_start_time": F.min("started").over(later_marks)}
+    if day_sizes is None:
+        day_sizes = marks.groupBy("account_id", "real_date").agg(F.expr("count(*) AS match_events"))
+    times = marks.selectExpr(
+        *_DAY, "instant", "IF(is_start, instant, NULL) AS started", "IF(is_start, NULL, instant) AS ended"
     )
-    return followed.where("started = instant").selectExpr(
-        *_DAY,
-        "instant AS start_time",
-        "end_time",
-        "next_start_time",
-        "CAST(end_time - instant AS BIGINT) AS game_time",
-        "CAST(next_start_time - instant AS BIGINT) AS game_next_time",
+    busy = _busy_accounts(day_sizes)
+    if busy is None:
+        # Both modes of a day share a task, so that daily totals need no second shuffle.
+        times, group = times.repartition("account_id", "real_date"), _DAY
+    else:
+        sliced = _into_slices(times.where(busy))
+        times, group = sliced.unionByName(times.where(~busy), allowMissingColumns=True), (*_DAY, "slice")
+
+    # Within one instant the starts come first: none sees an end of that instant, and a copy sees its twin.
+    backwards = (F.desc_nulls_first("instant"), F.desc_nulls_last("started"))
+    later = Window.partitionBy(*group).orderBy(*backwards).rowsBetween(*_LATER)
+    return (
+        times.withColumns({"end_time": F.min("ended").over(later), "next_start_time": F.min("started").over(later)})
+        .where("started = instant AND next_start_time IS DISTINCT FROM instant")
+        .selectExpr(
+            *_DAY,
+            "instant AS start_time",
+            "end_time",
+            "next_start_time",
+            "CAST(end_time - instant AS BIGINT) AS game_time",
+            "CAST(next_start_time - instant AS BIGINT) AS game_next_time",
+        )
     )
 
 
-def match_durations(instants: DataFrame) -> DataFrame:
+def match_durations(marks: DataFrame) -> DataFrame:
     """The starts that have a strictly later end on the same day. Several starts may share one end."""
-    finished = follow_starts(instants).where("end_time IS NOT NULL")
+    finished = follow_starts(marks).where("end_time IS NOT NULL")
     return finished.select("account_id", "mode", "start_time", "real_date", "end_time", "game_time")
 
 
-def match_gaps(instants: DataFrame) -> DataFrame:
+def match_gaps(marks: DataFrame) -> DataFrame:
     """The starts that have a later start on the same day. The gap includes the time spent playing."""
-    repeated = follow_starts(instants).where("next_start_time IS NOT NULL")
-    return repeated.select(
-        "account_id", "mode", "start_time", "real_date", "next_start_time", "game_next_time"
-    )
+    repeated = follow_starts(marks.where("is_start")).where("next_start_time IS NOT NULL")
+    return repeated.select("account_id", "mode", "start_time", "real_date", "next_start_time", "game_next_time")
 
 
-def daily_match_seconds(instants: DataFrame) -> DataFrame:
+def daily_match_seconds(marks: DataFrame, day_sizes: DataFrame | None = None) -> DataFrame:
     """Per player and day with a start: seconds in matches and seconds between starts, by mode."""
     totals = {
         f"{mode}_{measure}": f"sum(IF(mode = '{mode}', game_{measure}, NULL))"
         for measure in ("time", "next_time")
         for mode in MODES
     }
-    return follow_starts(instants).groupBy("account_id", "real_date").agg(*named(totals))
+    return follow_starts(marks, day_sizes).groupBy("account_id", "real_date").agg(*named(totals))
+
+
+def _busy_accounts(day_sizes: DataFrame) -> Column | None:
+    """A condition that holds for at least the busy accounts, or None if there are none."""
+    busy = day_sizes.where(f"match_events > {MAX_DAY_EVENTS}").select("account_id").distinct()
+    accounts = [account for (account,) in busy.take(MAX_LISTED_ACCOUNTS + 1)]
+    if not accounts:
+        return None
+    return F.col("account_id").isin(accounts) if len(accounts) <= MAX_LISTED_ACCOUNTS else F.lit(True)
+
+
+def _into_slices(times: DataFrame) -> DataFrame:
+    """The distinct rows with their `slice`, plus a row per slice with the first start and end after it.
+
+    That extra row has no instant of its own, and so sorts as the latest of its slice.
+    """
+    seconds = "CAST(instant - CAST(real_date AS TIMESTAMP_NTZ) AS BIGINT)"
+    sliced = times.withColumn("slice", F.expr(f"{seconds} DIV {SLICE_SECONDS}"))
+    later = Window.partitionBy(*_DAY).orderBy(F.desc("slice")).rowsBetween(*_LATER)
+    firsts = sliced.groupBy(*_DAY, "slice").agg(*named({"started": "min(started)", "ended": "min(ended)"}))
+    beyond = firsts.withColumns({mark: F.min(mark).over(later) for mark in ("started", "ended")})
+    return sliced.distinct().unionByName(beyond, allowMissingColumns=True)

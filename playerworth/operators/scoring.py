@@ -28,7 +28,7 @@ _KEY_FIELDS = _FIELDS - len(FEATURES)
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
-    """Parse each line and judge it: its `fields`, its `status` and the position of its first `bad_field`.
+    """Parse and check each line: its `fields`, its `status` and the position of its first `bad_field`.
 
     Fields are split at every comma, without quoting or trimming. An empty number means 0.
     """
@@ -61,8 +61,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
             ELSE 'ok'
         END
     """
-    judged = parsed.withColumn("bad_field", F.expr(bad_field)).withColumn("status", F.expr(status))
-    return judged.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)"))
+    checked = parsed.withColumn("bad_field", F.expr(bad_field)).withColumn("status", F.expr(status))
+    return checked.withColumn("line_text", F.expr("IF(status = 'ok', NULL, line_text)"))
 
 
 def accepted_lines(checked: DataFrame) -> DataFrame:

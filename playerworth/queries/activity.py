@@ -54,12 +54,12 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each match took, from its start to the nearest later end."""
-    return matches.match_durations(matches.match_instants(_events(spark, data_dir)))
+    return matches.match_durations(matches.match_marks(_events(spark, data_dir)))
 
 
 def match_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after each match start the player started the next one of that mode."""
-    return matches.match_gaps(matches.match_instants(_events(spark, data_dir)))
+    return matches.match_gaps(matches.match_marks(_events(spark, data_dir)))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:

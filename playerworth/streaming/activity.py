@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.operators import daily, matches
 from playerworth.rules import DEFAULT_RULES, GameRules
-from playerworth.schemas import DATE, EVENTS, INT, LONG, STRING, TIMESTAMP, columns
+from playerworth.schemas import BOOLEAN, DATE, EVENTS, LONG, STRING, TIMESTAMP, columns
 from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 from playerworth.streaming.base import Feed, TableStream, quarantine_batch, start_stream, upsert_batch
@@ -21,12 +21,8 @@ MATCHES_LAYOUT = Layout(
     "real_date",
     Period.WEEK,
 )
-_INSTANTS_LAYOUT = Layout(
-    columns(account_id=STRING, mode=STRING, real_date=DATE, instant=TIMESTAMP, phases=INT),
-    matches.INSTANT_KEYS,
-    "real_date",
-    Period.WEEK,
-)
+_MARKS = columns(account_id=STRING, real_date=DATE, mode=STRING, instant=TIMESTAMP, is_start=BOOLEAN)
+_MARKS_LAYOUT = Layout(_MARKS, (), "real_date", Period.WEEK)
 
 
 def start_daily_metrics(
@@ -50,12 +46,12 @@ def start_match_durations(
 ) -> TableStream:
     """Maintain the table of matches from starts and ends that arrive in any order.
 
-    An end that arrives later may be nearer than the one already paired, so every day of a player's mode
-    that a batch touches is paired anew. Events that were not received within `MAX_DELAY_HOURS` are
+    An end that arrives later may be nearer than the one already paired, so every account-day that a
+    batch touches is paired anew. Events that were not received within `MAX_DELAY_HOURS` are
     quarantined, which confines each batch's work to the last few days.
     """
     table = StoredTable(spark, f"{output}/table", MATCHES_LAYOUT)
-    instants = StoredTable(spark, f"{output}/state", _INSTANTS_LAYOUT)
+    marks = StoredTable(spark, f"{output}/state", _MARKS_LAYOUT)
     timely = (
         "account_id IS NOT NULL AND event_time IS NOT NULL AND event_time <= received_time"
         f" AND event_time >= received_time - INTERVAL {MAX_DELAY_HOURS} HOURS"
@@ -63,9 +59,9 @@ def start_match_durations(
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         quarantine_batch(events.where(f"({timely}) IS NOT TRUE"), output, batch_id)
-        arrived = materialize(matches.match_instants(events.where(timely), rules))
-        upsert_batch(instants, batch_id, arrived, _add_instants)
-        touched = _whole_days(instants, arrived) if batch_id > 0 else arrived
+        arrived = materialize(matches.match_marks(events.where(timely), rules))
+        upsert_batch(marks, batch_id, arrived, lambda stored, new: stored.unionByName(new))
+        touched = _whole_days(marks, arrived) if batch_id > 0 else arrived
         upsert_batch(table, batch_id, matches.match_durations(touched))
 
     events = matches.match_events(feed.rows(spark, EVENTS))
@@ -73,13 +69,7 @@ def start_match_durations(
     return start_stream(needed, feed, output, table, apply_batch)
 
 
-def _add_instants(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    return matches.distinct_instants(stored.unionByName(arrived))
-
-
-def _whole_days(instants: StoredTable, arrived: DataFrame) -> DataFrame:
-    """All stored instants of each player, mode and day that something has arrived for."""
-    day = ["account_id", "mode", "real_date"]
-    stored = instants.read_partitions(instants.partitions_of(arrived))
-    # Without the repartition, pairing would keep the join's layout and with it a busy day in one task.
-    return stored.join(arrived.select(*day).distinct(), day, "left_semi").repartition(*matches.INSTANT_KEYS)
+def _whole_days(marks: StoredTable, arrived: DataFrame) -> DataFrame:
+    """All stored marks of the account-days that something has arrived for."""
+    stored = marks.read_partitions(marks.partitions_of(arrived))
+    return materialize(stored.join(arrived.select(*daily.DAY_KEYS).distinct(), list(daily.DAY_KEYS), "left_semi"))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playerworth.operators import scoring
 from playerworth.operators.cohorts import latest_updates
 from playerworth.operators.merging import keep_last, overwrite_older
-from playerworth.schemas import COHORT_UPDATES, COHORTS, DATE, DOUBLE, LONG, SCORING_LINES, STRING
-from playerworth.schemas import columns, types_of
+from playerworth.schemas import COHORT_UPDATES, COHORTS, DATE, DOUBLE, LONG, SCORING_LINES, STRING, columns, types_of
 from playerworth.session import materialize
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.stored_table import Layout, Merge, Period, StoredTable

@@ -24,7 +24,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table, tolerance: float = 1e
     exact = [field.name for field in actual.schema if not _holds_doubles_or_lists(field.type)]
     order = [(name, "ascending") for name in exact]
     for found, wanted in zip(actual.sort_by(order).to_pylist(), expected.sort_by(order).to_pylist()):
-        wrong = {name: (found[name], wanted[name]) for name in found if not _close(found[name], wanted[name], tolerance)}
+        pairs = {name: (found[name], wanted[name]) for name in found}
+        wrong = {name: pair for name, pair in pairs.items() if not _close(*pair, tolerance)}
         assert not wrong, f"in row {[found[name] for name in exact[:3]]}: {wrong}"
 
 

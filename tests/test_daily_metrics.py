@@ -7,6 +7,7 @@ import pytest
 from playerworth import GameRules
 from playerworth.operators import daily, matches
 from playerworth.plans.daily_metrics import refresh_daily_metrics
+from playerworth.queries.catalog import QUERIES
 from playerworth.schemas import EVENTS
 from playerworth.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, run_plain_sql
@@ -41,7 +42,7 @@ def test_the_two_levels_are_separate_maxima(spark):
 def test_starts_may_share_an_end_but_not_pair_with_their_own_instant(spark):
     rows = [event("game_ranked_start", at(1, seconds=second)) for second in (0, 0, 120, 300, 1200)]
     rows += [event("game_ranked_end", at(1, seconds=second)) for second in (300, 540)]
-    followed = matches.follow_starts(matches.match_instants(frame(spark, rows, EVENTS)))
+    followed = matches.follow_starts(matches.match_marks(frame(spark, rows, EVENTS)))
     seconds = [pair[1:] for pair in values(followed, "start_time", "game_time", "game_next_time")]
     assert seconds == [(300, 120), (180, 180), (240, 900), (None, None)]
 
@@ -61,6 +62,14 @@ def test_a_match_spans_midnight_and_idle_hours_but_not_the_end_of_the_game_day(s
     ]
 
 
+@pytest.mark.parametrize(("day_events", "listed"), [(30, matches.MAX_LISTED_ACCOUNTS), (1, 2)])
+def test_slicing_some_or_all_accounts_changes_no_pair(spark, odd_dir, monkeypatch, day_events, listed):
+    monkeypatch.setattr(matches, "MAX_DAY_EVENTS", day_events)
+    monkeypatch.setattr(matches, "MAX_LISTED_ACCOUNTS", listed)
+    for name in ("match_durations", "match_gaps", "daily_match_metrics"):
+        assert_same_rows(QUERIES[name](spark, odd_dir).toArrow(), run_plain_sql(name, odd_dir))
+
+
 def test_a_late_end_restates_only_its_own_account_day(spark, tmp_path):
     rows = [
         event("game_ranked_start", at(1)),

@@ -37,7 +37,7 @@ def _count(plan: str, operator: str) -> int:
     [
         ("account_profiles", 1),
         ("daily_session_metrics", 1),
-        ("match_durations", 5),
+        ("match_durations", 1),
         ("trailing_week_activity", 2),
         ("churn_labels", 3),
         ("churn_rate_by_channel", 4),
@@ -82,6 +82,6 @@ def test_one_accounts_busy_day_is_paired_by_many_tasks(spark, spark_conf):
         "TIMESTAMP_NTZ '2023-01-01 08:00:00' + make_dt_interval(0, 0, 0, id) AS event_time",
         "IF(id = 86399, 'game_ranked_end', 'game_ranked_start') AS event_name",
     )
-    tasks = matches.match_durations(matches.match_instants(events)).groupBy(F.spark_partition_id()).count()
+    tasks = matches.match_durations(matches.match_marks(events)).groupBy(F.spark_partition_id()).count()
     assert max(rows for _, rows in tasks.collect()) < 86_400 / 4
     assert daily.match_metrics(events).first().game_ranked_time == sum(range(86_400))
