@@ -1,6 +1,7 @@
 """The monthly training run of the revenue model."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,9 @@ from playerworth.sources.tables import read_cohorts
 
 logger = logging.getLogger(__name__)
 
+# Every task of the search sends on the moments of all 500 folds, which a few rows are not worth.
+MIN_ROWS_PER_TASK = 5_000
+
 SUMMARY = columns(
     model_start_date=DATE,
     model_end_date=DATE,
@@ -55,6 +59,7 @@ def train_revenue_model(
     if (size := matrix.count()) < folds:
         raise ValueError(f"{size} accounts signed up from {window}, too few for {folds} folds")
 
+    matrix = matrix.coalesce(math.ceil(size / MIN_ROWS_PER_TASK))
     alpha = search_alpha(matrix, repeats=repeats, folds=folds).best_alpha
     fit = fit_lasso(matrix, alpha, folds)
 
