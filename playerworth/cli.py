@@ -18,7 +18,7 @@ from playerworth.session import build_session
 from playerworth.sources.event_log import EventLog
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.reports import write_report
-from playerworth.sources.stored_table import StoredTable
+from playerworth.sources.stored_table import StoredTable, superseded_folders
 from playerworth.sources.tables import read_cohorts, read_events, read_users
 from playerworth.streaming import activity, revenue, upserts
 from playerworth.streaming.base import Feed
@@ -234,7 +234,7 @@ def _stream_churn_alerts(spark: SparkSession, args: Namespace) -> None:
 
 @_command("input registry output", "every")
 def _stream_scoring(spark: SparkSession, args: Namespace) -> None:
-    """Keep one current prediction per event id as scoring lines land."""
+    """Keep one current prediction per event id as scoring files land."""
     upserts.start_scoring(spark, _feed(args), args.registry, args.output).wait()
 
 
@@ -244,6 +244,13 @@ def _stream_cohort_updates(spark: SparkSession, args: Namespace) -> None:
     upserts.start_cohort_updates(spark, _feed(args), args.output).wait()
 
 
+@_command("table")
+def _list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of a stored table that a retention job may remove."""
+    for folder in superseded_folders(spark, args.table):
+        print(folder)
+
+
 @_command("name data", "output")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query, and show its first rows or write it as Parquet."""

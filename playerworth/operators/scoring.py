@@ -17,7 +17,8 @@ EVENT_TYPE = "track_update"
 EVENT_HOUR = 22
 EVENT_ZONE = "+08:00"
 
-# A payload is one value in one task; this many records make about 100 MB of JSON.
+# A payload is one value in one task. These many records make about 1 MB and 100 MB of JSON.
+PAYLOAD_RECORDS = 10_000
 MAX_PAYLOAD_RECORDS = 1_000_000
 
 # Spark's casts are more lenient than the file format: they take spaces, 'NaN', '1d' and '2023-1-5'.
@@ -27,12 +28,13 @@ _FIELDS = len(SCORING_FILE)
 _KEY_FIELDS = _FIELDS - len(FEATURES)
 
 
-def check_lines(lines: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame, trusted: str = "TRUE") -> DataFrame:
     """Parse and check each line: its `fields`, its `status` and the position of its first `bad_field`.
 
-    Fields are split at every comma, without quoting or trimming. An empty number means 0.
+    Fields are split at every comma, without quoting or trimming. An empty number means 0. `trusted` is an
+    SQL condition that fails for the lines of a file whose header names other fields.
     """
-    is_record = f"line_no != 1 AND size(pieces) = {_FIELDS}"
+    is_record = f"{trusted} AND line_no != 1 AND size(pieces) = {_FIELDS}"
     number = f"CASE WHEN piece IN ('', '0') THEN 0D WHEN piece RLIKE r'{_NUMBER}' THEN double(piece) END"
     numbers = f"transform(slice(pieces, {_KEY_FIELDS + 1}, {len(FEATURES)}), piece -> {number})"
     parsed = lines.selectExpr("*", "split(line_text, ',') AS pieces").selectExpr(
@@ -53,6 +55,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     status = f"""
         CASE
+            WHEN NOT {trusted} THEN 'bad_header'
             WHEN line_no = 1 THEN 'header'
             WHEN fields != {_FIELDS} THEN 'field_count'
             WHEN bad_field = 1 THEN 'no_account'
@@ -92,28 +95,24 @@ def prediction_events(rows: DataFrame, model: LinearModel, zone: str = EVENT_ZON
 
 
 def wrap_payloads(
-    events: DataFrame,
-    group: Sequence[str],
-    order: str,
-    now: datetime,
-    max_records: int = MAX_PAYLOAD_RECORDS,
+    events: DataFrame, group: Sequence[str], order: str, now: datetime, max_records: int = PAYLOAD_RECORDS
 ) -> DataFrame:
     """Wrap each group's events, sorted by `order`, in the tracker's `envelope`.
 
     A group of more than `max_records` events continues in further envelopes, numbered by `part`.
     """
+    if events.groupBy(*group).count().where(f"count > {max_records}").isEmpty():
+        parts = events.withColumn("part", F.expr("0L"))
+    else:
+        parts = number_rows(events, group, [order]).withColumn("part", F.expr(f"(position - 1) DIV {max_records}"))
+
     record = "named_struct('#account_id', account_id, 'ts_replace', ts_replace, 'pred', pred, '#event_id', event_id)"
+    result = f"sort_array(collect_list(struct({order}, {record} AS record))).record"
+    sent = int(now.timestamp()) * 1000
+    header = f"'#event_name', '{EVENT_NAME}', '#type', '{EVENT_TYPE}', 'ts', {sent}L"
     contents = {
         "records": "count(*)",
         "pred_total": "sum(pred)",
-        "result": f"sort_array(collect_list(struct(position, {record} AS record))).record",
+        "envelope": f"named_struct('result', {result}, {header})",
     }
-    sent = int(now.timestamp()) * 1000
-    envelope = f"named_struct('result', result, '#event_name', '{EVENT_NAME}', '#type', '{EVENT_TYPE}', 'ts', {sent}L)"
-    return (
-        number_rows(events, group, [order])
-        .groupBy(*group, F.expr(f"(position - 1) DIV {max_records} AS part"))
-        .agg(*named(contents))
-        .withColumn("envelope", F.expr(envelope))
-        .drop("result")
-    )
+    return parts.groupBy(*group, "part").agg(*named(contents))

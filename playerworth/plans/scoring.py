@@ -30,19 +30,20 @@ def validate_files(spark: SparkSession, data_path: str, output: str) -> DataFram
 
 
 def score_files(
-    spark: SparkSession, registry_path: str, data_path: str, output: str, now: datetime | None = None
+    spark: SparkSession, registry_path: str, data_path: str, output: str, max_records: int = scoring.PAYLOAD_RECORDS
 ) -> tuple[DataFrame, DataFrame]:
     """Score delivered files with the production model; returns the events and their payloads.
 
-    Each file's events go to `output/payloads` as a JSON document, and invalid lines to `output/quarantine`.
-    `output` belongs to this one delivery: a second run only adds what the first did not finish.
+    Each file's events go to `output/payloads`, up to `max_records` in one JSON document, and invalid lines to
+    `output/quarantine`. `output` belongs to this one delivery: a second run only adds what the first did not
+    finish.
     """
     version = ModelRegistry(spark, registry_path).production()
     checked = materialize(scoring.check_lines(read_delivered_lines(spark, data_path)))
     publish_once(spark, f"{output}/quarantine", scoring.rejected_lines(checked).write.parquet)
 
     events = materialize(scoring.prediction_events(scoring.accepted_lines(checked), version.model))
-    payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", now or datetime.now(UTC))
+    payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC), max_records)
     publish_once(spark, f"{output}/payloads", lambda path: write_payloads(payloads, path))
     return events.withColumn(MODEL_VERSION, F.expr(f"{version.number}L")), payloads
 

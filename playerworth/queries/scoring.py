@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.functions.features import pack_numeric_features
+from playerworth.operators.scoring import MAX_PAYLOAD_RECORDS
 from playerworth.plans import monthly_run, scoring
 from playerworth.plans.cohorts import import_cohorts
 from playerworth.queries.settings import RUN_DATE
@@ -27,13 +28,18 @@ def scoring_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction event per valid delivered line, from the production model."""
-    events, _ = _score_files(spark, data_dir)
+    lines, output = DataFolder(data_dir).scoring_lines, scratch_folder(spark, "scoring")
+    events, _ = scoring.score_files(spark, data_dir, lines, output)
     return events.select("file_id", "line_no", "account_id", "model_version", "ts_replace", "pred", "event_id")
 
 
 def prediction_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's predictions in the JSON envelope that the event tracker takes."""
-    _, payloads = _score_files(spark, data_dir)
+    """Each delivered file's predictions in the JSON envelope that the event tracker takes.
+
+    Only a file with more than a million predictions gets more than one row.
+    """
+    lines, output = DataFolder(data_dir).scoring_lines, scratch_folder(spark, "scoring")
+    _, payloads = scoring.score_files(spark, data_dir, lines, output, MAX_PAYLOAD_RECORDS)
     return payloads.selectExpr(
         "file_id",
         "records",
@@ -53,8 +59,3 @@ def refresh_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data.events, data.users, table.path, f"{output}/models", output, RUN_DATE
     )
     return events.select("account_id", "register_date_utc8", "ts_replace", "event_id", "pred", "alpha")
-
-
-def _score_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    output = scratch_folder(spark, "scoring")
-    return scoring.score_files(spark, data_dir, DataFolder(data_dir).scoring_lines, output)

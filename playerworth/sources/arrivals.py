@@ -1,6 +1,7 @@
-"""Reading Parquet files as they arrive."""
+"""Reading files as they land in or below a folder, oldest first."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playerworth.functions.columns import without_marks
@@ -11,21 +12,26 @@ from playerworth.sources.files import Files
 BATCH_BYTES = 256 * 1024**3
 
 
-def arriving_rows(
-    spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """A stream over the files that land in or below the folder `path`, oldest first, or over one file.
-
-    What has landed already is checked against the declared schema.
-    """
+def arriving_rows(spark: SparkSession, path: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over Parquet files. What has landed already is checked against the declared schema."""
     files = Files(spark, path)
     if files.names(path):
         landed = spark.read.option("recursiveFileLookup", "true").parquet(path)
         schema = as_stored(landed.schema, schema, path)
-    if files.is_file(path):
-        # The file source takes a folder or a pattern, so a single file is given as a pattern.
-        folder, separator, name = path.rpartition("/")
-        path = f"{folder}{separator}{{{name}}}"
+    return without_marks(_reader(spark, batch_bytes).schema(schema).parquet(_watched(files, path)))
+
+
+def arriving_text(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over the lines of text files."""
+    return _reader(spark, batch_bytes).text(_watched(Files(spark, path), path))
+
+
+def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
     # By default Spark skips files whose time stamp is a week older than the newest, as a copied backlog's is.
-    options = {"recursiveFileLookup": "true", "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return without_marks(spark.readStream.schema(schema).options(**options).parquet(path))
+    return spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
+def _watched(files: Files, path: str) -> str:
+    """The file source takes a folder or a pattern, so a single file is given as a pattern."""
+    folder, separator, name = path.rpartition("/")
+    return f"{folder}{separator}{{{name}}}" if files.is_file(path) else path

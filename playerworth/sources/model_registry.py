@@ -122,7 +122,8 @@ class ModelRegistry:
 
     def _with_weights(self, versions: Sequence[Row]) -> list[ModelVersion]:
         numbers = [version.model_version for version in versions]
-        saved = self._read("model_weights").where(F.col(MODEL_VERSION).isin(numbers))
+        wanted = F.col(MODEL_VERSION).isin(numbers) & F.expr(f"feature IN {schemas.FEATURES}")
+        saved = self._read("model_weights").where(wanted)
         weights = {(number, feature): weight for number, feature, weight in saved.collect()}
 
         def load(version: Row) -> ModelVersion:

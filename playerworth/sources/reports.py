@@ -13,6 +13,7 @@ CSV_FORMAT = {
     "header": "true",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
+    "lineSep": "\n",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -1,9 +1,9 @@
 """The CSV files that the scorer takes in, and the JSON payloads that it hands out."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playerworth.functions.features import spread_features
+from playerworth.operators.joins import broadcast_if_small
 from playerworth.operators.ranking import number_rows
 from playerworth.schemas import SCORING_FILE, SCORING_LINES, SchemaError
 from playerworth.sources.reports import CSV_FORMAT, write_csv
@@ -24,28 +24,39 @@ def read_scoring_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SCORING_FILE).options(**strict).csv(path).fillna({"account_id": ""})
 
 
+def holds_line_table(path: str) -> bool:
+    """Whether a delivery is a Parquet table of `file_id`, `line_no` and `line_text` instead of CSV files."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Delivered files as `file_id`, `line_no` and `line_text`, so that each bad line can be pointed out.
+    """Delivered files line by line, so that each bad line can be pointed out.
 
-    A path that ends in `.parquet` holds the files in that form already. Any other holds UTF-8 CSV files,
-    which are numbered from 1 in the order of their names and must begin with `HEADER`.
+    `path` is a line table or holds UTF-8 CSV files, which must begin with `HEADER`.
     """
-    if path.rstrip("/").endswith(".parquet"):
+    if holds_line_table(path):
         return read_table(spark, path, SCORING_LINES)
+    lines = number_lines(with_origin(spark.read.text(path)))
+    if wrong := lines.where("line_no = 1 AND NOT has_header").select("file").take(1):
+        raise SchemaError(f"{wrong[0].file} does not begin with the header of a scoring file")
+    return lines.select(*SCORING_LINES.names)
+
 
-    text = spark.read.text(path).selectExpr(
-        "value AS line_text",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS read_order",
+def with_origin(text: DataFrame) -> DataFrame:
+    """The rows of Spark's text source with the file, and the part of it, that each came from."""
+    return text.selectExpr(
+        "value AS line_text", "_metadata.file_path AS file", "_metadata.file_block_start AS split_start"
     )
-    lines = number_rows(text, ["file"], ["split_start", "read_order"]).withColumnRenamed("position", "line_no")
-    headers = lines.where("line_no = 1")
-    if wrong := headers.where(F.col("line_text") != HEADER).select("file").take(1):
-        raise SchemaError(f"{wrong[0].file} does not begin with the header of a scoring file")
-    files = number_rows(headers.select("file"), [], ["file"]).selectExpr("file", "position AS file_id")
-    # One row per file is no more than the listing that Spark already holds in order to plan the scan.
-    return lines.join(F.broadcast(files), "file").select(*SCORING_LINES.names)
+
+
+def number_lines(text: DataFrame, first_file_id: int = 1) -> DataFrame:
+    """Number the files of `with_origin` by name and their lines from 1, and tell if a file `has_header`."""
+    in_order = text.selectExpr("*", "monotonically_increasing_id() AS read_order")
+    lines = number_rows(in_order, ["file"], ["split_start", "read_order"]).withColumnRenamed("position", "line_no")
+    files = number_rows(lines.where("line_no = 1").select("file", "line_text"), [], ["file"]).selectExpr(
+        "file", f"position - 1 + {first_file_id} AS file_id", f"line_text = '{HEADER}' AS has_header"
+    )
+    return lines.join(broadcast_if_small(files), "file").select(*SCORING_LINES.names, "file", "has_header")
 
 
 def write_payloads(payloads: DataFrame, path: str) -> None:

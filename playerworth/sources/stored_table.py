@@ -20,6 +20,7 @@ from playerworth.schemas import require_columns
 from playerworth.session import local_frame, materialize
 from playerworth.sources.files import CommitLog, Files
 
+_COMMITS = "_commits"
 _PARTITION = "period"
 _UNDATED = "undated"
 
@@ -80,7 +81,7 @@ class StoredTable:
         self.path = path
         self.layout = layout
         self._files = Files(spark, path)
-        self._log = CommitLog(spark, f"{path}/_commits")
+        self._log = CommitLog(spark, f"{path}/{_COMMITS}")
         self._version = 0
         self._folders: dict[str, str] = {}
         self._progress: dict[str, Any] = {}
@@ -89,7 +90,7 @@ class StoredTable:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether `path` holds a stored table, as opposed to plain Parquet or nothing."""
-        return Files(spark, path).exists(f"{path}/_commits")
+        return Files(spark, path).exists(f"{path}/{_COMMITS}")
 
     @property
     def progress(self) -> Progress:
@@ -158,16 +159,6 @@ class StoredTable:
         self._catch_up()
         self._record(self._folders, progress)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the table no longer uses. A retention job may remove them once no job is running."""
-        self._catch_up()
-        written = {
-            f"data/{write}/{partition}"
-            for write in self._files.names(f"{self.path}/data")
-            for partition in self._files.names(f"{self.path}/data/{write}")
-        }
-        return sorted(f"{self.path}/{folder}" for folder in written - set(self._folders.values()))
-
     def _touched_by(self, updates: DataFrame) -> set[str]:
         touched = self.partitions_of(updates)
         others = self._folders.keys() - touched
@@ -218,3 +209,17 @@ class StoredTable:
         if version != self._version:
             commit = self._log.read(version)
             self._version, self._folders, self._progress = version, commit["folders"], commit["progress"]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that a stored table no longer uses. They may be removed while no job is using the table."""
+    files, log = Files(spark, path), CommitLog(spark, f"{path}/{_COMMITS}")
+    versions = log.numbers()
+    if not versions:
+        raise FileNotFoundError(f"{path} holds no stored table")
+    written = {
+        f"data/{write}/{partition}"
+        for write in files.names(f"{path}/data")
+        for partition in files.names(f"{path}/data/{write}")
+    }
+    return sorted(f"{path}/{folder}" for folder in written - set(log.read(versions[-1])["folders"].values()))

@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from playerworth.sources.arrivals import BATCH_BYTES, arriving_rows
+from playerworth.sources.arrivals import BATCH_BYTES, arriving_rows, arriving_text
 from playerworth.sources.files import Files, publish_once
 from playerworth.sources.stored_table import Merge, StoredTable
 
 
 @dataclass(frozen=True)
 class Feed:
-    """Where Parquet files land, and how a job takes them in.
+    """Where files land, and how a job takes them in.
 
     Attributes:
         path: The landing folder, or a single file.
@@ -36,9 +36,13 @@ class Feed:
     batch_bytes: int = BATCH_BYTES
 
     def rows(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """The arriving rows as a stream with a declared schema."""
+        """The rows of arriving Parquet files as a stream with a declared schema."""
         return arriving_rows(spark, self.path, schema, self.batch_bytes)
 
+    def text(self, spark: SparkSession) -> DataFrame:
+        """The lines of arriving text files as a stream."""
+        return arriving_text(spark, self.path, self.batch_bytes)
+
 
 @dataclass(frozen=True)
 class TableStream:

@@ -11,6 +11,7 @@ from playerworth.operators.merging import keep_last, overwrite_older
 from playerworth.schemas import COHORT_UPDATES, COHORTS, DATE, DOUBLE, LONG, SCORING_LINES, STRING, columns, types_of
 from playerworth.session import materialize
 from playerworth.sources.model_registry import ModelRegistry
+from playerworth.sources.scoring_files import holds_line_table, number_lines, with_origin
 from playerworth.sources.stored_table import Layout, Merge, Period, StoredTable
 from playerworth.sources.tables import COHORT_LAYOUT
 from playerworth.streaming.base import Feed, TableStream, quarantine_batch, start_stream, upsert_batch
@@ -32,6 +33,7 @@ PREDICTIONS_LAYOUT = Layout(
     "register_date_utc8",
     Period.MONTH,
 )
+_FILE_IDS_PER_BATCH = 10**9
 
 
 def start_cohort_updates(spark: SparkSession, feed: Feed, output: str) -> TableStream:
@@ -47,19 +49,30 @@ def start_cohort_updates(spark: SparkSession, feed: Feed, output: str) -> TableS
 def start_scoring(spark: SparkSession, feed: Feed, registry_path: str, output: str) -> TableStream:
     """Keep one prediction per event id: that of the last line of the newest file.
 
-    The feed carries the files line by line. The production model is loaded once, at the start.
+    The feed is a line table, whose `file_id` says which file is newer, or else a folder of CSV files, which
+    rank by batch and then by name. A CSV file with a wrong header is quarantined whole. The production model
+    is loaded once, at the start.
     """
     table = StoredTable(spark, f"{output}/table", PREDICTIONS_LAYOUT)
     model = ModelRegistry(spark, registry_path).production().model
     order = ["file_id", "line_no"]
 
-    def apply_batch(lines: DataFrame, batch_id: int) -> None:
-        checked = materialize(scoring.check_lines(lines))
+    def score(checked: DataFrame, batch_id: int) -> None:
+        checked = materialize(checked)
         quarantine_batch(scoring.rejected_lines(checked), output, batch_id)
         events = scoring.prediction_events(scoring.accepted_lines(checked), model)
         upsert_batch(table, batch_id, keep_last(events, ["event_id"], order), _newest_wins(table, order))
 
-    return start_stream(feed.rows(spark, SCORING_LINES), feed, output, table, apply_batch)
+    def score_lines(lines: DataFrame, batch_id: int) -> None:
+        score(scoring.check_lines(lines), batch_id)
+
+    def score_files(text: DataFrame, batch_id: int) -> None:
+        lines = number_lines(text, first_file_id=batch_id * _FILE_IDS_PER_BATCH + 1)
+        score(scoring.check_lines(lines, trusted="has_header"), batch_id)
+
+    if holds_line_table(feed.path):
+        return start_stream(feed.rows(spark, SCORING_LINES), feed, output, table, score_lines)
+    return start_stream(with_origin(feed.text(spark)), feed, output, table, score_files)
 
 
 def _newest_wins(table: StoredTable, order: Sequence[str]) -> Merge:

@@ -18,7 +18,7 @@ def spark():
         "playerworth-tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # A zone far from the game's, with daylight saving, so that any dependence on it shows.

@@ -12,7 +12,10 @@ from playerworth.sources.scoring_files import HEADER
 from tests.rows import at, scoring_line, write_parquet
 
 REAL_IDS = ["7", "07", "7.0", ".", *map(str, range(90, 106))]
-OTHER_IDS = ["", " 7", "7 ", "7\n", "７", "guest_1", 'say "hi"', "a,b", "back\\slash", "nan", "\U0001f600", "￮"]
+OTHER_IDS = [
+    *("", " 7", "7 ", "7\n", "７", "guest_1", "nan", "\U0001f600", "\uffee"),
+    *('say "hi"', '"', '""', "a,b", "back\\slash", "#hash", "cr\rlf\r\n", " "),
+]
 CATEGORIES = ["apple", "apple", "apple", "Apple", "apple ", "android", "nanostore", "", "0", None]
 EVENT_NAMES = [
     *("login", "logout", "logout", "logout", "payment", "payment", "iaa_end", "iaa_end"),

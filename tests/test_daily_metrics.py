@@ -9,6 +9,7 @@ from playerworth.operators import daily, matches
 from playerworth.plans.daily_metrics import refresh_daily_metrics
 from playerworth.queries.catalog import QUERIES
 from playerworth.schemas import EVENTS
+from playerworth.sources.stored_table import superseded_folders
 from playerworth.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.rows import at, day, event, frame, session, values, write_parquet
@@ -86,7 +87,7 @@ def test_a_late_end_restates_only_its_own_account_day(spark, tmp_path):
         (day(1), "2", None, 1),
         (day(40), "1", None, 1),
     ]
-    assert len(table.superseded_folders()) == 1
+    assert len(superseded_folders(spark, path)) == 1
 
 
 def test_cut_offs_stops_and_repeats_do_not_change_the_stored_metrics(spark, odd_dir, tmp_path, stop_once):

@@ -53,6 +53,16 @@ def test_the_solver_is_exact_on_collinear_constant_and_badly_scaled_features(see
         assert duality_gap(features, labels, alpha, weights) < 1e-6 * labels.var()
 
 
+def test_with_one_absurd_label_the_solver_finishes_and_is_as_good_as_least_squares(large_data_dir):
+    _, features, labels = training_arrays(large_data_dir)
+    for rows in np.array_split(np.arange(len(labels)), 100):
+        few, spoilt = features[rows], np.append(labels[rows][:-1], 1e9)
+        weights = lasso_weights(_moments(few, spoilt), ALPHAS)[0]
+        plain, *_ = np.linalg.lstsq(few - few.mean(axis=0), spoilt - spoilt.mean(), rcond=1e-5)
+        found, bound = (objective(few, spoilt, ALPHAS[0], each) for each in (weights, plain))
+        assert found <= bound + 1e-6 * spoilt.var()
+
+
 def test_moments_from_more_tasks_than_shards_equal_those_of_the_rows(spark):
     rows = spark.range(900, numPartitions=MERGE_SHARDS + 6).selectExpr(
         "id", "id % 2 AS model", "array(1e9 + sin(id), id % 7) AS features", "cos(id) AS label"

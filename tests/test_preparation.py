@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from playerworth.operators import encoding, folds, ranking
+from playerworth.operators import encoding, folds, joins, ranking
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.scaling import MinMaxScaler, from_log_scale, to_log_scale
 from playerworth.queries.preparation import encoded_test_weeks, shuffled_folds
@@ -59,10 +59,10 @@ def test_the_log_scale_round_trips_and_reads_refunds_as_no_revenue(spark):
     assert values(restored, "y") == pytest.approx([0, 0, 99])
 
 
-@pytest.mark.parametrize("broadcast_limit", [ranking.MAX_BROADCAST_BLOCKS, 0])
+@pytest.mark.parametrize("broadcast_limit", [joins.MAX_BROADCAST_ROWS, 0])
 def test_rows_are_numbered_exactly_when_a_group_spans_many_tasks(spark, spark_conf, monkeypatch, broadcast_limit):
     spark_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    monkeypatch.setattr(ranking, "MAX_BROADCAST_BLOCKS", broadcast_limit)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", broadcast_limit)
     rows = spark.range(3000, numPartitions=5).selectExpr("id", "IF(id % 10 < 7, 1, id % 10) AS team")
     numbered = ranking.number_rows(rows, ["team"], [F.desc("id")]).toPandas()
     teams = numbered.groupby("team").id

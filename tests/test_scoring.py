@@ -79,7 +79,7 @@ class TestDeliveredFiles:
         folder = tmp_path / "delivery"
         folder.mkdir()
         (folder / "a.csv").write_text("\n".join([HEADER, *(scoring_line(str(n)) for n in range(2, 300))]))
-        (folder / "b.csv").write_text(f"﻿{HEADER}\r\n\r\n{scoring_line('玩家')}\r\n", encoding="utf-8")
+        (folder / "b.csv").write_text(f"\ufeff{HEADER}\r\n\r\n{scoring_line('玩家')}\r\n", encoding="utf-8")
         return folder
 
     def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(self, spark, spark_conf, delivery):

@@ -13,7 +13,7 @@ from playerworth.schemas import DATE, EVENTS, INT, STRING, USERS, SchemaError, c
 from playerworth.session import materialize, scratch_folder, shared_folder
 from playerworth.sources import reports
 from playerworth.sources.event_log import EventLog
-from playerworth.sources.stored_table import Layout, Period, StoredTable
+from playerworth.sources.stored_table import Layout, Period, StoredTable, superseded_folders
 from playerworth.sources.tables import read_events, read_users
 from tests.rows import at, day, event, frame, values, write_parquet
 
@@ -40,7 +40,7 @@ class TestStoredTable:
         table.upsert(_rows(spark, ("c", day(70), None)))
         assert _content(table) == [("a", day(1), 1), ("b", day(2), 2), ("c", day(70), None), ("d", None, 4)]
         assert table.partitions() == {"2023-01-01", "2023-03-01", "undated"}
-        assert [Path(folder).name for folder in table.superseded_folders()] == ["period=2023-02-01"]
+        assert [Path(folder).name for folder in superseded_folders(spark, table.path)] == ["period=2023-02-01"]
 
     def test_a_stop_before_the_commit_changes_neither_rows_nor_progress(self, spark, table, stop_once):
         before = _content(table)

@@ -12,12 +12,13 @@ from playerworth.functions.features import pack_numeric_features
 from playerworth.plans.cohorts import import_cohorts
 from playerworth.queries.settings import FIRST_LOGGED_WEEK, LOGGED
 from playerworth.schemas import EVENTS, USERS
+from playerworth.sources.scoring_files import HEADER
 from playerworth.sources.tables import DataFolder
 from playerworth.streaming import activity, revenue, upserts
 from playerworth.streaming.base import Feed, TableStream
 from playerworth.streaming.churn import ChurnAlerts
 from tests.comparing import assert_same_rows, run_plain_sql
-from tests.rows import at, day, event, session, user, values, write_parquet
+from tests.rows import at, day, event, scoring_line, session, user, values, write_parquet
 
 
 @pytest.fixture
@@ -32,8 +33,8 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def landing(tmp_path) -> Path:
-    (tmp_path / "landing").mkdir()
-    return tmp_path / "landing"
+    (tmp_path / "landing.parquet").mkdir()
+    return tmp_path / "landing.parquet"
 
 
 @pytest.fixture
@@ -107,6 +108,21 @@ def test_scoring_also_ignores_a_redelivery(spark, data, output, landing, rough_r
     assert_same_rows(result.toArrow(), run_plain_sql("stream_scoring", data.path))
 
 
+def test_a_later_csv_file_replaces_a_prediction_unless_its_header_is_wrong(spark, data, output, tmp_path):
+    folder = tmp_path / "files"
+    folder.mkdir()
+
+    def deliver(name: str, *lines: str) -> list:
+        (folder / name).write_text("\n".join(lines))
+        predictions = upserts.start_scoring(spark, Feed(str(folder)), data.path, output).result()
+        return values(predictions, "account_id", "line_no")
+
+    assert deliver("z.csv", HEADER, scoring_line("1"), scoring_line("2")) == [("1", 2), ("2", 3)]
+    (folder / "b.csv").write_text("\n".join([HEADER.upper(), scoring_line("3")]))
+    assert deliver("a.csv", HEADER, scoring_line("2")) == [("1", 2), ("2", 2)]
+    assert values(spark.read.parquet(f"{output}/quarantine"), "status") == ["bad_header"] * 2
+
+
 def test_an_alert_waits_for_five_complete_days_and_a_late_session_withdraws_it(spark, tmp_path, landing, output):
     users = write_parquet(tmp_path / "users.parquet", [user("1", 1, 0), user("2", 1, 1)], USERS)
     alerts = ChurnAlerts(spark, users, output)
