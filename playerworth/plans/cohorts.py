@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from playerworth.dates import DateRange, refresh_range
 from playerworth.operators.cohorts import cohort_rows, latest_updates
@@ -38,26 +38,22 @@ def refresh_cohorts(
     """
     registered = registered or refresh_range(run_date)
     events, users = read_events(spark, events_path), read_users(spark, users_path)
-    written = _upsert(cohort_rows(events, users, registered, run_date, rules), table_path)
+    fresh = materialize(cohort_rows(events, users, registered, run_date, rules))
+    if written := fresh.count():
+        cohort_table(spark, table_path).upsert(fresh)
     logger.info("wrote %d rows to %s for the registrations of %s", written, table_path, registered)
     return written
 
 
 def merge_cohort_updates(spark: SparkSession, updates_path: str, table_path: str, quarantine_path: str) -> int:
-    """Upsert each account's newest delivered row; returns the number of rows written.
+    """Upsert each account's newest delivered row, unless a newer one is stored; returns the number of accounts.
 
     Rows without an account id go to `quarantine_path`, a folder that belongs to this one delivery.
     """
     updates = read_table(spark, updates_path, COHORT_UPDATES)
     publish_once(spark, quarantine_path, updates.where("account_id IS NULL").write.parquet)
-    written = _upsert(latest_updates(updates).drop("update_id"), table_path)
-    logger.info("merged %d accounts from %s into %s", written, updates_path, table_path)
-    return written
-
-
-def _upsert(rows: DataFrame, table_path: str) -> int:
-    rows = materialize(rows)
-    written = rows.count()
-    if written:
-        cohort_table(rows.sparkSession, table_path).upsert(rows)
-    return written
+    table, latest = cohort_table(spark, table_path), materialize(latest_updates(updates))
+    if accounts := latest.count():
+        table.upsert(latest, table.newest_wins("update_id"))
+    logger.info("merged %d accounts from %s into %s", accounts, updates_path, table_path)
+    return accounts

@@ -8,7 +8,7 @@ from playerworth.operators.impact import change_impact
 from playerworth.plans.cohorts import import_cohorts, merge_cohort_updates, refresh_cohorts
 from playerworth.queries.settings import FIRST_LOGGED_WEEK, LOGGED, OPERATIONS_CHANGE, REGISTERED, RUN_DATE
 from playerworth.session import scratch_folder
-from playerworth.sources.tables import DataFolder, cohort_table, read_cohorts, read_events, read_users
+from playerworth.sources.tables import DataFolder, read_cohorts, read_events, read_users
 
 
 def first_week_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def cohort_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new cohort table from raw events, for all registrations that the log covers."""
     data, path = DataFolder(data_dir), scratch_folder(spark, "cohorts")
     refresh_cohorts(spark, data.events, data.users, path, RUN_DATE, REGISTERED)
-    return pack_numeric_features(cohort_table(spark, path).read())
+    return pack_numeric_features(read_cohorts(spark, path))
 
 
 def cohort_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def cohort_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(data_dir)
     table = import_cohorts(spark, data.cohorts, scratch_folder(spark, "cohorts"))
     refresh_cohorts(spark, data.events, data.users, table.path, RUN_DATE)
-    return pack_numeric_features(table.read())
+    return pack_numeric_features(read_cohorts(spark, table.path))
 
 
 def cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     data, output = DataFolder(data_dir), scratch_folder(spark, "cohorts")
     table = import_cohorts(spark, data.cohorts, f"{output}/table")
     merge_cohort_updates(spark, data.cohort_updates, table.path, f"{output}/quarantine")
-    return pack_numeric_features(table.read())
+    return pack_numeric_features(read_cohorts(spark, table.path))
 
 
 def _events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
 from enum import Enum
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from playerworth.dates import DateRange, month_start
 from playerworth.functions.calendar import among
-from playerworth.operators.merging import overwrite_by_key
+from playerworth.operators.merging import overwrite_by_key, overwrite_older
 from playerworth.schemas import require_columns
 from playerworth.session import local_frame, materialize
 from playerworth.sources.files import CommitLog, Files
@@ -59,6 +60,7 @@ class Layout:
         period: The size of a partition.
         dates_can_change: Whether an update may move a key to another date. Finding the old row then
             takes a scan of the table's key and date columns.
+        optional: Columns that a writer may leave out, and that are then null in its rows.
     """
 
     schema: StructType
@@ -66,6 +68,7 @@ class Layout:
     date_column: str
     period: Period
     dates_can_change: bool = False
+    optional: tuple[str, ...] = ()
 
 
 class StoredTable:
@@ -141,12 +144,11 @@ class StoredTable:
         To settle known keys in another way, pass `merge`: it gets the stored rows of the touched
         partitions and the updates, and returns those partitions' new rows.
         """
-        updates = self._conform(updates)
         if not self.partitions():
-            self._commit(updates, (), progress)
+            self._commit(self._conform(updates), (), progress)
             return
 
-        updates = materialize(updates)
+        updates = self._conform(materialize(updates))
         if touched := self._touched_by(updates):
             stored = self._scan(touched)
             merged = merge(stored, updates) if merge else overwrite_by_key(stored, updates, self.layout.keys)
@@ -154,6 +156,10 @@ class StoredTable:
         elif progress:
             self._record(self._folders, progress)
 
+    def newest_wins(self, *order: str) -> Merge:
+        """A merge for `upsert` under which an update only replaces a row that sorts before it by `order`."""
+        return partial(overwrite_older, keys=self.layout.keys, order=order)
+
     def note(self, progress: Progress) -> None:
         """Record progress that changed no row."""
         self._catch_up()
@@ -174,9 +180,11 @@ class StoredTable:
         return self.layout.period.partition_column(self.layout.date_column)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        names = self.layout.schema.names
-        require_columns(rows.schema, self.layout.schema, f"rows for {self.path}")
-        return rows if rows.columns == names else rows.selectExpr(*names)
+        schema = self.layout.schema
+        for name in set(self.layout.optional) - set(rows.columns):
+            rows = rows.withColumn(name, F.lit(None).cast(schema[name].dataType))
+        require_columns(rows.schema, schema, f"rows for {self.path}")
+        return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
     def _scan(self, partitions: Iterable[str]) -> DataFrame:
         folders = [f"{self.path}/{self._folders[name]}" for name in sorted(self._folders.keys() & partitions)]

@@ -9,8 +9,14 @@ from playerworth import schemas
 from playerworth.functions.columns import without_marks
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 
+# Beside the cohort columns, a row remembers the delivered update that it came from, if any.
 COHORT_LAYOUT = Layout(
-    schemas.COHORTS, ("account_id",), "register_date", Period.MONTH, dates_can_change=True
+    schemas.columns(**schemas.types_of(schemas.COHORTS), update_id=schemas.LONG),
+    keys=("account_id",),
+    date_column="register_date",
+    period=Period.MONTH,
+    dates_can_change=True,
+    optional=("update_id",),
 )
 
 
@@ -43,7 +49,7 @@ def cohort_table(spark: SparkSession, path: str) -> StoredTable:
 def read_cohorts(spark: SparkSession, path: str) -> DataFrame:
     """The rows of a stored cohort table, or of a plain Parquet export of one."""
     if StoredTable.exists(spark, path):
-        return cohort_table(spark, path).read()
+        return cohort_table(spark, path).read().drop("update_id")
     return read_table(spark, path, schemas.COHORTS)
 
 

@@ -1,24 +1,18 @@
 """Streams in which the newest version of a row wins, whatever the order of arrival."""
 
-from collections.abc import Sequence
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.operators import scoring
 from playerworth.operators.cohorts import latest_updates
 from playerworth.operators.merging import keep_last, overwrite_older
-from playerworth.schemas import COHORT_UPDATES, COHORTS, DATE, DOUBLE, LONG, SCORING_LINES, STRING, columns, types_of
+from playerworth.schemas import COHORT_UPDATES, DATE, DOUBLE, LONG, SCORING_LINES, STRING, columns
 from playerworth.session import materialize
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.scoring_files import holds_line_table, number_lines, with_origin
-from playerworth.sources.stored_table import Layout, Merge, Period, StoredTable
-from playerworth.sources.tables import COHORT_LAYOUT
+from playerworth.sources.stored_table import Layout, Period, StoredTable
+from playerworth.sources.tables import cohort_table
 from playerworth.streaming.base import Feed, TableStream, quarantine_batch, start_stream, upsert_batch
 
-# The cohort table, plus the update that each row came from. It is null in rows written by a batch job.
-TRACKED_COHORT_LAYOUT = replace(COHORT_LAYOUT, schema=columns(**types_of(COHORTS), update_id=LONG))
-
 PREDICTIONS_LAYOUT = Layout(
     columns(
         event_id=STRING,
@@ -38,10 +32,10 @@ _FILE_IDS_PER_BATCH = 10**9
 
 def start_cohort_updates(spark: SparkSession, feed: Feed, output: str) -> TableStream:
     """Merge arriving cohort rows into the cohort table at `output/table`, which may already hold rows."""
-    table = StoredTable(spark, f"{output}/table", TRACKED_COHORT_LAYOUT)
+    table = cohort_table(spark, f"{output}/table")
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, batch_id, latest_updates(updates), _newest_wins(table, ["update_id"]))
+        upsert_batch(table, batch_id, latest_updates(updates), table.newest_wins("update_id"))
 
     return start_stream(feed.rows(spark, COHORT_UPDATES), feed, output, table, apply_batch)
 
@@ -61,7 +55,7 @@ def start_scoring(spark: SparkSession, feed: Feed, registry_path: str, output: s
         checked = materialize(checked)
         quarantine_batch(scoring.rejected_lines(checked), output, batch_id)
         events = scoring.prediction_events(scoring.accepted_lines(checked), model)
-        upsert_batch(table, batch_id, keep_last(events, ["event_id"], order), _newest_wins(table, order))
+        upsert_batch(table, batch_id, keep_last(events, ["event_id"], order), table.newest_wins(*order))
 
     def score_lines(lines: DataFrame, batch_id: int) -> None:
         score(scoring.check_lines(lines), batch_id)
@@ -73,7 +67,3 @@ def start_scoring(spark: SparkSession, feed: Feed, registry_path: str, output: s
     if holds_line_table(feed.path):
         return start_stream(feed.rows(spark, SCORING_LINES), feed, output, table, score_lines)
     return start_stream(with_origin(feed.text(spark)), feed, output, table, score_files)
-
-
-def _newest_wins(table: StoredTable, order: Sequence[str]) -> Merge:
-    return lambda stored, updates: overwrite_older(stored, updates, table.layout.keys, order)

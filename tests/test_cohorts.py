@@ -10,7 +10,7 @@ from playerworth.operators import cohorts, first_week
 from playerworth.operators.accounts import account_profiles
 from playerworth.plans.cohorts import merge_cohort_updates, refresh_cohorts
 from playerworth.schemas import COHORT_UPDATES, COHORTS, EVENTS, USERS, SchemaError
-from playerworth.sources.tables import DataFolder, cohort_table
+from playerworth.sources.tables import DataFolder, cohort_table, read_cohorts
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.rows import at, cohort, day, frame, payment, session, user, values, write_parquet
 
@@ -52,10 +52,10 @@ def test_a_backfill_in_overlapping_pieces_with_a_stop_equals_one_run(spark, odd_
     written = backfill(32, 205)
     with pytest.raises(stop_once("_commits")):
         backfill(1, 33)
-    assert cohort_table(spark, path).read().count() == written
+    assert read_cohorts(spark, path).count() == written
     backfill(1, 33)
 
-    stored = pack_numeric_features(cohort_table(spark, path).read())
+    stored = pack_numeric_features(read_cohorts(spark, path))
     assert_same_rows(stored.toArrow(), run_plain_sql("cohort_table_backfill", odd_dir))
 
 
@@ -87,6 +87,20 @@ def test_updates_overwrite_whole_rows_and_those_without_an_account_are_quarantin
     assert values(spark.read.parquet(str(tmp_path / "quarantine")), "update_id") == [2]
 
 
+def test_a_stale_delivery_loses_even_after_another_job_rewrote_the_partition(spark, tmp_path):
+    table = cohort_table(spark, str(tmp_path / "cohorts"))
+
+    def deliver(update_id: int) -> None:
+        rows = [cohort("1", day(1), quest=update_id, update_id=update_id)]
+        delivery = write_parquet(tmp_path / f"{update_id}.parquet", rows, COHORT_UPDATES)
+        merge_cohort_updates(spark, delivery, table.path, str(tmp_path / f"quarantine-{update_id}"))
+
+    deliver(9)
+    table.upsert(frame(spark, [cohort("2", day(2))], COHORTS))
+    deliver(8)
+    assert values(table.read(), "account_id", "quest") == [("1", 9), ("2", None)]
+
+
 def test_updates_without_the_table_columns_are_rejected(spark, tmp_path):
     delivery = write_parquet(tmp_path / "updates.parquet", [], COHORT_UPDATES[:-1])
     with pytest.raises(SchemaError, match="revenue_180"):
