@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playerworth.functions.columns import array_of
 from playerworth.operators.ranking import number_rows
 
 FOLDS = 10
@@ -21,15 +20,15 @@ def evaluation_fold(folds: int = FOLDS, seed: int = SEED) -> Column:
 
 def repeated_folds(repeats: int = REPEATS, folds: int = FOLDS, seed: int = SEED) -> Column:
     """An account's fold in each of several independent random splits, as an array."""
-    return array_of(_hashed_fold(repeat, folds, seed) for repeat in range(repeats))
+    return F.expr(f"transform(sequence(0, {repeats - 1}), repeat -> {_hashed_fold('repeat', folds, seed)})")
 
 
 def shuffled_folds(
     accounts: DataFrame, repeats: int = REPEATS, folds: int = FOLDS, seed: int = SEED
 ) -> DataFrame:
     """One row per account and `repeat`, with its `fold` in that split."""
-    assignments = F.posexplode(repeated_folds(repeats, folds, seed))
-    return accounts.select("account_id", assignments.alias("repeat", "fold"))
+    repeated = accounts.selectExpr("account_id", f"explode(sequence(0, {repeats - 1})) AS repeat")
+    return repeated.withColumn("fold", F.expr(_hashed_fold("repeat", folds, seed)))
 
 
 def contiguous_folds(rows: DataFrame, scope: str, folds: int = FOLDS) -> DataFrame:
@@ -45,6 +44,6 @@ def contiguous_folds(rows: DataFrame, scope: str, folds: int = FOLDS) -> DataFra
     return number_rows(rows, [scope], ["account_id"]).withColumn("fold", F.expr(fold)).drop("group_rows")
 
 
-def _hashed_fold(repeat: int, folds: int, seed: int) -> str:
+def _hashed_fold(repeat: int | str, folds: int, seed: int) -> str:
     """A hash of the id needs no shuffle, and gives the same fold whatever the row order or cluster."""
     return f"int(pmod(xxhash64(xxhash64(account_id), {seed}, {repeat}), {folds}))"

@@ -17,7 +17,7 @@ EVENT_TYPE = "track_update"
 EVENT_HOUR = 22
 EVENT_ZONE = "+08:00"
 
-# A payload is one value in one task. These many records make about 1 MB and 100 MB of JSON.
+# A payload is one value in one task. This many records make about 1 MB and 100 MB of JSON.
 PAYLOAD_RECORDS = 10_000
 MAX_PAYLOAD_RECORDS = 1_000_000
 

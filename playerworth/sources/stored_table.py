@@ -89,6 +89,8 @@ class StoredTable:
         self._folders: dict[str, str] = {}
         self._progress: dict[str, Any] = {}
         self._load(max(self._log.numbers(), default=0))
+        if self._version == 0 and set(self._files.names(path)) - {"data"}:
+            raise FileExistsError(f"{path} holds other files than a stored table; import them into a new one")
 
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:

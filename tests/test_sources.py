@@ -83,6 +83,11 @@ class TestStoredTable:
         with pytest.raises(FileExistsError):
             table.create(_rows(spark))
 
+    def test_a_folder_of_plain_parquet_is_not_taken_for_an_empty_table(self, spark, tmp_path):
+        write_parquet(tmp_path / "export" / "part.parquet", [], SCHEMA)
+        with pytest.raises(FileExistsError, match="other files"):
+            StoredTable(spark, str(tmp_path / "export"), LAYOUT)
+
 
 class TestEventLog:
     @pytest.fixture
