@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import MAXYEAR, MINYEAR, date, timedelta
 
 FIRST_WEEK_DAYS = 7
 REVENUE_DAYS = 180
@@ -47,6 +47,12 @@ def month_number(day: date) -> int:
     return day.year * 100 + day.month
 
 
+def first_day_of(month: int) -> date:
+    """The first day of a month given as yyyyMM, or of the nearest real month if the number is not one."""
+    year, month_of_year = divmod(month, 100)
+    return date(min(max(year, MINYEAR), MAXYEAR), min(max(month_of_year, 1), 12), 1)
+
+
 def refresh_range(run_date: date) -> DateRange:
     """Registrations whose first week is over but whose 180-day revenue may still have changed."""
     return DateRange(run_date - timedelta(REVENUE_DAYS + 1), run_date - timedelta(FIRST_WEEK_DAYS + 1))

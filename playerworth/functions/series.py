@@ -29,6 +29,11 @@ def slope(series: Sequence[str]) -> str:
     return f"({' + '.join(terms)}) / {_DAY_SPREAD}D"
 
 
+def zero_filled_slope(metric: str) -> str:
+    """The `slope` of `zero_filled(metric)` as a single sum, to which an idle day adds nothing."""
+    return f"coalesce(sum((life_day - {_MIDDLE_DAY}D) * {metric}), 0) / {_DAY_SPREAD}D"
+
+
 def rises(series: Sequence[str]) -> str:
     """How many days of a series without gaps lie strictly above the day before."""
     return " + ".join(f"IF({today} > {before}, 1, 0)" for before, today in zip(series, series[1:]))

@@ -1,6 +1,6 @@
 """Who is at risk of leaving, and who then did.
 
-A player is judged on date T if the account is established and played on T-1. They are lost if no
+A player is assessed on date T if the account is established and played on T-1. They are lost if no
 session follows in the days after T. Day T itself counts neither as history nor as a return.
 """
 
@@ -25,7 +25,7 @@ def number_days(days: DataFrame) -> DataFrame:
     return days.withColumn("day_number", F.unix_date("real_date"))
 
 
-def judge_days(
+def label_days(
     days: DataFrame, profiles: DataFrame, rules: GameRules = DEFAULT_RULES, **context: Column
 ) -> DataFrame:
     """Turn each played day of an established account into the row of the next `date`, labelled `lost`.
@@ -48,16 +48,16 @@ def judge_days(
 def churn_labels(
     days: DataFrame, profiles: DataFrame, observed_through: date, rules: GameRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The label of every judged player and date; null while an absence is still too short to tell."""
-    judged = _judge_observed_days(days, profiles, observed_through, rules)
-    return judged.select("account_id", "date", "create_days", "lost")
+    """The label of every assessed player and date; null while an absence is still too short to tell."""
+    assessed = _label_observed_days(days, profiles, observed_through, rules)
+    return assessed.select("account_id", "date", "create_days", "lost")
 
 
 def churn_alerts(
     days: DataFrame, profiles: DataFrame, observed_through: date, rules: GameRules = DEFAULT_RULES
 ) -> DataFrame:
     """The players and dates known to be lost, with the minutes of their last day before that date."""
-    lost = _judge_observed_days(days, profiles, observed_through, rules).where("lost = 1")
+    lost = _label_observed_days(days, profiles, observed_through, rules).where("lost = 1")
     return lost.selectExpr("account_id", "date", "create_days", "online_time AS last_minutes")
 
 
@@ -69,7 +69,7 @@ def churn_rate_by_channel(
     `days` holds `paid` beside `online_time`. Players whose label is not yet known are left out.
     """
     recently_paid = F.sum("paid").over(days_around(1 - LOOKBACK_DAYS, 0))
-    judged = _judge_observed_days(days, profiles, observed_through, rules, recently_paid=recently_paid)
+    assessed = _label_observed_days(days, profiles, observed_through, rules, recently_paid=recently_paid)
     rates = {
         "players": "count(*)",
         "lost_players": "sum(lost)",
@@ -77,13 +77,13 @@ def churn_rate_by_channel(
         "recent_revenue": "double(coalesce(sum(recently_paid), 0))",
         "lost_revenue": "double(coalesce(sum(recently_paid) FILTER (WHERE lost = 1), 0))",
     }
-    return judged.where("lost IS NOT NULL").groupBy("date", "initial_channel").agg(*named(rates))
+    return assessed.where("lost IS NOT NULL").groupBy("date", "initial_channel").agg(*named(rates))
 
 
-def _judge_observed_days(
+def _label_observed_days(
     days: DataFrame, profiles: DataFrame, observed_through: date, rules: GameRules, **context: Column
 ) -> DataFrame:
     last_day = f"DATE '{observed_through}'"
-    judged = judge_days(days.where(f"real_date <= {last_day}"), profiles, rules, **context)
+    assessed = label_days(days.where(f"real_date <= {last_day}"), profiles, rules, **context)
     known = f"lost = 0 OR date_add(date, {rules.absence_days}) <= {last_day}"
-    return judged.withColumn("lost", F.expr(f"IF({known}, lost, NULL)"))
+    return assessed.withColumn("lost", F.expr(f"IF({known}, lost, NULL)"))

@@ -91,9 +91,9 @@ def cohort_rows(
 
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each account's delivered cohort row with the highest `update_id`, with NaN turned into null."""
+    latest = keep_last(updates.where("account_id IS NOT NULL"), ["account_id"], ["update_id"])
     numbers = [f"nanvl({name}, NULL) AS {name}" for name in NUMERIC_FEATURES + LABELS]
-    keyed = updates.where("account_id IS NOT NULL").selectExpr(*PROFILE_COLUMNS, *numbers, "update_id")
-    return keep_last(keyed, ["account_id"], ["update_id"])
+    return latest.selectExpr(*PROFILE_COLUMNS, *numbers, "update_id")
 
 
 def _play_days(events: DataFrame, registered: DateRange, family: Family, rules: GameRules) -> DataFrame:

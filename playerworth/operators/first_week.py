@@ -35,8 +35,9 @@ def _each_day(prefix: str, metric: str) -> dict[str, str]:
     return {f"{prefix}_day{day}": value for day, value in zip(LIFE_DAYS, series.zero_filled(metric))}
 
 
-def _trend(name: str, points: list[str]) -> dict[str, str]:
-    return {f"{name}_slope": series.slope(points), f"{name}_slope_count": series.rises(points)}
+def _trend(metric: str, compared: str | None = None) -> dict[str, str]:
+    rises = series.rises(series.zero_filled(compared or metric))
+    return {f"{metric}_slope": series.zero_filled_slope(metric), f"{metric}_slope_count": rises}
 
 
 ACTIVITY = Family(
@@ -108,13 +109,8 @@ _COUNTED_SERIES = ("battle", "quest", "iaa_click", "diamond_consume", "sapphire_
 TRENDS = Family(
     ("online_time", "online_micros", *_COUNTED_SERIES),
     {
-        "online_time_slope": series.slope(series.zero_filled("online_time")),
-        "online_time_slope_count": series.rises(series.zero_filled("online_micros")),
-        **{
-            feature: sql
-            for metric in _COUNTED_SERIES
-            for feature, sql in _trend(metric, series.zero_filled(metric)).items()
-        },
+        **_trend("online_time", compared="online_micros"),
+        **{feature: sql for metric in _COUNTED_SERIES for feature, sql in _trend(metric).items()},
     },
 )
 
@@ -122,7 +118,8 @@ TRENDS = Family(
 LEVEL_AND_HOUR_TRENDS = Family(
     ("level", "first_hour"),
     {
-        **_trend("max_level", series.running_max("level")),
+        "max_level_slope": series.slope(series.running_max("level")),
+        "max_level_slope_count": series.rises(series.running_max("level")),
         "first_online_slope": "coalesce(regr_slope(first_hour, life_day), 0)",
         "first_online_slope_count": series.rises_across_gaps(series.observed("first_hour")),
     },

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playerworth.dates import REVENUE_DAYS
+from playerworth.dates import REVENUE_DAYS, first_day_of
 from playerworth.functions.calendar import week_start, year_month
 from playerworth.functions.columns import named, or_missing, percent_error
 from playerworth.models.linear import INTERCEPT, MODEL_VERSION, ModelVersion, predict_by
@@ -33,10 +33,12 @@ def score_cohorts(
     """
     latest_first = sorted(versions, key=lambda version: version.pred_month, reverse=True)
     cases = " ".join(f"WHEN register_month >= {each.pred_month} THEN {each.number}L" for each in latest_first)
+    if versions:
+        # The same bound as a plain date reaches the scan, which then skips the months that nothing serves.
+        cohorts = cohorts.where(f"register_date_utc8 >= DATE '{first_day_of(latest_first[-1].pred_month)}'")
     served = (
-        cohorts.withColumns(
-            {"register_month": year_month("register_date_utc8"), "week_start": week_start("register_date_utc8")}
-        )
+        cohorts.withColumn("register_month", year_month("register_date_utc8"))
+        .withColumn("week_start", week_start("register_date_utc8"))
         .withColumn(MODEL_VERSION, F.expr(f"CASE {cases} END" if cases else "bigint(NULL)"))
         .where(f"{MODEL_VERSION} IS NOT NULL")
     )

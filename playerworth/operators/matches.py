@@ -64,7 +64,7 @@ def follow_starts(marks: DataFrame, day_sizes: DataFrame | None = None) -> DataF
     later = Window.partitionBy(*group).orderBy(*backwards).rowsBetween(*_LATER)
     return (
         times.withColumns({"end_time": F.min("ended").over(later), "next_start_time": F.min("started").over(later)})
-        .where("started = instant AND next_start_time IS DISTINCT FROM instant")
+        .where("instant IS NOT NULL AND started IS NOT NULL AND next_start_time IS DISTINCT FROM instant")
         .selectExpr(
             *_DAY,
             "instant AS start_time",

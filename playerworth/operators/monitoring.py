@@ -132,7 +132,7 @@ def feature_drift(cohorts: DataFrame, window: DateRange) -> DataFrame:
     month = F.when(~within("register_date_utc8", window), year_month("register_date_utc8"))
     months = (
         filled(cohorts.where(f"register_date_utc8 >= DATE '{window.start}'"))
-        .select(month.alias("register_month"), F.expr("posexplode(numeric_features) AS (slot, value)"))
+        .select(month.alias("register_month"), F.expr("posexplode_outer(numeric_features) AS (slot, value)"))
         .groupBy("register_month", "slot")
         .agg(*named({"accounts": "count(*)", "mean": "avg(value)", "stddev": "stddev_pop(value)"}))
     )

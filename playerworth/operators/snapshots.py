@@ -11,7 +11,7 @@ from playerworth.dates import DateRange
 from playerworth.functions.calendar import within
 from playerworth.functions.columns import named
 from playerworth.operators import daily
-from playerworth.operators.churn import LOOKBACK_DAYS, days_around, judge_days, number_days
+from playerworth.operators.churn import LOOKBACK_DAYS, days_around, label_days, number_days
 from playerworth.operators.scans import events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import DATE, DOUBLE, INT, LONG, STRING, columns
@@ -49,20 +49,23 @@ SNAPSHOTS = columns(
 )
 
 
+def days_needed(dates: DateRange, rules: GameRules = DEFAULT_RULES) -> DateRange:
+    """The game days that the history and the labels of these snapshot dates draw on."""
+    return dates.widened(LOOKBACK_DAYS, rules.absence_days)
+
+
 def behaviour_snapshots(
-    events: DataFrame, profiles: DataFrame, dates: DateRange, rules: GameRules = DEFAULT_RULES
+    days: DataFrame, profiles: DataFrame, dates: DateRange, rules: GameRules = DEFAULT_RULES
 ) -> DataFrame:
-    """One flat row of 21-day history and a churn label per date and player who is judged on it.
+    """From `daily_metrics`, one flat row of 21-day history and a churn label per date and assessed player.
 
     All dates come from one pass: a sliding frame over each account's daily rows gathers the history, and
     the row only grows wide after the last shuffle.
     """
-    relevant = events_during(events, dates.widened(LOOKBACK_DAYS, rules.absence_days), rules)
-    days = materialize(daily.daily_metrics(relevant, rules))
-
+    days = materialize(days)
     lookback = days_around(1 - LOOKBACK_DAYS, 0)
     values = F.expr(f"struct({', '.join(daily.DAILY_METRICS)}, IF(online_time > 0, 1, 0) AS login_days)")
-    judged = judge_days(
+    assessed = label_days(
         days,
         profiles,
         rules,
@@ -75,7 +78,7 @@ def behaviour_snapshots(
     )
     # The broadcast side has at most one row of 21 entries per requested date.
     return (
-        judged.selectExpr(*_SINGLE_COLUMNS, history)
+        assessed.selectExpr(*_SINGLE_COLUMNS, history)
         .join(F.broadcast(_longest_gaps(days, dates)), "date", "left")
         .selectExpr(*_SINGLE_COLUMNS, *_flat_columns())
     )

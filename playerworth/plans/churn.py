@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playerworth.dates import DateRange
 from playerworth.models.churn import ChurnClassifier, churn_examples
 from playerworth.operators.accounts import account_profiles
-from playerworth.operators.snapshots import SNAPSHOTS, behaviour_snapshots
+from playerworth.operators.daily import daily_metrics
+from playerworth.operators.scans import events_during
+from playerworth.operators.snapshots import SNAPSHOTS, behaviour_snapshots, days_needed
+from playerworth.plans.daily_metrics import DAILY_LAYOUT
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, StoredTable
@@ -19,9 +22,18 @@ SNAPSHOT_LAYOUT = Layout(SNAPSHOTS, ("account_id", "date"), "date", Period.DAY)
 def compute_snapshots(
     spark: SparkSession, events_path: str, users_path: str, dates: DateRange, rules: GameRules = DEFAULT_RULES
 ) -> DataFrame:
-    """The snapshots of these dates, straight from the events."""
+    """The snapshots of these dates.
+
+    `events_path` may also be the table that `refresh_daily_metrics` keeps under the same rules, which spares
+    a daily run from reading the same four weeks of events again.
+    """
+    needed = days_needed(dates, rules)
     profiles = account_profiles(read_users(spark, users_path), rules)
-    return behaviour_snapshots(read_events(spark, events_path), profiles, dates, rules)
+    if StoredTable.exists(spark, events_path):
+        days = StoredTable(spark, events_path, DAILY_LAYOUT).read(needed)
+    else:
+        days = daily_metrics(events_during(read_events(spark, events_path), needed, rules), rules)
+    return behaviour_snapshots(days, profiles, dates, rules)
 
 
 def store_snapshots(

@@ -11,7 +11,7 @@ class GameRules:
         hour_offset: A game day starts this many hours after midnight on the event clock.
         session_cap_minutes: A longer session is taken for a device left on, and counts as this long.
         earliest_login_hour: Logins before this hour of the game day are no "first login".
-        established_days: Age from which an account is judged for churn.
+        established_days: Age from which an account is assessed for churn.
         absence_days: Days without a session after which a player counts as lost.
     """
 

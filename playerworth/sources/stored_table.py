@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import dataclass
@@ -206,7 +207,8 @@ class StoredTable:
 
     def _record(self, folders: dict[str, str], progress: Progress | None) -> None:
         progress = {**self._progress, **(progress or {})}
-        self._log.add(self._version + 1, {"folders": dict(sorted(folders.items())), "progress": progress})
+        commit = {"progress": progress, "folders": dict(sorted(folders.items())), "schema": self.layout.schema.json()}
+        self._log.add(self._version + 1, commit)
         self._version, self._folders, self._progress = self._version + 1, folders, progress
 
     def _catch_up(self) -> None:
@@ -218,6 +220,7 @@ class StoredTable:
     def _load(self, version: int) -> None:
         if version != self._version:
             commit = self._log.read(version)
+            require_columns(StructType.fromJson(json.loads(commit["schema"])), self.layout.schema, self.path)
             self._version, self._folders, self._progress = version, commit["folders"], commit["progress"]
 
 

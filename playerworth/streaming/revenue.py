@@ -83,7 +83,7 @@ def start_cohort_forecast(
     """Maintain each weekly cohort's first-week payments, and the 180-day revenue that they suggest.
 
     Distinct payers cannot be added up from batch to batch, so a state table keeps one row per payer.
-    Accounts and the historical ratios are read once, at the start.
+    Accounts and the historical ratios, one per calendar month, are read once, at the start.
     """
     table = StoredTable(spark, f"{output}/table", FORECAST_LAYOUT)
     payers = StoredTable(spark, f"{output}/state", _PAYERS_LAYOUT)

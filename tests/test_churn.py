@@ -10,6 +10,7 @@ from playerworth.operators import churn, daily
 from playerworth.operators.accounts import account_profiles
 from playerworth.operators.snapshots import SNAPSHOTS, as_series, behaviour_snapshots
 from playerworth.plans.churn import predict_churn, store_snapshots
+from playerworth.plans.daily_metrics import refresh_daily_metrics
 from playerworth.queries.churn import churn_classifier
 from playerworth.schemas import EVENTS, USERS
 from playerworth.sources.tables import DataFolder
@@ -43,7 +44,8 @@ def test_a_snapshot_places_days_in_slots_and_fills_gaps_from_all_candidates(spar
     rows = [session(number, seconds=60 * number) for number in (0, 1, 7, 8, 21, 22)]
     rows += [*gap("1", 100), session(21, "2"), *gap("2", 900), session(21, "3"), *gap("no sessions", 5000)]
     profiles = _profiles(spark, _1=2, _2=19, _3=8)
-    snapshots = behaviour_snapshots(frame(spark, rows, EVENTS), profiles, DateRange(day(22), day(22)))
+    days = daily.daily_metrics(frame(spark, rows, EVENTS))
+    snapshots = behaviour_snapshots(days, profiles, DateRange(day(22), day(22)))
     first, third = snapshots.orderBy("account_id").collect()
 
     assert snapshots.columns == SNAPSHOTS.names and len(SNAPSHOTS) == 260
@@ -53,10 +55,11 @@ def test_a_snapshot_places_days_in_slots_and_fills_gaps_from_all_candidates(spar
     assert (third.create_days, third.game_ranked_next_time_19, third.level_21) == (14, None, None)
 
 
-def test_snapshots_stored_in_overlapping_pieces_equal_one_run(spark, odd_dir, tmp_path):
+def test_overlapping_runs_from_events_and_from_stored_metrics_equal_one_run(spark, odd_dir, tmp_path):
     data, path = DataFolder(odd_dir), str(tmp_path / "snapshots")
     store_snapshots(spark, data.events, data.users, path, date(2023, 2, 16), date(2023, 7, 26))
-    table = store_snapshots(spark, data.events, data.users, path, date(2023, 1, 22), date(2023, 2, 22))
+    metrics = refresh_daily_metrics(spark, data.events, str(tmp_path / "daily"))
+    table = store_snapshots(spark, metrics.path, data.users, path, date(2023, 1, 22), date(2023, 2, 22))
     assert_same_rows(as_series(table.read()).toArrow(), run_plain_sql("churn_snapshot_table", odd_dir))
 
 

@@ -14,7 +14,7 @@ from playerworth.session import materialize, scratch_folder, shared_folder
 from playerworth.sources import reports
 from playerworth.sources.event_log import EventLog
 from playerworth.sources.stored_table import Layout, Period, StoredTable, superseded_folders
-from playerworth.sources.tables import read_events, read_users
+from playerworth.sources.tables import read_cohorts, read_events, read_users
 from tests.rows import at, day, event, frame, values, write_parquet
 
 SCHEMA = columns(key=STRING, dated=DATE, value=INT)
@@ -83,6 +83,10 @@ class TestStoredTable:
         with pytest.raises(FileExistsError):
             table.create(_rows(spark))
 
+    def test_a_table_of_something_else_is_not_read_as_cohorts(self, spark, table):
+        with pytest.raises(SchemaError, match="account_id"):
+            read_cohorts(spark, table.path)
+
     def test_a_folder_of_plain_parquet_is_not_taken_for_an_empty_table(self, spark, tmp_path):
         write_parquet(tmp_path / "export" / "part.parquet", [], SCHEMA)
         with pytest.raises(FileExistsError, match="other files"):
