@@ -51,6 +51,7 @@ def predict_by(rows: DataFrame, scope: str, models: Mapping[int, LinearModel]) -
     """Add the `prediction` of the model that each row's `scope` names; null if there is no such model."""
     schema = columns(**{scope: rows.schema[scope].dataType}, weights=ArrayType(DOUBLE), intercept=DOUBLE)
     terms = [(key, model.weights, model.intercept) for key, model in models.items()]
+    # The broadcast side is the models themselves: one row of 78 numbers each.
     joined = rows.join(F.broadcast(local_frame(rows.sparkSession, terms, schema)), scope, "left")
     return joined.withColumn("prediction", weighted_sum("weights", "intercept")).drop("weights", "intercept")
 

@@ -11,7 +11,8 @@ import pytest
 from playerworth import DateRange
 from playerworth.models.linear import LinearModel
 from playerworth.operators import scoring
-from playerworth.operators.samples import training_matrix
+from playerworth.operators.forecasts import encode_for
+from playerworth.operators.samples import filled, training_matrix
 from playerworth.plans.cohorts import import_cohorts
 from playerworth.plans.monthly_run import refresh_train_and_score
 from playerworth.plans.scoring import score_files, validate_files
@@ -114,8 +115,9 @@ class TestDeliveredFiles:
 def test_a_model_is_published_whole_as_the_next_version_or_not_at_all(spark, odd_dir, tmp_path, stop_once):
     for table in Path(odd_dir).glob("model_*"):
         shutil.copy(table, tmp_path)
-    registry, model = ModelRegistry(spark, str(tmp_path)), LinearModel(0.1, {"channel": 1 / 3})
-    _, encoders = training_matrix(read_cohorts(spark, DataFolder(odd_dir).cohorts), TRAINING_WINDOW)
+    registry, model = ModelRegistry(spark, str(tmp_path)), LinearModel(0.1, {"country": 1 / 3, "quest": -2e-7})
+    cohorts = read_cohorts(spark, DataFolder(odd_dir).cohorts).dropna(subset="register_date_utc8")
+    _, encoders = training_matrix(cohorts, TRAINING_WINDOW)
 
     with pytest.raises(stop_once("_published")):
         registry.publish(model, encoders, 202307, {})
@@ -125,8 +127,11 @@ def test_a_model_is_published_whole_as_the_next_version_or_not_at_all(spark, odd
     published = registry.production()
     assert (published.number, published.model) == (9, model)
     assert [version.number for version in registry.monthly_versions()] == [1, 5, 3, 4, 9]
-    lookup = ("feature", "category", "encoded")
-    assert values(registry.encoders([published]).table, *lookup) == values(encoders.table, *lookup)
+
+    as_fitted = encoders.matrix(filled(cohorts, "202307 AS model_month")).withColumn("pred", model.prediction())
+    reloaded = encode_for(cohorts, published, registry.encoders([published]))
+    as_reloaded = reloaded.withColumn("pred", published.model.prediction())
+    assert values(as_reloaded, "account_id", "pred") == values(as_fitted, "account_id", "pred")
 
 
 def test_training_on_fewer_rows_than_folds_fails_clearly(spark, odd_dir, tmp_path):
