@@ -1,7 +1,7 @@
 """Narrowing the event log with conditions that reach the Parquet scan."""
 
 from collections.abc import Collection
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from playerworth.dates import DateRange
 from playerworth.functions.calendar import clock_time, day_start, game_day, within
 from playerworth.rules import DEFAULT_RULES, GameRules
 
-# The partition column of a stored event log.
+# Spark cannot skip Parquet data by a zone-less timestamp, so a stored event log adds two dates: the game day,
+# by which it is partitioned, and the calendar day of receipt.
 LOG_DAY = "log_day"
+RECEIVED_DAY = "received_day"
 # The log may have been cut into days with another hour offset than the reader uses.
 _LOG_DAY_MARGIN = 2
 
@@ -25,6 +27,13 @@ def events_during(events: DataFrame, days: DateRange, rules: GameRules = DEFAULT
     return events.where((time >= clock_time(start)) & (time < clock_time(stop)))
 
 
+def events_received_since(events: DataFrame, instant: datetime) -> DataFrame:
+    """The events received at or after an instant. Of a stored event log, earlier loads are skipped."""
+    if RECEIVED_DAY in events.columns:
+        events = events.where(f"{RECEIVED_DAY} >= DATE '{instant.date()}'")
+    return events.where(F.col("received_time") >= clock_time(instant))
+
+
 def day_numbers(rows: DataFrame, day: str = "real_date") -> set[int]:
     """The distinct dates of a column as days since 1970, which holds any date a device can report."""
     return {number for (number,) in rows.select(F.unix_date(day)).distinct().collect()}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playerworth.functions.calendar import clock_time
 from playerworth.operators import daily
-from playerworth.operators.scans import day_numbers, events_on
+from playerworth.operators.scans import day_numbers, events_on, events_received_since
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import INT, columns, types_of
 from playerworth.session import materialize
@@ -39,28 +39,31 @@ def refresh_daily_metrics(
     up to `received_before`; without that argument, it is taken to be complete up to its newest row.
     """
     table = StoredTable(spark, table_path, DAILY_LAYOUT)
-    events = read_events(spark, events_path)
-    if received_before is None:
-        newest = events.agg(F.max("received_time")).first()[0]
-        if newest is None:
-            return table
-        received_before = newest + timedelta.resolution
-
-    known = arrived = events.where(F.col("received_time") < clock_time(received_before))
-    if "received_before" in table.progress:
+    events = arrived = read_events(spark, events_path)
+    run, loaded_before = table.progress.get("run", 0) + 1, datetime.min
+    if run > 1:
         loaded_before = datetime.fromisoformat(table.progress["received_before"])
-        if received_before <= loaded_before:
-            return table
-        arrived = known.where(F.col("received_time") >= clock_time(loaded_before))
+        arrived = events_received_since(events, loaded_before)
+    received_before = received_before or _after_newest(arrived)
+    if received_before <= loaded_before:
+        return table
 
-    run = table.progress.get("run", 0) + 1
-    if run == 1:
-        restated = daily.daily_metrics(known, rules)
-    else:
-        touched = materialize(daily.by_account_day(arrived, rules).count())
-        candidates = daily.daily_metrics(events_on(known, day_numbers(touched), rules), rules)
-        restated = candidates.join(touched, list(daily.DAY_KEYS), "left_semi")
+    is_known = F.col("received_time") < clock_time(received_before)
+    known, arrived = events.where(is_known), arrived.where(is_known)
+    restated = _restate(known, arrived, rules) if run > 1 else daily.daily_metrics(known, rules)
     progress = {"run": run, "received_before": received_before.isoformat()}
     table.upsert(restated.withColumn("last_run", F.lit(run)), progress=progress)
     logger.info("run %d brought %s up to the events received before %s", run, table_path, received_before)
     return table
+
+
+def _after_newest(events: DataFrame) -> datetime:
+    newest = events.agg(F.max("received_time")).first()[0]
+    return newest + timedelta.resolution if newest else datetime.min
+
+
+def _restate(known: DataFrame, arrived: DataFrame, rules: GameRules) -> DataFrame:
+    """The metrics, over all known events, of the account-days that have an arrived one."""
+    touched = materialize(daily.by_account_day(arrived, rules).count())
+    candidates = daily.daily_metrics(events_on(known, day_numbers(touched), rules), rules)
+    return candidates.join(touched, list(daily.DAY_KEYS), "left_semi")

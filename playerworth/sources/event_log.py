@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from playerworth.dates import DateRange
 from playerworth.functions.calendar import clock_time, game_day
-from playerworth.operators.scans import LOG_DAY, events_during
+from playerworth.operators.scans import LOG_DAY, RECEIVED_DAY, events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import DATE, EVENTS, STRING, columns, types_of
 from playerworth.sources.arrivals import arriving_rows
@@ -21,7 +21,7 @@ _STATUS = """
         ELSE 'ok'
     END
 """
-_STORED = columns(**types_of(EVENTS), status=STRING, **{LOG_DAY: DATE})
+_STORED = columns(**types_of(EVENTS), **{RECEIVED_DAY: DATE, "status": STRING, LOG_DAY: DATE})
 
 
 class EventLog:
@@ -45,7 +45,7 @@ class EventLog:
         checked = arriving_rows(self.spark, landing, EVENTS).withColumn("status", F.expr(_STATUS))
         day = F.when(F.expr("status = 'ok'"), game_day("event_time", self.rules))
         writer = (
-            checked.withColumn(LOG_DAY, day)
+            checked.withColumns({RECEIVED_DAY: F.expr("CAST(received_time AS DATE)"), LOG_DAY: day})
             .hint("rebalance", "status", LOG_DAY)
             .writeStream.partitionBy("status", LOG_DAY)
             .option("checkpointLocation", f"{self.path}/_checkpoint")
@@ -60,11 +60,11 @@ class EventLog:
         if names is not None:
             events = events.where(F.col("event_name").isin(list(names)))
         in_range = F.col("event_time").between(clock_time(start), clock_time(end))
-        return events.where(in_range).drop("status", LOG_DAY)
+        return events.where(in_range).select(*EVENTS.names)
 
     def quarantined(self) -> DataFrame:
         """The rows that were set aside, with the reason as `status`."""
-        return self._rows().where("status != 'ok'").drop(LOG_DAY)
+        return self._rows().where("status != 'ok'").select(*EVENTS.names, "status")
 
     def summary(self) -> DataFrame:
         """Rows and distinct accounts per status, game day and event name, over everything stored."""

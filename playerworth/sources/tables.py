@@ -1,5 +1,6 @@
 """Readers for the input tables, each checked against its declared schema."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from playerworth import schemas
 from playerworth.functions.columns import without_marks
+from playerworth.operators.scans import RECEIVED_DAY
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 
 # Beside the cohort columns, a row remembers the delivered update that it came from, if any.
@@ -20,19 +22,20 @@ COHORT_LAYOUT = Layout(
 )
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read Parquet with a declared schema.
+def read_table(spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
+    """Read Parquet with a declared schema, plus those `optional` columns that it has.
 
     Spark would fill a missing column with nulls and let the job produce empty metrics, so a missing or
     mistyped column raises `SchemaError` first.
     """
-    stored = schemas.as_stored(spark.read.parquet(path).schema, schema, path)
-    return without_marks(spark.read.schema(stored).parquet(path))
+    found = spark.read.parquet(path).schema
+    fields = [*schemas.as_stored(found, schema, path), *(field for field in found if field.name in optional)]
+    return without_marks(spark.read.schema(StructType(fields)).parquet(path))
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """Raw events, or the accepted events of an `EventLog`."""
-    events = read_table(spark, path, schemas.EVENTS)
+    events = read_table(spark, path, schemas.EVENTS, optional=[RECEIVED_DAY])
     return events.where("status = 'ok'").drop("status") if "status" in events.columns else events
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql.types import StructField, StructType
 
 from playerworth import DateRange
-from playerworth.operators.scans import day_numbers, events_during, events_on
+from playerworth.operators.scans import day_numbers, events_during, events_on, events_received_since
 from playerworth.schemas import DATE, EVENTS, INT, STRING, USERS, SchemaError, columns, types_of
 from playerworth.session import materialize, scratch_folder, shared_folder
 from playerworth.sources import reports
@@ -123,6 +123,12 @@ class TestEventLog:
             plan = capsys.readouterr().out.splitlines()
             assert any(line.startswith("PartitionFilters") and "log_day" in line for line in plan)
 
+    def test_finding_new_arrivals_skips_earlier_loads(self, spark, log, capsys):
+        arrived = events_received_since(read_events(spark, log.path), at(2))
+        assert values(arrived, "received_time") == [at(2), at(30)]
+        arrived.explain("formatted")
+        assert "GreaterThanOrEqual(received_day,2023-01-02)" in capsys.readouterr().out
+
     def test_files_with_a_missing_column_are_rejected(self, spark, tmp_path):
         write_parquet(tmp_path / "landing" / "short.parquet", [], EVENTS[1:])
         with pytest.raises(SchemaError, match="account_id should be string but is missing"):
