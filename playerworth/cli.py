@@ -9,9 +9,10 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from playerworth.dates import DateRange
+from playerworth.models.trees import KNOWN_SETTINGS
 from playerworth.models.tuning import FULL_BUDGET, Budget
 from playerworth.operators.impact import change_impact
-from playerworth.plans import backtest, churn, cohorts, daily_metrics, monthly_run, scoring, training
+from playerworth.plans import backtest, churn, cohorts, daily_metrics, monthly_run, scoring, training, tree_studies
 from playerworth.queries.catalog import QUERIES
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.session import build_session
@@ -87,6 +88,10 @@ def _range(args: Namespace) -> DateRange | None:
     return DateRange(args.start, args.end) if args.start else None
 
 
+def _budget(args: Namespace) -> Budget:
+    return Budget(args.trials, args.folds, args.max_trees)
+
+
 def _feed(args: Namespace) -> Feed:
     return Feed(args.input, args.every)
 
@@ -184,7 +189,7 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
     if args.model == backtest.BASELINE:
         backtest.backtest_baseline(spark, args.cohorts, args.start, args.end, args.output)
         return
-    forecasters = backtest.standard_forecasters(Budget(args.trials, args.folds, args.max_trees))
+    forecasters = backtest.standard_forecasters(_budget(args))
     weeks = backtest.Backtest(spark, args.cohorts, args.start, args.end)
     if args.model:
         weeks.run(forecasters[args.model], args.output)
@@ -192,6 +197,21 @@ def _backtest(spark: SparkSession, args: Namespace) -> None:
         weeks.compare(forecasters, args.output)
 
 
+@_command("cohorts start end output", "trials folds max-trees")
+def _tune_trees(spark: SparkSession, args: Namespace) -> None:
+    """List the cross-validated error of every trial of a tree search on the sign-ups of a range."""
+    trials = tree_studies.tune_trees(read_cohorts(spark, args.cohorts), _range(args), budget=_budget(args))
+    write_report(trials, args.output, ["trial"])
+
+
+@_command("cohorts start end output", "max-trees")
+def _train_trees(spark: SparkSession, args: Namespace) -> None:
+    """Fit and save trees with the known settings on the sign-ups of a range, and rank their features."""
+    settings = KNOWN_SETTINGS.limited_to(args.max_trees)
+    model = tree_studies.train_trees(read_cohorts(spark, args.cohorts), _range(args), settings, args.output)
+    write_report(model.importances(spark), f"{args.output}/importances", ["position"])
+
+
 @_command("events users cohorts change-date output", "hour-offset")
 def _assess_change(spark: SparkSession, args: Namespace) -> None:
     """Estimate whether a change in how the game is run moved players' spending."""

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.operators import accounts, daily, matches, monitoring
 from playerworth.plans.daily_metrics import refresh_daily_metrics
+from playerworth.queries.inputs import events_in, users_in
 from playerworth.session import scratch_folder
 from playerworth.sources.event_log import EventLog
-from playerworth.sources.tables import DataFolder, read_events, read_users
+from playerworth.sources.tables import DataFolder
 
 FIRST_LOAD_RECEIVED_BEFORE = datetime(2023, 7, 1, 8)
 
 
 def account_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current profile per real account, with its creation dates and channel flag."""
-    return accounts.account_profiles(read_users(spark, DataFolder(data_dir).users))
+    return accounts.account_profiles(users_in(spark, data_dir))
 
 
 def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,22 +28,22 @@ def event_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_session_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Capped online time, first login hour, login flag and levels per player and game day."""
-    return daily.session_metrics(_events(spark, data_dir))
+    return daily.session_metrics(events_in(spark, data_dir))
 
 
 def daily_match_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time in matches, time between starts and matches finished per player, game day and mode."""
-    return daily.match_metrics(_events(spark, data_dir))
+    return daily.match_metrics(events_in(spark, data_dir))
 
 
 def daily_economy_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Talent use, quests, rewarded ads and diamonds spent per player and game day."""
-    return daily.economy_metrics(_events(spark, data_dir))
+    return daily.economy_metrics(events_in(spark, data_dir))
 
 
 def daily_win_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked and unranked matches won per player and game day."""
-    return daily.win_counts(_events(spark, data_dir))
+    return daily.win_counts(events_in(spark, data_dir))
 
 
 def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,28 +55,24 @@ def daily_metrics_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each match took, from its start to the nearest later end."""
-    return matches.match_durations(matches.match_marks(_events(spark, data_dir)))
+    return matches.match_durations(matches.match_marks(events_in(spark, data_dir)))
 
 
 def match_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after each match start the player started the next one of that mode."""
-    return matches.match_gaps(matches.match_marks(_events(spark, data_dir)))
+    return matches.match_gaps(matches.match_marks(events_in(spark, data_dir)))
 
 
 def approx_active_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct players per day and in the trailing 7 and 21 days."""
-    return monitoring.active_players(_events(spark, data_dir))
+    return monitoring.active_players(events_in(spark, data_dir))
 
 
 def approx_session_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly spread of session lengths, and how many sessions the cap shortens."""
-    return monitoring.session_quantiles(_events(spark, data_dir))
+    return monitoring.session_quantiles(events_in(spark, data_dir))
 
 
 def event_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each day's events were received, and how many earlier days they reopened."""
-    return monitoring.event_lateness(_events(spark, data_dir))
-
-
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_events(spark, DataFolder(data_dir).events)
+    return monitoring.event_lateness(events_in(spark, data_dir))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from playerworth.operators import churn, daily, snapshots
 from playerworth.operators.accounts import account_profiles
 from playerworth.plans.churn import compute_snapshots, predict_churn, store_snapshots
+from playerworth.queries.inputs import events_in, users_in
 from playerworth.queries.settings import CHURN_TRAINED_THROUGH, LOGGED, SNAPSHOT_DATES, TRAILING_DATES
 from playerworth.session import scratch_folder
-from playerworth.sources.tables import DataFolder, read_events, read_users
+from playerworth.sources.tables import DataFolder
 
 
 def churn_snapshot_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def churn_rate_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_week_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each recently seen player's play changed over the three weeks before each date."""
-    return snapshots.trailing_weeks(read_events(spark, DataFolder(data_dir).events), TRAILING_DATES)
+    return snapshots.trailing_weeks(events_in(spark, data_dir), TRAILING_DATES)
 
 
 def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,5 +43,4 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    data = DataFolder(data_dir)
-    return read_events(spark, data.events), account_profiles(read_users(spark, data.users))
+    return events_in(spark, data_dir), account_profiles(users_in(spark, data_dir))

@@ -6,9 +6,10 @@ from playerworth.functions.features import pack_numeric_features
 from playerworth.operators import cohorts, first_week, monitoring
 from playerworth.operators.impact import change_impact
 from playerworth.plans.cohorts import import_cohorts, merge_cohort_updates, refresh_cohorts
+from playerworth.queries.inputs import cohorts_in, events_in, users_in
 from playerworth.queries.settings import FIRST_LOGGED_WEEK, LOGGED, OPERATIONS_CHANGE, REGISTERED, RUN_DATE
 from playerworth.session import scratch_folder
-from playerworth.sources.tables import DataFolder, read_cohorts, read_events, read_users
+from playerworth.sources.tables import DataFolder, read_cohorts
 
 
 def first_week_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,12 +64,12 @@ def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_payer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue of typical, big and top spenders per registration month and channel."""
-    return monitoring.payer_quantiles(read_cohorts(spark, DataFolder(data_dir).cohorts))
+    return monitoring.payer_quantiles(cohorts_in(spark, data_dir))
 
 
 def operations_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether new and established players spent more after a change in how the game is run."""
-    history = read_cohorts(spark, DataFolder(data_dir).cohorts)
+    history = cohorts_in(spark, data_dir)
     return change_impact(*_events_and_users(spark, data_dir), history, OPERATIONS_CHANGE)
 
 
@@ -96,8 +97,7 @@ def cohort_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    data = DataFolder(data_dir)
-    return read_events(spark, data.events), read_users(spark, data.users)
+    return events_in(spark, data_dir), users_in(spark, data_dir)
 
 
 def _features(spark: SparkSession, data_dir: str, family: first_week.Family) -> DataFrame:

@@ -10,12 +10,13 @@ from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.folds import FOLDS
 from playerworth.operators.samples import horizon_rows, training_matrix, window_rows
 from playerworth.plans.training import SUMMARY, selected_features, train_revenue_model, training_summary
+from playerworth.queries.inputs import cohorts_in
 from playerworth.queries.settings import RUN_DATE, TRAINING_WINDOW
 from playerworth.schemas import BOOLEAN, DOUBLE, INT, LONG, STRING, columns, doubles, types_of
 from playerworth.session import local_frame, scratch_folder
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.reports import write_report
-from playerworth.sources.tables import DataFolder, read_cohorts
+from playerworth.sources.tables import DataFolder
 
 
 def revenue_model_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +66,13 @@ def lasso_cv_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lasso_leak_free_cv_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of `lasso_cv_errors` when no held-out label has entered the category encodings."""
-    rows = window_rows(read_cohorts(spark, DataFolder(data_dir).cohorts), TRAINING_WINDOW)
+    rows = window_rows(cohorts_in(spark, data_dir), TRAINING_WINDOW)
     return _fold_errors(spark, lasso.validate_with_fold_encoders(rows, DEFAULT_ALPHA))
 
 
 def horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of one Lasso per revenue horizon, each with category encodings of its own."""
-    rows = horizon_rows(read_cohorts(spark, DataFolder(data_dir).cohorts), TRAINING_WINDOW)
+    rows = horizon_rows(cohorts_in(spark, data_dir), TRAINING_WINDOW)
     encoders = CategoryEncoders.fit(rows, "horizon")
     terms = [
         (horizon, *term, encoders.priors[horizon])
@@ -82,7 +83,7 @@ def horizon_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    matrix, _ = training_matrix(read_cohorts(spark, DataFolder(data_dir).cohorts), TRAINING_WINDOW)
+    matrix, _ = training_matrix(cohorts_in(spark, data_dir), TRAINING_WINDOW)
     return matrix
 
 

@@ -8,15 +8,15 @@ from playerworth.operators import folds, monitoring, samples
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.samples import MODEL_MONTH
 from playerworth.operators.scaling import TEST_DIGITS, MinMaxScaler
+from playerworth.queries.inputs import cohorts_in
 from playerworth.queries.settings import BACKTEST, TRAINING_WINDOW
 from playerworth.schemas import CATEGORY_FEATURES, NUMERIC_FEATURES
 from playerworth.session import scratch_folder
-from playerworth.sources.tables import DataFolder, read_cohorts
 
 
 def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four latest mature months as an all-numeric table with target-encoded categories."""
-    matrix, _ = samples.training_matrix(_cohorts(spark, data_dir), TRAINING_WINDOW)
+    matrix, _ = samples.training_matrix(cohorts_in(spark, data_dir), TRAINING_WINDOW)
     categories = [f"features[{slot}] AS {name}" for slot, name in enumerate(CATEGORY_FEATURES)]
     numbers = f"slice(features, {len(CATEGORY_FEATURES) + 1}, {len(NUMERIC_FEATURES)}) AS numeric_features"
     return matrix.selectExpr("account_id", *categories, numbers, "label")
@@ -24,7 +24,7 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_category_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the category encoders of each backtest month."""
-    training = samples.backtest_training_rows(_cohorts(spark, data_dir), BACKTEST)
+    training = samples.backtest_training_rows(cohorts_in(spark, data_dir), BACKTEST)
     encoders = CategoryEncoders.fit(training, MODEL_MONTH)
     encoders.save(scratch_folder(spark, "encoders"))
     return encoders.table
@@ -32,7 +32,7 @@ def monthly_category_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_test_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test weeks' categories under encoders that saw only earlier cohorts, with unseen ones counted."""
-    cohorts = _cohorts(spark, data_dir)
+    cohorts = cohorts_in(spark, data_dir)
     encoders = CategoryEncoders.fit(samples.backtest_training_rows(cohorts, BACKTEST), MODEL_MONTH)
     encoded = encoders.encode(samples.backtest_test_rows(cohorts, BACKTEST))
     return encoded.select("account_id", "week_start", MODEL_MONTH, *CATEGORY_FEATURES, "unseen")
@@ -40,7 +40,7 @@ def encoded_test_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_max_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each backtest month's training and test rows, scaled to the range of its training rows."""
-    cohorts = _cohorts(spark, data_dir)
+    cohorts = cohorts_in(spark, data_dir)
     training = samples.backtest_training_rows(cohorts, BACKTEST)
     scaler = MinMaxScaler.fit(training, MODEL_MONTH, "numeric_features")
 
@@ -53,19 +53,15 @@ def min_max_scaling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shuffled_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each training account's fold in fifty reproducible random ten-fold splits."""
-    return folds.shuffled_folds(_cohorts(spark, data_dir).where(within("register_date_utc8", TRAINING_WINDOW)))
+    return folds.shuffled_folds(cohorts_in(spark, data_dir).where(within("register_date_utc8", TRAINING_WINDOW)))
 
 
 def contiguous_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each backtest month's training accounts, cut in account order into ten near-equal folds."""
-    training = samples.backtest_training_rows(_cohorts(spark, data_dir), BACKTEST)
+    training = samples.backtest_training_rows(cohorts_in(spark, data_dir), BACKTEST)
     return folds.contiguous_folds(training.select(MODEL_MONTH, "account_id"), MODEL_MONTH)
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each feature of each later month has moved away from the training window."""
-    return monitoring.feature_drift(_cohorts(spark, data_dir), TRAINING_WINDOW)
-
-
-def _cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_cohorts(spark, DataFolder(data_dir).cohorts)
+    return monitoring.feature_drift(cohorts_in(spark, data_dir), TRAINING_WINDOW)

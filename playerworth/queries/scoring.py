@@ -6,11 +6,12 @@ from playerworth.functions.features import pack_numeric_features
 from playerworth.operators.scoring import MAX_PAYLOAD_RECORDS
 from playerworth.plans import monthly_run, scoring
 from playerworth.plans.cohorts import import_cohorts
+from playerworth.queries.inputs import cohorts_in
 from playerworth.queries.settings import RUN_DATE
 from playerworth.session import scratch_folder
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.scoring_files import read_scoring_files
-from playerworth.sources.tables import DataFolder, read_cohorts
+from playerworth.sources.tables import DataFolder
 
 
 def scoring_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +22,7 @@ def scoring_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cohort table as the production model's CSV input, and return what the files hold."""
     registry, path = ModelRegistry(spark, data_dir), scratch_folder(spark, "scoring-files")
-    cohorts = read_cohorts(spark, DataFolder(data_dir).cohorts)
+    cohorts = cohorts_in(spark, data_dir)
     scoring.export_scoring_files(cohorts, registry, registry.production(), path)
     return pack_numeric_features(read_scoring_files(spark, path))
 

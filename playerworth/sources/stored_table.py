@@ -96,7 +96,8 @@ class StoredTable:
     @staticmethod
     def exists(spark: SparkSession, path: str) -> bool:
         """Whether `path` holds a stored table, as opposed to plain Parquet or nothing."""
-        return Files(spark, path).exists(f"{path}/{_COMMITS}")
+        files = Files(spark, path)
+        return not files.is_file(path) and files.exists(f"{path}/{_COMMITS}")
 
     @property
     def progress(self) -> Progress:

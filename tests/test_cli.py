@@ -34,6 +34,12 @@ def test_from_landed_events_to_payloads_and_reports(run, tmp_path):
         ("query --name daily_win_counts --data {data.path}", "*.parquet"),
         ("backtest --cohorts {data.cohorts} --start 2023-01-02 --end 2023-01-15 --model ratio", "weekly/*.csv"),
         ("backtest --cohorts {data.cohorts} --start 2023-01-02 --end 2023-01-15 --model lasso", "training/*.csv"),
+        ("train-trees --cohorts {data.cohorts} --start 2022-09-01 --end 2022-12-31 --max-trees 1", "model.json"),
+        (
+            "tune-trees --cohorts {data.cohorts} --start 2022-09-01 --end 2022-12-31"
+            " --trials 3 --folds 3 --max-trees 1",
+            "*.csv",
+        ),
         ("stream-revenue-horizons --input {data.events} --users {data.users} --start 2023-01-01", "table/data/*"),
         (
             "assess-change --events {data.events} --users {data.users} --cohorts {data.cohorts}"

@@ -13,6 +13,7 @@ from playerworth.plans.cohorts import import_cohorts
 from playerworth.queries.settings import FIRST_LOGGED_WEEK, LOGGED
 from playerworth.schemas import EVENTS, USERS
 from playerworth.sources.scoring_files import HEADER
+from playerworth.sources.stored_table import StoredTable
 from playerworth.sources.tables import DataFolder
 from playerworth.streaming import activity, revenue, upserts
 from playerworth.streaming.base import Feed, TableStream
@@ -138,6 +139,12 @@ def test_an_alert_waits_for_five_complete_days_and_a_late_session_withdraws_it(s
     assert values(alerts.table.read(), "account_id", "date", "last_minutes") == [("2", day(22), 10)]
 
 
+def test_a_table_without_its_checkpoint_is_not_added_to(spark, data, output):
+    StoredTable(spark, f"{output}/table", activity.LIVE_METRICS_LAYOUT).note({"batch": 4})
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        activity.start_daily_metrics(spark, Feed(data.events), output)
+
+
 def test_a_running_stream_replaces_an_end_by_a_nearer_one(spark, landing, output):
     stream = activity.start_match_durations(spark, Feed(str(landing), every="1 second"), output)
 
