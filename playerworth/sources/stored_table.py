@@ -22,6 +22,8 @@ from playerworth.schemas import require_columns
 from playerworth.session import local_frame, materialize
 from playerworth.sources.files import CommitLog, Files
 
+MAX_APPENDED_FOLDERS = 24
+
 _COMMITS = "_commits"
 _PARTITION = "period"
 _UNDATED = "undated"
@@ -56,7 +58,7 @@ class Layout:
 
     Attributes:
         schema: Its columns.
-        keys: The columns that identify a row.
+        keys: The columns that identify a row; none if rows are only ever appended.
         date_column: The date that decides a row's partition.
         period: The size of a partition.
         dates_can_change: Whether an update may move a key to another date. Finding the old row then
@@ -73,7 +75,7 @@ class Layout:
 
 
 class StoredTable:
-    """A table whose partitions are swapped together, by one commit that names each one's current folder.
+    """A table whose partitions are swapped together, by one commit that names each one's current folders.
 
     A change rewrites only the partitions it touches, into a new folder. The commit also records the
     writer's `progress`, so that a job's data and its position in the input can never disagree. There is
@@ -87,7 +89,7 @@ class StoredTable:
         self._files = Files(spark, path)
         self._log = CommitLog(spark, f"{path}/{_COMMITS}")
         self._version = 0
-        self._folders: dict[str, str] = {}
+        self._folders: dict[str, list[str]] = {}
         self._progress: dict[str, Any] = {}
         self._load(max(self._log.numbers(), default=0))
         if self._version == 0 and set(self._files.names(path)) - {"data"}:
@@ -142,6 +144,12 @@ class StoredTable:
             rows = rows.unionByName(self._scan(touched).where(~replaced))
         self._commit(rows, touched, progress)
 
+    def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
+        """Add rows to a table without keys. A partition is only rewritten once it lies in many small pieces."""
+        self._catch_up()
+        scattered = {name for name, folders in self._folders.items() if len(folders) >= MAX_APPENDED_FOLDERS}
+        self._commit(self._conform(rows).unionByName(self._scan(scattered)), scattered, progress)
+
     def upsert(self, updates: DataFrame, merge: Merge | None = None, progress: Progress | None = None) -> None:
         """Insert new keys and overwrite known ones. `updates` holds each key once.
 
@@ -191,7 +199,7 @@ class StoredTable:
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
     def _scan(self, partitions: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{self._folders[name]}" for name in sorted(self._folders.keys() & partitions)]
+        folders = [f"{self.path}/{folder}" for name in sorted(partitions) for folder in self._folders.get(name, ())]
         if not folders:
             return local_frame(self.spark, [], self.layout.schema)
         return self.spark.read.schema(self.layout.schema).parquet(*folders)
@@ -201,12 +209,12 @@ class StoredTable:
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
         balanced = rows.select("*", self._partition_column()).hint("rebalance", _PARTITION)
         balanced.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-        folders = {name: self._folders[name] for name in self._folders.keys() - replaced}
+        folders = {name: list(self._folders[name]) for name in self._folders.keys() - replaced}
         for folder in self._files.names(f"{self.path}/{write}"):
-            folders[folder.removeprefix(f"{_PARTITION}=")] = f"{write}/{folder}"
+            folders.setdefault(folder.removeprefix(f"{_PARTITION}="), []).append(f"{write}/{folder}")
         self._record(folders, progress)
 
-    def _record(self, folders: dict[str, str], progress: Progress | None) -> None:
+    def _record(self, folders: dict[str, list[str]], progress: Progress | None) -> None:
         progress = {**self._progress, **(progress or {})}
         commit = {"progress": progress, "folders": dict(sorted(folders.items())), "schema": self.layout.schema.json()}
         self._log.add(self._version + 1, commit)
@@ -236,4 +244,4 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
         for write in files.names(f"{path}/data")
         for partition in files.names(f"{path}/data/{write}")
     }
-    return sorted(f"{path}/{folder}" for folder in written - set(log.read(versions[-1])["folders"].values()))
+    return sorted(f"{path}/{folder}" for folder in written.difference(*log.read(versions[-1])["folders"].values()))

@@ -7,7 +7,7 @@ from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import BOOLEAN, DATE, EVENTS, LONG, STRING, TIMESTAMP, columns
 from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, StoredTable
-from playerworth.streaming.base import Feed, TableStream, quarantine_batch, start_stream, upsert_batch
+from playerworth.streaming.base import Feed, TableStream, append_batch, quarantine_batch, start_stream, upsert_batch
 
 LIVE_METRICS = ("online_time", "first_hour", "login_counts", *daily.MATCH_COUNTS, "quest", "diamond_consume")
 LIVE_METRICS_LAYOUT = Layout(daily.daily_schema(LIVE_METRICS), daily.DAY_KEYS, "real_date", Period.WEEK)
@@ -60,7 +60,7 @@ def start_match_durations(
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         quarantine_batch(events.where(f"({timely}) IS NOT TRUE"), output, batch_id)
         arrived = materialize(matches.match_marks(events.where(timely), rules))
-        upsert_batch(marks, batch_id, arrived, lambda stored, new: stored.unionByName(new))
+        append_batch(marks, batch_id, arrived)
         touched = _whole_days(marks, arrived) if batch_id > 0 else arrived
         upsert_batch(table, batch_id, matches.match_durations(touched))
 

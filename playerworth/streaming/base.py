@@ -84,6 +84,12 @@ def upsert_batch(table: StoredTable, batch_id: int, updates: DataFrame, merge: M
         table.upsert(updates, merge, progress={"batch": batch_id})
 
 
+def append_batch(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
+    """Append a batch's rows exactly once."""
+    if not is_applied(table, batch_id):
+        table.append(rows, progress={"batch": batch_id})
+
+
 def quarantine_batch(rows: DataFrame, output: str, batch_id: int) -> None:
     """Set a batch's unusable rows aside exactly once."""
     publish_once(rows.sparkSession, f"{output}/quarantine/batch={batch_id}", rows.write.parquet)

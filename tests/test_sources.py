@@ -11,7 +11,7 @@ from playerworth import DateRange
 from playerworth.operators.scans import day_numbers, events_during, events_on, events_received_since
 from playerworth.schemas import DATE, EVENTS, INT, STRING, USERS, SchemaError, columns, types_of
 from playerworth.session import materialize, scratch_folder, shared_folder
-from playerworth.sources import reports
+from playerworth.sources import reports, stored_table
 from playerworth.sources.event_log import EventLog
 from playerworth.sources.stored_table import Layout, Period, StoredTable, superseded_folders
 from playerworth.sources.tables import read_cohorts, read_events, read_users
@@ -68,6 +68,15 @@ class TestStoredTable:
         table.replace(_rows(spark, ("e", day(3), 5), ("outside", day(99), 6)), DateRange(day(2), day(45)))
         assert _content(table) == [("a", day(1), 1), ("d", None, 4), ("e", day(3), 5)]
 
+    def test_appending_rewrites_nothing_until_a_partition_is_scattered(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_APPENDED_FOLDERS", 2)
+        log = StoredTable(spark, str(tmp_path / "log"), Layout(SCHEMA, (), "dated", Period.WEEK))
+        superseded = []
+        for value in (1, 1, 2):
+            log.append(_rows(spark, ("a", day(1), value)))
+            superseded.append(len(superseded_folders(spark, log.path)))
+        assert (values(log.read(), "value"), superseded) == ([1, 1, 2], [0, 0, 2])
+
     def test_reading_a_range_opens_only_its_partitions(self, table):
         second = table.read(DateRange(day(2), day(9)))
         assert values(second, "key") == ["b"]
