@@ -1,7 +1,7 @@
 """The command line: one subcommand per job. A job that fails raises, so a scheduler sees a non-zero exit."""
 
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import Any
@@ -47,7 +47,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "folds": {"type": int, "default": FULL_BUDGET.folds, "help": "folds per trial"},
     "max-trees": {"type": int, "help": "the most trees per fit"},
     "every": {"help": "keep running and look for files this often, such as '15 minutes'"},
-    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "a function of playerworth.queries"},
+    "name": {"choices": sorted(QUERIES), "metavar": "QUERY", "help": "one of the queries below"},
     "data": {"help": "the folder that holds all input tables"},
 }
 _COMMANDS: list[tuple[Command, list[str], list[str]]] = []
@@ -63,6 +63,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         subcommand.set_defaults(run=run)
         for option in (*required, *optional):
             subcommand.add_argument(f"--{option}", required=option in required, **_OPTIONS[option])
+    query_help = subcommands.choices["query"]
+    query_help.formatter_class = RawDescriptionHelpFormatter
+    query_help.epilog = "\n".join(f"{name}\n    {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
 
     args = parser.parse_args(arguments)
     if "start" in args and "end" in args and (args.start is None) != (args.end is None):

@@ -51,7 +51,7 @@ def merge_cohort_updates(spark: SparkSession, updates_path: str, table_path: str
     Rows without an account id go to `quarantine_path`, a folder that belongs to this one delivery.
     """
     updates = read_table(spark, updates_path, COHORT_UPDATES)
-    publish_once(spark, quarantine_path, updates.where("account_id IS NULL").write.parquet)
+    publish_once(spark, quarantine_path, updates_path, updates.where("account_id IS NULL").write.parquet)
     table, latest = cohort_table(spark, table_path), materialize(latest_updates(updates))
     if accounts := latest.count():
         table.upsert(latest, table.newest_wins("update_id"))

@@ -53,5 +53,5 @@ def refresh_train_and_score(
     def write(path: str) -> None:
         write_payloads(wrap_payloads(events, [], "account_id", datetime.now(UTC)), path)
 
-    publish_once(spark, f"{output}/{run_date}/payloads", write)
+    publish_once(spark, f"{output}/{run_date}/payloads", run_id, write)
     return events.withColumn("alpha", F.lit(training_summary(registry, number).first().alpha))

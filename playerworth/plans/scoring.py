@@ -40,11 +40,11 @@ def score_files(
     """
     version = ModelRegistry(spark, registry_path).production()
     checked = materialize(scoring.check_lines(read_delivered_lines(spark, data_path)))
-    publish_once(spark, f"{output}/quarantine", scoring.rejected_lines(checked).write.parquet)
+    publish_once(spark, f"{output}/quarantine", data_path, scoring.rejected_lines(checked).write.parquet)
 
     events = materialize(scoring.prediction_events(scoring.accepted_lines(checked), version.model))
     payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC), max_records)
-    publish_once(spark, f"{output}/payloads", lambda path: write_payloads(payloads, path))
+    publish_once(spark, f"{output}/payloads", data_path, lambda path: write_payloads(payloads, path))
     return events.withColumn(MODEL_VERSION, F.expr(f"{version.number}L")), payloads
 
 
@@ -54,7 +54,7 @@ def export_scoring_files(cohorts: DataFrame, registry: ModelRegistry, version: M
     def write(staged: str) -> None:
         write_scoring_files(forecasts.encode_for(cohorts, version, registry.encoders([version])), staged)
 
-    publish_once(registry.spark, path, write)
+    publish_once(registry.spark, path, f"model version {version.number}", write)
 
 
 def score_stored_cohorts(

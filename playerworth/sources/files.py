@@ -1,12 +1,17 @@
 """Small file operations on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
 import json
+import logging
 import uuid
 from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+_SOURCE = "_SOURCE"
+
 
 class Files:
     """The Hadoop file system on which `root` lies, with the session's credentials and settings."""
@@ -66,11 +71,24 @@ class Files:
         self.move(staged, path)
 
 
-def publish_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
-    """Publish an output unless an earlier attempt of the same job already has."""
+def publish_once(spark: SparkSession, path: str, source: str, write: Callable[[str], None]) -> None:
+    """Publish a folder made from `source`, unless an earlier attempt already has.
+
+    A folder that was made from anything else raises `FileExistsError`, so that reusing an output path for
+    another delivery cannot pass for a finished run.
+    """
     files = Files(spark, path)
+
+    def write_with_source(staged: str) -> None:
+        write(staged)
+        files.write_json(f"{staged}/{_SOURCE}", source)
+
     if not files.exists(path):
-        files.publish(path, write)
+        files.publish(path, write_with_source)
+    elif files.exists(f"{path}/{_SOURCE}") and files.read_json(f"{path}/{_SOURCE}") == source:
+        logger.warning("%s was already published from %s and is left as it is", path, source)
+    else:
+        raise FileExistsError(f"{path} exists and was not made from {source}")
 
 
 class CommitLog:

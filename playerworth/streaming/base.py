@@ -92,4 +92,4 @@ def append_batch(table: StoredTable, batch_id: int, rows: DataFrame) -> None:
 
 def quarantine_batch(rows: DataFrame, output: str, batch_id: int) -> None:
     """Set a batch's unusable rows aside exactly once."""
-    publish_once(rows.sparkSession, f"{output}/quarantine/batch={batch_id}", rows.write.parquet)
+    publish_once(rows.sparkSession, f"{output}/quarantine/batch={batch_id}", f"batch {batch_id}", rows.write.parquet)

@@ -13,6 +13,7 @@ from playerworth.schemas import DATE, EVENTS, INT, STRING, USERS, SchemaError, c
 from playerworth.session import materialize, scratch_folder, shared_folder
 from playerworth.sources import reports, stored_table
 from playerworth.sources.event_log import EventLog
+from playerworth.sources.files import publish_once
 from playerworth.sources.stored_table import Layout, Period, StoredTable, superseded_folders
 from playerworth.sources.tables import read_cohorts, read_events, read_users
 from tests.rows import at, day, event, frame, values, write_parquet
@@ -156,6 +157,16 @@ def test_the_trackers_marked_column_names_are_understood(spark, tmp_path):
     assert (users.columns, values(users, "account_id")) == (USERS.names, ["1"])
 
 
+def test_an_output_is_published_once_and_never_for_another_source(spark, tmp_path):
+    path = str(tmp_path / "output")
+    for rows in (1, 2):
+        publish_once(spark, path, "monday", spark.range(rows).write.parquet)
+    assert spark.read.parquet(path).count() == 1
+    for taken in (path, str(tmp_path)):
+        with pytest.raises(FileExistsError, match="not made from tuesday"):
+            publish_once(spark, taken, "tuesday", spark.range(3).write.parquet)
+
+
 def test_a_report_is_one_ordered_file_with_a_header(spark, tmp_path):
     reports.write_report(spark.range(20, numPartitions=4).selectExpr("-id AS n"), str(tmp_path / "r"), ["n"])
     (file,) = (tmp_path / "r").glob("*.csv")
