@@ -51,7 +51,7 @@ def refresh_train_and_score(
     events = materialize(prediction_events(exported, version.model))
 
     def write(path: str) -> None:
-        write_payloads(wrap_payloads(events, [], "account_id", datetime.now(UTC)), path)
+        write_payloads(wrap_payloads(events, ["register_date_utc8"], "account_id", datetime.now(UTC)), path)
 
     publish_once(spark, f"{output}/{run_date}/payloads", run_id, write)
     return events.withColumn("alpha", F.lit(training_summary(registry, number).first().alpha))

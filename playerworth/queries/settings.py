@@ -28,6 +28,6 @@ TRAINING_WINDOW = default_window(RUN_DATE)
 TESTED = DateRange(date(2022, 8, 1), date(2023, 1, 15))
 BACKTEST = BacktestCalendar(TESTED)
 
-# A full search is 500 fits of hundreds of trees per month, which takes hours. The queries run a short one.
+# A full search is 500 fits of hundreds of trees per month. The queries run a short one.
 SHORT_SEARCH = Budget(trials=2, folds=2, max_trees=5)
 SHORT_ENSEMBLE = KNOWN_SETTINGS.limited_to(10)
