@@ -28,6 +28,14 @@ class Files:
         """Whether `path` is a single file."""
         return self._system.isFile(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder, without those that Spark hides; none if it does not exist."""
         if not self.exists(folder):
