@@ -7,6 +7,7 @@ from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 logger = logging.getLogger(__name__)
 
@@ -79,7 +80,15 @@ class Files:
         self.move(staged, path)
 
 
-def publish_once(spark: SparkSession, path: str, source: str, write: Callable[[str], None]) -> None:
+def describe_input(spark: SparkSession, path: str) -> str:
+    """A text that changes whenever a file at `path` is added, removed, renamed or rewritten."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    checksum = F.bit_xor(F.xxhash64("path", "length", F.unix_millis("modificationTime")))
+    count, size, checksum = files.agg(F.count("*"), F.sum("length"), F.hex(checksum)).first()
+    return f"{path} ({count} files, {size or 0} bytes, listing {checksum})"
+
+
+def publish_once(spark: SparkSession, path: str, source: str | list[str], write: Callable[[str], object]) -> None:
     """Publish a folder made from `source`, unless an earlier attempt already has.
 
     A folder that was made from anything else raises `FileExistsError`, so that reusing an output path for
