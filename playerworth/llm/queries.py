@@ -9,10 +9,15 @@ from pyspark.sql.types import StructType
 from playerworth.llm.bpe import Vocabulary, encode_documents
 from playerworth.llm.capture_index import merge_runs, sorted_runs
 from playerworth.llm.decontamination import build_index, contamination, find_matches
-from playerworth.llm.inputs import read_documents, read_input
+from playerworth.llm.inputs import in_fold, read_documents, read_input
+from playerworth.llm.jaccard import near_duplicate_components
+from playerworth.llm.katz import score_documents, train_katz
+from playerworth.llm.languages import document_evidence, identify_languages, page_evidence, train_trigram_model
 from playerworth.llm.license_templates import LICENSE_TEMPLATES
 from playerworth.llm.licenses import scan_licenses
 from playerworth.llm.quality import clean_documents
+from playerworth.llm.toxicity import score_toxicity, train_toxicity_model
+from playerworth.llm.toxicity_model import ToxicityModel
 from playerworth.llm.url_filters import ALLOW, BLOCK, judge_urls
 from playerworth.llm.warc import write_archives
 from playerworth.session import local_frame, scratch_folder
@@ -26,6 +31,15 @@ URL_RULES = (
 )
 # The pages carry no time of their own, so their records get the day on which the tables were exported.
 CRAWL_TIME = datetime(2023, 8, 1, tzinfo=UTC)
+# The fold that each model never learns from, and the number of folds.
+TOXICITY_HOLDOUT = (1, 3)
+LANGUAGE_MODEL_HOLDOUT = (2, 7)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The network trained on the folder's labels outside the held-out fold."""
+    labels = read_input(spark, data_dir, "labels").where(~in_fold(*TOXICITY_HOLDOUT))
+    return train_toxicity_model(read_input(spark, data_dir, "documents"), labels)
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +48,18 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "ids_sha256", "decoded_sha256")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic, and whether its label was held out from training."""
+    scores = score_toxicity(read_documents(spark, data_dir), toxicity_model(spark, data_dir))
+    held_out, predicted = in_fold(*TOXICITY_HOLDOUT), F.col("toxic").cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of distinct shingles, and the smallest id that near copies connect it with."""
+    return near_duplicate_components(read_documents(spark, data_dir))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in ten-word passages of the benchmark, and of which items."""
     index = build_index(read_documents(spark, data_dir), scratch_folder(spark, "postings"))
@@ -54,6 +80,13 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(read_input(spark, data_dir, "pages"), rules).drop("url")
 
 
+def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document (`doc_id`) and every page (`page_id`), learned from the documents' labels."""
+    documents, pages = read_documents(spark, data_dir), read_input(spark, data_dir, "pages")
+    evidence = document_evidence(documents).unionByName(page_evidence(pages), allowMissingColumns=True)
+    return identify_languages(evidence, train_trigram_model(documents), keys=("doc_id", "page_id"))
+
+
 def warc_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per page: its record as read back from new WARC archives, and its key in their merged capture index."""
     archives = write_archives(read_input(spark, data_dir, "pages"), scratch_folder(spark, "warc"), CRAWL_TIME)
@@ -68,6 +101,22 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select(*first, *(name for name in cleaned.columns if name not in first))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability under a Katz model of the documents outside the held-out fold."""
+    documents, held_out = read_documents(spark, data_dir), in_fold(*LANGUAGE_MODEL_HOLDOUT)
+    model = train_katz(documents.where(~held_out), scratch_folder(spark, "katz"))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the licenses that it names, and where."""
     templates = local_frame(spark, LICENSE_TEMPLATES, StructType.fromDDL("license string, text string"))

@@ -115,6 +115,11 @@ def document_ids(block: pa.RecordBatch) -> np.ndarray:
     return block["doc_id"].fill_null(_NO_ID).to_numpy().view(np.uint64)
 
 
+def restore_null_ids(rows: DataFrame) -> DataFrame:
+    """Undo what `document_ids` does to null."""
+    return rows.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+
+
 def document_parcels(doc_ids: np.ndarray, amounts: np.ndarray, shards: int) -> pa.RecordBatch:
     """Amounts on their way to `document_totals`, already summed per document."""
     sums = add_up(as_records(doc_ids, amounts))
@@ -130,8 +135,7 @@ def document_totals(sent: DataFrame, shards: int) -> DataFrame:
             sums = add_up(np.concatenate([sums, portion], axis=1))
         yield pa.record_batch(list(sums.view(np.int64)), ["doc_id", "total"])
 
-    totals = per_shard(sent, _document_shards(shards), total, "doc_id long, total long")
-    return totals.withColumn("doc_id", F.nullif("doc_id", F.lit(_NO_ID)))
+    return restore_null_ids(per_shard(sent, _document_shards(shards), total, "doc_id long, total long"))
 
 
 def _document_shards(shards: int) -> int:

@@ -33,8 +33,8 @@ def expected_ids(vocabulary):
 
 
 def tiktoken_encoder(vocabulary: Vocabulary):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
-    return lambda text: encoding.encode_ordinary(text or "")
+    known = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    return lambda text: known.encode_ordinary(text or "")
 
 
 @settings(deadline=None, max_examples=30)

@@ -40,7 +40,8 @@ def test_phrases_and_proximity_matches_are_exact(spark, tmp_path, window, slop,
     items += [(None, "c c c"), items[-1]]
     index = build_index(documents_of(spark, texts), str(tmp_path / "index"))
     found = find_matches(index, frame(spark, items, ITEM_COLUMNS), window, slop, block_bytes).collect()
-    assert len(found) == len(set(found)) and set(map(tuple, found)) == plain_matches(enumerate(texts), items, window, slop)
+    assert len(found) == len(set(found))
+    assert set(map(tuple, found)) == plain_matches(enumerate(texts), items, window, slop)
 
 
 def test_overlapping_hits_count_once_also_at_the_end_of_a_very_long_text(spark, tmp_path):

@@ -27,7 +27,7 @@ def test_the_bands_keep_their_promise_for_the_shortest_template(rows_per_band):
 def test_every_template_is_found_at_every_alignment_and_beats_its_lookalikes(spark, templates):
     rng = random.Random(4)
     cases = [(name, text, before, after) for name, text in LICENSE_TEMPLATES for before in range(7) for after in (0, 9)]
-    texts = [" ".join([*random_words(rng, before), text, *random_words(rng, after)]) for _, text, before, after in cases]
+    texts = [" ".join([*random_words(rng, left), text, *random_words(rng, right)]) for _, text, left, right in cases]
     found = by_id(scan_licenses(documents_of(spark, texts), templates))
     for number, (name, text, before, _) in enumerate(cases):
         assert found[number].notices == [(before, before + len(re.findall(r"[^\W_]+", text)), name, 1.0)]
@@ -64,5 +64,6 @@ def test_the_query_finds_exactly_the_documents_that_quote_a_template(spark, data
     found = by_id(queries.license_notices(spark, data_dir))
     for document in spark.read.parquet(f"{data_dir}/documents.parquet").collect():
         words = plain(document.text)
-        assert set(found[document.doc_id].licenses) == {name for name, text in LICENSE_TEMPLATES if plain(text) in words}
+        quoted = {name for name, text in LICENSE_TEMPLATES if plain(text) in words}
+        assert set(found[document.doc_id].licenses) == quoted
     assert sum(bool(row.licenses) for row in found.values()) > 10

@@ -60,7 +60,8 @@ def test_colliding_prefixes_and_ties_never_change_a_verdict(spark, monkeypatch,
     rng = random.Random(3)
 
     def address() -> tuple[str, str]:
-        return ".".join(rng.choices("abcde", k=rng.randint(1, 4))), "/" + "".join(rng.choices("x/y", k=rng.randrange(5)))
+        host = ".".join(rng.choices("abcde", k=rng.randint(1, 4)))
+        return host, "/" + "".join(rng.choices("x/y", k=rng.randrange(5)))
 
     rules = [(*address(), rng.choice(["allow", "block"])) for _ in range(300)]
     pages = [(number, "https://" + "".join(address())) for number in range(500)]
