@@ -1,7 +1,7 @@
 """Date expressions. Event times carry no zone, so nothing here depends on the session's time zone."""
 
 from collections.abc import Iterable
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +9,14 @@ from pyspark.sql import functions as F
 from playerworth.dates import DateRange
 from playerworth.rules import GameRules
 
+# The clock that the zone-less times of the event log show.
+EVENT_CLOCK = timezone(timedelta(hours=8))
+
+
+def event_clock_now() -> datetime:
+    """The present instant as the event log would show it."""
+    return datetime.now(EVENT_CLOCK).replace(tzinfo=None)
+
 
 def game_day(timestamp: str, rules: GameRules) -> Column:
     """The game day on which a timestamp falls."""

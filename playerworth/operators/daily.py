@@ -149,11 +149,11 @@ def aggregate_days(
     return by_account_day(events, rules).agg(*named({name: catalog[name].sql for name in metrics}))
 
 
-def combine_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Fold two results of `aggregate_days` into what one pass over all their events would give."""
+def combine_days(partial: DataFrame) -> DataFrame:
+    """Fold stacked results of `aggregate_days` into what one pass over all their events would give."""
     catalog = metric_catalog()
-    combined = {name: f"{catalog[name].combine}({name})" for name in earlier.columns if name not in DAY_KEYS}
-    return earlier.unionByName(later).groupBy(*DAY_KEYS).agg(*named(combined))
+    combined = {name: f"{catalog[name].combine}({name})" for name in partial.columns if name not in DAY_KEYS}
+    return partial.groupBy(*DAY_KEYS).agg(*named(combined))
 
 
 def session_days(events: DataFrame, rules: GameRules = DEFAULT_RULES) -> DataFrame:

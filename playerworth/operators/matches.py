@@ -82,6 +82,12 @@ def match_durations(marks: DataFrame) -> DataFrame:
     return finished.select("account_id", "mode", "start_time", "real_date", "end_time", "game_time")
 
 
+def nearest_ends(pairings: DataFrame) -> DataFrame:
+    """Fold results of `match_durations` over ever more marks. Further ends can only shorten a match."""
+    shortest = named({"end_time": "min(end_time)", "game_time": "min(game_time)"})
+    return pairings.groupBy("account_id", "mode", "start_time", "real_date").agg(*shortest)
+
+
 def match_gaps(marks: DataFrame) -> DataFrame:
     """The starts that have a later start on the same day. The gap includes the time spent playing."""
     repeated = follow_starts(marks.where("is_start")).where("next_start_time IS NOT NULL")

@@ -18,6 +18,12 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return rows.groupBy(*keys).agg(last).select(*keys, "last_row.*")
 
 
+def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key, with every other column summed and kept in its type."""
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in rows.dtypes if name not in keys]
+    return rows.groupBy(*keys).agg(*sums)
+
+
 def overwrite_by_key(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The updates, and the stored rows whose key has none."""
     return stored.join(updates, list(keys), "left_anti").unionByName(updates)

@@ -47,7 +47,7 @@ def stream_churn_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     alerts = ChurnAlerts(spark, data.users, _output(spark), last_day=LOGGED.end)
     alerts.start(Feed(data.events)).wait()
     alerts.declare_complete(LOGGED.end)
-    return alerts.table.read()
+    return alerts.current()
 
 
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:

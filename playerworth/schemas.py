@@ -194,3 +194,13 @@ MODEL_VERSIONS = columns(
 )
 MODEL_WEIGHTS = columns(model_version=LONG, feature=STRING, coefficient=DOUBLE)
 MODEL_ENCODINGS = columns(model_version=LONG, feature=STRING, category=STRING, encoded=DOUBLE)
+
+OPERATION_CHANGES = columns(change_id=LONG, change_name=STRING, start_date=DATE)
+CHANGE_AUDIENCE = columns(assignment_id=LONG, change_id=LONG, account_id=STRING, reached=BOOLEAN)
+
+
+def label_of(horizon: int) -> str:
+    """The cohort table's column for the revenue of so many days."""
+    if horizon not in HORIZONS:
+        raise ValueError(f"there is no revenue column for {horizon} days; the horizons are {HORIZONS}")
+    return LABELS[HORIZONS.index(horizon)]

@@ -27,9 +27,11 @@ MAX_APPENDED_FOLDERS = 24
 _COMMITS = "_commits"
 _PARTITION = "period"
 _UNDATED = "undated"
+_PENDING = "pending"
 
 Days = DateRange | Collection[date]
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Fold = Callable[[DataFrame], DataFrame]
 Progress = Mapping[str, Any]
 
 
@@ -64,6 +66,7 @@ class Layout:
         dates_can_change: Whether an update may move a key to another date. Finding the old row then
             takes a scan of the table's key and date columns.
         optional: Columns that a writer may leave out, and that are then null in its rows.
+        fold: How the rows that were appended for one key become one, in whatever order and steps.
     """
 
     schema: StructType
@@ -72,12 +75,13 @@ class Layout:
     period: Period
     dates_can_change: bool = False
     optional: tuple[str, ...] = ()
+    fold: Fold | None = None
 
 
 class StoredTable:
     """A table whose partitions are swapped together, by one commit that names each one's current folders.
 
-    A change rewrites only the partitions it touches, into a new folder. The commit also records the
+    An upsert rewrites the partitions it touches into a new folder, and an append only adds one. The commit records the
     writer's `progress`, so that a job's data and its position in the input can never disagree. There is
     one writer at a time: a second one fails at its commit instead of losing the first one's rows.
     """
@@ -121,7 +125,11 @@ class StoredTable:
     def read_partitions(self, partitions: Iterable[str]) -> DataFrame:
         """The current rows of these partitions."""
         self._catch_up()
-        return self._scan(partitions)
+        partitions = set(partitions)
+        if _PENDING not in self._folders:
+            return self._scan(partitions)
+        current = overwrite_by_key(self._scan(partitions - {_PENDING}), self._pending_keys(), self.layout.keys)
+        return current if _PENDING in partitions else current.where(self._partition_column().isin(list(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions in which `rows` belong. The calendar bounds the size of the answer."""
@@ -136,19 +144,30 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, days: Days, progress: Progress | None = None) -> None:
         """Make `rows` the table's content for `days`. Dates without new rows are emptied; others stay."""
-        self._catch_up()
+        self._settle_pending()
         replaced = among(self.layout.date_column, days)
         touched = self._covering(days)
         rows = self._conform(rows).where(replaced)
         if self.layout.period is not Period.DAY:
             rows = rows.unionByName(self._scan(touched).where(~replaced))
-        self._commit(rows, touched, progress)
+        self._commit(rows, self._folders_of(touched), progress)
 
     def append(self, rows: DataFrame, progress: Progress | None = None) -> None:
-        """Add rows to a table without keys. A partition is only rewritten once it lies in many small pieces."""
+        """Add rows, which hold each key once, at a cost that follows them and not the table.
+
+        Readers fold the rows of a key. A partition's small pieces are merged once there are many. Rows whose key
+        may lie in any partition wait together instead, and are moved into place at the same interval.
+        """
         self._catch_up()
-        scattered = {name for name, folders in self._folders.items() if len(folders) >= MAX_APPENDED_FOLDERS}
-        self._commit(self._conform(rows).unionByName(self._scan(scattered)), scattered, progress)
+        rows = self._conform(rows)
+        if self.layout.dates_can_change:
+            if len(self._folders.get(_PENDING, ())) >= MAX_APPENDED_FOLDERS:
+                self._settle_pending()
+            self._commit(rows.withColumn(_PARTITION, F.lit(_PENDING)), (), progress)
+        elif pieces := {piece for folders in self._folders.values() for piece in self._small_pieces(folders)}:
+            self._commit(self._fold(rows.unionByName(self._open(pieces))), pieces, progress)
+        else:
+            self._commit(rows, (), progress)
 
     def upsert(self, updates: DataFrame, merge: Merge | None = None, progress: Progress | None = None) -> None:
         """Insert new keys and overwrite known ones. `updates` holds each key once.
@@ -160,11 +179,12 @@ class StoredTable:
             self._commit(self._conform(updates), (), progress)
             return
 
+        self._settle_pending()
         updates = self._conform(materialize(updates))
         if touched := self._touched_by(updates):
             stored = self._scan(touched)
             merged = merge(stored, updates) if merge else overwrite_by_key(stored, updates, self.layout.keys)
-            self._commit(self._conform(merged), touched, progress)
+            self._commit(self._conform(merged), self._folders_of(touched), progress)
         elif progress:
             self._record(self._folders, progress)
 
@@ -198,18 +218,49 @@ class StoredTable:
         require_columns(rows.schema, schema, f"rows for {self.path}")
         return rows if rows.columns == schema.names else rows.selectExpr(*schema.names)
 
-    def _scan(self, partitions: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{folder}" for name in sorted(partitions) for folder in self._folders.get(name, ())]
+    def _small_pieces(self, folders: list[str]) -> list[str]:
+        """The folders that are due to be merged. One that outweighs all later ones is left alone."""
+        if len(folders) < MAX_APPENDED_FOLDERS:
+            return []
+        sizes = [self._files.size(f"{self.path}/{folder}") for folder in folders]
+        return folders[next((at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :])), -2) :]
+
+    def _pending_keys(self) -> DataFrame:
+        """The current row of each key that has a pending one."""
+        pending = self._open(self._folders[_PENDING])
+        stored = self._scan(self._folders.keys() - {_PENDING}).join(pending, list(self.layout.keys), "left_semi")
+        return self._fold(pending.unionByName(stored))
+
+    def _settle_pending(self) -> None:
+        if _PENDING in self.partitions():
+            updates = materialize(self._pending_keys())
+            touched = self._touched_by(updates)
+            merged = overwrite_by_key(self._scan(touched), updates, self.layout.keys)
+            self._commit(self._conform(merged), self._folders_of({*touched, _PENDING}))
+
+    def _scan(self, partitions: Collection[str]) -> DataFrame:
+        pieced = {name for name in partitions if self.layout.fold and len(self._folders.get(name, ())) > 1}
+        whole = self._open(self._folders_of(set(partitions) - pieced))
+        return whole.unionByName(self._fold(self._open(self._folders_of(pieced)))) if pieced else whole
+
+    def _fold(self, rows: DataFrame) -> DataFrame:
+        return self._conform(self.layout.fold(rows)) if self.layout.fold else rows
+
+    def _folders_of(self, partitions: Iterable[str]) -> set[str]:
+        return {folder for name in partitions for folder in self._folders.get(name, ())}
+
+    def _open(self, folders: Collection[str]) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], self.layout.schema)
-        return self.spark.read.schema(self.layout.schema).parquet(*folders)
+        return self.spark.read.schema(self.layout.schema).parquet(*(f"{self.path}/{each}" for each in sorted(folders)))
 
-    def _commit(self, rows: DataFrame, replaced: Iterable[str], progress: Progress | None = None) -> None:
+    def _commit(self, rows: DataFrame, replaced: Collection[str], progress: Progress | None = None) -> None:
         write = f"data/{uuid.uuid4().hex}"
         # Rebalancing gathers a small partition into one file and spreads a large one over many tasks.
-        balanced = rows.select("*", self._partition_column()).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
-        folders = {name: list(self._folders[name]) for name in self._folders.keys() - replaced}
+        placed = rows if _PARTITION in rows.columns else rows.select("*", self._partition_column())
+        placed.hint("rebalance", _PARTITION).write.partitionBy(_PARTITION).parquet(f"{self.path}/{write}")
+        staying = {name: [each for each in own if each not in replaced] for name, own in self._folders.items()}
+        folders = {name: own for name, own in staying.items() if own}
         for folder in self._files.names(f"{self.path}/{write}"):
             folders.setdefault(folder.removeprefix(f"{_PARTITION}="), []).append(f"{write}/{folder}")
         self._record(folders, progress)

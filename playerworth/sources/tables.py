@@ -2,12 +2,16 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playerworth import schemas
+from playerworth.dates import DateRange
+from playerworth.functions.calendar import within
 from playerworth.functions.columns import without_marks
+from playerworth.operators.merging import keep_last
 from playerworth.operators.scans import RECEIVED_DAY
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 
@@ -19,6 +23,7 @@ COHORT_LAYOUT = Layout(
     period=Period.MONTH,
     dates_can_change=True,
     optional=("update_id",),
+    fold=partial(keep_last, keys=["account_id"], order=["update_id"]),
 )
 
 
@@ -49,11 +54,12 @@ def cohort_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, COHORT_LAYOUT)
 
 
-def read_cohorts(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a stored cohort table, or of a plain Parquet export of one."""
+def read_cohorts(spark: SparkSession, path: str, registered: DateRange | None = None) -> DataFrame:
+    """The rows of a stored cohort table or of a Parquet export; given a range, only its months are opened."""
     if StoredTable.exists(spark, path):
-        return cohort_table(spark, path).read().drop("update_id")
-    return read_table(spark, path, schemas.COHORTS)
+        return cohort_table(spark, path).read(registered).drop("update_id")
+    cohorts = read_table(spark, path, schemas.COHORTS)
+    return cohorts.where(within("register_date", registered)) if registered else cohorts
 
 
 @dataclass(frozen=True)
@@ -91,3 +97,13 @@ class DataFolder:
     def marketing_costs(self) -> str:
         """Advertising bills."""
         return f"{self.path}/marketing_costs.parquet"
+
+    @property
+    def operation_changes(self) -> str:
+        """The log of changes in how the game is run."""
+        return f"{self.path}/operation_changes.parquet"
+
+    @property
+    def change_audience(self) -> str:
+        """Which players got each change, and which were held back for comparison."""
+        return f"{self.path}/change_audience.parquet"

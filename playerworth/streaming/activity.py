@@ -7,10 +7,12 @@ from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import BOOLEAN, DATE, EVENTS, LONG, STRING, TIMESTAMP, columns
 from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, StoredTable
-from playerworth.streaming.base import Feed, TableStream, append_batch, quarantine_batch, start_stream, upsert_batch
+from playerworth.streaming.base import Feed, TableStream, append_batch, quarantine_batch, start_stream
 
 LIVE_METRICS = ("online_time", "first_hour", "login_counts", *daily.MATCH_COUNTS, "quest", "diamond_consume")
-LIVE_METRICS_LAYOUT = Layout(daily.daily_schema(LIVE_METRICS), daily.DAY_KEYS, "real_date", Period.WEEK)
+LIVE_METRICS_LAYOUT = Layout(
+    daily.daily_schema(LIVE_METRICS), daily.DAY_KEYS, "real_date", Period.WEEK, fold=daily.combine_days
+)
 
 MAX_DELAY_HOURS = 72
 MATCHES_LAYOUT = Layout(
@@ -20,9 +22,10 @@ MATCHES_LAYOUT = Layout(
     ("account_id", "mode", "start_time"),
     "real_date",
     Period.WEEK,
+    fold=matches.nearest_ends,
 )
 _MARKS = columns(account_id=STRING, real_date=DATE, mode=STRING, instant=TIMESTAMP, is_start=BOOLEAN)
-_MARKS_LAYOUT = Layout(_MARKS, (), "real_date", Period.WEEK)
+_MARKS_LAYOUT = Layout(_MARKS, (), "real_date", Period.DAY)
 
 
 def start_daily_metrics(
@@ -33,7 +36,7 @@ def start_daily_metrics(
 
     def apply_batch(events: DataFrame, batch_id: int) -> None:
         days = daily.aggregate_days(events, LIVE_METRICS, rules, any_event=True)
-        upsert_batch(table, batch_id, days, daily.combine_days)
+        append_batch(table, batch_id, days)
 
     events = feed.rows(spark, EVENTS).select(
         "account_id", "event_time", "event_name", "online_time", "diamond_consume_amount"
@@ -61,15 +64,16 @@ def start_match_durations(
         quarantine_batch(events.where(f"({timely}) IS NOT TRUE"), output, batch_id)
         arrived = materialize(matches.match_marks(events.where(timely), rules))
         append_batch(marks, batch_id, arrived)
-        touched = _whole_days(marks, arrived) if batch_id > 0 else arrived
-        upsert_batch(table, batch_id, matches.match_durations(touched))
+        append_batch(table, batch_id, _new_matches(marks, arrived) if batch_id else matches.match_durations(arrived))
 
     events = matches.match_events(feed.rows(spark, EVENTS))
     needed = events.select("account_id", "event_time", "event_name", "received_time")
     return start_stream(needed, feed, output, table, apply_batch)
 
 
-def _whole_days(marks: StoredTable, arrived: DataFrame) -> DataFrame:
-    """All stored marks of the account-days that something has arrived for."""
+def _new_matches(marks: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The matches whose start or end has just arrived, paired among all stored marks of their account-days."""
     stored = marks.read_partitions(marks.partitions_of(arrived))
-    return materialize(stored.join(arrived.select(*daily.DAY_KEYS).distinct(), list(daily.DAY_KEYS), "left_semi"))
+    touched = materialize(stored.join(arrived.select(*daily.DAY_KEYS).distinct(), list(daily.DAY_KEYS), "left_semi"))
+    ends = matches.match_durations(touched).selectExpr("*", "explode(array(start_time, end_time)) AS instant")
+    return ends.join(arrived, ["account_id", "mode", "instant"], "left_semi").drop("instant").distinct()

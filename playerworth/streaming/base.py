@@ -2,8 +2,9 @@
 
 Every event counts however late it comes, so no watermark could ever expire a key, and Spark's state store
 would grow into a second copy of the result. The stored table is the state instead: each batch is reduced
-to a row per key and merged into the partitions that it touches. The batch's number is committed together
-with its rows, which makes a batch that is delivered again after a stop a no-op.
+to a row per key and appended, and readers fold the rows of a key. So a batch writes what it holds, however
+large the table is. Its number is committed together with its rows, which makes a batch that is delivered
+again after a stop a no-op.
 
 A job keeps everything below one `output` folder: `table`, `checkpoint`, and perhaps `state` and `quarantine`.
 """
@@ -17,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from playerworth.sources.arrivals import BATCH_BYTES, arriving_rows, arriving_text
 from playerworth.sources.files import Files, publish_once
-from playerworth.sources.stored_table import Merge, StoredTable
+from playerworth.sources.stored_table import StoredTable
 
 
 @dataclass(frozen=True)
@@ -78,10 +79,10 @@ def is_applied(table: StoredTable, batch_id: int) -> bool:
     return table.progress.get("batch", -1) >= batch_id
 
 
-def upsert_batch(table: StoredTable, batch_id: int, updates: DataFrame, merge: Merge | None = None) -> None:
-    """Upsert a batch's rows exactly once."""
+def upsert_batch(table: StoredTable, batch_id: int, updates: DataFrame) -> None:
+    """Upsert a batch's rows exactly once. This rewrites partitions, so it is for tables that stay small."""
     if not is_applied(table, batch_id):
-        table.upsert(updates, merge, progress={"batch": batch_id})
+        table.upsert(updates, progress={"batch": batch_id})
 
 
 def append_batch(table: StoredTable, batch_id: int, rows: DataFrame) -> None:

@@ -1,38 +1,47 @@
 """Churn alerts that are raised as days complete, and withdrawn if a late session disproves them."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
+from collections.abc import Callable, Iterator
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerworth.dates import DateRange
-from playerworth.functions.calendar import game_day
+from playerworth.functions.calendar import among, clock_time, event_clock_now, game_day
 from playerworth.functions.events import IS_SESSION
 from playerworth.operators import daily
 from playerworth.operators.accounts import account_profiles
 from playerworth.operators.churn import churn_alerts
+from playerworth.operators.merging import add_up, append_results
 from playerworth.rules import DEFAULT_RULES, GameRules
-from playerworth.schemas import DATE, DOUBLE, EVENTS, INT, STRING, columns
+from playerworth.schemas import DATE, DOUBLE, EVENTS, INT, STRING, columns, types_of
 from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, Progress, StoredTable
 from playerworth.sources.tables import read_users
-from playerworth.streaming.base import Feed, TableStream, is_applied, start_stream, upsert_batch
+from playerworth.streaming.base import Feed, TableStream, append_batch, is_applied, start_stream
+
+ALERTS = columns(account_id=STRING, date=DATE, create_days=INT, last_minutes=DOUBLE)
+
+
+def _net_changes(changes: DataFrame) -> DataFrame:
+    """A `change` of 1 raises an alert, and one of -1 withdraws it."""
+    return add_up(changes, ALERTS.names).where("change != 0")
+
 
 ALERTS_LAYOUT = Layout(
-    columns(account_id=STRING, date=DATE, create_days=INT, last_minutes=DOUBLE),
-    ("account_id", "date"),
-    "date",
-    Period.WEEK,
+    columns(**types_of(ALERTS), change=INT), tuple(ALERTS.names), "date", Period.WEEK, fold=_net_changes
+)
+_SESSIONS_LAYOUT = Layout(
+    daily.daily_schema(["online_time"]), daily.DAY_KEYS, "real_date", Period.WEEK, fold=daily.combine_days
 )
-_SESSIONS_LAYOUT = Layout(daily.daily_schema(["online_time"]), daily.DAY_KEYS, "real_date", Period.WEEK)
 
 
 class ChurnAlerts:
     """The table of current alerts, and the minutes per account-day from which it is derived.
 
     A game day counts as complete once a session has been received on a later one, but never beyond
-    `last_day`. Accounts are read once, at the start.
+    `last_day`. A time of receipt that is ahead of `clock` is faulty and completes nothing. Accounts are read
+    once, at the start.
     """
 
     def __init__(
@@ -42,6 +51,7 @@ class ChurnAlerts:
         output: str,
         last_day: date = date.max,
         rules: GameRules = DEFAULT_RULES,
+        clock: Callable[[], datetime] = event_clock_now,
     ):
         self.table = StoredTable(spark, f"{output}/table", ALERTS_LAYOUT)
         self._sessions = StoredTable(spark, f"{output}/state", _SESSIONS_LAYOUT)
@@ -49,6 +59,13 @@ class ChurnAlerts:
         self._output = output
         self._last_day = last_day
         self._rules = rules
+        self._clock = clock
+        # An alert for a date looks at the days at these distances from it.
+        self._reach = [timedelta(days) for days in range(-1, rules.absence_days + 1)]
+
+    def current(self) -> DataFrame:
+        """The alerts that stand."""
+        return self.table.read().drop("change")
 
     def start(self, feed: Feed) -> TableStream:
         """Follow the arriving events."""
@@ -58,7 +75,7 @@ class ChurnAlerts:
 
     def declare_complete(self, day: date) -> None:
         """Raise the alerts that are due if the days up to `day` are complete. Not while a stream runs."""
-        self._restate([], day, {})
+        self._restate(None, day, {})
 
     def _apply_batch(self, events: DataFrame, batch_id: int) -> None:
         if is_applied(self.table, batch_id):
@@ -66,31 +83,43 @@ class ChurnAlerts:
         established = f"datediff(real_date, create_date) + 1 >= {self._rules.established_days}"
         days = daily.session_days(events, self._rules)
         added = materialize(days.join(self._profiles, "account_id").where(established).select(*days.columns))
-        upsert_batch(self._sessions, batch_id, added, daily.combine_days)
+        append_batch(self._sessions, batch_id, added)
 
-        today = events.agg(F.max(game_day("received_time", self._rules))).first()[0]
-        if today is not None:
-            complete = max(min(today - timedelta(1), self._last_day), self._complete_through() or date.min)
-            played = added.where(f"real_date <= DATE '{complete}'").select("real_date").distinct().collect()
-            self._restate((day for (day,) in played), complete, {"batch": batch_id})
+        believable = events.where(F.col("received_time") <= clock_time(self._clock()))
+        today = believable.agg(F.max(game_day("received_time", self._rules))).first()[0]
+        self._restate(added, today and min(today - timedelta(1), self._last_day), {"batch": batch_id})
 
-    def _complete_through(self) -> date | None:
+    def _restate(self, added: DataFrame | None, complete: date | None, progress: Progress) -> None:
+        """Append the alerts of the dates that have fallen due, and the corrections that `added` days call for."""
         recorded = self.table.progress.get("complete_through")
-        return date.fromisoformat(recorded) if recorded else None
+        before = date.fromisoformat(recorded) if recorded else None
+        complete = max(filter(None, (before, complete)), default=None)
+        if before is not None:
+            changes = [*self._due(before, complete), *self._corrections(added, before)]
+        else:
+            changes = [self._alerts(self._sessions.read(), complete)] if complete else []
+        progress = {**progress, "complete_through": complete and complete.isoformat()}
+        if changes:
+            self.table.append(append_results(changes), progress)
+        else:
+            self.table.note(progress)
 
-    def _restate(self, changed: Iterable[date], complete: date, progress: Progress) -> None:
-        """Recompute the alerts of the dates that a changed or a newly complete day bears on."""
-        changed = set(changed)
-        before = self._complete_through() or complete
+    def _due(self, before: date, complete: date) -> Iterator[DataFrame]:
+        """Everyone's alerts for the dates whose days of absence have only now become complete."""
         if before < complete:
-            changed.update(DateRange(before + timedelta(1), complete))
-        complete = max(before, complete)
-        progress = {**progress, "complete_through": complete.isoformat()}
-        if not changed:
-            self.table.note(progress)
+            days = self._sessions.read(DateRange(before, complete).widened(before=self._rules.absence_days))
+            yield self._alerts(days, complete)
+
+    def _corrections(self, added: DataFrame | None, complete: date) -> Iterator[DataFrame]:
+        """How sessions on days that were already complete change the alerts of their own accounts."""
+        if added is None:
             return
+        late = added.where(f"real_date <= DATE '{complete}'")
+        if dates := {day - step for (day,) in late.select("real_date").distinct().collect() for step in self._reach}:
+            days = self._sessions.read({day + step for day in dates for step in self._reach})
+            fresh = self._alerts(days.join(late, "account_id", "left_semi"), complete).where(among("date", dates))
+            stale = self.table.read(dates).join(late, "account_id", "left_semi").withColumn("change", F.lit(-1))
+            yield _net_changes(fresh.unionByName(stale))
 
-        reach = [timedelta(days) for days in range(-1, self._rules.absence_days + 1)]
-        dates = {day - distance for day in changed for distance in reach}
-        days = self._sessions.read({day + distance for day in dates for distance in reach})
-        self.table.replace(churn_alerts(days, self._profiles, complete, self._rules), dates, progress)
+    def _alerts(self, days: DataFrame, complete: date) -> DataFrame:
+        return churn_alerts(days, self._profiles, complete, self._rules).withColumn("change", F.lit(1))

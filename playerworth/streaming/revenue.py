@@ -1,7 +1,7 @@
 """Revenue per player and forecasts per weekly cohort, kept current as payments arrive."""
 
-from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,13 +14,14 @@ from playerworth.functions.events import IS_PAYMENT
 from playerworth.operators.accounts import registrations
 from playerworth.operators.daily import aggregate_days
 from playerworth.operators.evaluation import revenue_ratios
+from playerworth.operators.merging import add_up
 from playerworth.operators.samples import MODEL_MONTH
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import DATE, DOUBLE, EVENTS, HORIZONS, LONG, STRING, columns
 from playerworth.session import materialize
-from playerworth.sources.stored_table import Layout, Merge, Period, StoredTable
+from playerworth.sources.stored_table import Layout, Period, StoredTable
 from playerworth.sources.tables import read_cohorts, read_users
-from playerworth.streaming.base import Feed, TableStream, start_stream, upsert_batch
+from playerworth.streaming.base import Feed, TableStream, append_batch, start_stream, upsert_batch
 
 _MONEY = DecimalType(30, 6)
 _LIVE_HORIZONS = (FIRST_WEEK_DAYS, *HORIZONS)
@@ -35,6 +36,7 @@ REVENUE_LAYOUT = Layout(
     ("account_id", "register_date"),
     "register_date",
     Period.MONTH,
+    fold=partial(add_up, keys=("account_id", "register_date")),
 )
 FORECAST_LAYOUT = Layout(
     columns(week_start=DATE, payers=LONG, pay_amount_7days=DOUBLE, ratio=DOUBLE, forecast_revenue=DOUBLE),
@@ -43,7 +45,11 @@ FORECAST_LAYOUT = Layout(
     Period.MONTH,
 )
 _PAYERS_LAYOUT = Layout(
-    columns(account_id=STRING, week_start=DATE, paid=_MONEY), ("account_id", "week_start"), "week_start", Period.MONTH
+    columns(account_id=STRING, week_start=DATE, paid=_MONEY),
+    ("account_id", "week_start"),
+    "week_start",
+    Period.WEEK,
+    fold=partial(add_up, keys=("account_id", "week_start")),
 )
 
 
@@ -66,7 +72,7 @@ def start_revenue_horizons(
     def apply_batch(payments: DataFrame, batch_id: int) -> None:
         days = _paid_days(payments, accounts, REVENUE_DAYS, rules)
         added = days.groupBy(*REVENUE_LAYOUT.keys).agg(*named(totals))
-        upsert_batch(table, batch_id, added, _add_up(REVENUE_LAYOUT.keys))
+        append_batch(table, batch_id, added)
 
     return start_stream(_payments(spark, feed), feed, output, table, apply_batch)
 
@@ -97,7 +103,7 @@ def start_cohort_forecast(
             .agg(*named({"paid": _money("paid")}))
             .where(f"week_start >= DATE '{first_week}'")
         )
-        upsert_batch(payers, batch_id, added, _add_up(_PAYERS_LAYOUT.keys))
+        append_batch(payers, batch_id, added)
         weeks = (
             payers.read_partitions(payers.partitions_of(added))
             .groupBy("week_start")
@@ -127,13 +133,3 @@ def _paid_days(payments: DataFrame, accounts: DataFrame, horizon: int, rules: Ga
 
 def _money(amount: str) -> str:
     return f"CAST(sum({amount}) AS {_MONEY.simpleString()})"
-
-
-def _add_up(keys: Sequence[str]) -> Merge:
-    """A merge that adds the new amounts to the stored ones."""
-
-    def merge(stored: DataFrame, added: DataFrame) -> DataFrame:
-        sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in stored.dtypes if name not in keys}
-        return stored.unionByName(added).groupBy(*keys).agg(*named(sums))
-
-    return merge

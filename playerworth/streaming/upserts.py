@@ -1,5 +1,7 @@
 """Streams in which the newest version of a row wins, whatever the order of arrival."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.operators import scoring
@@ -11,7 +13,7 @@ from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.scoring_files import holds_line_table, number_lines, with_origin
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 from playerworth.sources.tables import cohort_table
-from playerworth.streaming.base import Feed, TableStream, quarantine_batch, start_stream, upsert_batch
+from playerworth.streaming.base import Feed, TableStream, append_batch, quarantine_batch, start_stream
 
 PREDICTIONS_LAYOUT = Layout(
     columns(
@@ -26,6 +28,7 @@ PREDICTIONS_LAYOUT = Layout(
     ("event_id",),
     "register_date_utc8",
     Period.MONTH,
+    fold=partial(keep_last, keys=["event_id"], order=["file_id", "line_no"]),
 )
 _FILE_IDS_PER_BATCH = 10**9
 
@@ -35,7 +38,7 @@ def start_cohort_updates(spark: SparkSession, feed: Feed, output: str) -> TableS
     table = cohort_table(spark, f"{output}/table")
 
     def apply_batch(updates: DataFrame, batch_id: int) -> None:
-        upsert_batch(table, batch_id, latest_updates(updates), table.newest_wins("update_id"))
+        append_batch(table, batch_id, latest_updates(updates))
 
     return start_stream(feed.rows(spark, COHORT_UPDATES), feed, output, table, apply_batch)
 
@@ -49,13 +52,12 @@ def start_scoring(spark: SparkSession, feed: Feed, registry_path: str, output: s
     """
     table = StoredTable(spark, f"{output}/table", PREDICTIONS_LAYOUT)
     model = ModelRegistry(spark, registry_path).production().model
-    order = ["file_id", "line_no"]
 
     def score(checked: DataFrame, batch_id: int) -> None:
         checked = materialize(checked)
         quarantine_batch(scoring.rejected_lines(checked), output, batch_id)
         events = scoring.prediction_events(scoring.accepted_lines(checked), model)
-        upsert_batch(table, batch_id, keep_last(events, ["event_id"], order), table.newest_wins(*order))
+        append_batch(table, batch_id, PREDICTIONS_LAYOUT.fold(events))
 
     def score_lines(lines: DataFrame, batch_id: int) -> None:
         score(scoring.check_lines(lines), batch_id)

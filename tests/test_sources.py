@@ -1,6 +1,8 @@
 """Declared schemas, stored tables, the event log, reports and the shared folder."""
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +10,7 @@ import pytest
 from pyspark.sql.types import StructField, StructType
 
 from playerworth import DateRange
+from playerworth.operators.merging import add_up, keep_last
 from playerworth.operators.scans import day_numbers, events_during, events_on, events_received_since
 from playerworth.schemas import DATE, EVENTS, INT, STRING, USERS, SchemaError, columns, types_of
 from playerworth.session import materialize, scratch_folder, shared_folder
@@ -78,6 +81,28 @@ class TestStoredTable:
             superseded.append(len(superseded_folders(spark, log.path)))
         assert (values(log.read(), "value"), superseded) == ([1, 1, 2], [0, 0, 2])
 
+    def test_appended_rows_are_folded_and_small_pieces_merged_without_the_large_one(self, spark, tmp_path, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_APPENDED_FOLDERS", 3)
+        layout = Layout(SCHEMA, ("key", "dated"), "dated", Period.WEEK, fold=partial(add_up, keys=("key", "dated")))
+        sums = StoredTable(spark, str(tmp_path / "sums"), layout)
+        sums.append(_rows(spark, *((str(number), day(1), 1) for number in range(5_000))))
+        (large,) = sums.read().inputFiles()
+        for total in (2, 3, 4, 5):
+            sums.append(_rows(spark, ("7", day(1), 1)))
+            assert values(sums.read().where("value > 1"), "key", "value") == [("7", total)]
+        assert large in sums.read().inputFiles() and len(sums.read().inputFiles()) <= 3
+
+    def test_appended_keys_may_move_and_are_read_alike_before_and_after_settling(self, spark, table, monkeypatch):
+        monkeypatch.setattr(stored_table, "MAX_APPENDED_FOLDERS", 2)
+        newest = StoredTable(spark, table.path, replace(LAYOUT, fold=partial(keep_last, keys=["key"], order=["value"])))
+        for rewritten in (False, False, True):
+            newest.append(_rows(spark, ("a", day(70), 9), ("c", day(3), 0)))
+            assert values(newest.read(DateRange(day(1), day(31))), "key") == ["b"]
+            assert _content(newest) == [("a", day(70), 9), ("b", day(2), 2), ("c", day(40), 3), ("d", None, 4)]
+            assert bool(superseded_folders(spark, table.path)) == rewritten
+        newest.upsert(_rows(spark, ("a", day(1), 1)))
+        assert values(newest.read(), "value") == [1, 2, 3, 4]
+
     def test_reading_a_range_opens_only_its_partitions(self, table):
         second = table.read(DateRange(day(2), day(9)))
         assert values(second, "key") == ["b"]

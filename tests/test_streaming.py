@@ -19,7 +19,7 @@ from playerworth.streaming import activity, revenue, upserts
 from playerworth.streaming.base import Feed, TableStream
 from playerworth.streaming.churn import ChurnAlerts
 from tests.comparing import assert_same_rows, run_plain_sql
-from tests.rows import at, day, event, scoring_line, session, user, values, write_parquet
+from tests.rows import at, day, event, payment, scoring_line, session, user, values, write_parquet
 
 
 @pytest.fixture
@@ -90,7 +90,7 @@ def test_cohort_forecast(spark, data, output, rough_ride):
 
 def test_churn_alerts(spark, data, output, rough_ride):
     result = rough_ride(data.events, lambda feed: ChurnAlerts(spark, data.users, output, LOGGED.end).start(feed))
-    assert_same_rows(result.toArrow(), run_plain_sql("stream_churn_alerts", data.path))
+    assert_same_rows(result.drop("change").toArrow(), run_plain_sql("stream_churn_alerts", data.path))
 
 
 def test_cohort_updates(spark, data, output, rough_ride):
@@ -136,7 +136,36 @@ def test_an_alert_waits_for_five_complete_days_and_a_late_session_withdraws_it(s
     assert deliver("day 26 is over", session(27, "guest")) == [("1", day(21))]
     assert deliver("late", session(26, seconds=0, received_time=at(27))) == []
     alerts.declare_complete(day(27))
-    assert values(alerts.table.read(), "account_id", "date", "last_minutes") == [("2", day(22), 10)]
+    assert values(alerts.current(), "account_id", "date", "last_minutes") == [("2", day(22), 10)]
+
+
+def test_a_time_of_receipt_in_the_future_completes_no_day(spark, tmp_path, landing, output):
+    users = write_parquet(tmp_path / "users.parquet", [user("1", 1)], USERS)
+    write_parquet(landing / "first.parquet", [session(20), session(21, "guest", received_time=at(900))], EVENTS)
+    alerts = ChurnAlerts(spark, users, output, clock=lambda: at(22))
+    assert alerts.start(Feed(str(landing))).result().isEmpty()
+    assert alerts.table.progress["complete_through"] == day(19).isoformat()
+
+
+@pytest.mark.parametrize("job", ["daily metrics", "matches", "revenue", "alerts"])
+def test_a_small_batch_onto_a_filled_table_writes_only_its_own_rows(spark, tmp_path, landing, output, job):
+    def play(account: str, hour: int) -> list[dict]:
+        match = [event("game_ranked_start", at(20, hour), account), event("game_ranked_end", at(20, hour, 9), account)]
+        return [*match, session(20, account, received_time=at(30)), payment(at(20), 1, account)]
+
+    users = write_parquet(tmp_path / "users.parquet", [user(str(number), 1, number) for number in range(500)], USERS)
+    start = {
+        "daily metrics": lambda feed: activity.start_daily_metrics(spark, feed, output),
+        "matches": lambda feed: activity.start_match_durations(spark, feed, output),
+        "revenue": lambda feed: revenue.start_revenue_horizons(spark, feed, users, output, day(1)),
+        "alerts": lambda feed: ChurnAlerts(spark, users, output).start(feed),
+    }[job]
+    written = []
+    for number, rows in enumerate([[row for account in range(500) for row in play(str(account), 1)], play("7", 2)]):
+        write_parquet(landing / f"{number}.parquet", rows, EVENTS)
+        assert start(Feed(str(landing))).result().count() in (500, 501)
+        written.append(sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("part-*.parquet")))
+    assert 1 <= written[1] - written[0] <= 3
 
 
 def test_a_table_without_its_checkpoint_is_not_added_to(spark, data, output):
