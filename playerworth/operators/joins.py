@@ -1,4 +1,6 @@
-"""Choosing a join strategy from a measured size."""
+"""Joins against a side whose size is measured or bounded."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,9 +8,24 @@ from pyspark.sql import functions as F
 from playerworth.session import materialize
 
 MAX_BROADCAST_ROWS = 500_000
+SIEVE_WORDS = 1 << 20
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Count a narrow lookup table and mark it for a broadcast, or beyond the limit for a shuffle join."""
     lookup = materialize(lookup)
     return F.broadcast(lookup) if lookup.count() <= MAX_BROADCAST_ROWS else lookup.hint("merge")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are among `wanted`, and a few others, found without shuffling any row.
+
+    Each wanted key sets one bit in `SIEVE_WORDS` 64-bit words, which bounds the broadcast however many keys there
+    are. More keys only let more of the other rows through, so an exact join must follow once the rows are reduced.
+    """
+    hashed = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 6) % {SIEVE_WORDS}")
+    bit = F.expr(f"shiftleft(1L, int({hashed} & 63))")
+    words = wanted.groupBy(word.alias("sieve_word")).agg(F.bit_or(bit).alias("sieve_bits"))
+    is_set = (word == F.col("sieve_word")) & (bit.bitwiseAND(F.col("sieve_bits")) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")

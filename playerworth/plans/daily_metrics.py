@@ -1,13 +1,15 @@
 """Keeping one table of all daily metrics current while events arrive late."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playerworth.functions.calendar import clock_time
+from playerworth.functions.calendar import clock_time, game_day
 from playerworth.operators import daily
+from playerworth.operators.joins import sieve
 from playerworth.operators.scans import day_numbers, events_on, events_received_since
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import INT, columns, types_of
@@ -21,7 +23,7 @@ DAILY_LAYOUT = Layout(
     columns(**types_of(daily.daily_schema(daily.DAILY_METRICS)), last_run=INT),
     daily.DAY_KEYS,
     "real_date",
-    Period.WEEK,
+    Period.DAY,
 )
 
 
@@ -36,34 +38,65 @@ def refresh_daily_metrics(
 
     Such a day is computed anew from all its events, so a match counts even if its start and end arrive in
     different runs. `last_run` is the number of the run that last wrote the row. The log must be complete
-    up to `received_before`; without that argument, it is taken to be complete up to its newest row.
+    up to `received_before`. Without that argument all rows are loaded, and since more may still land in the
+    newest row's minute, the next run looks at that minute again.
     """
     table = StoredTable(spark, table_path, DAILY_LAYOUT)
-    events = arrived = read_events(spark, events_path)
-    run, loaded_before = table.progress.get("run", 0) + 1, datetime.min
+    events = recent = read_events(spark, events_path)
+    run, loaded = table.progress.get("run", 0) + 1, _Mark(datetime.min)
     if run > 1:
-        loaded_before = datetime.fromisoformat(table.progress["received_before"])
-        arrived = events_received_since(events, loaded_before)
-    received_before = received_before or _after_newest(arrived)
-    if received_before <= loaded_before:
+        loaded = _Mark(datetime.fromisoformat(table.progress["received_before"]), table.progress.get("last_rows"))
+        recent = events_received_since(events, loaded.last_instant)
+    reached = _Mark(received_before) if received_before else _end_of(recent)
+    has_grown = loaded.last_rows is not None and recent.where(~loaded.is_later).count() != loaded.last_rows
+    if reached.before < loaded.before or (reached.before == loaded.before and not has_grown):
         return table
 
-    is_known = F.col("received_time") < clock_time(received_before)
-    known, arrived = events.where(is_known), arrived.where(is_known)
-    restated = _restate(known, arrived, rules) if run > 1 else daily.daily_metrics(known, rules)
-    progress = {"run": run, "received_before": received_before.isoformat()}
+    known = events.where(~reached.is_later)
+    if run == 1:
+        restated = daily.daily_metrics(known, rules)
+    else:
+        restated = _restate(known, recent.where(~reached.is_later & (loaded.is_later | has_grown)), loaded, rules)
+        restated = _without_unchanged(restated, table) if has_grown else restated
+    progress = {"run": run, "received_before": reached.before.isoformat(), "last_rows": reached.last_rows}
     table.upsert(restated.withColumn("last_run", F.lit(run)), progress=progress)
-    logger.info("run %d brought %s up to the events received before %s", run, table_path, received_before)
+    logger.info("run %d brought %s up to the events received before %s", run, table_path, reached.before)
     return table
 
 
-def _after_newest(events: DataFrame) -> datetime:
-    newest = events.agg(F.max("received_time")).first()[0]
-    return newest + timedelta.resolution if newest else datetime.min
+@dataclass(frozen=True)
+class _Mark:
+    """How far a run has read, and, unless the log was complete up to there, how many rows its last instant had."""
 
+    before: datetime
+    last_rows: int | None = None
 
-def _restate(known: DataFrame, arrived: DataFrame, rules: GameRules) -> DataFrame:
-    """The metrics, over all known events, of the account-days that have an arrived one."""
-    touched = materialize(daily.by_account_day(arrived, rules).count())
-    candidates = daily.daily_metrics(events_on(known, day_numbers(touched), rules), rules)
-    return candidates.join(touched, list(daily.DAY_KEYS), "left_semi")
+    @property
+    def last_instant(self) -> datetime:
+        return self.before - timedelta.resolution
+
+    @property
+    def is_later(self) -> Column:
+        return F.col("received_time") >= clock_time(self.before)
+
+
+def _end_of(events: DataFrame) -> _Mark:
+    newest = events.groupBy("received_time").count().orderBy(F.desc("received_time")).first()
+    return _Mark(newest[0] + timedelta.resolution, newest[1]) if newest and newest[0] else _Mark(datetime.min)
+
+
+def _restate(known: DataFrame, arrived: DataFrame, loaded: _Mark, rules: GameRules) -> DataFrame:
+    """The metrics of the account-days with an arrived event, and whether one of those `is_new` for certain."""
+    touched = materialize(daily.by_account_day(arrived, rules).agg(F.bool_or(loaded.is_later).alias("is_new")))
+    dated = events_on(known, day_numbers(touched), rules).withColumn("real_date", game_day("event_time", rules))
+    candidates = sieve(dated, touched, daily.DAY_KEYS).drop("real_date")
+    return daily.daily_metrics(candidates, rules).join(touched, list(daily.DAY_KEYS))
+
+
+def _without_unchanged(restated: DataFrame, table: StoredTable) -> DataFrame:
+    """Leave out the days that were only looked at again and came out as stored, so that their `last_run` stays."""
+    restated = materialize(restated)
+    values = F.struct(*(F.round(name, 9).alias(name) for name in daily.DAILY_METRICS)).alias("values")
+    stored = table.read_partitions(table.partitions_of(restated.where("NOT is_new")))
+    unchanged = stored.select(*daily.DAY_KEYS, values, F.lit(False).alias("is_new"))
+    return restated.select("*", values).join(unchanged, unchanged.columns, "left_anti")

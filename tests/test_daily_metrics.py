@@ -6,6 +6,7 @@ import pytest
 
 from playerworth import GameRules
 from playerworth.operators import daily, matches
+from playerworth.operators.joins import sieve
 from playerworth.plans.daily_metrics import refresh_daily_metrics
 from playerworth.queries.catalog import QUERIES
 from playerworth.schemas import EVENTS
@@ -90,6 +91,23 @@ def test_a_late_end_restates_only_its_own_account_day(spark, tmp_path):
     assert len(superseded_folders(spark, path)) == 1
 
 
+def test_a_row_that_lands_in_the_minute_of_the_last_run_is_not_lost(spark, tmp_path):
+    log, path = tmp_path / "events", str(tmp_path / "daily")
+    write_parquet(log / "first.parquet", [session(1), session(1, "2")], EVENTS)
+    refresh_daily_metrics(spark, str(log), path)
+    write_parquet(log / "same minute.parquet", [session(1, "2"), session(1, "3")], EVENTS)
+    for _ in range(2):
+        table = refresh_daily_metrics(spark, str(log), path)
+    assert values(table.read(), "account_id", "online_time", "last_run") == [("1", 10, 1), ("2", 20, 2), ("3", 10, 2)]
+    assert table.progress["run"] == 2
+
+
+def test_the_sieve_keeps_every_wanted_row_and_few_others(spark):
+    wanted = spark.range(0, 200_000, 100)
+    passed = sieve(spark.range(200_000), wanted, ["id"])
+    assert wanted.subtract(passed).isEmpty() and passed.count() < 2_050
+
+
 def test_cut_offs_stops_and_repeats_do_not_change_the_stored_metrics(spark, odd_dir, tmp_path, stop_once):
     events, path = DataFolder(odd_dir).events, str(tmp_path / "daily")
     refresh_daily_metrics(spark, events, path, at(35))
