@@ -78,9 +78,13 @@ def served_month(window: DateRange) -> int:
 
 @dataclass(frozen=True)
 class BacktestCalendar:
-    """A walk-forward schedule: each Monday in `span` starts a test week, served by its month's model."""
+    """A walk-forward schedule: each Monday in `span` starts a test week, served by its month's model.
+
+    The models forecast the revenue of `horizon` days. The months that they train on do not depend on it.
+    """
 
     span: DateRange
+    horizon: int = REVENUE_DAYS
 
     def __post_init__(self) -> None:
         if not self.mondays:
@@ -101,6 +105,11 @@ class BacktestCalendar:
         """The training window of each model month (yyyyMM), oldest first."""
         return {month_number(monday): training_window(monday) for monday in self.mondays}
 
+    @property
+    def all_days(self) -> DateRange:
+        """The registration days from the first that is trained on to the last that is tested."""
+        return DateRange(self.training_days.start, self.test_days.end)
+
     @property
     def training_days(self) -> DateRange:
         """The registration days that at least one model is trained on."""

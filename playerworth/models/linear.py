@@ -1,21 +1,23 @@
 """Linear revenue models, applied as plain column arithmetic."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from playerworth.functions.columns import exact
-from playerworth.functions.features import weighted_sum
-from playerworth.schemas import BOOLEAN, DOUBLE, FEATURES, INT, STRING, columns
+from playerworth.schemas import BOOLEAN, DOUBLE, FEATURES, INT, STRING, columns, doubles
 from playerworth.session import local_frame
 
 INTERCEPT = "(intercept)"
 MODEL_VERSION = "model_version"
 
 
+def _in_array(feature: str) -> str:
+    return f"get(features, {FEATURES.index(feature)})"
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """An intercept and a coefficient per feature name. A feature that is not listed weighs 0."""
@@ -30,7 +32,8 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The unclipped prediction for rows with `features`."""
-        return weighted_sum(f"array({', '.join(map(exact, self.weights))})", exact(self.intercept))
+        terms = (f"{_in_array(name)} * {exact(self.coefficients[name])}" for name in weighted_features([self]))
+        return F.expr(" + ".join([exact(self.intercept), *terms]))
 
     def terms(self) -> dict[str, float]:
         """The coefficient of every feature, kept or not, and then the intercept."""
@@ -47,13 +50,33 @@ class ModelVersion:
     model: LinearModel
 
 
-def predict_by(rows: DataFrame, scope: str, models: Mapping[int, LinearModel]) -> DataFrame:
-    """Add the `prediction` of the model that each row's `scope` names; null if there is no such model."""
-    schema = columns(**{scope: rows.schema[scope].dataType}, weights=ArrayType(DOUBLE), intercept=DOUBLE)
-    terms = [(key, model.weights, model.intercept) for key, model in models.items()]
-    # The broadcast side is the models themselves: one row of 78 numbers each.
+def version_by(scope: str, numbers: Mapping[int, int]) -> Column:
+    """The `model_version` that `numbers` gives each row's value of `scope`; null if it gives none."""
+    cases = " ".join(f"WHEN {value} THEN {number}L" for value, number in numbers.items())
+    return F.expr(f"CASE {scope} {cases} END" if cases else "bigint(NULL)").alias(MODEL_VERSION)
+
+
+def weighted_features(models: Iterable[LinearModel]) -> list[str]:
+    """The features to which any of the models gives a weight other than 0. No other needs to be read."""
+    weighted = {name for model in models for name, weight in model.coefficients.items() if weight != 0}
+    return [name for name in FEATURES if name in weighted]
+
+
+def predict_by(
+    rows: DataFrame, scope: str, models: Mapping[int, LinearModel], value_of: Callable[[str], str] = _in_array
+) -> DataFrame:
+    """Add the `prediction` of the model that each row's `scope` names; null if there is no such model.
+
+    `value_of` gives the SQL for a feature's value, by default its place in the array `features`.
+    """
+    features = weighted_features(models.values())
+    weights = ["intercept", *(f"{name}_weight" for name in features)]
+    terms = [(key, model.intercept, *map(model.terms().get, features)) for key, model in models.items()]
+    schema = columns(**{scope: rows.schema[scope].dataType}, **doubles(weights))
+    # The broadcast side is the models themselves: one row of at most 78 numbers each.
     joined = rows.join(F.broadcast(local_frame(rows.sparkSession, terms, schema)), scope, "left")
-    return joined.withColumn("prediction", weighted_sum("weights", "intercept")).drop("weights", "intercept")
+    total = " + ".join(["intercept", *(f"{value_of(name)} * {name}_weight" for name in features)])
+    return joined.withColumn("prediction", F.expr(total)).drop(*weights)
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:

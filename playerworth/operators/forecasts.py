@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 
 from playerworth.dates import REVENUE_DAYS, first_day_of
 from playerworth.functions.calendar import week_start, year_month
-from playerworth.functions.columns import named, or_missing, percent_error
-from playerworth.models.linear import INTERCEPT, MODEL_VERSION, ModelVersion, predict_by
+from playerworth.functions.columns import named, or_missing, or_zero, percent_error
+from playerworth.models.linear import INTERCEPT, MODEL_VERSION, ModelVersion, predict_by, weighted_features
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.ranking import number_rows
 from playerworth.operators.samples import filled
-from playerworth.schemas import DOUBLE, FEATURES, INT, LONG, STRING, columns
+from playerworth.schemas import CATEGORY_FEATURES, DOUBLE, INT, LONG, PROFILE_COLUMNS, STRING, columns, label_of
 from playerworth.session import local_frame, materialize
 
+# What `score_cohorts` says about an account, besides the values of the weighted features.
+SCORE_COLUMNS = (
+    "account_id",
+    "register_date_utc8",
+    "week_start",
+    "install_channel",
+    "pay_amount_7days",
+    "label",
+    MODEL_VERSION,
+    "pred",
+)
+
 
 def encode_for(cohorts: DataFrame, version: ModelVersion, encoders: CategoryEncoders) -> DataFrame:
     """The dated accounts with their `features` as one model version encodes them."""
@@ -24,12 +36,13 @@ def encode_for(cohorts: DataFrame, version: ModelVersion, encoders: CategoryEnco
 
 
 def score_cohorts(
-    cohorts: DataFrame, versions: Sequence[ModelVersion], encoders: CategoryEncoders
+    cohorts: DataFrame, versions: Sequence[ModelVersion], encoders: CategoryEncoders, horizon: int = REVENUE_DAYS
 ) -> DataFrame:
     """Score each account with the latest of `versions` whose month is not after its registration.
 
-    Besides `pred` and `model_version`, the rows carry their `week_start`, `features`, revenue so far
-    as `label`, and the channel's name as `install_channel`. Accounts that no version serves are left out.
+    Besides `pred` and `model_version`, the rows carry their `week_start`, revenue so far as `label`, the
+    channel's name as `install_channel`, and a column for each feature that has a weight. Only those features
+    are read. Accounts that no version serves are left out.
     """
     latest_first = sorted(versions, key=lambda version: version.pred_month, reverse=True)
     cases = " ".join(f"WHEN register_month >= {each.pred_month} THEN {each.number}L" for each in latest_first)
@@ -42,9 +55,17 @@ def score_cohorts(
         .withColumn(MODEL_VERSION, F.expr(f"CASE {cases} END" if cases else "bigint(NULL)"))
         .where(f"{MODEL_VERSION} IS NOT NULL")
     )
-    rows = filled(served, MODEL_VERSION, "week_start", f"{or_missing('channel')} AS install_channel")
     models = {version.number: version.model for version in versions}
-    return predict_by(encoders.matrix(rows), MODEL_VERSION, models).withColumnRenamed("prediction", "pred")
+    numbers = {"pay_amount_7days", *weighted_features(models.values())} - set(CATEGORY_FEATURES)
+    rows = served.selectExpr(
+        MODEL_VERSION,
+        "week_start",
+        f"{or_missing('channel')} AS install_channel",
+        f"{or_zero(label_of(horizon))} AS label",
+        *PROFILE_COLUMNS,
+        *(f"{or_zero(name)} AS {name}" for name in sorted(numbers)),
+    )
+    return predict_by(encoders.encode(rows), MODEL_VERSION, models, str).withColumnRenamed("prediction", "pred")
 
 
 def weekly_forecast(scored: DataFrame, refreshed: date) -> DataFrame:
@@ -61,14 +82,14 @@ def weekly_forecast(scored: DataFrame, refreshed: date) -> DataFrame:
     return weeks.withColumn("median_ape", weeks.select(F.median("ape")).scalar())
 
 
+def weekly_bills(costs: DataFrame, first_week: date) -> DataFrame:
+    """Each dated bill from `first_week` on, once, with its `week_start` and `channel`."""
+    placed = (week_start("spend_date").alias("week_start"), F.expr(f"{or_missing('channel')} AS channel"))
+    return costs.where(f"spend_date >= DATE '{first_week}'").select("cost_id", *placed, "cost_amount").distinct()
+
+
 def marketing_payback(scored: DataFrame, costs: DataFrame, first_week: date) -> DataFrame:
     """Per week from `first_week` on and channel: forecast revenue against what the advertising cost."""
-    bills = costs.where(f"spend_date >= DATE '{first_week}'").select(
-        "cost_id",
-        week_start("spend_date").alias("week_start"),
-        F.expr(f"{or_missing('channel')} AS channel"),
-        "cost_amount",
-    )
     accounts = scored.selectExpr("week_start", "install_channel AS channel", "pred")
     totals = {
         "accounts": "count(pred)",
@@ -76,7 +97,7 @@ def marketing_payback(scored: DataFrame, costs: DataFrame, first_week: date) ->
         "cost": "coalesce(sum(cost_amount), 0)",
     }
     return (
-        accounts.unionByName(bills.distinct(), allowMissingColumns=True)
+        accounts.unionByName(weekly_bills(costs, first_week), allowMissingColumns=True)
         .where(f"week_start >= DATE '{first_week}'")
         .groupBy("week_start", "channel")
         .agg(*named(totals))
@@ -117,9 +138,10 @@ def forecast_contributions(scored: DataFrame, versions: Sequence[ModelVersion])
 
     The models are linear, so features are summed per week and version first and multiplied afterwards.
     """
-    slots = {name: slot for slot, name in enumerate((INTERCEPT, *FEATURES))}
+    features = weighted_features(version.model for version in versions)
+    slots = {name: slot for slot, name in enumerate(features, 1)}
     terms = [
-        (version.number, name, slots[name], weight)
+        (version.number, name, slots.get(name, 0), weight)
         for version in versions
         for name, weight in {INTERCEPT: version.model.intercept, **version.model.coefficients}.items()
     ]
@@ -127,7 +149,7 @@ def forecast_contributions(scored: DataFrame, versions: Sequence[ModelVersion])
         scored.sparkSession, terms, columns(model_version=LONG, feature=STRING, slot=INT, weight=DOUBLE)
     )
     # The intercept is the weight of a feature that is always 1, whose sum is the number of accounts.
-    cells = "posexplode(concat(array(1D), features)) AS (slot, value)"
+    cells = f"posexplode(array({', '.join(['1D', *features])})) AS (slot, value)"
     accounts = F.sum(F.expr("IF(slot = 0, total, 0)")).over(Window.partitionBy("week_start"))
     return (
         scored.selectExpr("week_start", MODEL_VERSION, cells)

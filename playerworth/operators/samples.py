@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playerworth.dates import BacktestCalendar, DateRange, served_month
+from playerworth.dates import REVENUE_DAYS, BacktestCalendar, DateRange, served_month
 from playerworth.functions.calendar import week_start, within, year_month
 from playerworth.functions.columns import or_zero
 from playerworth.operators.encoding import CategoryEncoders
-from playerworth.schemas import HORIZONS, LABELS, NUMERIC_FEATURES, PROFILE_COLUMNS
+from playerworth.schemas import HORIZONS, LABELS, NUMERIC_FEATURES, PROFILE_COLUMNS, label_of
 
 MODEL_MONTH = "model_month"
 
 
-def filled(cohorts: DataFrame, *extra: str) -> DataFrame:
-    """Cohort rows as their profile, `numeric_features` and `label`, with missing numbers as 0.
+def filled(cohorts: DataFrame, *extra: str, horizon: int = REVENUE_DAYS) -> DataFrame:
+    """Cohort rows as their profile, `numeric_features` and the horizon's revenue as `label`; missing is 0.
 
     `pay_amount_7days` also stays a column, for the reports, and `extra` adds SQL expressions. No revenue
     column is part of the array, so none can slip into a model as a feature.
@@ -23,18 +23,20 @@ def filled(cohorts: DataFrame, *extra: str) -> DataFrame:
         *PROFILE_COLUMNS,
         f"transform(array({', '.join(NUMERIC_FEATURES)}), value -> {or_zero('value')}) AS numeric_features",
         f"{or_zero('pay_amount_7days')} AS pay_amount_7days",
-        f"{or_zero('revenue_180')} AS label",
+        f"{or_zero(label_of(horizon))} AS label",
     )
 
 
-def window_rows(cohorts: DataFrame, window: DateRange) -> DataFrame:
+def window_rows(cohorts: DataFrame, window: DateRange, horizon: int = REVENUE_DAYS) -> DataFrame:
     """The sign-ups of a training window, with the month that a model trained on them serves."""
-    return filled(_signed_up(cohorts, window), f"{served_month(window)} AS {MODEL_MONTH}")
+    return filled(_signed_up(cohorts, window), f"{served_month(window)} AS {MODEL_MONTH}", horizon=horizon)
 
 
-def training_matrix(cohorts: DataFrame, window: DateRange) -> tuple[DataFrame, CategoryEncoders]:
+def training_matrix(
+    cohorts: DataFrame, window: DateRange, horizon: int = REVENUE_DAYS
+) -> tuple[DataFrame, CategoryEncoders]:
     """The `features` and `label` of the sign-ups in a window, and the encoders that were fitted on them."""
-    rows = window_rows(cohorts, window)
+    rows = window_rows(cohorts, window, horizon)
     encoders = CategoryEncoders.fit(rows, MODEL_MONTH)
     return encoders.training_matrix(rows), encoders
 
@@ -49,14 +51,14 @@ def horizon_rows(cohorts: DataFrame, window: DateRange) -> DataFrame:
 def backtest_training_rows(cohorts: DataFrame, calendar: BacktestCalendar) -> DataFrame:
     """Each account once for every model month whose training window holds its registration."""
     months = [F.when(within("register_date", days), month) for month, days in calendar.windows.items()]
-    rows = filled(cohorts.where(within("register_date", calendar.training_days)))
+    rows = filled(cohorts.where(within("register_date", calendar.training_days)), horizon=calendar.horizon)
     return rows.withColumn(MODEL_MONTH, F.explode(F.array(*months))).where(f"{MODEL_MONTH} IS NOT NULL")
 
 
 def backtest_test_rows(cohorts: DataFrame, calendar: BacktestCalendar) -> DataFrame:
     """The accounts of the test weeks, with their `week_start` and the model month that serves it."""
     return (
-        filled(cohorts.where(within("register_date", calendar.test_days)))
+        filled(cohorts.where(within("register_date", calendar.test_days)), horizon=calendar.horizon)
         .withColumn("week_start", week_start("register_date"))
         .withColumn(MODEL_MONTH, year_month("week_start"))
     )

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playerworth.dates import DateRange, scoring_month, served_month, training_window
+from playerworth.dates import REVENUE_DAYS, DateRange, scoring_month, served_month, training_window
 from playerworth.models.lasso import fit_lasso, search_alpha
 from playerworth.models.linear import coefficient_table
 from playerworth.operators.folds import FOLDS, REPEATS
@@ -47,14 +47,15 @@ def train_revenue_model(
     repeats: int = REPEATS,
     folds: int = FOLDS,
     run_id: str | None = None,
+    horizon: int = REVENUE_DAYS,
 ) -> int:
-    """Tune, validate and publish a Lasso for 180-day revenue; returns its version number.
+    """Tune, validate and publish a Lasso for the revenue of `horizon` days; returns its version number.
 
     `when` is the run date, or else the sign-up days to train on. The version is saved with its encoders
     and the CSV reports `summary` and `coefficients`, and goes into production at once.
     """
     window = when if isinstance(when, DateRange) else default_window(when)
-    matrix, encoders = training_matrix(read_cohorts(spark, cohorts_path), window)
+    matrix, encoders = training_matrix(read_cohorts(spark, cohorts_path), window, horizon)
     matrix = materialize(matrix)
     if (size := matrix.count()) < folds:
         raise ValueError(f"{size} accounts signed up from {window}, too few for {folds} folds")
@@ -69,7 +70,7 @@ def train_revenue_model(
         "summary": local_frame(spark, [summary], SUMMARY),
         "coefficients": selected_features(coefficient_table(spark, fit.model)),
     }
-    version = ModelRegistry(spark, registry_path).publish(fit.model, encoders, month, reports, run_id)
+    version = ModelRegistry(spark, registry_path, horizon).publish(fit.model, encoders, month, reports, run_id)
     logger.info("published version %d for %d: alpha %.4g, error of totals %s%%", version, month, alpha, errors.mape)
     return version
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playerworth import schemas
-from playerworth.models.linear import MODEL_VERSION, LinearModel, ModelVersion
+from playerworth.dates import REVENUE_DAYS
+from playerworth.models.linear import MODEL_VERSION, LinearModel, ModelVersion, version_by
 from playerworth.operators.encoding import CategoryEncoders
 from playerworth.operators.merging import keep_last
 from playerworth.session import local_frame, run_concurrently
@@ -34,13 +35,17 @@ class ModelRegistry:
     Models from elsewhere may lie directly in it, as the tables `model_versions`, `model_weights` and
     `model_encodings`. Each model published here gets a subfolder with the same three tables and its
     reports, which becomes part of the registry only once everything in it has been written.
+
+    Those models forecast 180 days. Each other horizon has a registry of its own in a subfolder, so publishing
+    for one never displaces another's model.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, horizon: int = REVENUE_DAYS):
         self.spark = spark
-        self.path = path
-        self._files = Files(spark, path)
-        self._log = CommitLog(spark, f"{path}/_published")
+        self.horizon = horizon
+        self.path = path if horizon == REVENUE_DAYS else f"{path}/{schemas.label_of(horizon)}"
+        self._files = Files(spark, self.path)
+        self._log = CommitLog(spark, f"{self.path}/_published")
 
     def production(self) -> ModelVersion:
         """The newest version in production."""
@@ -72,7 +77,9 @@ class ModelRegistry:
 
     def folder(self, number: int) -> str:
         """Where a version published here keeps its tables and reports."""
-        return f"{self.path}/{self._log.read(number)['folder']}"
+        # Versions that were published together share the entry of the last one.
+        entry = min(each for each in self._log.numbers() if each >= number)
+        return f"{self.path}/{self._log.read(entry)['folder']}"
 
     def publish(
         self,
@@ -83,15 +90,33 @@ class ModelRegistry:
         run_id: str | None = None,
     ) -> int:
         """Save a model with its encoders and small CSV reports as the next version, in production."""
-        (prior_mean,) = encoders.priors.values()
-        number = (self._read("model_versions").agg(F.max(MODEL_VERSION)).first()[0] or 0) + 1
-        version = [(number, pred_month, PRODUCTION, model.intercept, prior_mean)]
-        weights = [(number, feature, weight) for feature, weight in model.coefficients.items()]
+        (scope,) = encoders.priors
+        return self._publish({scope: (pred_month, model)}, encoders, reports, run_id)[-1]
+
+    def publish_monthly(self, models: Mapping[int, LinearModel], encoders: CategoryEncoders) -> list[int]:
+        """Save a model per month, with encoders scoped by month, in one step; returns their version numbers."""
+        served = {month: (month, model) for month, model in sorted(models.items())}
+        return self._publish(served, encoders, {}, None) if models else []
+
+    def _publish(
+        self,
+        served: Mapping[int, tuple[int, LinearModel]],
+        encoders: CategoryEncoders,
+        reports: Mapping[str, DataFrame],
+        run_id: str | None,
+    ) -> list[int]:
+        """Publish, for each scope of the encoders, a month's model."""
+        newest = self._read("model_versions").agg(F.max(MODEL_VERSION)).first()[0] or 0
+        numbers = {scope: number for number, scope in enumerate(served, newest + 1)}
+        versions, weights = [], []
+        for scope, (month, model) in served.items():
+            versions.append((numbers[scope], month, PRODUCTION, model.intercept, encoders.priors[scope]))
+            weights += [(numbers[scope], *term) for term in model.coefficients.items()]
         tables = {
-            "model_versions": local_frame(self.spark, version, schemas.MODEL_VERSIONS),
+            "model_versions": local_frame(self.spark, versions, schemas.MODEL_VERSIONS).coalesce(1),
             "model_weights": local_frame(self.spark, weights, schemas.MODEL_WEIGHTS).coalesce(1),
-            "model_encodings": encoders.table.selectExpr(
-                f"{number}L AS {MODEL_VERSION}", "feature", "category", "encoded"
+            "model_encodings": encoders.table.select(
+                version_by(encoders.scope, numbers), "feature", "category", "encoded"
             ),
         }
         folder = f"models/{uuid.uuid4().hex}"
@@ -103,11 +128,12 @@ class ModelRegistry:
                 write_csv(reports[name].coalesce(1), f"{self.path}/{folder}/{name}")
 
         run_concurrently(self.spark, write, [*tables, *reports])
-        self._log.add(number, {"folder": folder, "run_id": run_id, "features": schemas.FEATURES})
-        return number
+        entry = {"folder": folder, "run_id": run_id, "horizon": self.horizon, "features": schemas.FEATURES}
+        self._log.add(max(numbers.values()), entry)
+        return list(numbers.values())
 
     def _read(self, table: str) -> DataFrame:
-        paths = [f"{self.folder(number)}/{table}.parquet" for number in self._log.numbers()]
+        paths = [f"{self.path}/{self._log.read(number)['folder']}/{table}.parquet" for number in self._log.numbers()]
         if self._files.exists(imported := f"{self.path}/{table}.parquet"):
             paths.append(imported)
         if not paths:
