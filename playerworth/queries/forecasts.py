@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.operators import forecasts
+from playerworth.plans.horizons import forecast_horizons
 from playerworth.plans.scoring import export_predictions, score_stored_cohorts
-from playerworth.queries.settings import COHORTS_REFRESHED, TESTED
-from playerworth.schemas import MARKETING_COSTS
+from playerworth.queries.settings import COHORTS_REFRESHED, FORECAST, TESTED
+from playerworth.schemas import HORIZONS, MARKETING_COSTS
 from playerworth.session import scratch_folder
 from playerworth.sources.tables import DataFolder, read_table
 
@@ -20,6 +21,12 @@ def weekly_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.weekly_forecast(_scored(spark, data_dir), COHORTS_REFRESHED)
 
 
+def horizon_revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly forecasts of 60, 90, 120 and 180-day revenue with their errors, from newly published monthly models."""
+    cohorts, output = DataFolder(data_dir).cohorts, scratch_folder(spark, "horizons")
+    return forecast_horizons(spark, cohorts, f"{output}/models", output, HORIZONS, FORECAST, COHORTS_REFRESHED)
+
+
 def marketing_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the forecast revenue of each week and channel covers its marketing cost."""
     costs = read_table(spark, DataFolder(data_dir).marketing_costs, MARKETING_COSTS)

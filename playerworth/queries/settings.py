@@ -3,7 +3,6 @@
 from datetime import date, timedelta
 
 from playerworth.dates import BacktestCalendar, DateRange, refresh_range
-from playerworth.models.trees import KNOWN_SETTINGS
 from playerworth.models.tuning import Budget
 from playerworth.operators.churn import LOOKBACK_DAYS
 from playerworth.plans.training import default_window
@@ -11,15 +10,17 @@ from playerworth.rules import DEFAULT_RULES
 
 RUN_DATE = date(2023, 8, 1)
 
-# The game days that the event log covers in full, and the first Monday among them.
+# The game days that the event log covers in full, the first Monday among them, and the starts of their full weeks.
 LOGGED = DateRange(date(2023, 1, 1), RUN_DATE - timedelta(1))
 FIRST_LOGGED_WEEK = date(2023, 1, 2)
+LOGGED_WEEKS = DateRange(FIRST_LOGGED_WEEK, LOGGED.end - timedelta(6))
 # Registrations whose whole first week is in the log.
 REGISTERED = DateRange(LOGGED.start, refresh_range(RUN_DATE).end)
 # Dates with three logged weeks before them, and those whose churn label is known as well.
 TRAILING_DATES = DateRange(LOGGED.start + timedelta(LOOKBACK_DAYS), RUN_DATE)
 SNAPSHOT_DATES = DateRange(TRAILING_DATES.start, LOGGED.end - timedelta(DEFAULT_RULES.absence_days))
 CHURN_TRAINED_THROUGH = date(2023, 5, 31)
+CHURN_CATCH_UP = DateRange(date(2023, 7, 1), LOGGED.end)
 OPERATIONS_CHANGE = date(2023, 6, 1)
 
 COHORTS_REFRESHED = date(2023, 7, 20)
@@ -27,7 +28,9 @@ TRAINING_WINDOW = default_window(RUN_DATE)
 # The registrations on which forecasts are tested; their 180-day revenue is complete.
 TESTED = DateRange(date(2022, 8, 1), date(2023, 1, 15))
 BACKTEST = BacktestCalendar(TESTED)
+# The weeks that get a forecast, whether or not their revenue is complete.
+FORECAST = DateRange(TESTED.start, LOGGED.end)
 
-# A full search is 500 fits of hundreds of trees per month. The queries run a short one.
-SHORT_SEARCH = Budget(trials=2, folds=2, max_trees=5)
-SHORT_ENSEMBLE = KNOWN_SETTINGS.limited_to(10)
+# The library's default search is 500 fits of hundreds of trees per month, and each level of a tree is a Spark job.
+# That takes days on one machine, so the ready-made searches default to a budget that takes minutes.
+QUERY_BUDGET = Budget(trials=5, folds=3, max_trees=30)

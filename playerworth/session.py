@@ -14,7 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-CONCURRENT_JOBS = 12
+# Beyond this many jobs at once, Spark's scheduler is the limit, however large the cluster is.
+MAX_CONCURRENT_JOBS = 128
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -76,8 +77,11 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: Stru
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run one independent Spark action per item side by side, and return the results in item order."""
-    pool = ThreadPoolExecutor(CONCURRENT_JOBS)
+    """Run one independent Spark action per item side by side, and return the results in item order.
+
+    Small jobs mostly wait, so two run for every core of the cluster.
+    """
+    pool = ThreadPoolExecutor(min(2 * spark.sparkContext.defaultParallelism, MAX_CONCURRENT_JOBS))
     try:
         # Each call gets its own copy of the caller's job properties, since Spark changes them as it runs.
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]

@@ -2,23 +2,34 @@
 
 import json
 from datetime import date
+from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playerworth.models.forecasters import LassoForecaster
-from playerworth.models.tuning import Budget
+from playerworth import DateRange
+from playerworth.models.forecasters import LassoForecaster, TreeForecaster
+from playerworth.models.trees import TreeSettings
+from playerworth.models.tuning import SHUFFLED, Budget, SearchSpace
 from playerworth.operators.evaluation import BASELINE_COLUMNS
+from playerworth.operators.folds import evaluation_fold
 from playerworth.plans.backtest import Backtest, standard_forecasters
+from playerworth.plans.horizons import forecast_horizons
 from playerworth.queries import backtests as queries
+from playerworth.queries.forecasts import horizon_revenue_forecast
+from playerworth.queries.settings import TESTED
 from playerworth.schemas import CATEGORY_FEATURES, COHORTS
+from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.tables import DataFolder
 from tests.brute_force import descend
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.rows import cohort, values, write_parquet
 
+# The queries search longer; these tests ask for less, to stay quick.
+SMALL_BUDGET = Budget(trials=2, folds=2, max_trees=5)
+
 
 def _report(folder) -> pd.DataFrame:
     (file,) = folder.glob("*.csv")
@@ -59,7 +70,7 @@ def test_test_labels_never_affect_a_prediction(spark, odd_dir, tmp_path):
 
 @pytest.mark.parametrize("query", [queries.backtest_coarse_trees, queries.backtest_fine_trees])
 def test_tuned_trees_beat_the_training_mean_on_later_weeks(spark, large_data_dir, query):
-    weekly = query(spark, large_data_dir).toPandas()
+    weekly = query(spark, large_data_dir, SMALL_BUDGET).toPandas()
     tested = run_plain_sql("backtest_test_rows", large_data_dir).select(["model_month", "label"]).to_pandas()
     means = run_plain_sql("monthly_category_encoders", large_data_dir).to_pandas().groupby("model_month")
     errors = tested.label - tested.model_month.map(means.prior_mean.first())
@@ -71,13 +82,72 @@ def test_tuned_trees_beat_the_training_mean_on_later_weeks(spark, large_data_dir
 
 
 def test_the_training_report_covers_the_months_with_enough_rows(spark, odd_dir):
-    report = queries.backtest_training_report(spark, odd_dir).toPandas().set_index("model_month").sort_index()
+    report = queries.backtest_training_report(spark, odd_dir, SMALL_BUDGET).toPandas().set_index("model_month")
     months = run_plain_sql("backtest_training_rows", odd_dir).to_pandas().groupby("model_month").label
     assert dict(report.train_rows) == dict(months.size()[months.size() >= 10])
     assert list(report.pred_train_revenue) == pytest.approx(list(months.sum()[report.index]))
     assert report.cv_train.notna().all()
 
 
+def test_the_training_report_equals_a_stump_refitted_by_hand(spark, tmp_path):
+    random = Random(5)
+    rows = [
+        cohort(str(number), date(2022, 2, 1), quest=number % 2, revenue_180=random.uniform(0, 9) + 50 * (number % 2))
+        for number in range(90)
+    ]
+    path = write_parquet(tmp_path / "cohorts.parquet", rows, COHORTS)
+    accounts = spark.read.parquet(path).select("quest", "revenue_180", evaluation_fold(3).alias("fold")).toPandas()
+
+    def report_for(row_share: float):
+        stump = SearchSpace(TreeSettings(1, 1.0, 1, 1, 0, row_share, 1.0), draw=None, most_trees=1, split=SHUFFLED)
+        backtest = Backtest(spark, path, date(2022, 9, 5), date(2022, 9, 5))
+        return backtest.run(TreeForecaster(stump, Budget(1, 3)), str(tmp_path / str(row_share))).training.first()
+
+    misses, totals, sizes = [], [], []
+    for fold, held_out in accounts.groupby("fold"):
+        leaves = accounts[accounts.fold != fold].groupby("quest").revenue_180.mean()
+        totals.append(held_out.revenue_180.sum())
+        misses.append(abs(held_out.quest.map(leaves).sum() - totals[-1]))
+        sizes.append(len(held_out))
+    report = report_for(row_share=1.0)
+    assert report.cv_train == pytest.approx(100 * np.mean(np.divide(misses, totals)), abs=0.006)
+    assert report.cv_ae == pytest.approx(np.mean(np.divide(misses, sizes)), abs=0.006)
+    assert report.offset == pytest.approx(0, abs=1e-9)
+    assert abs(report_for(row_share=0.3).offset) > 1e-3
+
+
+def test_each_horizon_is_forecast_as_if_its_revenue_were_the_only_one(spark, data_dir, tmp_path):
+    cohorts, relabelled, models = DataFolder(data_dir).cohorts, str(tmp_path / "relabelled"), str(tmp_path / "models")
+    weeks, refreshed = DateRange(date(2022, 11, 21), date(2022, 12, 12)), date(2023, 2, 9)
+    report = forecast_horizons(spark, cohorts, models, str(tmp_path), [180, 60], weeks, refreshed).toPandas()
+    spark.read.parquet(cohorts).withColumn("revenue_180", F.col("revenue_60")).write.parquet(relabelled)
+    expected = Backtest(spark, relabelled, weeks.start, weeks.end).run(LassoForecaster(), str(tmp_path / "plain"))
+    expected, found = expected.weekly.toPandas(), report[report.horizon == 60]
+
+    for name in ("train_rows", "control_test_revenue", "pred_test_revenue"):
+        assert list(found[name]) == pytest.approx(list(expected[name]))
+    assert list(found.mature) == [True, True, True, False] and report[report.horizon == 180].median_ape.isna().all()
+    assert list(found.median_ape) == pytest.approx([expected.pred_ape[:3].median()] * 4)
+    assert spark.read.parquet(str(tmp_path / "predictions")).where("horizon = 60").count() == found.test_rows.sum()
+    for horizon in (60, 180):
+        versions = ModelRegistry(spark, models, horizon).monthly_versions()
+        assert [version.pred_month for version in versions] == [202211, 202212]
+
+
+def test_a_horizon_without_a_revenue_column_is_rejected_before_any_work(spark, tmp_path):
+    with pytest.raises(ValueError, match="no revenue column for 30 days"):
+        forecast_horizons(spark, "none", str(tmp_path), str(tmp_path), [60, 30], TESTED, TESTED.end)
+    assert not list(tmp_path.iterdir())
+
+
+def test_the_horizon_query_has_no_forecast_without_training_rows(spark, tmp_path):
+    write_parquet(tmp_path / "game_info.parquet", [cohort("1", date(2023, 1, 3), revenue_90=4.0)], COHORTS)
+    report = horizon_revenue_forecast(spark, str(tmp_path))
+    assert values(report, "horizon", "train_rows", "revenue_so_far", "pred_test_revenue") == [
+        (horizon, 0, 4 * (horizon == 90), None) for horizon in (60, 90, 120, 180)
+    ]
+
+
 def test_a_comparison_ranks_all_models_even_if_months_have_one_row_or_none(spark, tmp_path):
     trained = [cohort("1", date(2022, 2, 1), pay_amount_7days=20.0, revenue_180=100.0)]
     tested = [

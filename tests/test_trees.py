@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from playerworth.models import tuning
+from playerworth.models import trees, tuning
 from playerworth.models.trees import KNOWN_SETTINGS, BoostedTrees, TrainingSet, TreeSettings, fit_trees
 from playerworth.queries import trees as queries
 from playerworth.schemas import FEATURES
@@ -14,6 +14,9 @@ from tests.rows import values
 STUMPS = TreeSettings(
     trees=2, learning_rate=1.0, max_depth=1, min_leaf_rows=1, min_gain=0, row_share=1.0, feature_share=1.0
 )
+# The queries fit 581 trees and search longer; these tests ask for less, to stay quick.
+FEW_TREES = KNOWN_SETTINGS.limited_to(10)
+SMALL_BUDGET = tuning.Budget(trials=2, folds=2, max_trees=5)
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,14 @@ def test_a_learning_rate_of_one_corrects_the_whole_remaining_error(spark, matrix
     assert values(fit.model.importances(spark).where("importance > 0"), "feature") == list(FEATURES[:2])
 
 
+def test_a_fit_over_several_partitions_finds_the_same_splits(spark, matrix, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 80)
+    training = TrainingSet.of(matrix, 400)
+    assert training.rows.selectExpr("spark_partition_id()").distinct().count() == 5
+    predicted = fit_trees(training, STUMPS).model.predict(matrix).toPandas()
+    assert list(predicted.prediction) == pytest.approx(list(predicted.label))
+
+
 def test_a_fit_ignores_the_input_layout_and_survives_saving(spark, matrix, tmp_path):
     sampled = replace(STUMPS, row_share=0.3)
     model = fit_trees(TrainingSet.of(matrix, 400), sampled).model
@@ -62,13 +73,18 @@ def test_searches_draw_distinct_settings_within_their_ranges():
         assert 50 <= settings.trees <= 1000 and 1 <= settings.min_leaf_rows <= 10
 
 
+def test_a_limit_on_the_trees_leaves_their_number_to_the_search():
+    counts = {settings.trees for settings in tuning.FINE.candidates(tuning.Budget(max_trees=30))}
+    assert len(counts) > 10 and max(counts) <= 30
+
+
 def test_a_search_with_a_single_fold_is_rejected():
     with pytest.raises(ValueError, match="two folds"):
         tuning.Budget(folds=1)
 
 
 def test_known_settings_predict_later_cohorts(spark, large_data_dir):
-    predicted = queries.boosted_trees_fit(spark, large_data_dir).toPandas()
+    predicted = queries.boosted_trees_fit(spark, large_data_dir, FEW_TREES).toPandas()
     train, test = predicted[predicted.role == "train"], predicted[predicted.role == "test"]
     assert train.prediction.mean() == pytest.approx(train.label.mean(), rel=0.01)
     assert ((train.prediction - train.label) ** 2).mean() < 0.8 * train.label.var()
@@ -76,21 +92,21 @@ def test_known_settings_predict_later_cohorts(spark, large_data_dir):
 
 
 def test_first_week_payments_matter_most(spark, large_data_dir):
-    ranking = queries.boosted_trees_importance(spark, large_data_dir).orderBy("position").toPandas()
+    ranking = queries.boosted_trees_importance(spark, large_data_dir, FEW_TREES).orderBy("position").toPandas()
     assert sorted(ranking.feature) == sorted(FEATURES)
     assert ranking.importance.sum() == pytest.approx(1) and ranking.importance.is_monotonic_decreasing
     assert "pay" in ranking.feature[0]
 
 
 def test_the_best_trial_beats_the_mean_on_held_out_folds(spark, large_data_dir):
-    trials = queries.boosted_trees_tuning(spark, large_data_dir).toPandas()
+    trials = queries.boosted_trees_tuning(spark, large_data_dir, SMALL_BUDGET).toPandas()
     (best,) = trials[trials.best].itertuples()
     assert best.cv_mse == trials.cv_mse.min() < best.label_variance
 
 
 def test_scaling_leaves_trees_alone_and_a_log_target_underestimates_totals(spark, large_data_dir):
-    variants = queries.transform_comparison(spark, large_data_dir).toPandas().set_index(["scaled", "log_target"])
-    forecast = variants.pred_test_ltv
+    variants = queries.transform_comparison(spark, large_data_dir, FEW_TREES).toPandas()
+    forecast = variants.set_index(["scaled", "log_target"]).pred_test_ltv
     assert (variants.train_rmse < variants.target_stddev).all()
     assert forecast[True, False] == pytest.approx(forecast[False, False], rel=0.01)
     assert forecast[False, True] < forecast[False, False]
