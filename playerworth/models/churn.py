@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playerworth.functions.columns import array_of
 from playerworth.operators.snapshots import SERIES, WEEKLY, ZERO_FILLED
 from playerworth.sources.files import Files
+from playerworth.sources.model_registry import NoModelError
 
 # Counts and durations enter on a log scale, so that a few marathon players do not set the weights. The
 # daily match gaps stay out: their filled-in maxima say more about the date than about the player.
@@ -29,9 +30,9 @@ CHURN_FEATURES = (
 
 
 def churn_examples(snapshots: DataFrame, features: Sequence[str] = CHURN_FEATURES) -> DataFrame:
-    """Each flat snapshot's account, date and label, with its `features` as a vector."""
+    """Each flat snapshot's account, date, age and label, with its `features` as a vector."""
     vector = array_to_vector(array_of(features).cast("array<double>"))
-    return snapshots.select("account_id", "date", "lost", vector.alias("features"))
+    return snapshots.select("account_id", "date", "create_days", "lost", vector.alias("features"))
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ class ChurnClassifier:
     def fit(
         cls, examples: DataFrame, features: Sequence[str] = CHURN_FEATURES, penalty: float = 0.02
     ) -> ChurnClassifier:
-        """Learn from the `churn_examples` of these features, whose labels must be known."""
+        """Learn from the `churn_examples` of these features, skipping those whose label is not yet known."""
+        examples = examples.where("lost IS NOT NULL")
         if examples.isEmpty():
             raise ValueError("there are no snapshots to learn from")
         regression = LogisticRegression(labelCol="lost", family="binomial", regParam=penalty, tol=1e-4)
@@ -53,8 +55,11 @@ class ChurnClassifier:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ChurnClassifier:
-        """Read a classifier that `save` wrote."""
-        features = Files(spark, path).read_json(f"{path}/features.json")
+        """Read a classifier that `save` wrote; raises `NoModelError` if there is none."""
+        files = Files(spark, path)
+        if not files.exists(f"{path}/features.json"):
+            raise NoModelError(f"{path} holds no churn model")
+        features = files.read_json(f"{path}/features.json")
         return cls(LogisticRegressionModel.load(f"{path}/regression"), features)
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -66,4 +71,4 @@ class ChurnClassifier:
         """The `probability` that the player is lost, for the `churn_examples` of this model's features."""
         scored = self.regression.transform(examples)
         probability = vector_to_array(scored["probability"])[1]
-        return scored.select("account_id", "date", "lost", probability.alias("probability"))
+        return scored.select("account_id", "date", "create_days", "lost", probability.alias("probability"))

@@ -25,24 +25,24 @@ def number_days(days: DataFrame) -> DataFrame:
     return days.withColumn("day_number", F.unix_date("real_date"))
 
 
-def label_days(
-    days: DataFrame, profiles: DataFrame, rules: GameRules = DEFAULT_RULES, **context: Column
-) -> DataFrame:
-    """Turn each played day of an established account into the row of the next `date`, labelled `lost`.
+def with_labels(days: DataFrame, observed_through: date | None, rules: GameRules, **context: Column) -> DataFrame:
+    """Give each daily row the next `date`, and `lost`: whether the player stayed away after that date.
 
-    `days` has one row per account-day, with a null `online_time` where there was no session. `context`
-    adds window columns that still see the days which get no row of their own.
+    `days` has one row per account-day, with a null `online_time` where there was no session. Days after
+    `observed_through` do not count, and an absence that is too short to tell by then has a null label.
+    `context` adds more window columns to the same pass.
     """
-    sessions_after = F.count("online_time").over(days_around(2, rules.absence_days + 1))
-    labelled = number_days(days).withColumns(
-        {"date": F.date_add("real_date", 1), "lost": (sessions_after == 0).cast("int"), **context}
-    )
-    return (
-        labelled.where("online_time > 0")
-        .join(profiles.select("account_id", "create_date", "initial_channel"), "account_id")
-        .withColumn("create_days", F.datediff("date", "create_date"))
-        .where(f"create_days >= {rules.established_days}")
-    )
+    lost = (F.count("online_time").over(days_around(2, rules.absence_days + 1)) == 0).cast("int")
+    if observed_through is not None:
+        days = days.where(f"real_date <= DATE '{observed_through}'")
+        is_over = F.expr(f"datediff(DATE '{observed_through}', real_date) > {rules.absence_days}")
+        lost = F.when((lost == 0) | is_over, lost)
+    return number_days(days).withColumns({"date": F.date_add("real_date", 1), "lost": lost, **context})
+
+
+def is_assessed(rules: GameRules) -> Column:
+    """Whether a labelled day, beside its account's `create_date`, is one of an established player who played."""
+    return F.expr(f"online_time > 0 AND datediff(date, create_date) >= {rules.established_days}")
 
 
 def churn_labels(
@@ -83,7 +83,9 @@ def churn_rate_by_channel(
 def _label_observed_days(
     days: DataFrame, profiles: DataFrame, observed_through: date, rules: GameRules, **context: Column
 ) -> DataFrame:
-    last_day = f"DATE '{observed_through}'"
-    assessed = label_days(days.where(f"real_date <= {last_day}"), profiles, rules, **context)
-    known = f"lost = 0 OR date_add(date, {rules.absence_days}) <= {last_day}"
-    return assessed.withColumn("lost", F.expr(f"IF({known}, lost, NULL)"))
+    return (
+        with_labels(days, observed_through, rules, **context)
+        .join(profiles.select("account_id", "create_date", "initial_channel"), "account_id")
+        .where(is_assessed(rules))
+        .withColumn("create_days", F.datediff("date", "create_date"))
+    )

@@ -4,6 +4,8 @@ Slot 1 is the oldest of those 21 days and slot 21 is the day before the date. We
 1-7, 8-14 and 15-21.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from playerworth.dates import DateRange
 from playerworth.functions.calendar import within
 from playerworth.functions.columns import named
 from playerworth.operators import daily
-from playerworth.operators.churn import LOOKBACK_DAYS, days_around, label_days, number_days
+from playerworth.operators.churn import LOOKBACK_DAYS, days_around, is_assessed, with_labels
 from playerworth.operators.scans import events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import DATE, DOUBLE, INT, LONG, STRING, columns
@@ -55,23 +57,30 @@ def days_needed(dates: DateRange, rules: GameRules = DEFAULT_RULES) -> DateRange
 
 
 def behaviour_snapshots(
-    days: DataFrame, profiles: DataFrame, dates: DateRange, rules: GameRules = DEFAULT_RULES
+    days: DataFrame,
+    profiles: DataFrame,
+    dates: DateRange,
+    rules: GameRules = DEFAULT_RULES,
+    observed_through: date | None = None,
 ) -> DataFrame:
     """From `daily_metrics`, one flat row of 21-day history and a churn label per date and assessed player.
 
-    All dates come from one pass: a sliding frame over each account's daily rows gathers the history, and
-    the row only grows wide after the last shuffle.
+    With `observed_through`, the last fully logged day, a label is null until it can be known. All dates come
+    from one shuffle by account, and a history is only cut out for the days that get a row.
     """
-    days = materialize(days)
-    lookback = days_around(1 - LOOKBACK_DAYS, 0)
-    values = F.expr(f"struct({', '.join(daily.DAILY_METRICS)}, IF(online_time > 0, 1, 0) AS login_days)")
-    assessed = label_days(
-        days,
-        profiles,
-        rules,
-        seen_days=F.collect_list("day_number").over(lookback),
-        seen_values=F.collect_list(values).over(lookback),
-    ).where(within("date", dates))
+    calendars = materialize(_calendars(days, profiles, dates, rules, observed_through))
+    recent = f"slice(calendar, greatest(place - {LOOKBACK_DAYS - 2}, 1), least(place + 1, {LOOKBACK_DAYS}))"
+    places = "filter(sequence(0, size(calendar) - 1), place -> calendar[place].assessed)"
+    assessed = calendars.selectExpr("*", f"explode(transform({places}, place -> {recent})) AS seen").selectExpr(
+        "account_id",
+        "initial_channel",
+        "element_at(seen, -1).day_number AS day_number",
+        "element_at(seen, -1).lost AS lost",
+        "date_from_unix_date(day_number + 1) AS date",
+        "datediff(date, create_date) AS create_days",
+        "seen.day_number AS seen_days",
+        "seen.values AS seen_values",
+    )
     history = (
         f"transform(sequence(day_number - {LOOKBACK_DAYS - 1}, day_number),"
         " wanted -> get(seen_values, int(array_position(seen_days, wanted)) - 1)) AS history"
@@ -79,7 +88,7 @@ def behaviour_snapshots(
     # The broadcast side has at most one row of 21 entries per requested date.
     return (
         assessed.selectExpr(*_SINGLE_COLUMNS, history)
-        .join(F.broadcast(_longest_gaps(days, dates)), "date", "left")
+        .join(F.broadcast(_longest_gaps(calendars, dates)), "date", "left")
         .selectExpr(*_SINGLE_COLUMNS, *_flat_columns())
     )
 
@@ -117,19 +126,37 @@ def _spread_over_dates(days: DataFrame, dates: DateRange) -> DataFrame:
     return dated.where(within("date", dates))
 
 
-def _longest_gaps(days: DataFrame, dates: DateRange) -> DataFrame:
+def _calendars(
+    days: DataFrame, profiles: DataFrame, dates: DateRange, rules: GameRules, observed_through: date | None
+) -> DataFrame:
+    """One row per account with its days in order, of which the date range bounds the number.
+
+    Each day has its label, its metric `values`, and the distances to the account's nearest sessions.
+    """
+    session_day, today = F.expr("IF(online_time IS NOT NULL, day_number, NULL)"), F.col("day_number")
+    distances = {
+        "since_session": today - F.max(session_day).over(days_around(1 - LOOKBACK_DAYS, 0)),
+        "until_session": F.min(session_day).over(days_around(0, LOOKBACK_DAYS - 1)) - today,
+    }
+    values = F.expr(f"struct({', '.join(daily.DAILY_METRICS)}, IF(online_time > 0, 1, 0) AS login_days) AS values")
+    assessed = (is_assessed(rules) & within("date", dates)).alias("assessed")
+    account = ("account_id", "create_date", "initial_channel")
+    return (
+        with_labels(days.where(within("real_date", days_needed(dates, rules))), observed_through, rules, **distances)
+        .join(profiles.select(*account), "account_id", "left")
+        .groupBy(*account)
+        .agg(F.sort_array(F.collect_list(F.struct(today, "lost", assessed, *distances, values))).alias("calendar"))
+    )
+
+
+def _longest_gaps(calendars: DataFrame, dates: DateRange) -> DataFrame:
     """Per date, a map from slot to the longest match gaps of anyone with a session in its three weeks.
 
     Whether an account has such a session depends only on how far its nearest sessions lie before and
     after the day. Accounts are reduced by those two distances first, and only then spread over the dates.
     """
-    session_day = F.expr("IF(online_time IS NOT NULL, day_number, NULL)")
-    today = F.col("day_number")
-    distances = number_days(days).withColumns(
-        {
-            "since_session": today - F.max(session_day).over(days_around(1 - LOOKBACK_DAYS, 0)),
-            "until_session": F.min(session_day).over(days_around(0, LOOKBACK_DAYS - 1)) - today,
-        }
+    distances = calendars.selectExpr("inline(calendar)").selectExpr(
+        "date_from_unix_date(day_number) AS real_date", "since_session", "until_session", "values.*"
     )
     gaps = ", ".join(MAX_FILLED)
     longest = named({gap: f"max({gap})" for gap in MAX_FILLED})

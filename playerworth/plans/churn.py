@@ -1,28 +1,42 @@
 """Churn jobs: storing behaviour snapshots, and learning from them who is about to leave."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playerworth.dates import DateRange
 from playerworth.models.churn import ChurnClassifier, churn_examples
 from playerworth.operators.accounts import account_profiles
 from playerworth.operators.daily import daily_metrics
+from playerworth.operators.ranking import number_rows
 from playerworth.operators.scans import events_during
 from playerworth.operators.snapshots import SNAPSHOTS, behaviour_snapshots, days_needed
 from playerworth.plans.daily_metrics import DAILY_LAYOUT
 from playerworth.rules import DEFAULT_RULES, GameRules
+from playerworth.schemas import DATE, DOUBLE, INT, STRING, columns
 from playerworth.session import materialize
 from playerworth.sources.stored_table import Layout, Period, StoredTable
 from playerworth.sources.tables import read_events, read_users
 
 SNAPSHOT_LAYOUT = Layout(SNAPSHOTS, ("account_id", "date"), "date", Period.DAY)
+RISK_LAYOUT = Layout(
+    columns(account_id=STRING, date=DATE, create_days=INT, lost=INT, probability=DOUBLE, risk_rank=INT),
+    ("account_id", "date"),
+    "date",
+    Period.DAY,
+)
 
 
 def compute_snapshots(
-    spark: SparkSession, events_path: str, users_path: str, dates: DateRange, rules: GameRules = DEFAULT_RULES
+    spark: SparkSession,
+    events_path: str,
+    users_path: str,
+    dates: DateRange,
+    rules: GameRules = DEFAULT_RULES,
+    observed_through: date | None = None,
 ) -> DataFrame:
-    """The snapshots of these dates.
+    """The snapshots of these dates; labels that are not known by `observed_through`, if that is given, are null.
 
     `events_path` may also be the table that `refresh_daily_metrics` keeps under the same rules, which spares
     a daily run from reading the same four weeks of events again.
@@ -33,7 +47,7 @@ def compute_snapshots(
         days = StoredTable(spark, events_path, DAILY_LAYOUT).read(needed)
     else:
         days = daily_metrics(events_during(read_events(spark, events_path), needed, rules), rules)
-    return behaviour_snapshots(days, profiles, dates, rules)
+    return behaviour_snapshots(days, profiles, dates, rules, observed_through)
 
 
 def store_snapshots(
@@ -44,10 +58,11 @@ def store_snapshots(
     start: date,
     end: date,
     hour_offset: int = DEFAULT_RULES.hour_offset,
+    observed_through: date | None = None,
 ) -> StoredTable:
     """Write the 260-column snapshots from `start` to `end` to a table by date; other dates stay as they are."""
-    dates = DateRange(start, end)
-    snapshots = compute_snapshots(spark, events_path, users_path, dates, GameRules(hour_offset=hour_offset))
+    dates, rules = DateRange(start, end), GameRules(hour_offset=hour_offset)
+    snapshots = compute_snapshots(spark, events_path, users_path, dates, rules, observed_through)
     table = StoredTable(spark, table_path, SNAPSHOT_LAYOUT)
     table.replace(snapshots, dates)
     return table
@@ -64,4 +79,35 @@ def predict_churn(
     examples = materialize(churn_examples(snapshots))
     ChurnClassifier.fit(examples.where(f"date <= DATE '{trained_through}'")).save(spark, model_path)
     later = examples.where(f"date > date_add(DATE '{trained_through}', {rules.absence_days})")
-    return ChurnClassifier.load(spark, model_path).predict(later)
+    return ChurnClassifier.load(spark, model_path).predict(later).drop("create_days")
+
+
+def train_churn_model(snapshots: DataFrame, model_path: str) -> None:
+    """Train a classifier on the snapshots whose label is known, and save it with its feature list."""
+    ChurnClassifier.fit(materialize(churn_examples(snapshots))).save(snapshots.sparkSession, model_path)
+
+
+def score_churn_risk(
+    spark: SparkSession,
+    events_path: str,
+    users_path: str,
+    model_path: str,
+    table_path: str,
+    when: date | DateRange,
+    observed_through: date | None = None,
+    rules: GameRules = DEFAULT_RULES,
+) -> StoredTable:
+    """Score the established players of a date or of a range with the saved model, and store their ranked risk.
+
+    Nothing is trained, and a rerun replaces only its own dates. `lost` is null where the log, which is complete
+    through `observed_through` (by default the day before the last date), cannot tell yet.
+    """
+    model = ChurnClassifier.load(spark, model_path)
+    dates = when if isinstance(when, DateRange) else DateRange(when, when)
+    observed_through = observed_through or dates.end - timedelta(1)
+    snapshots = compute_snapshots(spark, events_path, users_path, dates, rules, observed_through)
+    scores = materialize(model.predict(churn_examples(snapshots, model.features)))
+    ranked = number_rows(scores, ["date"], [F.desc("probability"), "account_id"])
+    table = StoredTable(spark, table_path, RISK_LAYOUT)
+    table.replace(ranked.withColumn("risk_rank", F.col("position").cast("int")), dates)
+    return table

@@ -2,11 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playerworth.dates import DateRange
 from playerworth.operators import churn, daily, snapshots
 from playerworth.operators.accounts import account_profiles
-from playerworth.plans.churn import compute_snapshots, predict_churn, store_snapshots
+from playerworth.plans.churn import (
+    compute_snapshots,
+    predict_churn,
+    score_churn_risk,
+    store_snapshots,
+    train_churn_model,
+)
 from playerworth.queries.inputs import events_in, users_in
-from playerworth.queries.settings import CHURN_TRAINED_THROUGH, LOGGED, SNAPSHOT_DATES, TRAILING_DATES
+from playerworth.queries.settings import (
+    CHURN_CATCH_UP,
+    CHURN_TRAINED_THROUGH,
+    LOGGED,
+    RUN_DATE,
+    SNAPSHOT_DATES,
+    TRAILING_DATES,
+)
 from playerworth.session import scratch_folder
 from playerworth.sources.tables import DataFolder
 
@@ -42,5 +56,15 @@ def churn_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_churn(history, CHURN_TRAINED_THROUGH, scratch_folder(spark, "churn-model"))
 
 
+def churn_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the churn model, then store the ranked risk of the last month and of the run date."""
+    data, output = DataFolder(data_dir), scratch_folder(spark, "churn")
+    history = DateRange(SNAPSHOT_DATES.start, CHURN_TRAINED_THROUGH)
+    train_churn_model(compute_snapshots(spark, data.events, data.users, history), f"{output}/model")
+    for when in (CHURN_CATCH_UP, RUN_DATE):
+        table = score_churn_risk(spark, data.events, data.users, f"{output}/model", f"{output}/risk", when, LOGGED.end)
+    return table.read()
+
+
 def _events_and_profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return events_in(spark, data_dir), account_profiles(users_in(spark, data_dir))

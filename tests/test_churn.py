@@ -9,10 +9,11 @@ from playerworth.models.churn import CHURN_FEATURES, ChurnClassifier
 from playerworth.operators import churn, daily
 from playerworth.operators.accounts import account_profiles
 from playerworth.operators.snapshots import SNAPSHOTS, as_series, behaviour_snapshots
-from playerworth.plans.churn import predict_churn, store_snapshots
+from playerworth.plans.churn import predict_churn, score_churn_risk, store_snapshots
 from playerworth.plans.daily_metrics import refresh_daily_metrics
-from playerworth.queries.churn import churn_classifier
+from playerworth.queries.churn import churn_classifier, churn_scoring
 from playerworth.schemas import EVENTS, USERS
+from playerworth.sources.model_registry import NoModelError
 from playerworth.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, run_plain_sql
 from tests.rows import at, day, event, frame, session, user, values
@@ -74,6 +75,26 @@ def test_the_classifier_ranks_and_is_calibrated_on_later_dates(spark, large_data
     assert scored.probability.mean() == pytest.approx(lost.mean(), abs=0.03)
 
 
+def test_current_players_are_ranked_by_the_saved_model_with_unknown_labels_left_null(spark, data_dir):
+    scored = churn_scoring(spark, data_dir).toArrow()
+    labels = run_plain_sql("churn_labels", data_dir)
+    labels = labels.filter([each >= date(2023, 7, 1) for each in labels["date"].to_pylist()])
+    assert_same_rows(scored.select(labels.column_names), labels)
+
+    rows = scored.to_pandas().sort_values(["probability", "account_id"], ascending=[False, True])
+    assert list(rows.risk_rank) == list(rows.groupby("date").cumcount() + 1)
+    assert set(rows[rows.date == date(2023, 8, 1)].lost.isna()) == {True}
+    both = rows.merge(churn_classifier(spark, data_dir).toPandas(), on=["account_id", "date"])
+    assert len(both) > 100 and list(both.probability_x) == pytest.approx(list(both.probability_y), abs=1e-4)
+
+
+def test_scoring_never_trains_and_fails_without_a_model(spark, odd_dir, tmp_path):
+    data = DataFolder(odd_dir)
+    with pytest.raises(NoModelError):
+        score_churn_risk(spark, data.events, data.users, str(tmp_path / "model"), str(tmp_path / "risk"), day(50))
+    assert not list(tmp_path.iterdir())
+
+
 def test_the_classifier_copes_with_nulls_and_a_single_class(spark, tmp_path):
     rows = [{"account_id": "1", "date": day(number), "initial_channel": 0, "lost": 0} for number in (1, 2, 7, 8)]
     scored = predict_churn(frame(spark, rows, SNAPSHOTS), day(2), str(tmp_path / "model"))

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from playerworth.operators import cohorts, daily, matches
+from playerworth.operators import cohorts, daily, matches, snapshots
+from playerworth.operators.accounts import account_profiles
 from playerworth.plans.churn import compute_snapshots
+from playerworth.plans.scoring import score_stored_cohorts
 from playerworth.queries.catalog import QUERIES
 from playerworth.queries.settings import REGISTERED, RUN_DATE, SNAPSHOT_DATES
+from playerworth.schemas import NUMERIC_FEATURES
+from playerworth.session import materialize
 from playerworth.sources.tables import DataFolder, read_events, read_users
 
 DOES_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
@@ -71,6 +75,24 @@ def test_snapshots_grow_wide_only_after_the_last_shuffle(spark, odd_dir, plan_of
     assert shuffled and not any("seen_values" in each or "history" in each for each in shuffled)
 
 
+def test_snapshots_shuffle_the_days_by_account_once(spark, odd_dir, plan_of, monkeypatch):
+    data, stored = DataFolder(odd_dir), []
+    monkeypatch.setattr(snapshots, "materialize", lambda rows: stored.append(rows.select("*")) or materialize(rows))
+    days = materialize(daily.daily_metrics(read_events(spark, data.events)))
+    result = snapshots.behaviour_snapshots(days, account_profiles(read_users(spark, data.users)), SNAPSHOT_DATES)
+    plans = "".join(map(plan_of, [*stored, result]))
+    by_account = re.findall(r"Exchange\nInput (.*)\nArguments: hashpartitioning\(account_id", plans)
+    assert sum("online_time" in columns for columns in by_account) == 1
+
+
+def test_scoring_is_plain_arithmetic_over_the_weighted_columns(spark, odd_dir, plan_of):
+    scored, versions = score_stored_cohorts(spark, DataFolder(odd_dir).cohorts, odd_dir)
+    plan = plan_of(scored.select("account_id", "pred"))
+    read = set(re.findall(r"(\w+):double", plan)) & set(NUMERIC_FEATURES)
+    assert "lambda" not in plan and len(read) < len(NUMERIC_FEATURES)
+    assert read == {name for version in versions for name in version.model.coefficients} & set(NUMERIC_FEATURES)
+
+
 def test_top_players_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
     assert re.search(r"row_number\(\), 100, Partial", plan_of(QUERIES["top_predicted_players"](spark, odd_dir)))
 
