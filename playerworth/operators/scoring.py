@@ -1,5 +1,6 @@
 """From delivered lines to prediction events, and from events to the tracker's payloads."""
 
+import json
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerworth.functions.columns import named
-from playerworth.models.linear import LinearModel
+from playerworth.models.linear import MODEL_VERSION, LinearModel
 from playerworth.operators.ranking import number_rows
 from playerworth.schemas import FEATURES, SCORING_FILE
 
@@ -17,9 +18,12 @@ EVENT_TYPE = "track_update"
 EVENT_HOUR = 22
 EVENT_ZONE = "+08:00"
 
-# A payload is one value in one task. This many records make about 1 MB and 100 MB of JSON.
+# A payload is one value in one task, so there is a size beyond which it has to be split.
+MAX_PAYLOAD_BYTES = 1 << 30
+# About 1 MB of JSON: a good size for a part, where the receiver does not need a group whole.
 PAYLOAD_RECORDS = 10_000
-MAX_PAYLOAD_RECORDS = 1_000_000
+# The most that a record takes besides its two ids.
+_RECORD_BYTES = 100
 
 # Spark's casts are more lenient than the file format: they take spaces, 'NaN', '1d' and '2023-1-5'.
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -81,38 +85,61 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 
 def prediction_events(rows: DataFrame, model: LinearModel, zone: str = EVENT_ZONE) -> DataFrame:
-    """Replace `features` by `pred`, and add the event's time `ts_replace` and its `event_id`.
+    """Replace `features` by the model's `pred`, and make each row an event."""
+    return as_events(rows.withColumn("pred", model.prediction()).drop("features"), zone)
+
+
+def as_events(predictions: DataFrame, zone: str = EVENT_ZONE) -> DataFrame:
+    """Add the event's time `ts_replace` and its `event_id`.
 
     The id depends only on the account and its registration, so the tracker replaces an older prediction.
     """
     day = "register_date_utc8"
     instant = f"make_timestamp_ltz(year({day}), month({day}), day({day}), {EVENT_HOUR}, 0, 0, '{zone}')"
-    return (
-        rows.withColumns({"ts_replace": F.expr(f"unix_millis({instant})"), "pred": model.prediction()})
-        .withColumn("event_id", F.expr("concat(account_id, '_', string(ts_replace))"))
-        .drop("features")
-    )
+    stamped = predictions.withColumn("ts_replace", F.expr(f"unix_millis({instant})"))
+    return stamped.withColumn("event_id", F.expr("concat(account_id, '_', string(ts_replace))"))
+
+
+def event_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """The `action` that brings the tracker from the old events to the new: insert, update, or stale if it has gone."""
+    keys = ["event_id", "account_id", "ts_replace", MODEL_VERSION]
+    action = f"""
+        CASE
+            WHEN old_pred IS NULL THEN 'insert'
+            WHEN pred IS NULL THEN 'stale'
+            WHEN abs(pred - old_pred) > {tolerance}D THEN 'update'
+        END
+    """
+    both = old.selectExpr(*keys, "pred AS old_pred").join(new.select(*keys, "pred"), keys, "full")
+    return both.selectExpr(*keys, f"{action} AS action", "old_pred", "pred").where("action IS NOT NULL")
 
 
 def wrap_payloads(
-    events: DataFrame, group: Sequence[str], order: str, now: datetime, max_records: int = PAYLOAD_RECORDS
+    events: DataFrame, group: Sequence[str], order: str, now: datetime, max_records: int | None = None
 ) -> DataFrame:
-    """Wrap each group's events, sorted by `order`, in the tracker's `envelope`.
+    """One row per group, whose `payload` is the tracker's JSON envelope around its events, sorted by `order`.
 
-    A group of more than `max_records` events continues in further envelopes, numbered by `part`.
+    With `max_records` there is one row per group and `part`, each of at most that many events. Without it, a group
+    that is too large for one value raises `ValueError` before any payload is built.
     """
-    if events.groupBy(*group).count().where(f"count > {max_records}").isEmpty():
-        parts = events.withColumn("part", F.expr("0L"))
+    if max_records is None:
+        size = F.sum(F.octet_length("account_id") + F.octet_length("event_id") + _RECORD_BYTES).alias("bytes")
+        if large := events.groupBy(*group).agg(size).where(f"bytes > {MAX_PAYLOAD_BYTES}").take(1):
+            raise ValueError(f"the events of {large[0]} do not fit into one payload; split them with max_records")
     else:
-        parts = number_rows(events, group, [order]).withColumn("part", F.expr(f"(position - 1) DIV {max_records}"))
+        events = number_rows(events, group, [order]).withColumn("part", F.expr(f"(position - 1) DIV {max_records}"))
+        group = [*group, "part"]
 
     record = "named_struct('#account_id', account_id, 'ts_replace', ts_replace, 'pred', pred, '#event_id', event_id)"
-    result = f"sort_array(collect_list(struct({order}, {record} AS record))).record"
-    sent = int(now.timestamp()) * 1000
-    header = f"'#event_name', '{EVENT_NAME}', '#type', '{EVENT_TYPE}', 'ts', {sent}L"
+    rendered = events.selectExpr(*group, "pred", f"struct({order}, to_json({record}) AS text) AS record")
+    header = {"#event_name": EVENT_NAME, "#type": EVENT_TYPE, "ts": int(now.timestamp()) * 1000}
+    opening, closing = json.dumps({"result": ["records"], **header}).split('"records"')
     contents = {
         "records": "count(*)",
         "pred_total": "sum(pred)",
-        "envelope": f"named_struct('result', {result}, {header})",
+        "event_name": f"'{EVENT_NAME}'",
+        "event_type": f"'{EVENT_TYPE}'",
+        "ts": f"{header['ts']}L",
+        "payload": f"concat('{opening}', array_join(sort_array(collect_list(record)).text, ','), '{closing}')",
     }
-    return parts.groupBy(*group, "part").agg(*named(contents))
+    return rendered.groupBy(*group).agg(*named(contents))

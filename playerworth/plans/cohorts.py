@@ -10,7 +10,7 @@ from playerworth.operators.cohorts import cohort_rows, latest_updates
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import COHORT_UPDATES
 from playerworth.session import materialize
-from playerworth.sources.files import publish_once
+from playerworth.sources.files import describe_input, publish_once
 from playerworth.sources.stored_table import StoredTable
 from playerworth.sources.tables import cohort_table, read_cohorts, read_events, read_table, read_users
 
@@ -51,7 +51,8 @@ def merge_cohort_updates(spark: SparkSession, updates_path: str, table_path: str
     Rows without an account id go to `quarantine_path`, a folder that belongs to this one delivery.
     """
     updates = read_table(spark, updates_path, COHORT_UPDATES)
-    publish_once(spark, quarantine_path, updates_path, updates.where("account_id IS NULL").write.parquet)
+    source = describe_input(spark, updates_path)
+    publish_once(spark, quarantine_path, source, updates.where("account_id IS NULL").write.parquet)
     table, latest = cohort_table(spark, table_path), materialize(latest_updates(updates))
     if accounts := latest.count():
         table.upsert(latest, table.newest_wins("update_id"))

@@ -29,11 +29,13 @@ def refresh_train_and_score(
     output: str,
     run_date: date,
     rules: GameRules = DEFAULT_RULES,
+    max_records: int | None = None,
 ) -> DataFrame:
     """Refresh the cohort table, publish a new model, and score the month's sign-ups with it.
 
     The scoring files and the payloads go to `output/<run date>`. Each stage ends in one atomic step, and a
     second run for the same date skips the stages that got there, so no event is ever published twice.
+    There is one payload per sign-up day, or per part of `max_records` events of it.
     Returns the events, with the penalty that training chose as `alpha`.
     """
     registry = ModelRegistry(spark, registry_path)
@@ -46,12 +48,13 @@ def refresh_train_and_score(
 
     files_path = f"{output}/{run_date}/scoring_files"
     newcomers = read_cohorts(spark, table_path).where(within("register_date_utc8", scoring_month(run_date)))
-    export_scoring_files(newcomers, registry, version, files_path)
+    export_scoring_files(newcomers, registry, version, files_path, run_id)
     exported = assemble_features(pack_numeric_features(read_scoring_files(spark, files_path)))
     events = materialize(prediction_events(exported, version.model))
 
     def write(path: str) -> None:
-        write_payloads(wrap_payloads(events, ["register_date_utc8"], "account_id", datetime.now(UTC)), path)
+        payloads = wrap_payloads(events, ["register_date_utc8"], "account_id", datetime.now(UTC), max_records)
+        write_payloads(payloads, path)
 
     publish_once(spark, f"{output}/{run_date}/payloads", run_id, write)
     return events.withColumn("alpha", F.lit(training_summary(registry, number).first().alpha))

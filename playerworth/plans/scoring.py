@@ -11,7 +11,7 @@ from playerworth.models.linear import MODEL_VERSION, ModelVersion
 from playerworth.operators import forecasts, scoring
 from playerworth.schemas import MARKETING_COSTS
 from playerworth.session import materialize
-from playerworth.sources.files import publish_once
+from playerworth.sources.files import describe_input, publish_once
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.reports import write_csv, write_report
 from playerworth.sources.scoring_files import read_delivered_lines, write_payloads, write_scoring_files
@@ -30,46 +30,60 @@ def validate_files(spark: SparkSession, data_path: str, output: str) -> DataFram
 
 
 def score_files(
-    spark: SparkSession, registry_path: str, data_path: str, output: str, max_records: int = scoring.PAYLOAD_RECORDS
+    spark: SparkSession, registry_path: str, data_path: str, output: str, max_records: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Score delivered files with the production model; returns the events and their payloads.
 
-    Each file's events go to `output/payloads`, up to `max_records` in one JSON document, and invalid lines to
-    `output/quarantine`. `output` belongs to this one delivery: a second run only adds what the first did not
-    finish.
+    Each file's events go to `output/payloads` as one JSON document, or in parts of `max_records`, and invalid lines
+    to `output/quarantine`. `output` belongs to this one delivery and model: a second run only adds what the first did
+    not finish, and raises `FileExistsError` if the files or the model have changed since.
     """
     version = ModelRegistry(spark, registry_path).production()
+    source = f"{describe_input(spark, data_path)} and model version {version.number}"
     checked = materialize(scoring.check_lines(read_delivered_lines(spark, data_path)))
-    publish_once(spark, f"{output}/quarantine", data_path, scoring.rejected_lines(checked).write.parquet)
+    publish_once(spark, f"{output}/quarantine", source, scoring.rejected_lines(checked).write.parquet)
 
     events = materialize(scoring.prediction_events(scoring.accepted_lines(checked), version.model))
-    payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC), max_records)
-    publish_once(spark, f"{output}/payloads", data_path, lambda path: write_payloads(payloads, path))
+    payloads = materialize(scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC), max_records))
+    publish_once(spark, f"{output}/payloads", source, lambda path: write_payloads(payloads, path))
     return events.withColumn(MODEL_VERSION, F.expr(f"{version.number}L")), payloads
 
 
-def export_scoring_files(cohorts: DataFrame, registry: ModelRegistry, version: ModelVersion, path: str) -> None:
-    """Write cohort rows as the scorer's CSV input, encoded for a model version, unless that is done already."""
+def export_scoring_files(
+    cohorts: DataFrame, registry: ModelRegistry, version: ModelVersion, path: str, source: str
+) -> None:
+    """Write cohort rows as the scorer's CSV input, encoded for a model version, unless that is done already.
+
+    `source` says which rows these are. A folder made from others, or for another version, raises `FileExistsError`.
+    """
 
     def write(staged: str) -> None:
         write_scoring_files(forecasts.encode_for(cohorts, version, registry.encoders([version])), staged)
 
-    publish_once(registry.spark, path, f"model version {version.number}", write)
+    publish_once(registry.spark, path, f"{source} and model version {version.number}", write)
+
+
+def export_cohort_table(spark: SparkSession, cohorts_path: str, registry_path: str, path: str) -> None:
+    """Write the whole cohort table, as it stands, as the production model's CSV input."""
+    registry, source = ModelRegistry(spark, registry_path), describe_input(spark, cohorts_path)
+    export_scoring_files(read_cohorts(spark, cohorts_path), registry, registry.production(), path, source)
 
 
 def score_stored_cohorts(
-    spark: SparkSession, cohorts_path: str, registry_path: str
+    spark: SparkSession, cohorts_path: str, registry_path: str, horizon: int = REVENUE_DAYS
 ) -> tuple[DataFrame, list[ModelVersion]]:
     """Every stored account scored by the model of its registration month, and the models in service."""
-    registry = ModelRegistry(spark, registry_path)
+    registry = ModelRegistry(spark, registry_path, horizon)
     versions = registry.monthly_versions()
-    scored = forecasts.score_cohorts(read_cohorts(spark, cohorts_path), versions, registry.encoders(versions))
+    scored = forecasts.score_cohorts(read_cohorts(spark, cohorts_path), versions, registry.encoders(versions), horizon)
     return scored, versions
 
 
-def export_predictions(spark: SparkSession, cohorts_path: str, registry_path: str, path: str) -> DataFrame:
+def export_predictions(
+    spark: SparkSession, cohorts_path: str, registry_path: str, path: str, horizon: int = REVENUE_DAYS
+) -> DataFrame:
     """Write every stored account's prediction as CSV to a new folder, and return the rows written."""
-    scored, _ = score_stored_cohorts(spark, cohorts_path, registry_path)
+    scored, _ = score_stored_cohorts(spark, cohorts_path, registry_path, horizon)
     predictions = materialize(scored.select("account_id", "register_date_utc8", MODEL_VERSION, "pred"))
     write_csv(predictions, path)
     return predictions
@@ -90,15 +104,16 @@ def write_forecast_reports(
     """
     scored, versions = score_stored_cohorts(spark, cohorts_path, registry_path)
     scored = scored.where(f"week_start >= DATE '{first_week}'")
-    scores = materialize(scored.drop("features"))
+    scores = materialize(scored.select(*forecasts.SCORE_COLUMNS))
     mature = scores.where(f"date_add(register_date_utc8, {REVENUE_DAYS}) <= DATE '{refreshed}'")
     costs = read_table(spark, costs_path, MARKETING_COSTS)
     reports = {
         "weekly": (forecasts.weekly_forecast(scores, refreshed), ["week_start"]),
-        "payback": (forecasts.marketing_payback(scores, costs, first_week), ["week_start", "channel"]),
         "deciles": (forecasts.prediction_deciles(mature), [MODEL_VERSION, "decile"]),
         "top_players": (forecasts.top_players(scores), ["week_start", "position"]),
         "contributions": (forecasts.forecast_contributions(scored, versions), ["week_start", "feature"]),
     }
     for name, (report, order) in reports.items():
         write_report(report, f"{output}/{name}", order)
+    # Channels are free text, so nothing bounds this report.
+    write_csv(forecasts.marketing_payback(scores, costs, first_week).sort("week_start", "channel"), f"{output}/payback")

@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.functions.features import pack_numeric_features
-from playerworth.operators.scoring import MAX_PAYLOAD_RECORDS
 from playerworth.plans import monthly_run, scoring
 from playerworth.plans.cohorts import import_cohorts
-from playerworth.queries.inputs import cohorts_in
+from playerworth.plans.restatement import restate_predictions
 from playerworth.queries.settings import RUN_DATE
 from playerworth.session import scratch_folder
-from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.scoring_files import read_scoring_files
 from playerworth.sources.tables import DataFolder
 
@@ -21,9 +19,8 @@ def scoring_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the cohort table as the production model's CSV input, and return what the files hold."""
-    registry, path = ModelRegistry(spark, data_dir), scratch_folder(spark, "scoring-files")
-    cohorts = cohorts_in(spark, data_dir)
-    scoring.export_scoring_files(cohorts, registry, registry.production(), path)
+    path = scratch_folder(spark, "scoring-files")
+    scoring.export_cohort_table(spark, DataFolder(data_dir).cohorts, data_dir, path)
     return pack_numeric_features(read_scoring_files(spark, path))
 
 
@@ -35,21 +32,17 @@ def revenue_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prediction_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each delivered file's predictions in the JSON envelope that the event tracker takes.
-
-    Only a file with more than a million predictions gets more than one row.
-    """
+    """Each delivered file's predictions in the JSON envelope that the event tracker takes."""
     lines, output = DataFolder(data_dir).scoring_lines, scratch_folder(spark, "scoring")
-    _, payloads = scoring.score_files(spark, data_dir, lines, output, MAX_PAYLOAD_RECORDS)
-    return payloads.selectExpr(
-        "file_id",
-        "records",
-        "pred_total",
-        "envelope.`#event_name` AS event_name",
-        "envelope.`#type` AS event_type",
-        "envelope.ts",
-        "to_json(envelope) AS payload",
-    )
+    _, payloads = scoring.score_files(spark, data_dir, lines, output)
+    return payloads
+
+
+def prediction_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the delivered rows into a copy of the cohort table, and list the predictions that this changes."""
+    data, output = DataFolder(data_dir), scratch_folder(spark, "restatement")
+    table = import_cohorts(spark, data.cohorts, f"{output}/cohorts")
+    return restate_predictions(spark, data.cohort_updates, table.path, data_dir, output)
 
 
 def refresh_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from playerworth.functions.features import spread_features
 from playerworth.operators.joins import broadcast_if_small
 from playerworth.operators.ranking import number_rows
 from playerworth.schemas import SCORING_FILE, SCORING_LINES, SchemaError
+from playerworth.sources.files import Files
 from playerworth.sources.reports import CSV_FORMAT, write_csv
 from playerworth.sources.tables import read_table
 
@@ -60,5 +61,10 @@ def number_lines(text: DataFrame, first_file_id: int = 1) -> DataFrame:
 
 
 def write_payloads(payloads: DataFrame, path: str) -> None:
-    """Write each payload's `envelope` to a new folder as a JSON file of its own."""
-    payloads.select("envelope.*").write.option("maxRecordsPerFile", 1).json(path)
+    """Write each `payload` to a new folder as a JSON file of its own."""
+    payloads.select("payload").write.option("maxRecordsPerFile", 1).text(path)
+    files = Files(payloads.sparkSession, path)
+    for name in files.names(path):
+        # Spark leaves one empty file if there is nothing to write, which must not pass for a document.
+        if files.size(f"{path}/{name}"):
+            files.move(f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.json")

@@ -148,6 +148,9 @@ def _updates(random: Random) -> list[dict]:
         }
         for update_id in range(-5, 115)
     ]
+    # Every other update has only finite features, so that it can be scored.
+    for row in rows[::2]:
+        row.update({name: -1.5 for name in schemas.NUMERIC_FEATURES if row[name] in (inf, -inf)})
     return rows + random.sample(rows, 10)
 
 

@@ -1,6 +1,7 @@
 """The model registry, scoring files, payloads, and the run that ties them together."""
 
 import json
+import math
 import shutil
 from datetime import UTC, date, datetime
 from pathlib import Path
@@ -15,17 +16,27 @@ from playerworth.operators.forecasts import encode_for
 from playerworth.operators.samples import filled, training_matrix
 from playerworth.plans.cohorts import import_cohorts
 from playerworth.plans.monthly_run import refresh_train_and_score
-from playerworth.plans.scoring import score_files, validate_files
+from playerworth.plans.restatement import restate_predictions
+from playerworth.plans.scoring import export_cohort_table, score_files, validate_files
 from playerworth.plans.training import train_revenue_model
 from playerworth.queries.scoring import prediction_payloads
 from playerworth.queries.settings import RUN_DATE, TRAINING_WINDOW
-from playerworth.schemas import CATEGORY_FEATURES, SCORING_FILE, SCORING_LINES, SchemaError
+from playerworth.schemas import (
+    CATEGORY_FEATURES,
+    COHORT_UPDATES,
+    COHORTS,
+    MODEL_VERSIONS,
+    MODEL_WEIGHTS,
+    SCORING_FILE,
+    SCORING_LINES,
+    SchemaError,
+)
 from playerworth.sources.model_registry import ModelRegistry, NoModelError
 from playerworth.sources.scoring_files import HEADER, read_delivered_lines
-from playerworth.sources.tables import DataFolder, read_cohorts
+from playerworth.sources.tables import DataFolder, cohort_table, read_cohorts
 from tests.brute_force import descend
 from tests.comparing import run_plain_sql
-from tests.rows import frame, scoring_line, values
+from tests.rows import cohort, day, frame, scoring_line, values, write_parquet
 
 
 def _documents(folder: Path) -> list[dict]:
@@ -44,14 +55,26 @@ def test_an_event_is_stamped_22_hours_on_its_date_and_not_clipped(spark, zone, e
     assert values(events, "event_id", "pred") == [(event_id, -29)]
 
 
-def test_a_large_file_continues_in_further_payloads(spark):
+def test_on_request_a_file_continues_in_further_payloads(spark):
     events = _events(spark, [scoring_line(str(number)) for number in range(12)])
     payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC), max_records=5)
-    results = [row.envelope.result for row in payloads.orderBy("part").collect()]
+    results = [json.loads(row.payload)["result"] for row in payloads.orderBy("part").collect()]
     assert [len(result) for result in results] == [5, 5, 2]
     assert [record["#account_id"] for result in results for record in result] == list(map(str, range(12)))
 
 
+def test_a_file_of_any_size_is_one_payload_or_a_clear_error(spark, monkeypatch):
+    events = spark.range(1_000_001).selectExpr(
+        "1L AS file_id", "-id AS line_no", "'1' AS account_id", "'1' AS event_id", "id AS ts_replace", "1D AS pred"
+    )
+    payloads = scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC))
+    first_stamp = "regexp_extract(left(payload, 80), 'ts_replace.:([0-9]+)')"
+    assert payloads.selectExpr("records", "pred_total", first_stamp).collect() == [(1_000_001, 1_000_001, "1000000")]
+    monkeypatch.setattr(scoring, "MAX_PAYLOAD_BYTES", 10**6)
+    with pytest.raises(ValueError, match="max_records"):
+        scoring.wrap_payloads(events, ["file_id"], "line_no", datetime.now(UTC))
+
+
 def test_payloads_hold_each_files_events_in_line_order(spark, odd_dir):
     events = run_plain_sql("revenue_scoring", odd_dir).sort_by("line_no").to_pylist()
     payloads = prediction_payloads(spark, odd_dir).collect()
@@ -102,6 +125,12 @@ class TestDeliveredFiles:
         assert results[0][0]["#account_id"] == "玩家"
         assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
 
+    def test_a_file_added_to_a_scored_delivery_is_not_silently_skipped(self, spark, odd_dir, delivery, tmp_path):
+        score_files(spark, odd_dir, str(delivery), str(tmp_path))
+        (delivery / "c.csv").write_text("\n".join([HEADER, scoring_line("late")]))
+        with pytest.raises(FileExistsError, match="3 files"):
+            score_files(spark, odd_dir, str(delivery), str(tmp_path))
+
     def test_a_file_with_other_columns_is_rejected(self, spark, delivery):
         (delivery / "c.csv").write_text(",".join(reversed(SCORING_FILE.names)))
         with pytest.raises(SchemaError, match="c.csv"):
@@ -112,6 +141,42 @@ class TestDeliveredFiles:
             score_files(spark, str(tmp_path / "no models"), str(delivery), str(tmp_path))
 
 
+def test_an_export_does_not_pass_for_that_of_a_refreshed_table(spark, odd_dir, tmp_path):
+    table = cohort_table(spark, str(tmp_path / "cohorts")).create(frame(spark, [cohort("1", RUN_DATE)], COHORTS))
+    for _ in range(2):
+        export_cohort_table(spark, table.path, odd_dir, str(tmp_path / "files"))
+    table.upsert(frame(spark, [cohort("2", RUN_DATE)], COHORTS))
+    with pytest.raises(FileExistsError):
+        export_cohort_table(spark, table.path, odd_dir, str(tmp_path / "files"))
+
+
+def test_a_restatement_worked_by_hand_survives_stops_around_the_merge(spark, tmp_path, stop_once):
+    version = {"model_version": 1, "pred_month": 202301, "stage": "Production", "intercept": 1.0, "prior_mean": 0.0}
+    write_parquet(tmp_path / "model_versions.parquet", [version], MODEL_VERSIONS)
+    weight = {"model_version": 1, "feature": "quest", "coefficient": 2.0}
+    write_parquet(tmp_path / "model_weights.parquet", [weight], MODEL_WEIGHTS)
+    changes = {"same": (1, 1 + 1e-8), "changed": (1, 5.0), "moved": (2, 1.0), "broken": (2, math.inf), "new": (1, 0.0)}
+    stored = [cohort(account, day(1), quest=1.0) for account in [*changes.keys() - {"new"}, "untouched"]]
+    updates = [cohort(account, day(at), quest=quest, update_id=1) for account, (at, quest) in changes.items()]
+    table = cohort_table(spark, str(tmp_path / "cohorts")).create(frame(spark, stored, COHORTS))
+    paths = write_parquet(tmp_path / "updates.parquet", updates, COHORT_UPDATES), table.path, *[str(tmp_path)] * 2
+
+    for after in (False, True):
+        with pytest.raises(stop_once("_commits", after)):
+            restate_predictions(spark, *paths)
+    assert values(restate_predictions(spark, *paths), "account_id", "action", "old_pred", "pred") == [
+        ("changed", "update", 3, 11),
+        ("moved", "insert", None, 3),
+        ("moved", "stale", 3, None),
+        ("new", "insert", None, 1),
+    ]
+    (payload,) = _documents(tmp_path / "changes" / "payloads")
+    assert [record["#account_id"] for record in payload["result"]] == ["changed", "moved", "new"]
+    assert values(spark.read.csv(f"{tmp_path}/changes/stale", header=True), "event_id") == ["moved_1672581600000"]
+    assert values(spark.read.parquet(f"{tmp_path}/changes/quarantine"), "account_id") == ["broken"]
+    assert table.read().count() == 6
+
+
 def test_a_model_is_published_whole_as_the_next_version_or_not_at_all(spark, odd_dir, tmp_path, stop_once):
     for table in Path(odd_dir).glob("model_*"):
         shutil.copy(table, tmp_path)
