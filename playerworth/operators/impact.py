@@ -23,12 +23,11 @@ from playerworth.operators.daily import aggregate_days
 from playerworth.operators.scans import events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
 
-ALL_CHANNELS = "(all)"
 # Spending is too skewed for a normal interval to mean anything on fewer players than this.
 MIN_PLAYERS = 30
+Z_95 = 1.96
 
 _YEAR = timedelta(weeks=52)
-_Z_95 = 1.96
 
 
 def change_impact(
@@ -36,10 +35,18 @@ def change_impact(
     users: DataFrame,
     cohorts: DataFrame,
     change: date,
+    observed: DateRange,
     window_days: int = 28,
     rules: GameRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """The change in revenue per player, by population and channel, with a 95% interval and a verdict."""
+    """The change in revenue per player, by population and channel, with a 95% interval and a verdict.
+
+    The rows with `all_channels` set, whose channel is null, cover a whole population. A day that is not logged would
+    read as a day without spending, so a comparison that needs days outside `observed` raises `ValueError`.
+    """
+    studied = _studied_days(change, window_days)
+    if studied.start < observed.start or studied.end > observed.end:
+        raise ValueError(f"a change on {change} is judged on the days from {studied}, but the log covers {observed}")
     players = _players_around(events, users, change, window_days, rules).unionByName(
         _players_a_year_earlier(cohorts, change, window_days)
     )
@@ -56,7 +63,7 @@ def change_impact(
     }
     comparisons = (
         players.where("coalesce(before, after) IS NOT NULL")
-        .withColumn("channel", F.expr(f"explode(array({or_missing('channel')}, '{ALL_CHANNELS}'))"))
+        .withColumn("channel", F.expr(f"explode(array({or_missing('channel')}, NULL))"))
         .groupBy("population", "channel", "seasonal")
         .agg(*named({**sides, "variance": variance}))
     )
@@ -74,20 +81,24 @@ def change_impact(
         END
     """
     return (
-        comparisons.groupBy("population", "channel")
+        comparisons.groupBy("population", F.expr("channel IS NULL AS all_channels"), "channel")
         .agg(*named(effects))
         .where("players_before IS NOT NULL")
         .selectExpr(
             f"DATE '{change}' AS change_date",
             "*",
             "revenue_after - revenue_before - coalesce(seasonal_change, 0) AS effect",
-            f"effect - {_Z_95} * std_error AS effect_low",
-            f"effect + {_Z_95} * std_error AS effect_high",
+            f"effect - {Z_95} * std_error AS effect_low",
+            f"effect + {Z_95} * std_error AS effect_high",
             f"{verdict} AS verdict",
         )
     )
 
 
+def _studied_days(change: date, window_days: int) -> DateRange:
+    return DateRange(change, change).widened(2 * window_days, window_days + FIRST_WEEK_DAYS - 2)
+
+
 def _joined_sides(change: date, window_days: int, revenue: str) -> tuple[str, str]:
     """SQL for a new player's revenue if they belong before the change, and if they belong after it."""
     since_change = f"datediff(register_date, DATE '{change}')"
@@ -100,7 +111,7 @@ def _joined_sides(change: date, window_days: int, revenue: str) -> tuple[str, st
 def _players_around(
     events: DataFrame, users: DataFrame, change: date, window_days: int, rules: GameRules
 ) -> DataFrame:
-    studied = DateRange(change, change).widened(2 * window_days, window_days + FIRST_WEEK_DAYS - 2)
+    studied = _studied_days(change, window_days)
     days = aggregate_days(events_during(events, studied, rules), ["online_time", "paid"], rules)
     profiles = account_profiles(users, rules).selectExpr("account_id", "create_date AS register_date", "channel")
 

@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playerworth.functions.features import pack_numeric_features
 from playerworth.operators import cohorts, first_week, monitoring
+from playerworth.operators.break_even import break_even
+from playerworth.operators.experiments import holdout_effects
 from playerworth.operators.impact import change_impact
 from playerworth.plans.cohorts import import_cohorts, merge_cohort_updates, refresh_cohorts
 from playerworth.queries.inputs import cohorts_in, events_in, users_in
-from playerworth.queries.settings import FIRST_LOGGED_WEEK, LOGGED, OPERATIONS_CHANGE, REGISTERED, RUN_DATE
+from playerworth.queries.settings import LOGGED, LOGGED_WEEKS, OPERATIONS_CHANGE, REGISTERED, RUN_DATE
+from playerworth.schemas import CHANGE_AUDIENCE, MARKETING_COSTS, OPERATION_CHANGES
 from playerworth.session import scratch_folder
-from playerworth.sources.tables import DataFolder, read_cohorts
+from playerworth.sources.tables import DataFolder, cohort_table, read_cohorts, read_table
 
 
 def first_week_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,7 @@ def revenue_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_revenue_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retention and revenue of each weekly cohort, life day by life day."""
-    return monitoring.revenue_curve(*_events_and_users(spark, data_dir), FIRST_LOGGED_WEEK, LOGGED.end)
+    return monitoring.revenue_curve(*_events_and_users(spark, data_dir), LOGGED_WEEKS.start, LOGGED.end)
 
 
 def approx_payer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,14 +73,28 @@ def approx_payer_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def operations_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether new and established players spent more after a change in how the game is run."""
     history = cohorts_in(spark, data_dir)
-    return change_impact(*_events_and_users(spark, data_dir), history, OPERATIONS_CHANGE)
+    return change_impact(*_events_and_users(spark, data_dir), history, OPERATIONS_CHANGE, LOGGED)
+
+
+def change_holdout_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the players who got each logged change spent more than those who were held back from it."""
+    data = DataFolder(data_dir)
+    changes = read_table(spark, data.operation_changes, OPERATION_CHANGES)
+    audience = read_table(spark, data.change_audience, CHANGE_AUDIENCE)
+    return holdout_effects(events_in(spark, data_dir), changes, audience, LOGGED)
+
+
+def marketing_break_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day on which the real payments of each week's and channel's new players covered their marketing cost."""
+    costs = read_table(spark, DataFolder(data_dir).marketing_costs, MARKETING_COSTS)
+    return break_even(*_events_and_users(spark, data_dir), costs, LOGGED_WEEKS, RUN_DATE)
 
 
 def cohort_table_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a new cohort table from raw events, for all registrations that the log covers."""
     data, path = DataFolder(data_dir), scratch_folder(spark, "cohorts")
     refresh_cohorts(spark, data.events, data.users, path, RUN_DATE, REGISTERED)
-    return pack_numeric_features(read_cohorts(spark, path))
+    return pack_numeric_features(cohort_table(spark, path).read().drop("update_id"))
 
 
 def cohort_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

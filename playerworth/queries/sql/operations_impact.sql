@@ -24,7 +24,7 @@ WITH accounts AS (
            CASE WHEN create_date <= '2023-05-18' AND played_before THEN paid_after END
     FROM accounts
 ), sides AS (
-    SELECT population, coalesce(players.channel, '(all)') AS channel, last_year,
+    SELECT population, channel, last_year,
            count(x) AS n_x, count(y) AS n_y, avg(x) AS mean_x, avg(y) AS mean_y,
            var_samp(x) / count(x) + var_samp(y) / count(y)
                - coalesce(2 * covar_samp(x, y) * count(x + y) / count(x) / count(y), 0) AS variance
@@ -32,7 +32,7 @@ WITH accounts AS (
     WHERE x IS NOT NULL OR y IS NOT NULL
     GROUP BY population, last_year, ROLLUP (players.channel)
 )
-SELECT DATE '2023-06-01' AS change_date, population, channel,
+SELECT DATE '2023-06-01' AS change_date, observed.population, observed.channel IS NULL AS all_channels, observed.channel,
        observed.n_x AS players_before,
        observed.n_y AS players_after,
        observed.mean_x AS revenue_before,
@@ -47,4 +47,5 @@ SELECT DATE '2023-06-01' AS change_date, population, channel,
             WHEN effect_high < 0 THEN 'lowered'
             ELSE 'no_clear_change' END AS verdict
 FROM (SELECT * FROM sides WHERE NOT last_year) AS observed
-LEFT JOIN (SELECT * FROM sides WHERE last_year AND variance IS NOT NULL) AS season USING (population, channel)
+LEFT JOIN (SELECT * FROM sides WHERE last_year AND variance IS NOT NULL) AS season
+       ON season.population = observed.population AND season.channel IS NOT DISTINCT FROM observed.channel

@@ -9,10 +9,11 @@ from playerworth.functions.features import pack_numeric_features
 from playerworth.operators import cohorts, first_week
 from playerworth.operators.accounts import account_profiles
 from playerworth.plans.cohorts import merge_cohort_updates, refresh_cohorts
+from playerworth.queries.cohorts import cohort_table_backfill
 from playerworth.schemas import COHORT_UPDATES, COHORTS, EVENTS, USERS, SchemaError
 from playerworth.sources.tables import DataFolder, cohort_table, read_cohorts
 from tests.comparing import assert_same_rows, run_plain_sql
-from tests.rows import at, cohort, day, frame, payment, session, user, values, write_parquet
+from tests.rows import at, cohort, day, event, frame, payment, session, user, values, write_parquet
 
 FIRST_DAY = DateRange(day(1), day(1))
 RUN_DATE = date(2023, 8, 1)
@@ -43,6 +44,67 @@ def test_trends_read_idle_days_as_zero_and_equal_days_as_no_rise(spark):
     assert second[2] == 0
 
 
+def _first_week(spark, family: first_week.Family, rows: list[dict]) -> dict:
+    users = frame(spark, [user("1", 1)], USERS)
+    features = cohorts.first_week_features(frame(spark, rows, EVENTS), users, FIRST_DAY, family).drop("account_id")
+    return {name: value for name, value in features.first().asDict().items() if value}
+
+
+def test_ad_features_by_hand(spark):
+    ads = [(3, 0.5, 3), (3, float("nan"), None), (7, 0.25, 11), (8, 9.0, 9)]
+    rows = [event("iaa_end", at(number), iaa_income=income, iaa_click=clicks) for number, income, clicks in ads]
+    expected = {"iaa_count_7days": 3, "iaa_income_7days": 0.75, "iaa_click_avg": 2, "iaa_first_day": 3}
+    assert _first_week(spark, first_week.ADS, rows) == expected
+
+
+def test_battle_features_by_hand(spark):
+    rows = [
+        event("game_ranked_end", at(1), game_result="勝利", is_real=True, power_diff=10, ping=30, rank_class=2),
+        event("game_ranked_end", at(1), is_real=True, power_diff=20, ping=30),
+        event("game_unranked_end", at(1), is_real=False, power_diff=-60, rank_class=5),
+        event("game_unranked_end", at(2), ping=90),
+        event("game_ranked_start", at(2), game_result="勝利", rank_class=9),
+    ]
+    assert _first_week(spark, first_week.BATTLES, rows) == {
+        "battle": 4,
+        "battle_real_count": 2,
+        "battle_real": 0.5,
+        "battle_win_ratio": 0.25,
+        "battle_real_win_ratio": 0.5,
+        "battle_power_diff": -10,
+        "battle_real_power_diff": 15,
+        "battle_ping": 50,
+        "battle_rank_class": 5,
+    }
+
+
+def test_currency_features_by_hand(spark):
+    spent = [("coin", 5), ("coin", 2), ("coin", -4), ("sticker", 1), ("unlisted", 6)]
+    rows = [event("diamond_consume", at(2), sink=sink, diamond_consume_amount=amount) for sink, amount in spent]
+    rows.append(event("sapphire_consume", at(7), sapphire_consume_amount=21, diamond_consume_amount=99))
+    assert _first_week(spark, first_week.CURRENCY, rows) == {
+        "diamond_coin": 7,
+        "diamond_sticker": 1,
+        "diamond_consume": 14,
+        "diamond_consume_avg": 2,
+        "sapphire_consume": 21,
+        "sapphire_consume_avg": 3,
+    }
+
+
+def test_progress_features_by_hand(spark):
+    rows = [event("development_talent", at(number)) for number in (1, 4, 4, 8, 8, 8)]
+    rows += [event("daily_quest", at(7)), session(2, level_training=6), session(3, level_training=4)]
+    expected = {"quest": 1, "talent_sum": 3, "talent_max_count": 2, "level_training": 6}
+    assert _first_week(spark, first_week.PROGRESS, rows) == expected
+
+
+def test_a_backfill_without_any_account_returns_the_empty_table(spark, tmp_path):
+    write_parquet(tmp_path / "game_events.parquet", [session(1)], EVENTS)
+    write_parquet(tmp_path / "game_users.parquet", [user("1", -400)], USERS)
+    assert cohort_table_backfill(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_backfill_in_overlapping_pieces_with_a_stop_equals_one_run(spark, odd_dir, tmp_path, stop_once):
     data, path = DataFolder(odd_dir), str(tmp_path / "cohorts")
 

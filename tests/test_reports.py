@@ -7,13 +7,15 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from playerworth.operators.impact import ALL_CHANNELS, change_impact
+from playerworth.operators.experiments import holdout_effects
+from playerworth.operators.impact import change_impact
 from playerworth.operators.monitoring import QUANTILES, active_players
 from playerworth.queries.activity import approx_active_players, approx_session_quantiles
-from playerworth.queries.cohorts import approx_payer_quantiles, operations_impact
-from playerworth.schemas import COHORTS, EVENTS, USERS
+from playerworth.queries.cohorts import approx_payer_quantiles, change_holdout_effects, operations_impact
+from playerworth.queries.settings import LOGGED
+from playerworth.schemas import CHANGE_AUDIENCE, COHORTS, EVENTS, OPERATION_CHANGES, USERS
 from tests.comparing import run_plain_sql
-from tests.rows import at, cohort, day, frame, payment, session, user
+from tests.rows import at, cohort, day, frame, payment, session, user, values
 
 
 @pytest.fixture(params=["odd_dir", "large_data_dir"])
@@ -100,15 +102,16 @@ def test_a_planted_lift_is_found_and_a_seasonal_one_is_not(spark):
         events += [payment(at(change - 1), amount, account), payment(at(change), amount - 2, account)]
 
     tables = frame(spark, events, EVENTS), frame(spark, users, USERS), frame(spark, history, COHORTS)
-    impact = {(row.population, row.channel): row for row in change_impact(*tables, day(change)).collect()}
+    impact = {(row.population, row.channel): row for row in change_impact(*tables, day(change), LOGGED).collect()}
+    assert all(row.all_channels == (row.channel is None) for row in impact.values())
 
     outcomes = {key: (round(row.effect, 9), row.verdict) for key, row in impact.items()}
     assert outcomes == {
         ("new", "lifted"): (5, "raised"),
         ("new", "seasonal"): (0, "no_clear_change"),
-        ("new", ALL_CHANNELS): (2.5, "raised"),
+        ("new", None): (2.5, "raised"),
         ("established", "veterans"): (-2, "lowered"),
-        ("established", ALL_CHANNELS): (-2, "lowered"),
+        ("established", None): (-2, "lowered"),
     }
     variance = 2 * sum(np.var(paid["lifted", after], ddof=1) / 60 for after in (0, 1))
     assert impact["new", "lifted"].std_error == pytest.approx(np.sqrt(variance))
@@ -117,3 +120,46 @@ def test_a_planted_lift_is_found_and_a_seasonal_one_is_not(spark):
 
 def test_a_handful_of_players_gives_no_verdict(spark, odd_dir):
     assert {row.verdict for row in operations_impact(spark, odd_dir).collect()} == {"too_few_players"}
+
+
+@pytest.mark.parametrize("change", [30, 206])
+def test_a_change_too_near_an_end_of_the_log_is_not_judged(spark, change):
+    tables = frame(spark, [], EVENTS), frame(spark, [], USERS), frame(spark, [], COHORTS)
+    with pytest.raises(ValueError, match="the log covers"):
+        change_impact(*tables, day(change), LOGGED)
+
+
+def test_a_holdout_shows_a_planted_lift_but_not_a_surplus_of_big_spenders(spark):
+    random, events, audience, paid = Random(4), [], [], {}
+
+    def assign(change: int, account: str, reached: bool | None) -> None:
+        audience.append(dict(zip(CHANGE_AUDIENCE.names, (len(audience), change, account, reached))))
+
+    for change, lift, surplus in [(1, 3, 0), (2, 0, 12)]:
+        for number in range(400):
+            account, reached = f"{change}.{number}", number % 2 == 1
+            before = random.randint(5, 90) + surplus * reached
+            paid[account] = reached, before, before + random.randint(-4, 4) + lift * reached
+            events += [payment(at(99), before, account), payment(at(127), paid[account][2], account)]
+            events += [payment(at(71), 999 * reached, account), payment(at(128), 999 * reached, account)]
+            assign(change, account, not reached)
+            assign(change, account, reached)
+    assign(1, "guest", True)
+    assign(1, "9", None)
+    starts = {1: day(100), 2: day(100), 3: day(100), 4: day(200), 5: None, 6: day(-5)}
+    changes = frame(spark, [{"change_id": key, "start_date": on} for key, on in starts.items()], OPERATION_CHANGES)
+    effects = holdout_effects(frame(spark, events, EVENTS), changes, frame(spark, audience, CHANGE_AUDIENCE), LOGGED)
+    lifted, *_ = rows = effects.orderBy("change_id").collect()
+
+    verdicts = ["raised", "no_clear_change", "too_few_players", "too_early", "undated", "not_logged"]
+    assert [row.verdict for row in rows] == verdicts
+    reached, before, after = np.array(list(paid.values())[:400]).T
+    groups = [(after - np.polyfit(before, after, 1)[0] * before)[reached == side] for side in (1, 0)]
+    assert (lifted.players_reached, lifted.effect) == (200, pytest.approx(groups[0].mean() - groups[1].mean()))
+    assert lifted.std_error == pytest.approx(np.sqrt(sum(group.var(ddof=1) / 200 for group in groups)))
+
+
+def test_every_logged_change_gets_one_verdict(spark, data_dir):
+    changes = spark.read.parquet(f"{data_dir}/operation_changes.parquet")
+    judged = change_holdout_effects(spark, data_dir).where("verdict IS NOT NULL")
+    assert values(judged, "change_id") == values(changes, "change_id")
