@@ -3,24 +3,28 @@
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from playerworth.dates import DateRange
+from playerworth.dates import REVENUE_DAYS, DateRange
 from playerworth.models.trees import KNOWN_SETTINGS
 from playerworth.models.tuning import FULL_BUDGET, Budget
+from playerworth.operators.break_even import break_even
+from playerworth.operators.experiments import holdout_effects
 from playerworth.operators.impact import change_impact
 from playerworth.plans import backtest, churn, cohorts, daily_metrics, monthly_run, scoring, training, tree_studies
+from playerworth.plans.horizons import forecast_horizons
+from playerworth.plans.restatement import restate_predictions
 from playerworth.queries.catalog import QUERIES
 from playerworth.rules import DEFAULT_RULES, GameRules
+from playerworth.schemas import CHANGE_AUDIENCE, HORIZONS, MARKETING_COSTS, OPERATION_CHANGES
 from playerworth.session import build_session
 from playerworth.sources.event_log import EventLog
-from playerworth.sources.model_registry import ModelRegistry
-from playerworth.sources.reports import write_report
+from playerworth.sources.reports import write_csv, write_report
 from playerworth.sources.stored_table import StoredTable, superseded_folders
-from playerworth.sources.tables import read_cohorts, read_events, read_users
+from playerworth.sources.tables import read_cohorts, read_events, read_table, read_users
 from playerworth.streaming import activity, revenue, upserts
 from playerworth.streaming.base import Feed
 from playerworth.streaming.churn import ChurnAlerts
@@ -35,12 +39,19 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "costs": {"help": "the advertising bills as Parquet"},
     "table": {"help": "the stored table that the job works on"},
     "registry": {"help": "the folder of saved revenue models"},
+    "churn-model": {"help": "the folder of the saved churn model"},
+    "changes": {"help": "the log of operational changes as Parquet"},
+    "audience": {"help": "who got each change and who was held back, as Parquet"},
     "input": {"help": "the delivered files"},
     "output": {"help": "the folder for the results"},
     "start": {**_DATE, "help": "the first day"},
     "end": {**_DATE, "help": "the last day"},
     "run-date": {**_DATE, "default": date.today(), "help": "the day of the run (default: today)"},
     "change-date": {**_DATE, "help": "the first game day of the change"},
+    "received-before": {"type": datetime.fromisoformat, "help": "the time up to which the log is complete"},
+    "horizon": {"type": int, "choices": HORIZONS, "default": REVENUE_DAYS, "help": "the days of revenue to forecast"},
+    "horizons": {"type": int, "choices": HORIZONS, "default": HORIZONS, "nargs": "+"},
+    "max-records": {"type": int, "help": "split payloads into parts of at most this many events"},
     "hour-offset": {"type": int, "default": DEFAULT_RULES.hour_offset, "help": "the hour a game day starts"},
     "model": {"choices": [backtest.BASELINE, *backtest.standard_forecasters()]},
     "trials": {"type": int, "default": FULL_BUDGET.trials, "help": "tree settings to try per month"},
@@ -91,6 +102,10 @@ def _range(args: Namespace) -> DateRange | None:
     return DateRange(args.start, args.end) if args.start else None
 
 
+def _last_full_day(args: Namespace) -> date:
+    return args.run_date - timedelta(1)
+
+
 def _budget(args: Namespace) -> Budget:
     return Budget(args.trials, args.folds, args.max_trees)
 
@@ -105,16 +120,18 @@ def _load_events(spark: SparkSession, args: Namespace) -> None:
     EventLog(spark, args.table, _rules(args)).load(args.input)
 
 
-@_command("events table", "hour-offset")
+@_command("events table", "received-before hour-offset")
 def _refresh_daily_metrics(spark: SparkSession, args: Namespace) -> None:
     """Restate the daily metrics of the account-days that new events touch."""
-    daily_metrics.refresh_daily_metrics(spark, args.events, args.table, rules=_rules(args))
+    daily_metrics.refresh_daily_metrics(spark, args.events, args.table, args.received_before, _rules(args))
 
 
-@_command("events users table start end", "hour-offset")
+@_command("events users table start end", "run-date hour-offset")
 def _store_snapshots(spark: SparkSession, args: Namespace) -> None:
-    """Store 21-day behaviour snapshots with a churn label."""
-    churn.store_snapshots(spark, args.events, args.users, args.table, args.start, args.end, args.hour_offset)
+    """Store 21-day behaviour snapshots with a churn label, which is null until it can be known."""
+    churn.store_snapshots(
+        spark, args.events, args.users, args.table, args.start, args.end, args.hour_offset, _last_full_day(args)
+    )
 
 
 @_command("table end output")
@@ -124,6 +141,19 @@ def _predict_churn(spark: SparkSession, args: Namespace) -> None:
     churn.predict_churn(snapshots, args.end, f"{args.output}/model").write.parquet(f"{args.output}/scores")
 
 
+@_command("table start end churn-model")
+def _train_churn(spark: SparkSession, args: Namespace) -> None:
+    """Train and save the churn model on the stored snapshots of a range."""
+    churn.train_churn_model(StoredTable(spark, args.table, churn.SNAPSHOT_LAYOUT).read(_range(args)), args.churn_model)
+
+
+@_command("events users churn-model table", "run-date start end hour-offset")
+def _score_churn(spark: SparkSession, args: Namespace) -> None:
+    """Store the ranked churn risk of the run date's established players, or catch up on a range."""
+    paths = args.events, args.users, args.churn_model, args.table
+    churn.score_churn_risk(spark, *paths, _range(args) or args.run_date, _last_full_day(args), _rules(args))
+
+
 @_command("cohorts table")
 def _import_cohorts(spark: SparkSession, args: Namespace) -> None:
     """Start a stored cohort table from a Parquet export."""
@@ -144,18 +174,29 @@ def _merge_cohort_updates(spark: SparkSession, args: Namespace) -> None:
     cohorts.merge_cohort_updates(spark, args.input, args.table, args.output)
 
 
-@_command("cohorts registry", "run-date start end")
+@_command("input table registry output")
+def _restate_predictions(spark: SparkSession, args: Namespace) -> None:
+    """Merge delivered cohort rows, and write payloads for only the predictions that they change."""
+    restate_predictions(spark, args.input, args.table, args.registry, args.output)
+
+
+@_command("cohorts registry", "run-date start end horizon")
 def _train(spark: SparkSession, args: Namespace) -> None:
-    """Tune, validate and publish the 180-day revenue Lasso."""
-    training.train_revenue_model(spark, args.cohorts, args.registry, _range(args) or args.run_date)
+    """Tune, validate and publish the revenue Lasso."""
+    when = _range(args) or args.run_date
+    training.train_revenue_model(spark, args.cohorts, args.registry, when, horizon=args.horizon)
+
+
+@_command("cohorts registry output", "horizon")
+def _export_predictions(spark: SparkSession, args: Namespace) -> None:
+    """Write every stored account's prediction by the model of its registration month as CSV."""
+    scoring.export_predictions(spark, args.cohorts, args.registry, args.output, args.horizon)
 
 
 @_command("cohorts registry output")
 def _export_scoring_files(spark: SparkSession, args: Namespace) -> None:
     """Write the cohort table as the production model's CSV input."""
-    registry = ModelRegistry(spark, args.registry)
-    rows = read_cohorts(spark, args.cohorts)
-    scoring.export_scoring_files(rows, registry, registry.production(), args.output)
+    scoring.export_cohort_table(spark, args.cohorts, args.registry, args.output)
 
 
 @_command("input output")
@@ -164,18 +205,17 @@ def _validate_scoring_files(spark: SparkSession, args: Namespace) -> None:
     scoring.validate_files(spark, args.input, args.output).groupBy("status").count().show()
 
 
-@_command("registry input output")
+@_command("registry input output", "max-records")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score delivered CSV files and write the event tracker's payloads."""
-    scoring.score_files(spark, args.registry, args.input, args.output)
+    scoring.score_files(spark, args.registry, args.input, args.output, args.max_records)
 
 
-@_command("events users table registry output", "run-date hour-offset")
+@_command("events users table registry output", "run-date hour-offset max-records")
 def _monthly_run(spark: SparkSession, args: Namespace) -> None:
     """Refresh the cohort table, retrain, and publish predictions for the month's new players."""
-    monthly_run.refresh_train_and_score(
-        spark, args.events, args.users, args.table, args.registry, args.output, args.run_date, _rules(args)
-    )
+    paths = args.events, args.users, args.table, args.registry, args.output
+    monthly_run.refresh_train_and_score(spark, *paths, args.run_date, _rules(args), args.max_records)
 
 
 @_command("cohorts registry costs start output", "run-date")
@@ -186,14 +226,29 @@ def _forecast(spark: SparkSession, args: Namespace) -> None:
     )
 
 
-@_command("cohorts start end output", "model trials folds max-trees")
+@_command("cohorts registry start end output", "horizons run-date")
+def _forecast_horizons(spark: SparkSession, args: Namespace) -> None:
+    """Publish monthly models for each horizon, and write their weekly forecasts and errors."""
+    forecast_horizons(spark, args.cohorts, args.registry, args.output, args.horizons, _range(args), args.run_date)
+
+
+@_command("events users costs start end output", "run-date hour-offset")
+def _break_even(spark: SparkSession, args: Namespace) -> None:
+    """Write the day on which each week's and channel's real payments covered its marketing cost."""
+    events, users = read_events(spark, args.events), read_users(spark, args.users)
+    costs = read_table(spark, args.costs, MARKETING_COSTS)
+    report = break_even(events, users, costs, _range(args), args.run_date, _rules(args))
+    write_csv(report.sort("week_start", "channel"), args.output)
+
+
+@_command("cohorts start end output", "model horizon trials folds max-trees")
 def _backtest(spark: SparkSession, args: Namespace) -> None:
     """Replay past weeks with one --model, or with all of them to rank them."""
     if args.model == backtest.BASELINE:
-        backtest.backtest_baseline(spark, args.cohorts, args.start, args.end, args.output)
+        backtest.backtest_baseline(spark, args.cohorts, args.start, args.end, args.output, args.horizon)
         return
     forecasters = backtest.standard_forecasters(_budget(args))
-    weeks = backtest.Backtest(spark, args.cohorts, args.start, args.end)
+    weeks = backtest.Backtest(spark, args.cohorts, args.start, args.end, args.horizon)
     if args.model:
         weeks.run(forecasters[args.model], args.output)
     else:
@@ -215,12 +270,21 @@ def _train_trees(spark: SparkSession, args: Namespace) -> None:
     write_report(model.importances(spark), f"{args.output}/importances", ["position"])
 
 
-@_command("events users cohorts change-date output", "hour-offset")
+@_command("events users cohorts start change-date output", "run-date hour-offset")
 def _assess_change(spark: SparkSession, args: Namespace) -> None:
-    """Estimate whether a change in how the game is run moved players' spending."""
+    """Estimate whether a change for everyone moved players' spending. The log begins on --start."""
     tables = read_events(spark, args.events), read_users(spark, args.users), read_cohorts(spark, args.cohorts)
-    impact = change_impact(*tables, args.change_date, rules=_rules(args))
-    write_report(impact, args.output, ["population", "channel"])
+    impact = change_impact(*tables, args.change_date, DateRange(args.start, _last_full_day(args)), rules=_rules(args))
+    write_csv(impact.sort("population", "channel"), args.output)
+
+
+@_command("events changes audience start output", "run-date hour-offset")
+def _assess_holdouts(spark: SparkSession, args: Namespace) -> None:
+    """Compare the spending of those who got each change with those held back. The log begins on --start."""
+    tables = read_table(spark, args.changes, OPERATION_CHANGES), read_table(spark, args.audience, CHANGE_AUDIENCE)
+    observed = DateRange(args.start, _last_full_day(args))
+    effects = holdout_effects(read_events(spark, args.events), *tables, observed, rules=_rules(args))
+    write_csv(effects.sort("change_id"), args.output)
 
 
 @_command("input output", "every hour-offset")

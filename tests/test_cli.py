@@ -28,6 +28,14 @@ def test_from_landed_events_to_payloads_and_reports(run, tmp_path):
     assert reports == {"weekly", "payback", "deciles", "top_players", "contributions"}
 
 
+def test_from_snapshots_to_todays_churn_risk(run, tmp_path):
+    tables = "--events {data.events} --users {data.users}"
+    run(f"store-snapshots {tables} --table {{out}}/snapshots --start 2023-02-01 --end 2023-02-20 --run-date 2023-02-21")
+    run("train-churn --table {out}/snapshots --start 2023-02-01 --end 2023-02-20 --churn-model {out}/model")
+    run(f"score-churn {tables} --churn-model {{out}}/model --table {{out}}/risk --start 2023-02-21 --end 2023-02-25")
+    assert list(tmp_path.glob("risk/data/*/period=2023-02-2*"))
+
+
 @pytest.mark.parametrize(
     ("command", "written"),
     [
@@ -43,7 +51,12 @@ def test_from_landed_events_to_payloads_and_reports(run, tmp_path):
         ("stream-revenue-horizons --input {data.events} --users {data.users} --start 2023-01-01", "table/data/*"),
         (
             "assess-change --events {data.events} --users {data.users} --cohorts {data.cohorts}"
-            " --change-date 2023-03-01",
+            " --start 2023-01-01 --change-date 2023-03-01",
+            "*.csv",
+        ),
+        (
+            "break-even --events {data.events} --users {data.users} --costs {data.marketing_costs}"
+            " --start 2023-01-02 --end 2023-03-01",
             "*.csv",
         ),
     ],
