@@ -30,6 +30,7 @@ from playerworth.llm.shards import (
     pack,
     parcels,
     per_shard,
+    reduced,
     restore_null_ids,
     shard_count,
 )
@@ -120,7 +121,8 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
         ranks = pd.Index(frequent.value[0])
         for tokens in token_blocks(batches):
             ngrams = tokens.ngrams(top.order, ranks)
-            yield parcels(top.shard_of(ngrams), as_records(np.repeat(tokens.doc_ids, tokens.sizes), *ngrams))
+            asked = as_records(np.repeat(tokens.doc_ids, tokens.sizes), *ngrams)
+            yield parcels(top.shard_of(ngrams), asked, top.shards)
 
     totals = document_totals(_log_probabilities(texts.mapInArrow(ask, PARCELS), model.tables), top.shards)
     scores = totals.select(F.col("doc_id").alias("scored_id"), (F.col("total") * -_LOG_UNIT + 0.0).alias("score"))
@@ -172,10 +174,10 @@ def _count_ngrams(
         ranks = pd.Index(frequent.value[0])
         for tokens in token_blocks(batches):
             counts = _by_first_word(add_up(as_records(*tokens.ngrams(table.order, ranks), np.ones_like(tokens.codes))))
-            yield parcels(table.shard_of(counts[:-1]), counts)
+            yield parcels(table.shard_of(counts[:-1]), counts, table.shards)
 
     def merge(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        counts = _by_first_word(add_up(np.concatenate(list(portions), axis=1)))
+        counts = _by_first_word(reduced(portions, add_up))
         types = [np.count_nonzero(counts[-1] == count) for count in range(1, settings.discount_limit + 2)]
         heavy = fingerprint(counts[:-1, counts[-1] > settings.tokens_per_shard // 8]).view(np.int64)
         yield pa.record_batch({"records": [pack(counts)], "types": [types], "heavy": [heavy], "shard": [shard]})
@@ -242,13 +244,14 @@ def _suffix_counts(spark: SparkSession, table: NgramTable, lower: NgramTable | N
             suffixes = table.counts(shard)[1:-1]
             suffixes = suffixes.take(distinct(fingerprint(suffixes))[0], axis=1)
             numbers = np.arange(suffixes.shape[1])
-            yield parcels(lower.shard_of(suffixes), as_records(np.full_like(numbers, shard), numbers, *suffixes))
+            asked = as_records(np.full_like(numbers, shard), numbers, *suffixes)
+            yield parcels(lower.shard_of(suffixes), asked, lower.shards)
 
     def answer(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         opened = lower.open(shard)
         for asked in portions:
             counts, totals, _ = opened.look_up(asked[2:])
-            yield parcels(asked[0], as_records(asked[1], counts, totals))
+            yield parcels(asked[0], as_records(asked[1], counts, totals), table.shards)
 
     return per_shard(shards.mapInArrow(ask, PARCELS), lower.shards, answer, PARCELS, divisible=True)
 
@@ -270,7 +273,7 @@ def _log_probabilities(requests: DataFrame, tables: list[NgramTable]) -> DataFra
             yield settled.append_column("settled", pa.repeat(True, len(settled)))
             if lower:
                 unseen = np.delete(asked[:, counts == 0], 1, axis=0)
-                passed = parcels(lower[-1].shard_of(unseen[1:]), unseen)
+                passed = parcels(lower[-1].shard_of(unseen[1:]), unseen, lower[-1].shards)
                 yield passed.append_column("settled", pa.repeat(False, len(passed)))
 
     answers = per_shard(requests, table.shards, answer, f"{PARCELS}, settled boolean", divisible=True)

@@ -3,10 +3,14 @@
 A Spark row costs about 20 bytes in a shuffle, several times the text that an n-gram stands for. So a task sorts
 its records by the shard that they belong to, and sends one row per shard. Records are `(fields, records)` arrays
 of unsigned 64-bit integers.
+
+The shards grow with the data, so a parcel would end up holding a single record. To keep parcels large, a task never
+sorts into more than `FAN_OUT` of them. Beyond that, records go to a range of shards first and are sorted further there.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -20,11 +24,15 @@ from playerworth.llm.arrays import distinct, fingerprint, mix
 
 PARCELS = "shard int, records binary"
 RECORDS_PER_SHARD = 1_000_000
+FAN_OUT = 256
+MAX_TASKS = 100_000
 
 _RECORDS_AT_ONCE = 250_000
 _WIDE = np.uint64(0xFFFFFFFF)
 _NO_ID = -(2**63)
 
+Work = Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]]
+
 
 def shard_count(spark: SparkSession, records: int, records_per_shard: int = RECORDS_PER_SHARD) -> int:
     """Enough shards to keep each within its size, and to give every core one."""
@@ -59,33 +67,62 @@ def unpack(packed: bytes) -> np.ndarray:
     return records
 
 
-def parcels(shards: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
-    """One row of `PARCELS` for each shard that gets records, which keep their order."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    shards = shards[order].astype(np.int32)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    packed = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
-    return pa.record_batch({"shard": shards[starts], "records": pa.array(packed, pa.binary())})
+def parcels(targets: np.ndarray, records: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Rows of `PARCELS` that take each record to its target, one of so many `shards`."""
+    return _sort_into_ranges(targets, records, _range_sizes(shards)[0])
 
 
-def per_shard(
-    sent: DataFrame,
-    shards: int,
-    work: Callable[[int, Iterator[np.ndarray]], Iterable[pa.RecordBatch]],
-    schema: str,
-    divisible: bool = False,
-) -> DataFrame:
+def per_shard(sent: DataFrame, shards: int, work: Work, schema: str, divisible: bool = False) -> DataFrame:
     """Call `work` with each shard's number and its records, which arrive in portions of bounded size.
 
     If the work is `divisible`, a shard that gets too many records is spread over several tasks.
     """
 
+    def relay(range_size: int, _: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        return (_sort_into_ranges(portion[0], portion[1:], range_size) for portion in portions)
+
+    tasks = min(shards, MAX_TASKS)
+    for range_size in _range_sizes(shards)[1:]:
+        sent = _deliver(sent, tasks, partial(relay, range_size), PARCELS, divisible=True)
+    return _deliver(sent, tasks, work, schema, divisible)
+
+
+def reduced(portions: Iterable[np.ndarray], reduce: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """`reduce` over all portions. It is also applied on the way, so that a key sent by every task cannot pile up."""
+    waiting, limit = [], 2 * RECORDS_PER_SHARD
+    for portion in portions:
+        waiting.append(portion)
+        if sum(records.shape[1] for records in waiting) > limit:
+            waiting = [reduce(np.concatenate(waiting, axis=1))]
+            limit = max(limit, 2 * waiting[0].shape[1])
+    return reduce(np.concatenate(waiting, axis=1))
+
+
+def _range_sizes(shards: int) -> list[int]:
+    """How many shards share a parcel on each leg of the way."""
+    sizes = [1]
+    while sizes[0] * FAN_OUT < shards:
+        sizes.insert(0, sizes[0] * FAN_OUT)
+    return sizes
+
+
+def _sort_into_ranges(targets: np.ndarray, records: np.ndarray, range_size: int) -> pa.RecordBatch:
+    if range_size > 1:
+        records, targets = as_records(targets, *records), targets // range_size
+    order = np.argsort(targets.astype(np.min_scalar_type(targets.max(initial=0))), kind="stable")
+    targets = targets[order].astype(np.int32)
+    starts = np.flatnonzero(np.diff(targets, prepend=-1))
+    packed = [pack(records.take(part, axis=1)) for part in np.split(order, starts)[1:]]
+    return pa.record_batch({"shard": targets[starts], "records": pa.array(packed, pa.binary())})
+
+
+def _deliver(sent: DataFrame, tasks: int, work: Work, schema: str, divisible: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["records"], strict=True))
         for shard, own in groupby(rows, itemgetter(0)):
             yield from work(shard, _in_portions(unpack(packed.as_py()) for _, packed in own))
 
-    dealt = sent.hint("rebalance", shards, "shard") if divisible else sent.repartition(shards, "shard")
+    dealt = sent.hint("rebalance", tasks, "shard") if divisible else sent.repartition(tasks, "shard")
     return dealt.sortWithinPartitions("shard").mapInArrow(run, schema)
 
 
@@ -123,17 +160,14 @@ def restore_null_ids(rows: DataFrame) -> DataFrame:
 def document_parcels(doc_ids: np.ndarray, amounts: np.ndarray, shards: int) -> pa.RecordBatch:
     """Amounts on their way to `document_totals`, already summed per document."""
     sums = add_up(as_records(doc_ids, amounts))
-    return parcels(mix(sums[0]) % np.uint64(_document_shards(shards)), sums)
+    return parcels(mix(sums[0]) % np.uint64(_document_shards(shards)), sums, _document_shards(shards))
 
 
 def document_totals(sent: DataFrame, shards: int) -> DataFrame:
     """`doc_id` and `total`, the sum of all amounts sent for it."""
 
     def total(_: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        sums = np.empty((2, 0), np.uint64)
-        for portion in portions:
-            sums = add_up(np.concatenate([sums, portion], axis=1))
-        yield pa.record_batch(list(sums.view(np.int64)), ["doc_id", "total"])
+        yield pa.record_batch(list(reduced(portions, add_up).view(np.int64)), ["doc_id", "total"])
 
     return restore_null_ids(per_shard(sent, _document_shards(shards), total, "doc_id long, total long"))
 

@@ -17,6 +17,7 @@ from playerworth.llm.shards import (
     document_totals,
     parcels,
     per_shard,
+    reduced,
 )
 from playerworth.llm.texts import split_words, text_blocks
 
@@ -81,17 +82,24 @@ def private_shingles(texts: DataFrame, width: int, shards: int) -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = ShingleSets.of(block["text"], width)
-            positions, numbers = distinct(sets.tokens)
-            tokens = sets.tokens[positions].view(np.uint64)
-            owners = np.repeat(document_ids(block), sets.sizes)[positions]
-            records = as_records(tokens.astype(np.uint32), owners, np.bincount(numbers) > 1)
-            yield parcels((tokens >> np.uint64(32)).astype(np.uint32) % np.uint32(shards), records)
+            owners = np.repeat(document_ids(block), sets.sizes)
+            records = _each_once(as_records(sets.tokens, owners, np.zeros(len(owners), bool)))
+            targets = (records[0] >> np.uint64(32)).astype(np.uint32) % np.uint32(shards)
+            records[0] &= np.uint64(0xFFFFFFFF)
+            yield parcels(targets, records, shards)
 
     def count(_: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        tokens, owners, shared_in_block = np.concatenate(list(portions), axis=1)
-        _, numbers = distinct(tokens)
-        private = owners[(np.bincount(numbers)[numbers] == 1) & (shared_in_block == 0)]
+        _, owners, shared = reduced(portions, _each_once)
+        private = owners[shared == 0]
         yield document_parcels(private, np.ones_like(private), shards)
 
     counted = per_shard(texts.mapInArrow(send, PARCELS), shards, count, PARCELS)
     return document_totals(counted, shards).withColumnRenamed("total", "n_private")
+
+
+def _each_once(records: np.ndarray) -> np.ndarray:
+    """Of records (token, owner, shared), one per token. A token that came more than once is shared."""
+    positions, numbers = distinct(records[0])
+    once = records.take(positions, axis=1)
+    once[2] |= np.bincount(numbers) > 1
+    return once

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from playerworth.llm import joins
+from playerworth.llm import joins, shards
 from playerworth.llm.arrays import portions, run_sums
 from playerworth.llm.shards import pack, parcels, unpack
 from playerworth.llm.texts import NOT_ALPHANUMERIC, WHITESPACE, hash_strings, split_words
@@ -39,8 +39,29 @@ def test_packed_records_come_back_unchanged(records):
 
 
 def test_parcels_keep_the_order_of_their_records():
-    sent = parcels(np.array([300, 1, 300, 1]), np.array([[9, 8, 7, 6]], np.uint64)).to_pylist()
-    assert [(row["shard"], unpack(row["records"]).tolist()) for row in sent] == [(1, [[8, 6]]), (300, [[9, 7]])]
+    sent = parcels(np.array([200, 1, 200, 1]), np.array([[9, 8, 7, 6]], np.uint64), 201).to_pylist()
+    assert [(row["shard"], unpack(row["records"]).tolist()) for row in sent] == [(1, [[8, 6]]), (200, [[9, 7]])]
+
+
+def test_records_reach_their_shard_over_several_legs(spark, monkeypatch):
+    monkeypatch.setattr(shards, "FAN_OUT", 3)
+    doc_ids = np.arange(3_000, dtype=np.uint64) % 1_000
+    sent = shards.document_parcels(doc_ids, doc_ids, shards=80)
+    assert len(sent) == 3
+    totals = shards.document_totals(spark.createDataFrame(pa.Table.from_batches([sent, sent])), shards=80)
+    assert sorted(totals.collect()) == [(doc_id, 6 * doc_id) for doc_id in range(1_000)]
+
+
+def test_a_key_that_keeps_arriving_is_reduced_on_the_way(monkeypatch):
+    monkeypatch.setattr(shards, "RECORDS_PER_SHARD", 5)
+    sizes = []
+
+    def add_up(records: np.ndarray) -> np.ndarray:
+        sizes.append(records.shape[1])
+        return shards.add_up(records)
+
+    assert shards.reduced([np.array([[7], [1]], np.uint64)] * 100, add_up).tolist() == [[7], [100]]
+    assert max(sizes) == 11
 
 
 def test_portions_cover_everything_and_empty_runs_sum_to_zero():
