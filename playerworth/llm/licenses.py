@@ -11,7 +11,7 @@ Only built-in functions are used. Windows are probed where their text is read; j
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playerworth.llm.expressions import let, positions
@@ -66,12 +66,11 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, settings: ScanSett
         raise ValueError(f"a template needs at least {MIN_TEMPLATE_SHINGLES + 1} words")
 
     notices = _verified(texts, _candidates(texts, templates, settings), templates, settings)
-    found = notices.groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_set("notice").alias("notices"))
-    best = F.coalesce(F.sort_array(_unbeaten(F.col("notices"))), F.array())
+    found = _unbeaten(notices).groupBy(F.col("doc_id").alias("found_in")).agg(F.collect_list("notice").alias("notices"))
     return (
         texts.select("doc_id")
         .join(found.hint("merge"), F.col("doc_id").eqNullSafe(F.col("found_in")), "left")
-        .select("doc_id", best.alias("notices"))
+        .select("doc_id", F.coalesce(F.sort_array("notices"), F.array()).alias("notices"))
         .select("doc_id", F.sort_array(F.array_distinct("notices.license")).alias("licenses"), "notices")
     )
 
@@ -116,10 +115,13 @@ def _candidates(texts: DataFrame, templates: DataFrame, settings: ScanSettings)
     probes = _banded_windows(texts, ["doc_id"], _shingles(F.col("text"), hashed=True), STRIDE, settings)
     # Windows that collide over one common pair of words, such as "of the", are not worth a look at the text.
     needed = F.least(F.lit(MIN_TEMPLATE_SHINGLES), F.size(F.array_distinct("template_window")))
-    place = F.struct("template", "length", (F.col("offset") - F.col("template_offset")).alias("origin"))
+    shared = F.array_intersect("window", "template_window")
+    shift = F.array_position("window", shared[0]) - F.array_position("template_window", shared[0])
+    origin = (F.col("offset") - F.col("template_offset") + shift).cast("int")
+    place = F.struct("template", "length", origin.alias("origin"))
     return (
         join_lookup(probes, index, "band_key", "inner", salt_by=F.col("doc_id"))
-        .where(F.size(F.array_intersect("window", "template_window")) >= needed)
+        .where(F.size(shared) >= needed)
         .groupBy("doc_id")
         .agg(F.collect_set(place).alias("places"))
     )
@@ -130,8 +132,8 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame, set
 
     def surroundings(shingles: Column) -> Column:
         def around(place: Column) -> Column:
-            # A short template can begin late in its window, and inserted words push a long one outwards.
-            slack = WINDOW - MIN_TEMPLATE_SHINGLES + (place["length"] / 4).cast("int")
+            # Inserted words, such as a holder's name, push the rest of a long notice outwards.
+            slack = (place["length"] / 4).cast("int")
             first = F.greatest(place["origin"] - slack, F.lit(0))
             region = F.slice(shingles, first + 1, place["origin"] + place["length"] + slack - first)
             return F.struct(place["template"].alias("template"), first.alias("first"), region.alias("region"))
@@ -156,11 +158,14 @@ def _verified(texts: DataFrame, candidates: DataFrame, templates: DataFrame, set
     )
 
 
-def _unbeaten(notices: Column) -> Column:
-    def merit(notice: Column) -> Column:
-        return F.array(notice["containment"], notice["stop"] - notice["start"])
-
-    def beats(rival: Column, notice: Column) -> Column:
-        return (rival["start"] < notice["stop"]) & (notice["start"] < rival["stop"]) & (merit(rival) > merit(notice))
-
-    return F.filter(notices, lambda notice: ~F.exists(notices, lambda rival: beats(rival, notice)))
+def _unbeaten(notices: DataFrame) -> DataFrame:
+    """The distinct notices that are the best at each of their words."""
+    start, stop = F.col("notice.start"), F.col("notice.stop")
+    merit = F.array("notice.containment", stop - start)
+    return (
+        notices.withColumn("word", F.explode(F.sequence(start, stop - 1)))
+        .withColumn("is_best", merit == F.max(merit).over(Window.partitionBy("doc_id", "word")))
+        .groupBy("doc_id", "notice")
+        .agg(F.every("is_best").alias("is_best"))
+        .where("is_best")
+    )

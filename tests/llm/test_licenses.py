@@ -49,6 +49,11 @@ def test_edited_scattered_and_odd_texts(spark, templates):
     }
 
 
+def test_a_text_of_nothing_but_notices_keeps_them_all(spark, templates):
+    (row,) = scan_licenses(documents_of(spark, ["All rights reserved. " * 30_000]), templates).collect()
+    assert [notice.start for notice in row.notices] == list(range(0, 90_000, 3))
+
+
 def test_empty_tables_and_too_short_templates(spark, templates):
     documents = documents_of(spark, ["all rights reserved"])
     assert scan_licenses(documents_of(spark, []), templates).count() == 0
