@@ -33,4 +33,4 @@ FORECAST = DateRange(TESTED.start, LOGGED.end)
 
 # The library's default search is 500 fits of hundreds of trees per month, and each level of a tree is a Spark job.
 # That takes days on one machine, so the ready-made searches default to a budget that takes minutes.
-QUERY_BUDGET = Budget(trials=5, folds=3, max_trees=30)
+QUERY_BUDGET = Budget(trials=5, folds=2, max_trees=25)
