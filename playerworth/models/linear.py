@@ -5,9 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from playerworth.functions.columns import exact
-from playerworth.schemas import BOOLEAN, DOUBLE, FEATURES, INT, STRING, columns, doubles
+from playerworth.schemas import BOOLEAN, DOUBLE, FEATURES, INT, LONG, STRING, columns
 from playerworth.session import local_frame
 
 INTERCEPT = "(intercept)"
@@ -70,13 +71,16 @@ def predict_by(
     `value_of` gives the SQL for a feature's value, by default its place in the array `features`.
     """
     features = weighted_features(models.values())
-    weights = ["intercept", *(f"{name}_weight" for name in features)]
+    weights = [StructField(f"{name}_weight", DOUBLE, nullable=False) for name in features]
+    schema = StructType([StructField("model_scope", LONG), StructField("intercept", DOUBLE), *weights])
     terms = [(key, model.intercept, *map(model.terms().get, features)) for key, model in models.items()]
-    schema = columns(**{scope: rows.schema[scope].dataType}, **doubles(weights))
-    # The broadcast side is the models themselves: one row of at most 78 numbers each.
-    joined = rows.join(F.broadcast(local_frame(rows.sparkSession, terms, schema)), scope, "left")
-    total = " + ".join(["intercept", *(f"{value_of(name)} * {name}_weight" for name in features)])
-    return joined.withColumn("prediction", F.expr(total)).drop(*weights)
+    # An outer join would make every weight nullable, and the sum's code too long for the JVM to compile. So rows
+    # without a model meet a stand-in instead. The broadcast side is the models: at most 78 numbers each.
+    table = local_frame(rows.sparkSession, [*terms, (None, None, *[0.0] * len(features))], schema)
+    known_scope = F.when(F.col(scope).isin(list(models)), F.col(scope))
+    joined = rows.join(F.broadcast(table), known_scope.eqNullSafe(F.col("model_scope")))
+    total = " + ".join([*(f"{value_of(name)} * {name}_weight" for name in features), "intercept"])
+    return joined.withColumn("prediction", F.expr(total)).drop(*schema.names)
 
 
 def coefficient_table(spark: SparkSession, model: LinearModel) -> DataFrame:
