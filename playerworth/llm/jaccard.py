@@ -118,7 +118,8 @@ class _Join:
             .join(self.classes, F.col("doc_id") == F.col("representative"), "left_semi")
         )
         chosen = join_lookup(texts, wanted.select("doc_id"), "doc_id", "left_semi")
-        return scratch_table(set_profiles(chosen, width, with_tokens=True).dropDuplicates(_SET), "sets")
+        sets = set_profiles(chosen, width, with_tokens=True).where(F.col("n_shingles") > 0).groupBy(*_SET)
+        return scratch_table(sets.agg(F.min("doc_id").alias("doc_id"), F.first("tokens").alias("tokens")), "sets")
 
     def _with_families(self, sets: DataFrame) -> DataFrame:
         """Add each set's `family`, how `typical` it is, and its `prefix`: enough of its rarest tokens to meet in."""

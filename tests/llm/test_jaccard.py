@@ -80,6 +80,11 @@ def test_one_row_of_each_group_stays_despite_null_ids_and_repeated_rows(spark):
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [0, 2, 3, None, None]
 
 
+def test_rows_that_share_an_id_each_get_the_component_of_their_own_text(spark):
+    found = near_duplicate_components(documents_of(spark, ["a b", "c d"], [(1, "a b"), (1, None)])).collect()
+    assert sorted(found) == [(0, 1, 0), (1, 0, 1), (1, 1, 0), (1, 1, 1)]
+
+
 def test_a_long_shuffled_path_and_a_hub_are_each_one_component(spark):
     path = random.Random(9).sample(range(40), 40)
     links = [*zip(path, path[1:], strict=False), *((1_000, leaf) for leaf in range(500, 900)), (77, 77)]
