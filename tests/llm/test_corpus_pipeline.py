@@ -1,6 +1,7 @@
 """The whole pipeline on the test corpus with planted cases. The planted texts are made up."""
 
 import hashlib
+from collections import Counter
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -29,9 +30,11 @@ def planted(tmp_path_factory, data_dir):
         (f"{fresh[2]} {tables['benchmark']['text'][0].as_py().upper()}", "decontamination"),
         ("Этот текст написан на языке, которого нет в корпусе.", "language_id"),
         (None, "language_id"),
+        ("", "language_id"),
+        (" ".join([fresh[3]] * 300), None),
     ]
     rows = [{"doc_id": 10**6 + number, "text": text} for number, (text, _) in enumerate(cases)]
-    added = pa.Table.from_pylist([*rows, rows[0]], tables["documents"].schema)
+    added = pa.Table.from_pylist([*rows, rows[0], {"text": fresh[4]}], tables["documents"].schema)
     documents = pa.concat_tables([tables["documents"], added])
     for name in CLASHING_NAMES:
         documents = documents.append_column(name, pa.repeat("clash", len(documents)))
@@ -56,7 +59,8 @@ def test_each_stage_removes_its_cases_and_a_stopped_run_resumes(spark, planted,
         removed_by |= dict.fromkeys(left.keys() - kept.keys(), name)
         left = kept
     assert {doc_id: removed_by.get(doc_id) for doc_id in expected} == expected
-    assert sorted((row.doc_id, row.decoded_sha256) for row in tokens) == sorted(
+    assert None in left
+    assert Counter((row.doc_id, row.decoded_sha256) for row in tokens) == Counter(
         (doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for doc_id, row in left.items()
     )
 
