@@ -102,8 +102,12 @@ class _Join:
         self.classes = scratch_table(usable.groupBy(*_SET).agg(F.min("doc_id").alias("representative")), "classes")
         self._sets = self._with_cores(self._with_families(self._contenders(texts, usable)))
         self._parts = self._sized_parts()
+        self.members = self._members_of(self._parts)
+
+    def _members_of(self, parts: DataFrame) -> DataFrame:
+        """The sets of these parts, each with its `node`. A whole core is one node, named by its first id."""
         node = F.when(F.col("part.core"), F.col("first_id")).otherwise(F.col("doc_id"))
-        self.members = self._sets.join(self._parts, "part").withColumn("node", node)
+        return self._sets.join(parts, "part").withColumn("node", node)
 
     def _contenders(self, texts: DataFrame, usable: DataFrame) -> DataFrame:
         """The tokens of the representatives that share enough of their shingles to have any link."""
@@ -203,8 +207,11 @@ class _Join:
         """The `group` of each `part` and `number` that takes part in a meeting."""
         involved = meetings.select(F.explode(F.array("asker", "part")).alias("part"))
         gathered = (
-            self.members.join(involved, "part", "left_semi")
-            .groupBy("part", F.pmod("set_hash", "groups").alias("number"))
+            self._members_of(scratch_table(self._parts.join(involved, "part", "left_semi"), "meeting-parts"))
+            .withColumn("number", F.pmod("set_hash", "groups"))
+            # Spark would keep the join's partitioning, and with it all groups of a large part in one task.
+            .repartition("part", "number")
+            .groupBy("part", "number")
             .agg(F.collect_list(F.struct(F.col(id_column).alias("id"), "tokens")).alias("sets"))
         )
 
@@ -223,10 +230,14 @@ class _Join:
         meetings = self._meeting_parts(spanning)
         groups = self._groups(meetings, "node" if spanning else "doc_id")
         first, second = F.struct("asker", "asker_number"), F.struct("part", "number")
+        asking = groups.toDF("asker", "asker_number", "queries")
+        # The pairs are listed by name first, so that the groups' contents are dealt out by group and not by part.
         pairs = (
-            meetings.join(groups.toDF("asker", "asker_number", "queries"), "asker")
-            .join(groups, "part")
+            meetings.join(asking.drop("queries"), "asker")
+            .join(groups.drop("group"), "part")
             .where(first <= second)
+            .join(asking, ["asker", "asker_number"])
+            .join(groups, ["part", "number"])
             .select("queries", "group", (first == second).alias("same"))
         )
 
