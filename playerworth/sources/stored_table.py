@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from playerworth.dates import DateRange, month_start
 from playerworth.functions.calendar import among
 from playerworth.operators.merging import overwrite_by_key, overwrite_older
-from playerworth.schemas import require_columns
+from playerworth.schemas import SchemaError, require_columns
 from playerworth.session import local_frame, materialize
 from playerworth.sources.files import CommitLog, Files
 
@@ -267,8 +267,8 @@ class StoredTable:
 
     def _record(self, folders: dict[str, list[str]], progress: Progress | None) -> None:
         progress = {**self._progress, **(progress or {})}
-        commit = {"progress": progress, "folders": dict(sorted(folders.items())), "schema": self.layout.schema.json()}
-        self._log.add(self._version + 1, commit)
+        layout = {"schema": self.layout.schema.json(), "period": self.layout.period.value}
+        self._log.add(self._version + 1, {"progress": progress, "folders": dict(sorted(folders.items())), **layout})
         self._version, self._folders, self._progress = self._version + 1, folders, progress
 
     def _catch_up(self) -> None:
@@ -281,6 +281,8 @@ class StoredTable:
         if version != self._version:
             commit = self._log.read(version)
             require_columns(StructType.fromJson(json.loads(commit["schema"])), self.layout.schema, self.path)
+            if commit.get("period", self.layout.period.value) != self.layout.period.value:
+                raise SchemaError(f"{self.path} is partitioned by {commit['period']}, not {self.layout.period.value}")
             self._version, self._folders, self._progress = version, commit["folders"], commit["progress"]
 
 

@@ -118,6 +118,10 @@ class TestStoredTable:
         with pytest.raises(FileExistsError):
             table.create(_rows(spark))
 
+    def test_a_table_is_not_read_with_partitions_of_another_length(self, spark, table):
+        with pytest.raises(SchemaError, match="by month, not day"):
+            StoredTable(spark, table.path, replace(LAYOUT, period=Period.DAY))
+
     def test_a_table_of_something_else_is_not_read_as_cohorts(self, spark, table):
         with pytest.raises(SchemaError, match="account_id"):
             read_cohorts(spark, table.path)
