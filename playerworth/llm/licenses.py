@@ -5,7 +5,8 @@ shingle, so any three consecutive words lie within one of them. Templates are in
 offset. Hence seven words of a template in a row always give two identical windows, which collide for certain. A
 shorter template shares at least half of the union with some window, and the number of bands is chosen for that case.
 
-Only built-in functions are used. Windows are probed where their text is read; just the hits are shuffled.
+Only built-in functions are used. Windows are probed where their text is read; just the hits are shuffled. That needs
+the index to be small enough to broadcast, a few thousand words, so a template is a notice and not a whole license.
 """
 
 import math
