@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from playerworth.llm.arrays import offsets_of, owners_of, portions, ranges
 from playerworth.llm.storage import file_system
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import binary_array, raw_bytes, text_blocks, text_rows
 
 # The split pattern that belongs to the public 50k byte-level vocabularies.
@@ -233,7 +234,7 @@ def encode_documents(documents: DataFrame, vocabulary: Vocabulary, checksums: bo
                 yield pa.record_batch(columns)
 
     schema = "doc_id long, token_ids array<int>" + (", ids_sha256 string, decoded_sha256 string" if checksums else "")
-    return text_rows(documents).mapInArrow(encode, schema)
+    return map_batches(text_rows(documents), encode, schema)
 
 
 def _sha256(values: bytes | np.ndarray, offsets: np.ndarray) -> list[str]:

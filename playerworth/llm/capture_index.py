@@ -21,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from playerworth.llm.arrays import offsets_of
 from playerworth.llm.loser_tree import merge_sorted
 from playerworth.llm.storage import file_system, scratch_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.warc import RESPONSE, REVISIT, target_uri
 from playerworth.llm.warc_records import Record, WarcError, payload_digest, read_records, split_header
 
@@ -81,7 +82,7 @@ def sorted_runs(archives: DataFrame, captures_per_run: int = CAPTURES_PER_RUN) -
                     yield pa.record_batch([[run]], schema=_RUN)
 
     paths = archives.select("archive").dropna().distinct()
-    runs = paths.repartition(max(paths.count(), 1)).mapInArrow(scan, from_arrow_schema(_RUN))
+    runs = paths.repartition(max(paths.count(), 1)).transform(map_batches, scan, from_arrow_schema(_RUN))
     return scratch_table(runs, "capture-runs")
 
 
@@ -112,7 +113,7 @@ def merge_runs(runs: DataFrame, captures_per_shard: int = CAPTURES_PER_SHARD) ->
         shard = np.full(len(order), key[0].as_py())
         return pa.table([shard, np.arange(len(order)), *flat.take(order).columns], schema=_MERGED)
 
-    slices = runs.select("captures").mapInArrow(cut, from_arrow_schema(_SLICE))
+    slices = runs.select("captures").transform(map_batches, cut, from_arrow_schema(_SLICE))
     return slices.repartition(shards, "shard").groupBy("shard").applyInArrow(merge, from_arrow_schema(_MERGED))
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from playerworth.llm.arrays import offsets_of, owners_of, portions, ranges
 from playerworth.llm.shards import as_records, pack, unpack
 from playerworth.llm.storage import write_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import NOT_ALPHANUMERIC, binary_array, raw_bytes, split_words, text_blocks, text_rows
 
 WINDOW_WORDS = 10
@@ -51,7 +52,7 @@ def build_index(documents: DataFrame, path: str) -> DataFrame:
                 }
             )
 
-    return write_table(text_rows(documents).mapInArrow(index, _SEGMENTS), path)
+    return write_table(map_batches(text_rows(documents), index, _SEGMENTS), path)
 
 
 def find_matches(
@@ -178,4 +179,4 @@ def _search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFr
                     columns = [segment.doc_ids.take(documents), found_items, starts - origins, stops - origins]
                     yield pa.record_batch(columns, ["doc_id", "item_id", "start", "stop"])
 
-    return index.mapInArrow(search, _MATCHES)
+    return map_batches(index, search, _MATCHES)

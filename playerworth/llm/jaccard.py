@@ -26,6 +26,7 @@ from playerworth.llm.joins import join_lookup, unused_name
 from playerworth.llm.shards import shard_count
 from playerworth.llm.shingles import private_shingles, set_profiles
 from playerworth.llm.storage import scratch_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import text_rows
 from playerworth.llm.token_groups import GROUP_TYPE, TokenGroup, links_between, spanning_links
 
@@ -156,7 +157,7 @@ class _Join:
 
         joined = sets.join(common, "set_hash", "left").select(*sets.columns, "common")
         schema = StructType([*sets.schema, *from_arrow_schema(added)])
-        return scratch_table(joined.mapInArrow(place, schema), "families")
+        return scratch_table(map_batches(joined, place, schema), "families")
 
     def _with_cores(self, sets: DataFrame) -> DataFrame:
         """Replace the family by the `part` of it that a set belongs to: the core or the rest."""
@@ -222,7 +223,7 @@ class _Join:
                 yield batch.set_column(2, "group", pa.array(groups, GROUP_TYPE))
 
         schema = StructType([*gathered.schema[:2], *from_arrow_schema(pa.schema({"group": GROUP_TYPE}))])
-        return scratch_table(gathered.mapInArrow(unite, schema), "groups")
+        return scratch_table(map_batches(gathered, unite, schema), "groups")
 
     def links(self, spanning: bool) -> DataFrame:
         """All links, or, if `spanning`, just enough of them to connect the cores and the sets outside them."""
@@ -252,4 +253,4 @@ class _Join:
                     columns = [np.minimum(left, right)[new], np.maximum(left, right)[new], similarity[new]]
                     yield pa.record_batch(columns, ["left_id", "right_id", "similarity"])
 
-        return pairs.mapInArrow(compare, "left_id long, right_id long, similarity double")
+        return map_batches(pairs, compare, "left_id long, right_id long, similarity double")

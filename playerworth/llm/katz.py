@@ -35,6 +35,7 @@ from playerworth.llm.shards import (
     shard_count,
 )
 from playerworth.llm.storage import scratch_table, write_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import text_rows
 from playerworth.sources.files import Files
 
@@ -124,7 +125,7 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
             asked = as_records(np.repeat(tokens.doc_ids, tokens.sizes), *ngrams)
             yield parcels(top.shard_of(ngrams), asked, top.shards)
 
-    totals = document_totals(_log_probabilities(texts.mapInArrow(ask, PARCELS), model.tables), top.shards)
+    totals = document_totals(_log_probabilities(map_batches(texts, ask, PARCELS), model.tables), top.shards)
     scores = totals.select(F.col("doc_id").alias("scored_id"), (F.col("total") * -_LOG_UNIT + 0.0).alias("score"))
     return (
         _unigram_figures(texts, model, frequent)
@@ -155,7 +156,7 @@ def _count_words(texts: DataFrame, folder: str, frequent_words: int) -> KatzMode
         for tokens in token_blocks(batches):
             yield pa.record_batch({"word": tokens.hashes.view(np.int64), "count": np.bincount(tokens.codes)})
 
-    counts = texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+    counts = map_batches(texts, count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     # N tokens have fewer than sqrt(2 N) different counts.
     histogram = write_table(counts, f"{folder}/words").groupBy("count").agg(F.count("*")).collect()
     tokens, words, frequent_from = 0, 0, 2**63 - 1
@@ -183,7 +184,7 @@ def _count_ngrams(
         yield pa.record_batch({"records": [pack(counts)], "types": [types], "heavy": [heavy], "shard": [shard]})
 
     schema = "records binary, types array<long>, heavy array<long>, shard long"
-    merged = per_shard(texts.mapInArrow(send, PARCELS), table.shards, merge, schema)
+    merged = per_shard(map_batches(texts, send, PARCELS), table.shards, merge, schema)
     types = [F.coalesce(F.sum(F.col("types")[at]), F.lit(0)) for at in range(settings.discount_limit + 1)]
     stored = write_table(merged, f"{table.folder}/counts", "shard")
     types_by_count, heavy = stored.agg(F.array(*types), F.flatten(F.collect_list("heavy"))).first()
@@ -253,7 +254,7 @@ def _suffix_counts(spark: SparkSession, table: NgramTable, lower: NgramTable | N
             counts, totals, _ = opened.look_up(asked[2:])
             yield parcels(asked[0], as_records(asked[1], counts, totals), table.shards)
 
-    return per_shard(shards.mapInArrow(ask, PARCELS), lower.shards, answer, PARCELS, divisible=True)
+    return per_shard(map_batches(shards, ask, PARCELS), lower.shards, answer, PARCELS, divisible=True)
 
 
 def _log_probabilities(requests: DataFrame, tables: list[NgramTable]) -> DataFrame:
@@ -294,7 +295,7 @@ def _unigram_figures(texts: DataFrame, model: KatzModel, frequent: Broadcast) ->
             columns = [tokens.doc_ids.view(np.int64), tokens.sizes, run_sums(logs[own_ranks], offsets), others]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "logs", "others"])
 
-    summed = texts.mapInArrow(sum_frequent, "doc_id long, n_tokens long, logs double, others array<long>")
+    summed = map_batches(texts, sum_frequent, "doc_id long, n_tokens long, logs double, others array<long>")
     summed = scratch_table(restore_null_ids(summed), "unigram-sums")
     others = summed.select("doc_id", F.explode("others").alias("word")).join(model.words(texts.sparkSession), "word")
     parts = summed.select("doc_id", "n_tokens", (F.col("n_tokens") - F.size("others")).alias("n_known"), "logs").union(

@@ -22,6 +22,7 @@ from playerworth.llm.arrays import run_sums
 from playerworth.llm.expressions import let, url_host
 from playerworth.llm.joins import join_lookup
 from playerworth.llm.storage import scratch_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import raw_bytes, text_blocks
 
 UNDETERMINED = "und"
@@ -105,7 +106,7 @@ def train_trigram_model(documents: DataFrame) -> TrigramModel:
         yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     number = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    counted = labelled.select("text", number.alias("number")).mapInArrow(count, "cell long, count long")
+    counted = labelled.select("text", number.alias("number")).transform(map_batches, count, "cell long, count long")
     cells, totals = counted.groupBy("cell").sum("count").toArrow().columns
     counts = np.full((len(languages) + 1, _BUCKETS), _SMOOTHING)
     counts.flat[cells.to_numpy()] += totals.to_numpy()
@@ -225,7 +226,7 @@ def _text_likelihoods(evidence: DataFrame, model: TrigramModel, keys: Sequence[s
             yield scored.append_column("has_letters", pa.array(np.diff(offsets) > 0))
 
     schema = StructType([*rows.schema[:-1], *StructType.fromDDL("text_logs array<double>, has_letters boolean")])
-    return rows.mapInArrow(score, schema)
+    return map_batches(rows, score, schema)
 
 
 def _total(values: Column) -> Column:

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerworth.llm.arrays import distinct, fingerprint, mix
+from playerworth.llm.tasks import map_batches
 
 PARCELS = "shard int, records binary"
 RECORDS_PER_SHARD = 1_000_000
@@ -123,7 +124,7 @@ def _deliver(sent: DataFrame, tasks: int, work: Work, schema: str, divisible: bo
             yield from work(shard, _in_portions(unpack(packed.as_py()) for _, packed in own))
 
     dealt = sent.hint("rebalance", tasks, "shard") if divisible else sent.repartition(tasks, "shard")
-    return dealt.sortWithinPartitions("shard").mapInArrow(run, schema)
+    return dealt.sortWithinPartitions("shard").transform(map_batches, run, schema)
 
 
 def _in_portions(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:

@@ -19,6 +19,7 @@ from playerworth.llm.shards import (
     per_shard,
     reduced,
 )
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import split_words, text_blocks
 
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -69,7 +70,7 @@ def set_profiles(texts: DataFrame, width: int, with_tokens: bool = False) -> Dat
             yield pa.record_batch(columns)
 
     schema = "doc_id long, n_shingles long, set_hash long" + (", tokens array<long>" if with_tokens else "")
-    return texts.mapInArrow(profile, schema)
+    return map_batches(texts, profile, schema)
 
 
 def private_shingles(texts: DataFrame, width: int, shards: int) -> DataFrame:
@@ -93,7 +94,7 @@ def private_shingles(texts: DataFrame, width: int, shards: int) -> DataFrame:
         private = owners[shared == 0]
         yield document_parcels(private, np.ones_like(private), shards)
 
-    counted = per_shard(texts.mapInArrow(send, PARCELS), shards, count, PARCELS)
+    counted = per_shard(map_batches(texts, send, PARCELS), shards, count, PARCELS)
     return document_totals(counted, shards).withColumnRenamed("total", "n_private")
 
 

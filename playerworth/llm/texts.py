@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerworth.llm.arrays import mix, offsets_of, portions, ranges, run_sums
-
-BLOCK_BYTES = 4 << 20
+from playerworth.llm.tasks import BATCH_BYTES
 
 # Two choices of the bytes between words. Neither ever splits a non-ASCII character.
 WHITESPACE = b" \t\n\v\f\r"
@@ -25,7 +24,7 @@ def text_rows(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows in blocks of about `block_bytes` of text, which is what bounds a task's memory."""
     for batch in batches:
         for rows in portions(pc.binary_length(batch["text"]).to_numpy(), block_bytes):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playerworth.llm.storage import scratch_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import text_blocks, text_rows
 from playerworth.llm.toxicity_model import ToxicityModel
 from playerworth.llm.toxicity_training import TrainingSettings, fit_network
@@ -57,5 +58,5 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
         for block in text_blocks(batches, _BLOCK_BYTES):
             yield pa.record_batch({"doc_id": block["doc_id"], "score": model.scores(block["text"])})
 
-    scores = text_rows(documents).mapInArrow(score, "doc_id long, score double")
+    scores = map_batches(text_rows(documents), score, "doc_id long, score double")
     return scores.withColumn("toxic", F.col("score") >= threshold)

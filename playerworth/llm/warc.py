@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playerworth.llm.joins import join_lookup
 from playerworth.llm.storage import file_system, write_table
+from playerworth.llm.tasks import map_batches
 from playerworth.llm.warc_records import compress_record, header_block, payload_digest, read_records, split_header
 from playerworth.sources.files import Files
 
@@ -73,7 +74,7 @@ def write_archives(
                         break
             yield pa.record_batch({"name": [name], "records": [count], "bytes": [size]})
 
-    write_table(marked.mapInArrow(write, "name string, records long, bytes long"), f"{folder}/manifest")
+    write_table(map_batches(marked, write, "name string, records long, bytes long"), f"{folder}/manifest")
     return list_archives(spark, folder)
 
 
@@ -118,7 +119,7 @@ def read_payloads(wanted: DataFrame, index: DataFrame) -> DataFrame:
         placed.select("page_id", "url", "place.*")
         .hint("rebalance", "archive")
         .sortWithinPartitions("archive", "offset")
-        .mapInArrow(read, "page_id long, url string, payload binary")
+        .transform(map_batches, read, "page_id long, url string, payload binary")
     )
 
 
