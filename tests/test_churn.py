@@ -16,7 +16,7 @@ from playerworth.schemas import EVENTS, USERS
 from playerworth.sources.model_registry import NoModelError
 from playerworth.sources.tables import DataFolder
 from tests.comparing import assert_same_rows, run_plain_sql
-from tests.rows import at, day, event, frame, session, user, values
+from tests.rows import at, day, event, frame, payment, session, user, values
 
 
 def _profiles(spark, **created: int):
@@ -38,6 +38,15 @@ def test_only_the_five_days_after_the_date_count_as_a_return(spark):
     assert labels(26) == [None, 0, None, None]
 
 
+def test_the_churn_rate_and_the_last_three_weeks_revenue_by_hand(spark):
+    rows = [session(30, account) for account in "123"] + [session(32, "1", seconds=0)]
+    rows += [payment(at(30), 5), payment(at(10), 2, "2"), payment(at(9), 99, "2"), payment(at(31), 99, "3")]
+    users = [user("1", 1, 0, initial_channel="apple"), user("2", 1, 1, initial_channel="apple"), user("3", 1, 2)]
+    days = daily.aggregate_days(frame(spark, rows, EVENTS), ["online_time", "paid"])
+    rates = churn.churn_rate_by_channel(days, account_profiles(frame(spark, users, USERS)), day(36))
+    assert values(rates, *rates.columns) == [(day(31), 0, 1, 1, 1, 0, 0), (day(31), 1, 2, 1, 0.5, 7, 2)]
+
+
 def test_a_snapshot_places_days_in_slots_and_fills_gaps_from_all_candidates(spark):
     def gap(account: str, seconds: int) -> list[dict]:
         return [event("game_ranked_start", at(20, seconds=second), account) for second in (0, seconds)]

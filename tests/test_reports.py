@@ -9,13 +9,13 @@ import pytest
 
 from playerworth.operators.experiments import holdout_effects
 from playerworth.operators.impact import change_impact
-from playerworth.operators.monitoring import QUANTILES, active_players
+from playerworth.operators.monitoring import QUANTILES, active_players, event_lateness
 from playerworth.queries.activity import approx_active_players, approx_session_quantiles
 from playerworth.queries.cohorts import approx_payer_quantiles, change_holdout_effects, operations_impact
 from playerworth.queries.settings import LOGGED
 from playerworth.schemas import CHANGE_AUDIENCE, COHORTS, EVENTS, OPERATION_CHANGES, USERS
 from tests.comparing import run_plain_sql
-from tests.rows import at, cohort, day, frame, payment, session, user, values
+from tests.rows import at, cohort, day, event, frame, payment, session, user, values
 
 
 @pytest.fixture(params=["odd_dir", "large_data_dir"])
@@ -78,6 +78,20 @@ def test_payer_quantiles_have_nearly_the_right_rank(spark, folder):
         _assert_quantiles(row, exact)
 
 
+def test_lateness_by_hand(spark):
+    times = [at(9, 13), at(9, 10), at(9, 9), at(8, 11), at(8, 1), at(5), None]
+    events = frame(spark, [event("login", when, received_time=at(9)) for when in times], EVENTS)
+    assert event_lateness(events).first().asDict() == {
+        "received_date": day(9),
+        "events": 6,
+        "from_the_future": 1,
+        "over_2_hours": 4,
+        "over_24_hours": 3,
+        "over_72_hours": 1,
+        "days_reopened": 2,
+    }
+
+
 def test_a_planted_lift_is_found_and_a_seasonal_one_is_not(spark):
     random, change = Random(3), 100
     users, events, history, paid = [], [], [], {}
