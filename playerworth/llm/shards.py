@@ -96,7 +96,8 @@ def reduced(portions: Iterable[np.ndarray], reduce: Callable[[np.ndarray], np.nd
         if sum(records.shape[1] for records in waiting) > limit:
             waiting = [reduce(np.concatenate(waiting, axis=1))]
             limit = max(limit, 2 * waiting[0].shape[1])
-    return reduce(np.concatenate(waiting, axis=1))
+    waiting = [np.concatenate(waiting, axis=1)]
+    return reduce(waiting.pop())
 
 
 def _range_sizes(shards: int) -> list[int]:

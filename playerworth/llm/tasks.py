@@ -1,5 +1,7 @@
 """Running Python over Arrow batches within a small, steady amount of memory."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -17,7 +19,7 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable], schema: St
     """`mapInArrow` for rows of any width.
 
     A batch is held twice outside the executor's heap, and Spark's default allows tens of megabytes. So unless the
-    session names a size of its own, this sets it to `BATCH_BYTES`. Workers outlive their tasks, and so Arrow's freed
+    session names a size of its own, this sets it to `BATCH_BYTES`. Workers outlive their tasks, and so freed
     memory is handed back when one ends.
     """
     settings = rows.sparkSession.conf
@@ -26,6 +28,13 @@ def map_batches(rows: DataFrame, work: Callable[[Batches], Iterable], schema: St
 
     def run(batches: Batches) -> Batches:
         yield from work(batches)
-        pa.default_memory_pool().release_unused()
+        _hand_back_memory()
 
     return rows.mapInArrow(run, schema)
+
+
+def _hand_back_memory() -> None:
+    """Arrow and the C library each keep what they freed, where the other cannot reuse it."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
