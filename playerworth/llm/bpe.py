@@ -10,6 +10,7 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, pairwise
 
 import duckdb
@@ -31,7 +32,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _BLOCK_BYTES = 1 << 20
 _ROWS_PER_QUERY = 200_000
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_WORDS = 400_000
 _LONG_WORD_BYTES = 128
 _SEAM_TOKENS = 3
 _ID = np.dtype("<i4")
@@ -98,7 +99,7 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = ranks = vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
         self._token_sizes = {rank: len(token) for token, rank in ranks.items()}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], _ID)
         self._known: dict[str, bytes] = {}
@@ -150,7 +151,8 @@ class Codec:
 
     def _learn(self, words: Iterable[str]) -> None:
         ordinary = {}
-        for word in words:
+        # A query takes as many steps as its longest word needs, so words of like length share one.
+        for word in sorted(words, key=len):
             data = word.encode()
             if data in self._ranks:
                 self._known[word] = self._ranks[data].to_bytes(_ID.itemsize, "little")
