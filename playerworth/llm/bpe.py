@@ -10,24 +10,21 @@ import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playerworth.llm.arrays import offsets_of, owners_of, portions, ranges
+from playerworth.llm.splitting import SPLIT_PATTERN, split_texts
 from playerworth.llm.storage import file_system
 from playerworth.llm.tasks import map_batches
 from playerworth.llm.texts import binary_array, raw_bytes, text_blocks, text_rows
 
-# The split pattern that belongs to the public 50k byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _BLOCK_BYTES = 1 << 20
@@ -99,10 +96,10 @@ class Codec:
 
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = ranks = vocabulary.ranks
-        self._split = partial(regex.compile(vocabulary.pattern).findall, concurrent=False)
+        self._pattern = vocabulary.pattern
         self._token_sizes = {rank: len(token) for token, rank in ranks.items()}
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], _ID)
-        self._known: dict[str, bytes] = {}
+        self._known: dict[bytes, bytes] = {}
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex_bytes": [t.hex() for t in ranks]})
         self._database.from_arrow(tokens).create("vocabulary")
@@ -124,14 +121,15 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. Bytes that are not UTF-8 count as the replacement character."""
-        data, offsets = raw_bytes(texts)
-        split = [self._split(data[start:stop].decode(errors="replace")) for start, stop in pairwise(offsets.tolist())]
+        words = split_texts(texts, self._pattern)
+        distinct = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        self._learn(set(chain.from_iterable(split)).difference(self._known))
-        encoded = [b"".join(map(self._known.__getitem__, words)) for words in split]
-        offsets = offsets_of([len(ids) // _ID.itemsize for ids in encoded])
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), np.frombuffer(b"".join(encoded), _ID))
+        self._learn([word for word in distinct if word not in self._known])
+        encoded = pa.array([self._known[word] for word in distinct], pa.large_binary())
+        ids, word_offsets = raw_bytes(encoded.take(words.codes))
+        offsets = pa.array(word_offsets[words.offsets] // _ID.itemsize, pa.int32())
+        return pa.ListArray.from_arrays(offsets, np.frombuffer(ids, _ID))
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; none for a null list. An unknown or null id raises `ValueError`."""
@@ -149,18 +147,17 @@ class Codec:
         piece_offsets = offsets_of([len(piece) for piece in pieces])
         return binary_array(b"".join(pieces), piece_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
 
-    def _learn(self, words: Iterable[str]) -> None:
-        ordinary = {}
+    def _learn(self, words: Iterable[bytes]) -> None:
+        ordinary = []
         # A query takes as many steps as its longest word needs, so words of like length share one.
         for word in sorted(words, key=len):
-            data = word.encode()
-            if data in self._ranks:
-                self._known[word] = self._ranks[data].to_bytes(_ID.itemsize, "little")
-            elif len(data) > _LONG_WORD_BYTES:
-                self._known[word] = self._contract_long(data)
+            if word in self._ranks:
+                self._known[word] = self._ranks[word].to_bytes(_ID.itemsize, "little")
+            elif len(word) > _LONG_WORD_BYTES:
+                self._known[word] = self._contract_long(word)
             else:
-                ordinary[word] = data
-        self._known.update(zip(ordinary, self._contract(list(ordinary.values())), strict=True))
+                ordinary.append(word)
+        self._known.update(zip(ordinary, self._contract(ordinary), strict=True))
 
     def _contract(self, words: list[bytes]) -> Iterator[bytes]:
         """The ids of each word, as packed integers."""
