@@ -63,9 +63,8 @@ SELECT word, token FROM state WHERE settled ORDER BY word, start
 
 # DuckDB concatenates text but not bytes, and a token can end inside a character, so the bytes travel as hex.
 JOIN_TOKENS_SQL = """
-SELECT unhex(string_agg(hex_bytes, '' ORDER BY place)) AS bytes, count(*) - count(hex_bytes) AS unknown
-FROM placed_tokens LEFT JOIN vocabulary USING (token)
-GROUP BY piece ORDER BY piece
+SELECT unhex(string_agg(hex_bytes, '' ORDER BY place)) AS bytes, count(*) AS known
+FROM placed_tokens JOIN vocabulary USING (token)
 """
 
 
@@ -97,7 +96,8 @@ class Codec:
     def __init__(self, vocabulary: Vocabulary):
         self._ranks = ranks = vocabulary.ranks
         self._pattern = vocabulary.pattern
-        self._token_sizes = {rank: len(token) for token, rank in ranks.items()}
+        self._token_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._token_sizes[list(ranks.values())] = [len(token) for token in ranks]
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], _ID)
         self._known: dict[bytes, bytes] = {}
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -133,19 +133,17 @@ class Codec:
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids; none for a null list. An unknown or null id raises `ValueError`."""
-        tokens = token_ids.flatten()
-        offsets = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
-        # A piece is the part of one list that falls into one query.
-        cuts = np.union1d(offsets, np.arange(0, len(tokens), _ROWS_PER_QUERY))
-        placed = pa.table({"piece": owners_of(np.diff(cuts)), "place": np.arange(len(tokens)), "token": tokens})
-        pieces: list[bytes] = []
+        tokens, pieces = token_ids.flatten(), []
         for start in range(0, len(tokens), _ROWS_PER_QUERY):
-            joined = self._query(JOIN_TOKENS_SQL, "placed_tokens", placed.slice(start, _ROWS_PER_QUERY))
-            if pc.sum(joined["unknown"]).as_py():
+            part = tokens.slice(start, _ROWS_PER_QUERY)
+            placed = pa.table({"place": np.arange(len(part), dtype=_ID), "token": part})
+            (joined,) = self._query(JOIN_TOKENS_SQL, "placed_tokens", placed).to_pylist()
+            if joined["known"] < len(part):
                 raise ValueError("a token id is not in the vocabulary")
-            pieces += joined["bytes"].to_pylist()
-        piece_offsets = offsets_of([len(piece) for piece in pieces])
-        return binary_array(b"".join(pieces), piece_offsets[np.searchsorted(cuts, offsets)]).cast(pa.binary())
+            pieces.append(joined["bytes"])
+        first_tokens = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
+        offsets = offsets_of(self._token_sizes[tokens.to_numpy()])[first_tokens]
+        return binary_array(b"".join(pieces), offsets).cast(pa.binary())
 
     def _learn(self, words: Iterable[bytes]) -> None:
         ordinary = []

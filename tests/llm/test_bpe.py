@@ -74,6 +74,17 @@ def test_unknown_ids_and_incomplete_vocabularies_are_refused(codec):
         Vocabulary({b"a": 0})
 
 
+@pytest.mark.parametrize("token", [None, -1])
+def test_null_and_negative_ids_are_refused(codec, token):
+    with pytest.raises(ValueError, match="not in the vocabulary"):
+        codec.decode(pa.array([[token]], pa.list_(pa.int32())))
+
+
+def test_null_and_empty_lists_decode_to_no_bytes(codec, expected_ids):
+    lists = pa.array([[0], None, expected_ids("one"), [], expected_ids(" two")], pa.list_(pa.int32()))
+    assert codec.decode(lists[1:]).to_pylist() == [b"", b"one", b"", b" two"]
+
+
 def test_odd_rows_pass_through_without_a_shuffle(spark, vocabulary, expected_ids):
     more = [(None, "no id"), (3, "one")]
     encoded = encode_documents(documents_of(spark, ODD_TEXTS, more).coalesce(2), vocabulary)
