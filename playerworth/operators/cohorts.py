@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playerworth.dates import FIRST_WEEK_DAYS, REVENUE_DAYS, DateRange
-from playerworth.functions.calendar import life_day
+from playerworth.functions.calendar import game_day, life_day
 from playerworth.functions.columns import named
 from playerworth.functions.events import IS_PAYMENT
 from playerworth.operators import daily
 from playerworth.operators.accounts import registrations
 from playerworth.operators.first_week import ALL_PLAY, Family
+from playerworth.operators.joins import sieve
 from playerworth.operators.merging import keep_last
 from playerworth.operators.scans import events_during
 from playerworth.rules import DEFAULT_RULES, GameRules
 from playerworth.schemas import HORIZONS, LABELS, NUMERIC_FEATURES, PROFILE_COLUMNS
+from playerworth.session import materialize
 
 _FIRST_WEEK_PAYMENT = f"FILTER (WHERE payments > 0 AND life_day <= {FIRST_WEEK_DAYS})"
 _PAYMENT_FEATURES = {
@@ -75,8 +77,8 @@ def cohort_rows(
     rules: GameRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Rows of the cohort table, with all features and labels, for the accounts registered in the range."""
-    accounts = registrations(users, registered, rules).select(*PROFILE_COLUMNS)
-    days = _play_days(events, registered, ALL_PLAY, rules).unionByName(
+    accounts = materialize(registrations(users, registered, rules).select(*PROFILE_COLUMNS))
+    days = _play_days(_sieve_first_weeks(events, accounts, rules), registered, ALL_PLAY, rules).unionByName(
         _payment_days(events, registered, REVENUE_DAYS, rules), allowMissingColumns=True
     )
     features = {
@@ -96,6 +98,14 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return latest.selectExpr(*PROFILE_COLUMNS, *numbers, "update_id")
 
 
+def _sieve_first_weeks(events: DataFrame, accounts: DataFrame, rules: GameRules) -> DataFrame:
+    """Drop nearly all events outside these accounts' first weeks where they are read, before they become wide days."""
+    week = F.array(*(F.date_add("register_date", offset) for offset in range(FIRST_WEEK_DAYS)))
+    wanted = accounts.select("account_id", F.explode(week).alias("real_date"))
+    dated = events.withColumn("real_date", game_day("event_time", rules))
+    return sieve(dated, wanted, daily.DAY_KEYS).drop("real_date")
+
+
 def _play_days(events: DataFrame, registered: DateRange, family: Family, rules: GameRules) -> DataFrame:
     relevant = events_during(events, registered.widened(after=FIRST_WEEK_DAYS - 1), rules)
     days = daily.aggregate_days(relevant, family.metrics, rules)

@@ -5,15 +5,17 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from playerworth.dates import DateRange
 from playerworth.operators import cohorts, daily, matches, snapshots
 from playerworth.operators.accounts import account_profiles
 from playerworth.plans.churn import compute_snapshots
 from playerworth.plans.scoring import score_stored_cohorts
 from playerworth.queries.catalog import QUERIES
 from playerworth.queries.settings import REGISTERED, RUN_DATE, SNAPSHOT_DATES
-from playerworth.schemas import NUMERIC_FEATURES
+from playerworth.schemas import EVENTS, NUMERIC_FEATURES, USERS
 from playerworth.session import materialize
 from playerworth.sources.tables import DataFolder, read_events, read_users
+from tests.rows import at, day, frame, session, user, values
 
 DOES_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "EvalPython")
 
@@ -65,7 +67,18 @@ def test_all_cohort_features_take_one_join(spark, odd_dir, plan_of):
     data = DataFolder(odd_dir)
     events, users = read_events(spark, data.events), read_users(spark, data.users)
     plan = plan_of(cohorts.cohort_rows(events, users, REGISTERED, RUN_DATE))
-    assert (_count(plan, "SortMergeJoin"), _count(plan, "Scan parquet")) == (1, 3)
+    assert [_count(plan, name) for name in ("SortMergeJoin", "Scan parquet", "Scan ExistingRDD")] == [1, 2, 2]
+    assert plan.count("GreaterThanOrEqual(event_time,") == 2 and "detail" not in plan
+
+
+def test_cohort_rows_aggregate_only_the_first_weeks_of_new_accounts(spark, monkeypatch):
+    aggregated, aggregate = [], daily.aggregate_days
+    monkeypatch.setattr(daily, "aggregate_days", lambda rows, *rest: aggregated.append(rows) or aggregate(rows, *rest))
+    events = frame(spark, [session(number, account) for number in range(1, 40) for account in "123"], EVENTS)
+    users = frame(spark, [user("1", 10, 0), user("2", -50, 1)], USERS)
+    rows = cohorts.cohort_rows(events, users, DateRange(day(1), day(30)), day(300))
+    assert values(rows, "account_id", "online_time_day1", "online_time_day7") == [("1", 10, 10)]
+    assert values(aggregated[0], "account_id", "event_time") == [("1", at(number)) for number in range(10, 17)]
 
 
 def test_snapshots_grow_wide_only_after_the_last_shuffle(spark, odd_dir, plan_of):
