@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playerworth.llm.arrays import distinct, fingerprint, offsets_of, run_sums
-from playerworth.llm.ngram_tables import START, NgramTable, token_blocks
+from playerworth.llm.ngram_tables import START, NgramTable, token_blocks, word_ids
 from playerworth.llm.shards import (
     PARCELS,
     RECORDS_PER_SHARD,
@@ -97,7 +97,8 @@ def train_katz(documents: DataFrame, folder: str, settings: KatzSettings = KatzS
     for order in range(1, settings.order + 1):
         opening = fingerprint(np.full((order - 1, 1), START, np.uint64)).tolist()
         table = NgramTable(f"{model.folder}/order={order}", order, shards, busy=opening + heavy)
-        table, heavy = _count_ngrams(texts, frequent, table, settings)
+        sent = _send_ngrams(texts, frequent, table) if lower else _send_words(model.words(spark), frequent, table)
+        table, heavy = _store_counts(sent, table, settings)
         lower = _weigh_contexts(spark, table, lower)
         model.tables.append(lower)
     frequent.destroy()
@@ -166,10 +167,20 @@ def _count_words(texts: DataFrame, folder: str, frequent_words: int) -> KatzMode
     return KatzModel(folder, tokens, words, frequent_from, tables=[])
 
 
-def _count_ngrams(
-    texts: DataFrame, frequent: Broadcast, table: NgramTable, settings: KatzSettings
-) -> tuple[NgramTable, list[int]]:
-    """Store the counts. Return the table with its discounts, and the n-grams that are busy as the next contexts."""
+def _send_words(words: DataFrame, frequent: Broadcast, table: NgramTable) -> DataFrame:
+    """Parcels of the unigram counts. Those are the word counts, so the corpus is not read again."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = pd.Index(frequent.value[0])
+        for batch in batches:
+            counts = as_records(word_ids(batch["word"].to_numpy().view(np.uint64), ranks), batch["count"].to_numpy())
+            yield parcels(table.shard_of(counts[:-1]), counts, table.shards)
+
+    return map_batches(words, send, PARCELS)
+
+
+def _send_ngrams(texts: DataFrame, frequent: Broadcast, table: NgramTable) -> DataFrame:
+    """Parcels of the n-grams, counted per block of texts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks = pd.Index(frequent.value[0])
@@ -177,6 +188,12 @@ def _count_ngrams(
             counts = _by_first_word(add_up(as_records(*tokens.ngrams(table.order, ranks), np.ones_like(tokens.codes))))
             yield parcels(table.shard_of(counts[:-1]), counts, table.shards)
 
+    return map_batches(texts, send, PARCELS)
+
+
+def _store_counts(sent: DataFrame, table: NgramTable, settings: KatzSettings) -> tuple[NgramTable, list[int]]:
+    """Store the counts. Return the table with its discounts, and the n-grams that are busy as the next contexts."""
+
     def merge(shard: int, portions: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         counts = _by_first_word(reduced(portions, add_up))
         types = [np.count_nonzero(counts[-1] == count) for count in range(1, settings.discount_limit + 2)]
@@ -184,7 +201,7 @@ def _count_ngrams(
         yield pa.record_batch({"records": [pack(counts)], "types": [types], "heavy": [heavy], "shard": [shard]})
 
     schema = "records binary, types array<long>, heavy array<long>, shard long"
-    merged = per_shard(map_batches(texts, send, PARCELS), table.shards, merge, schema)
+    merged = per_shard(sent, table.shards, merge, schema)
     types = [F.coalesce(F.sum(F.col("types")[at]), F.lit(0)) for at in range(settings.discount_limit + 1)]
     stored = write_table(merged, f"{table.folder}/counts", "shard")
     types_by_count, heavy = stored.agg(F.array(*types), F.flatten(F.collect_list("heavy"))).first()

@@ -27,12 +27,8 @@ class Tokens:
     codes: np.ndarray
 
     def ngrams(self, order: int, frequent: pd.Index) -> np.ndarray:
-        """The n-gram that ends at each token, padded with `START`.
-
-        A frequent word's id is its rank, which packs into a byte or two. Any other word's id is its hash.
-        """
-        ranks = frequent.get_indexer(self.hashes)
-        ids = np.where(ranks >= 0, (ranks + 1).astype(np.uint64), self.hashes | np.uint64(1 << 63))
+        """The n-gram of `word_ids` that ends at each token, padded with `START`."""
+        ids = word_ids(self.hashes, frequent)
         origins = offsets_of(self.sizes + order - 1)
         starts = ranges(origins[:-1], self.sizes)
         padded = np.full(origins[-1], START, np.uint64)
@@ -40,6 +36,12 @@ class Tokens:
         return np.stack([padded[shift:][starts] for shift in range(order)])
 
 
+def word_ids(hashes: np.ndarray, frequent: pd.Index) -> np.ndarray:
+    """A frequent word's id is its rank, which packs into a byte or two. Any other word's id is its hash."""
+    ranks = frequent.get_indexer(hashes)
+    return np.where(ranks >= 0, (ranks + 1).astype(np.uint64), hashes | np.uint64(1 << 63))
+
+
 def token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
     """Split texts at ASCII white space, with A to Z in lower case."""
     for block in text_blocks(batches):
