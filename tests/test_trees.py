@@ -1,15 +1,20 @@
 """Boosted trees: held-out accuracy, repeatability, saving and tuning."""
 
+import threading
+import time
 from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pytest
 
 from playerworth.models import trees, tuning
 from playerworth.models.trees import KNOWN_SETTINGS, BoostedTrees, TrainingSet, TreeSettings, fit_trees
+from playerworth.plans import tree_studies
 from playerworth.queries import trees as queries
-from playerworth.schemas import FEATURES
-from tests.rows import values
+from playerworth.schemas import COHORTS, FEATURES
+from playerworth.session import run_concurrently
+from tests.rows import cohort, values, write_parquet
 
 STUMPS = TreeSettings(
     trees=2, learning_rate=1.0, max_depth=1, min_leaf_rows=1, min_gain=0, row_share=1.0, feature_share=1.0
@@ -30,6 +35,30 @@ def matrix(spark):
     )
 
 
+@pytest.fixture
+def quest_dir(tmp_path) -> str:
+    """A data folder of 200 training accounts, of which those with a quest spend 10."""
+    rows = [
+        cohort(str(number), date(2022, 10, 1), quest=number % 2, revenue_180=10.0 * (number % 2))
+        for number in range(200)
+    ]
+    write_parquet(tmp_path / "game_info.parquet", rows, COHORTS)
+    return str(tmp_path)
+
+
+@pytest.fixture
+def fitted_partitions(monkeypatch) -> list[int]:
+    """Gathers the number of partitions that each fit of a study runs on."""
+    partitions = []
+
+    def counting_fit(training, settings):
+        partitions.append(training.rows.rdd.getNumPartitions())
+        return fit_trees(training, settings)
+
+    monkeypatch.setattr(tree_studies, "fit_trees", counting_fit)
+    return partitions
+
+
 def test_a_learning_rate_of_one_corrects_the_whole_remaining_error(spark, matrix):
     fit = fit_trees(TrainingSet.of(matrix, 400, "late"), STUMPS, held_out="late")
     assert (fit.held_out.accounts, fit.held_out.mse) == (200, pytest.approx(0))
@@ -44,6 +73,22 @@ def test_a_fit_over_several_partitions_finds_the_same_splits(spark, matrix, monk
     assert list(predicted.prediction) == pytest.approx(list(predicted.label))
 
 
+def test_compared_variants_fill_their_tasks_before_adding_more(spark, quest_dir, fitted_partitions, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 10)
+    variants = queries.transform_comparison(spark, quest_dir, STUMPS)
+    assert fitted_partitions == [6] * 4
+    assert values(variants, "train_rmse") == pytest.approx([0] * 4, abs=1e-9)
+
+
+def test_jobs_that_fill_the_cluster_run_two_at_a_time(spark):
+    def job(number: int) -> tuple[int, int]:
+        time.sleep(0.1)
+        return number, threading.get_ident()
+
+    numbers, threads = zip(*run_concurrently(spark, job, range(6), spark.sparkContext.defaultParallelism))
+    assert (numbers, len(set(threads))) == (tuple(range(6)), 2)
+
+
 def test_a_fit_ignores_the_input_layout_and_survives_saving(spark, matrix, tmp_path):
     sampled = replace(STUMPS, row_share=0.3)
     model = fit_trees(TrainingSet.of(matrix, 400), sampled).model
