@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from playerworth.models import trees, tuning
+from playerworth.models.forecasters import MonthlyFit, TreeForecaster
 from playerworth.models.trees import KNOWN_SETTINGS, BoostedTrees, TrainingSet, TreeSettings, fit_trees
 from playerworth.plans import tree_studies
 from playerworth.queries import trees as queries
@@ -59,6 +60,11 @@ def fitted_partitions(monkeypatch) -> list[int]:
     return partitions
 
 
+def _search_stumps(matrix, split: str, folds: int) -> MonthlyFit:
+    forecaster = TreeForecaster(tuning.SearchSpace(STUMPS, None, STUMPS.trees, split), tuning.Budget(1, folds))
+    return forecaster.fit(matrix.selectExpr("*", "202301 AS model_month")).fits[202301]
+
+
 def test_a_learning_rate_of_one_corrects_the_whole_remaining_error(spark, matrix):
     fit = fit_trees(TrainingSet.of(matrix, 400, "late"), STUMPS, held_out="late")
     assert (fit.held_out.accounts, fit.held_out.mse) == (200, pytest.approx(0))
@@ -123,6 +129,21 @@ def test_a_limit_on_the_trees_leaves_their_number_to_the_search():
     assert len(counts) > 10 and max(counts) <= 30
 
 
+def test_a_search_holds_few_large_fits_at_once_and_still_scores_every_row(spark, matrix, monkeypatch):
+    cores, threads, partitions = spark.sparkContext.defaultParallelism, set(), set()
+
+    def watched_fit(training, settings, held_out):
+        threads.add(threading.get_ident())
+        partitions.add(training.rows.rdd.getNumPartitions())
+        return fit_trees(training, settings, held_out)
+
+    monkeypatch.setattr(trees, "MAX_ROWS_PER_TASK", 400 // cores)
+    monkeypatch.setattr(tuning, "fit_trees", watched_fit)
+    fit = _search_stumps(matrix, tuning.SHUFFLED, folds=4)
+    assert len(threads) <= 2 and min(partitions) >= cores
+    assert sum(score.accounts for score in fit.validation.folds.values()) == 400
+
+
 def test_a_search_with_a_single_fold_is_rejected():
     with pytest.raises(ValueError, match="two folds"):
         tuning.Budget(folds=1)
