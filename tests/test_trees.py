@@ -144,6 +144,23 @@ def test_a_search_holds_few_large_fits_at_once_and_still_scores_every_row(spark,
     assert sum(score.accounts for score in fit.validation.folds.values()) == 400
 
 
+def test_a_search_stores_only_the_matrix_and_its_training_set_and_caches_neither(matrix, monkeypatch):
+    stored, cached, checkpoint = [], [], type(matrix).checkpoint
+
+    def watched_checkpoint(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    def watched_fit(training, settings, held_out):
+        cached.extend(rows for rows in stored if rows.is_cached)
+        return fit_trees(training, settings, held_out)
+
+    monkeypatch.setattr(type(matrix), "checkpoint", watched_checkpoint)
+    monkeypatch.setattr(tuning, "fit_trees", watched_fit)
+    assert _search_stumps(matrix, tuning.SHUFFLED, folds=2).training.mse == pytest.approx(0)
+    assert (len(stored), cached) == (2, [])
+
+
 def test_a_search_with_a_single_fold_is_rejected():
     with pytest.raises(ValueError, match="two folds"):
         tuning.Budget(folds=1)
