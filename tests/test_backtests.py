@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playerworth import DateRange
+from playerworth.models import trees, tuning
 from playerworth.models.forecasters import LassoForecaster, TreeForecaster
 from playerworth.models.trees import TreeSettings
 from playerworth.models.tuning import SHUFFLED, Budget, SearchSpace
@@ -36,6 +37,28 @@ def _report(folder) -> pd.DataFrame:
     return pd.read_csv(file)
 
 
+@pytest.fixture
+def one_month_dir(tmp_path) -> str:
+    """A data folder with 60 training accounts that spend 0 to 59, and one account to test their model on."""
+    trained = [cohort(str(number), date(2021, 10, 5), revenue_180=float(number)) for number in range(60)]
+    write_parquet(tmp_path / "game_info.parquet", [*trained, cohort("tested", date(2022, 8, 2))], COHORTS)
+    return str(tmp_path)
+
+
+@pytest.fixture
+def searched_partitions(monkeypatch) -> set[int]:
+    """Makes ten rows worth a task, and gathers the numbers of partitions that a search's fits run on."""
+    partitions = set()
+
+    def counting_fit(training, settings, held_out):
+        partitions.add(training.rows.rdd.getNumPartitions())
+        return trees.fit_trees(training, settings, held_out)
+
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(tuning, "fit_trees", counting_fit)
+    return partitions
+
+
 def test_the_lasso_backtest_equals_fitting_a_month_by_hand(spark, data_dir):
     weekly = queries.backtest_lasso(spark, data_dir).toArrow()
     assert_same_rows(weekly.select(BASELINE_COLUMNS), run_plain_sql("ratio_baseline_backtest", data_dir))
@@ -89,6 +112,12 @@ def test_the_training_report_covers_the_months_with_enough_rows(spark, odd_dir):
     assert report.cv_train.notna().all()
 
 
+def test_the_training_report_counts_every_row_of_its_few_large_tasks(spark, one_month_dir, searched_partitions):
+    (month,) = queries.backtest_training_report(spark, one_month_dir, Budget(2, 2, 1)).collect()
+    assert searched_partitions == {2}
+    assert (month.train_rows, month.pred_train_ltv) == (60, pytest.approx(29.5))
+
+
 def test_the_training_report_equals_a_stump_refitted_by_hand(spark, tmp_path):
     random = Random(5)
     rows = [
