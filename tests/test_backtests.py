@@ -104,6 +104,12 @@ def test_tuned_trees_beat_the_training_mean_on_later_weeks(spark, large_data_dir
     assert {"trials", "folds", "trees", "learning_rate"} <= json.loads(weekly.best_params[0]).keys()
 
 
+def test_consecutive_folds_are_searched_on_few_large_tasks(spark, one_month_dir, searched_partitions):
+    (week,) = queries.backtest_fine_trees(spark, one_month_dir, Budget(2, 2, 1)).collect()
+    assert searched_partitions == {2}
+    assert (week.train_rows, week.pred_test_ltv) == (60, pytest.approx(29.5))
+
+
 def test_the_training_report_covers_the_months_with_enough_rows(spark, odd_dir):
     report = queries.backtest_training_report(spark, odd_dir, SMALL_BUDGET).toPandas().set_index("model_month")
     months = run_plain_sql("backtest_training_rows", odd_dir).to_pandas().groupby("model_month").label
