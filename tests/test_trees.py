@@ -86,6 +86,17 @@ def test_compared_variants_fill_their_tasks_before_adding_more(spark, quest_dir,
     assert values(variants, "train_rmse") == pytest.approx([0] * 4, abs=1e-9)
 
 
+@pytest.mark.parametrize(("most_rows", "tasks"), [(50, 12), (10, 20)])
+def test_a_lone_fit_adds_tasks_only_when_they_are_full(
+    spark, quest_dir, fitted_partitions, monkeypatch, most_rows, tasks
+):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(trees, "MAX_ROWS_PER_TASK", most_rows)
+    predicted = queries.boosted_trees_fit(spark, quest_dir, STUMPS).toPandas()
+    assert (fitted_partitions, len(predicted)) == ([tasks], 200)
+    assert list(predicted.prediction) == pytest.approx(list(predicted.label))
+
+
 def test_jobs_that_fill_the_cluster_run_two_at_a_time(spark):
     def job(number: int) -> tuple[int, int]:
         time.sleep(0.1)
