@@ -97,6 +97,13 @@ def test_a_lone_fit_adds_tasks_only_when_they_are_full(
     assert list(predicted.prediction) == pytest.approx(list(predicted.label))
 
 
+def test_importances_from_filled_tasks_name_the_only_telling_feature(spark, quest_dir, fitted_partitions, monkeypatch):
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 5)
+    ranking = queries.boosted_trees_importance(spark, quest_dir, STUMPS)
+    assert fitted_partitions == [12]
+    assert values(ranking.where("importance > 0"), "feature", "importance") == [("quest", 1)]
+
+
 def test_jobs_that_fill_the_cluster_run_two_at_a_time(spark):
     def job(number: int) -> tuple[int, int]:
         time.sleep(0.1)
