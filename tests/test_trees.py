@@ -7,6 +7,8 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import functions as F
 
 from playerworth.models import trees, tuning
 from playerworth.models.forecasters import MonthlyFit, TreeForecaster
@@ -14,7 +16,7 @@ from playerworth.models.trees import KNOWN_SETTINGS, BoostedTrees, TrainingSet,
 from playerworth.plans import tree_studies
 from playerworth.queries import trees as queries
 from playerworth.schemas import COHORTS, FEATURES
-from playerworth.session import run_concurrently
+from playerworth.session import materialize, run_concurrently
 from tests.rows import cohort, values, write_parquet
 
 STUMPS = TreeSettings(
@@ -113,6 +115,42 @@ def test_jobs_that_fill_the_cluster_run_two_at_a_time(spark):
     assert (numbers, len(set(threads))) == (tuple(range(6)), 2)
 
 
+@pytest.mark.parametrize(("tasks_per_core", "at_once"), [(2, 2), (4, 2), (5, 1)])
+def test_large_jobs_run_in_pairs_and_only_huge_ones_alone(spark, tasks_per_core, at_once):
+    def job(_: int) -> int:
+        time.sleep(0.1)
+        return threading.get_ident()
+
+    threads = run_concurrently(spark, job, range(4), tasks_per_core * spark.sparkContext.defaultParallelism)
+    assert len(set(threads)) == at_once
+
+
+def test_a_training_set_stores_no_zeros_and_fits_the_same_trees_as_with_them(matrix):
+    training, sampled = TrainingSet.of(matrix, 400), replace(STUMPS, row_share=0.3, feature_share=0.8)
+    assert sum(len(row.features.values) for row in training.rows.collect()) == 400
+
+    dense = matrix.coalesce(1).sortWithinPartitions("account_id").withColumn("features", array_to_vector("features"))
+    found, expected = (
+        values(fit_trees(rows, sampled).model.predict(matrix), "account_id", "prediction")
+        for rows in (training, TrainingSet(materialize(dense), 400, 1))
+    )
+    assert found == expected
+
+
+def test_monthly_trees_predict_all_months_in_one_pass(matrix, capsys):
+    months = matrix.withColumn("model_month", F.explode(F.lit([1, 2, 3])))
+    months = months.withColumn("label", F.expr("label * model_month"))
+    months = months.withColumn("features", F.expr("transform(features, value -> IF(model_month < 3, value, NULL))"))
+    forecaster = TreeForecaster(tuning.SearchSpace(STUMPS, None, STUMPS.trees, tuning.SHUFFLED), tuning.Budget(1, 2))
+    predicted = forecaster.fit(months.where("model_month < 3")).predict(materialize(months))
+    predicted.explain()
+    assert capsys.readouterr().out.count("Scan ExistingRDD") == 1
+
+    served = predicted.where("model_month < 3").toPandas()
+    assert len(served) == 800 and list(served.prediction) == pytest.approx(list(served.label))
+    assert values(predicted.where("model_month = 3"), "prediction") == [None] * 400
+
+
 def test_a_fit_ignores_the_input_layout_and_survives_saving(spark, matrix, tmp_path):
     sampled = replace(STUMPS, row_share=0.3)
     model = fit_trees(TrainingSet.of(matrix, 400), sampled).model
