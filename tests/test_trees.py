@@ -106,6 +106,19 @@ def test_importances_from_filled_tasks_name_the_only_telling_feature(spark, ques
     assert values(ranking.where("importance > 0"), "feature", "importance") == [("quest", 1)]
 
 
+def test_a_ranking_stores_its_training_rows_only_once(spark, quest_dir, matrix, monkeypatch):
+    stored, checkpoint = [], type(matrix).checkpoint
+
+    def watched_checkpoint(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(type(matrix), "checkpoint", watched_checkpoint)
+    ranking = queries.boosted_trees_importance(spark, quest_dir, STUMPS)
+    assert [rows.count() for rows in stored if "features" in rows.columns] == [200]
+    assert values(ranking.where("importance > 0"), "feature", "importance") == [("quest", 1)]
+
+
 def test_jobs_that_fill_the_cluster_run_two_at_a_time(spark):
     def job(number: int) -> tuple[int, int]:
         time.sleep(0.1)
