@@ -15,13 +15,13 @@ from playerworth.models.forecasters import LassoForecaster, TreeForecaster
 from playerworth.models.trees import TreeSettings
 from playerworth.models.tuning import SHUFFLED, Budget, SearchSpace
 from playerworth.operators.evaluation import BASELINE_COLUMNS
-from playerworth.operators.folds import evaluation_fold
+from playerworth.operators.folds import contiguous_folds, evaluation_fold
 from playerworth.plans.backtest import Backtest, standard_forecasters
 from playerworth.plans.horizons import forecast_horizons
 from playerworth.queries import backtests as queries
 from playerworth.queries.forecasts import horizon_revenue_forecast
 from playerworth.queries.settings import TESTED
-from playerworth.schemas import CATEGORY_FEATURES, COHORTS
+from playerworth.schemas import CATEGORY_FEATURES, COHORTS, FEATURES
 from playerworth.sources.model_registry import ModelRegistry
 from playerworth.sources.tables import DataFolder
 from tests.brute_force import descend
@@ -110,6 +110,31 @@ def test_consecutive_folds_are_searched_on_few_large_tasks(spark, one_month_dir,
     assert (week.train_rows, week.pred_test_ltv) == (60, pytest.approx(29.5))
 
 
+def test_consecutive_folds_are_cut_by_ids_alone_even_if_those_repeat_or_are_missing(spark, monkeypatch):
+    matrix = spark.range(43, numPartitions=3).selectExpr(
+        "int(id >= 41) AS model_month",
+        "IF(id < 13, NULL, string(id % 11)) AS account_id",
+        f"array_repeat(1D, {len(FEATURES)}) AS features",
+        "coalesce(double(account_id), -1) AS label",
+    )
+    expected = contiguous_folds(matrix, "model_month", 4)
+    stored, checkpoint = [], type(matrix).checkpoint
+
+    def watched_checkpoint(rows):
+        kept = checkpoint(rows)
+        stored.append(kept)
+        return kept
+
+    monkeypatch.setattr(trees, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(type(matrix), "checkpoint", watched_checkpoint)
+    sets = tuning.folded_sets(matrix, "model_month", tuning.CONTIGUOUS, 4)
+    assert sorted(rows.count() for rows in stored if "features" in rows.columns) == [2, 41, 43]
+    assert [data.folds[tuning.CONTIGUOUS] for data in sets.values()] == [[0, 1, 2, 3], [0, 1]]
+    for month, data in sets.items():
+        found = values(data.training.rows, "label", tuning.CONTIGUOUS)
+        assert found == values(expected.where(f"model_month = {month}"), "label", "fold")
+
+
 def test_the_training_report_covers_the_months_with_enough_rows(spark, odd_dir):
     report = queries.backtest_training_report(spark, odd_dir, SMALL_BUDGET).toPandas().set_index("model_month")
     months = run_plain_sql("backtest_training_rows", odd_dir).to_pandas().groupby("model_month").label
